@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date, timedelta
-from typing import Literal
 
 MARKET_TIME_ZONE = "Europe/Stockholm"
+MODEL_SCOPES = ("pooled", "zone", "shared")
 
 
 @dataclass(frozen=True)
@@ -34,7 +34,7 @@ class TreeSettings:
 
 
 # Few trees at a high rate: close to the full model's error, and cheap enough to refit on every fold of every run.
-QUICK_TREES = TreeSettings(trees=16, learning_rate=0.25, bins=16)
+QUICK_TREES = TreeSettings(trees=16, learning_rate=0.3, bins=32)
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,7 @@ class RunConfig:
         folds: Number of walk-forward folds in a backtest.
         fold_days: Dates tested by each fold.
         holdout_days: Recent dates set aside when models are compared.
-        model_scope: "zone" gives each zone its own models; "shared" fits one set to all zones.
+        model_scope: Who shares a set of models: a pool of zones ("pooled"), nobody ("zone") or all zones ("shared").
         trees: Settings of every model.
     """
 
@@ -66,12 +66,12 @@ class RunConfig:
     folds: int = 35
     fold_days: int = 7
     holdout_days: int = 70
-    model_scope: Literal["zone", "shared"] = "zone"
+    model_scope: str = "pooled"
     trees: TreeSettings = QUICK_TREES
 
     def __post_init__(self) -> None:
-        if self.model_scope not in ("zone", "shared"):
-            raise ValueError(f"model_scope must be 'zone' or 'shared', not {self.model_scope!r}")
+        if self.model_scope not in MODEL_SCOPES:
+            raise ValueError(f"model_scope must be one of {MODEL_SCOPES}, not {self.model_scope!r}")
         if min(self.folds, self.fold_days, self.holdout_days) < 1:
             raise ValueError("folds, fold_days and holdout_days must be at least 1")
 

@@ -1,70 +1,74 @@
 """Prices of a zone's two neighbours, over the periods that both have.
 
-Neighbours are joined day by day, each day carrying its price curve, and periods are matched inside the row. The joins
-thus move one row per day rather than one per period.
+Neighbours are paired day by day, each day carrying its price curve, and periods are matched inside the row. The
+shuffles thus move one row per day rather than one per period. In a *pair*, the columns `de` and `dk2` hold the curves.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from voltframe.operators.joins import fan_out, large_join
+from voltframe.columns import TARGETS, ZONE_DAY
+from voltframe.operators.joins import fan_out, in_role, large_join, role_links
+from voltframe.operators.rollups import aggregate
 
-NEIGHBOURS = ("de", "dk2")
+NEIGHBOURS = {"de": "zone_de", "dk2": "zone_dk2"}
+
+_CURVE = "struct(price_avg AS mean, readings.ts AS instants, readings.price_eur_mwh AS prices)"
+_BOTH_CURVES = [f"first({in_role(side, 'curve')}, true) AS {side}" for side in NEIGHBOURS]
+_SHARED = "IF(de.instants = dk2.instants, de.instants, array_intersect(de.instants, dk2.instants))"
 
 
 def pair_neighbours(zones: DataFrame, price_days: DataFrame) -> DataFrame:
-    """One row per zone and date on which both neighbours have prices, with both curves."""
-    links = zones.where("zone_de IS NOT NULL").selectExpr("zone", "zone_de", "zone_dk2")
-    return _with_curve(fan_out(_curves(price_days, "dk2"), links, "zone_dk2"), price_days, "de")
+    """One pair per zone and date on which a neighbour has prices."""
+    curves = price_days.selectExpr("zone AS series", "date", f"{_CURVE} AS curve")
+    return aggregate(fan_out(curves, role_links(zones, "zone", NEIGHBOURS, "series"), "series"), ZONE_DAY, *_BOTH_CURVES)
 
 
 def pair_neighbours_on(zone_days: DataFrame, price_days: DataFrame) -> DataFrame:
-    """Like `pair_neighbours`, for chosen rows of zone, zone_de, zone_dk2 and date only."""
-    return _with_curve(_with_curve(zone_days, price_days, "dk2"), price_days, "de")
+    """Look up the pairs for chosen rows of zone, zone_de, zone_dk2 and date."""
+    for side, link in NEIGHBOURS.items():
+        curves = price_days.selectExpr(f"zone AS {link}", "date", f"{_CURVE} AS {side}")
+        zone_days = large_join(zone_days, curves, [link, "date"])
+    return zone_days
 
 
 def shared_periods(pairs: DataFrame) -> DataFrame:
     """One row per zone and instant at which both neighbours have a price."""
-    periods = pairs.selectExpr("*", "explode(array_intersect(instants_de, instants_dk2)) AS ts")
+    periods = pairs.selectExpr("*", f"explode({_SHARED}) AS ts")
     return periods.selectExpr("zone", "ts", *(f"{_price_at(side, 'ts')} AS price_{side}" for side in NEIGHBOURS))
 
 
 def market_means(pairs: DataFrame) -> DataFrame:
     """Each neighbour's unweighted daily mean over the shared periods, and their number."""
-    shared = "IF(instants_de = instants_dk2, instants_de, array_intersect(instants_de, instants_dk2))"
-    overlapping = pairs.selectExpr("*", f"{shared} AS shared").where("size(shared) > 0")
+    overlapping = pairs.selectExpr("*", f"{_SHARED} AS shared").where("size(shared) > 0")
     means = (f"{_shared_mean(side)} AS price_{side}" for side in NEIGHBOURS)
-    return overlapping.selectExpr("zone", "date", *means, "bigint(size(shared)) AS periods")
-
+    return overlapping.selectExpr(*ZONE_DAY, *means, "bigint(size(shared)) AS periods")
 
-def add_neighbour_lags(days: DataFrame, means: DataFrame) -> DataFrame:
-    """Add the market means of the calendar day before; an older day never stands in."""
-    lagged = means.selectExpr(
-        "zone", "date_add(date, 1) AS date", *(f"price_{side} AS price_{side}_lag1" for side in NEIGHBOURS)
-    )
-    return large_join(days, lagged, ["zone", "date"], "left")
 
+def days_with_neighbour_lags(zones: DataFrame, price_days: DataFrame) -> DataFrame:
+    """The listed zones' targets, with the market means of the calendar day before; an older day never stands in.
 
-def _curves(price_days: DataFrame, side: str) -> DataFrame:
-    return price_days.selectExpr(
-        f"zone AS zone_{side}",
-        "date",
-        f"price_avg AS mean_{side}",
-        f"readings.ts AS instants_{side}",
-        f"readings.price_eur_mwh AS prices_{side}",
+    A zone's own days travel along as a third role, so the daily prices are needed only once.
+    """
+    days = price_days.selectExpr("zone AS series", "date", *TARGETS, f"{_CURVE} AS curve")
+    copies = fan_out(days, role_links(zones, "zone", {"own": "zone", **NEIGHBOURS}, "series"), "series")
+    gathered = aggregate(
+        copies,
+        ["zone", "IF(role = 'own', date, date_add(date, 1)) AS date"],
+        *(f"max({in_role('own', target)}) AS {target}" for target in TARGETS),
+        *_BOTH_CURVES,
     )
-
-
-def _with_curve(zone_days: DataFrame, price_days: DataFrame, side: str) -> DataFrame:
-    return large_join(zone_days, _curves(price_days, side), [f"zone_{side}", "date"])
+    lags = (f"{_shared_mean(side)} AS price_{side}_lag1" for side in NEIGHBOURS)
+    priced = gathered.where("price_avg IS NOT NULL").selectExpr("*", f"{_SHARED} AS shared")
+    return priced.selectExpr(*ZONE_DAY, *TARGETS, *lags)
 
 
 def _price_at(side: str, instant: str) -> str:
-    return f"element_at(prices_{side}, int(array_position(instants_{side}, {instant})))"
+    return f"element_at({side}.prices, int(array_position({side}.instants, {instant})))"
 
 
 def _shared_mean(side: str) -> str:
     """Nearly always every period is shared, and the day's own mean already is the answer."""
     total = f"aggregate(shared, 0D, (total, instant) -> total + {_price_at(side, 'instant')})"
-    return f"IF(size(shared) = size(instants_{side}), mean_{side}, {total} / size(shared))"
+    return f"IF(array_size(shared) = array_size({side}.instants), {side}.mean, try_divide({total}, array_size(shared)))"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from voltframe.columns import STATISTICS
 from voltframe.config import MARKET_TIME_ZONE
 from voltframe.functions.numbers import is_finite
 from voltframe.operators.dedup import OLDEST_FETCH, first_by
@@ -14,6 +15,8 @@ ZONE_ROWS = RowWindow("zone")
 AVERAGE_LAGS = (1, 2, 7)
 FIRST_ARRIVAL = (OLDEST_FETCH, "price_eur_mwh")
 
+_DAY_STATISTICS = (*(f"{name}(price_eur_mwh) AS price_{name}" for name in STATISTICS), "count(*) AS periods")
+
 
 def finite_prices(prices: DataFrame) -> DataFrame:
     """The rows that hold a price. Zero and negative prices are real."""
@@ -25,23 +28,15 @@ def clean_prices(prices: DataFrame, *aggregates: str) -> DataFrame:
     return first_by(finite_prices(prices), ["zone", "ts"], FIRST_ARRIVAL, *aggregates)
 
 
-def price_days(prices: DataFrame, time_zone: str = MARKET_TIME_ZONE) -> DataFrame:
-    """`daily_prices` plus `readings`: the day's clean periods in time order, a hundred at most."""
-    return roll_up_days(
-        clean_prices(prices),
-        "zone",
-        time_zone,
-        "min(price_eur_mwh) AS price_min",
-        "avg(price_eur_mwh) AS price_avg",
-        "max(price_eur_mwh) AS price_max",
-        "count(*) AS periods",
-        "sort_array(collect_list(struct(ts, price_eur_mwh, fetched_at))) AS readings",
-    )
-
-
 def daily_prices(prices: DataFrame, time_zone: str = MARKET_TIME_ZONE, min_periods: int = 1) -> DataFrame:
     """Least, unweighted mean and greatest clean price per zone and market day, with the number of `periods`."""
-    return price_days(prices, time_zone).drop("readings").where(f"periods >= {min_periods}")
+    return roll_up_days(clean_prices(prices), "zone", time_zone, *_DAY_STATISTICS).where(f"periods >= {min_periods}")
+
+
+def price_days(prices: DataFrame, time_zone: str = MARKET_TIME_ZONE) -> DataFrame:
+    """`daily_prices` plus `readings`: the day's clean periods in time order, a hundred at most."""
+    readings = "sort_array(collect_list(struct(ts, price_eur_mwh, fetched_at))) AS readings"
+    return roll_up_days(clean_prices(prices), "zone", time_zone, *_DAY_STATISTICS, readings)
 
 
 def priced_days(prices: DataFrame, time_zone: str = MARKET_TIME_ZONE, zones: DataFrame | None = None) -> DataFrame:

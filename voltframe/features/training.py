@@ -12,9 +12,9 @@ from voltframe.functions.literals import literal
 from voltframe.operators.joins import large_join
 
 
-def base_days(zones: DataFrame, price_days: DataFrame, site_days: DataFrame) -> DataFrame:
+def base_days(zones: DataFrame, priced_days: DataFrame, site_days: DataFrame) -> DataFrame:
     """The days on which a listed zone has prices, local weather and extra-site weather. Windows count these rows."""
-    return large_join(price_days.selectExpr(*ZONE_DAY, *TARGETS), weather.zone_weather(zones, site_days), ZONE_DAY)
+    return large_join(priced_days, weather.zone_weather(zones, site_days), ZONE_DAY)
 
 
 def featured_days(history: History, volatility_includes_today: bool = True, publication_lag_days: int = 0) -> DataFrame:
@@ -29,8 +29,8 @@ def featured_days(history: History, volatility_includes_today: bool = True, publ
         publication_lag_days: Days that pass before a weekly water reading may be used.
     """
     zones = history.zones
-    days = base_days(zones, history.price_days, history.site_days)
-    days = neighbours.add_neighbour_lags(days, history.market_means)
+    days = neighbours.days_with_neighbour_lags(zones, history.price_days)
+    days = base_days(zones, days, history.site_days)
     days = gas.with_gas_close(days, zones, history.gas_closes)
 
     reservoirs = water.water_timelines(history.levels, history.storage, publication_lag_days)

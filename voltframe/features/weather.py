@@ -11,7 +11,7 @@ from voltframe.config import MARKET_TIME_ZONE
 from voltframe.functions import energy
 from voltframe.functions.literals import literal
 from voltframe.operators.dedup import latest_fetch, latest_response
-from voltframe.operators.joins import fan_out
+from voltframe.operators.joins import fan_out, in_role, role_links
 from voltframe.operators.rollups import aggregate, roll_up_days
 from voltframe.operators.windows import RowWindow
 
@@ -52,8 +52,7 @@ def site_days(readings: DataFrame, time_zone: str = MARKET_TIME_ZONE, *aggregate
 
 def site_links(zones: DataFrame, roles: Sequence[str] = (LOCAL, *SITE_ROLES)) -> DataFrame:
     """One row per zone and `role` that a `site` fills."""
-    pairs = ", ".join(f"struct({literal(role)} AS role, {_link(role)} AS site)" for role in roles)
-    return zones.selectExpr("zone", f"inline(array({pairs}))").where("site IS NOT NULL")
+    return role_links(zones, "zone", {role: _link(role) for role in roles}, "site")
 
 
 def widen_sites(zones: DataFrame, readings: DataFrame, roles: Sequence[str] = SITE_ROLES) -> DataFrame:
@@ -65,7 +64,7 @@ def widen_sites(zones: DataFrame, readings: DataFrame, roles: Sequence[str] = SI
     days = roll_up_days(readings, "site", "UTC", hours).selectExpr(
         "site", "date", f"struct(hours.ts, {', '.join(f'hours.{measure}' for measure in _ROLE_MEASURES)}) AS day"
     )
-    by_role = (f"first({_for_role(role, 'day')}, true) AS {role}" for role in roles)
+    by_role = (f"first({in_role(role, 'day')}, true) AS {role}" for role in roles)
     zone_days = aggregate(fan_out(days, site_links(zones, roles), "site"), ZONE_DAY, *by_role)
     instants = ", ".join(f"coalesce({role}.ts, array())" for role in roles)
     places = (f"int(array_position({role}.ts, ts)) - 1 AS at_{role}" for role in roles)
@@ -89,7 +88,7 @@ def zone_weather(
     gathered = aggregate(
         fan_out(days, site_links(zones, (LOCAL, *roles)), "site"),
         ZONE_DAY,
-        *(f"max({_for_role(LOCAL, name)}) AS {name}" for name in DAY_STATISTICS),
+        *(f"max({in_role(LOCAL, name)}) AS {name}" for name in DAY_STATISTICS),
         *_role_means(roles),
         f"bool_or(role = {literal(LOCAL)}) AND count(*) > {min_extra_sites} AS _covered",
     )
@@ -138,9 +137,5 @@ def _link(role: str) -> str:
     return "site" if role == LOCAL else f"site_{role}"
 
 
-def _for_role(role: str, value: str) -> str:
-    return f"IF(role = {literal(role)}, {value}, NULL)"
-
-
 def _role_means(roles: Sequence[str]) -> list[str]:
-    return [f"max({_for_role(role, name)}) AS {name}_{role}" for name in _ROLE_MEANS for role in roles]
+    return [f"max({in_role(role, name)}) AS {name}_{role}" for name in _ROLE_MEANS for role in roles]

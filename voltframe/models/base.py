@@ -18,11 +18,15 @@ AS_ISSUED = "as_issued_"
 
 @dataclass(frozen=True)
 class ModelSpec:
-    """One independent model per target, all with the same settings and features."""
+    """One independent model per target, all with the same settings and features.
+
+    Fitting records in `groups` how many groups of zones got such a set of models.
+    """
 
     settings: TreeSettings = TreeSettings()
     targets: tuple[str, ...] = TARGETS
     features: tuple[str, ...] = FEATURES
+    groups: int = 1
 
     @property
     def predictions(self) -> list[str]:
@@ -49,7 +53,7 @@ class PriceModels(ABC):
     @classmethod
     @abstractmethod
     def predict_folds(cls, rows: DataFrame, folds: int, specs: Sequence[ModelSpec], keep: Sequence[str]) -> DataFrame:
-        """For each spec and each `fold` from 1, fit afresh to the rows of lower folds and predict the fold's rows.
+        """For each spec and each `fold` from 1, fit afresh to all rows of lower folds and predict its `tested` rows.
 
         The specs share their targets. The result has the columns in `keep`, the spec's index as `trial`, and the
         predictions.

@@ -1,0 +1,203 @@
+"""Many models side by side, one set per group of zones.
+
+The data grows by zones, while a zone has one row per day however busy it is. Spark shuffles the daily rows into groups
+of bounded size and fits all groups at once, so the number of tasks grows with the data and no task does. Models are
+rows of a table; none passes through the driver.
+"""
+
+from __future__ import annotations
+
+from abc import abstractmethod
+from collections.abc import Sequence
+from dataclasses import replace
+from math import ceil
+from typing import Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import DoubleType, StructField, StructType
+
+from voltframe.config import TreeSettings
+from voltframe.models import trees
+from voltframe.models.base import AS_ISSUED, ModelSpec, PriceModels
+from voltframe.session import shuffle_partitions
+from voltframe.workspace import ship_with_tasks
+
+ship_with_tasks(__name__, trees.__name__, ModelSpec.__module__, TreeSettings.__module__)
+
+# Rows that a pool holds on average. Larger pools hardly lower the error further.
+POOL_ROWS = 5000
+
+_MODEL_SCHEMA = pa.schema(
+    {
+        "fitted_group": pa.string(),
+        "target": pa.string(),
+        "base": pa.float64(),
+        "feature": pa.list_(pa.int64()),
+        "threshold": pa.list_(pa.float64()),
+        "missing_goes_right": pa.list_(pa.bool_()),
+        "leaf": pa.list_(pa.float64()),
+        "gain": pa.list_(pa.float64()),
+        "shares": pa.list_(pa.float64()),
+    }
+)
+
+
+class _GroupedModels(PriceModels):
+    """A table with one boosted-tree model per group and target."""
+
+    def __init__(self, table: DataFrame, spec: ModelSpec) -> None:
+        self.table = table
+        self.spec = spec
+
+    @staticmethod
+    @abstractmethod
+    def _count_groups(rows: DataFrame) -> int:
+        """How many groups some training rows make."""
+
+    @staticmethod
+    @abstractmethod
+    def _group_columns(groups: int) -> tuple[str, str]:
+        """Expressions for a row's group: its name, and a number below `groups` that places it on a task."""
+
+    @classmethod
+    def fit(cls, training: DataFrame, spec: ModelSpec) -> Self:
+        spec = replace(spec, groups=cls._count_groups(training))
+        groups = cls._deal(training.selectExpr("zone", "date", *spec.targets, *spec.features), spec.groups, copies=1)
+        return cls(groups.applyInArrow(lambda rows: _fit_group(rows, spec), from_arrow_schema(_MODEL_SCHEMA)), spec)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, spec: ModelSpec) -> Self:
+        return cls(spark.read.schema(from_arrow_schema(_MODEL_SCHEMA)).parquet(path), spec)
+
+    @classmethod
+    def predict_folds(cls, rows: DataFrame, folds: int, specs: Sequence[ModelSpec], keep: Sequence[str]) -> DataFrame:
+        """All fits run in one stage. A group's folds are shared out to several tasks only if cores would stay idle."""
+        groups = cls._count_groups(rows)
+        shares = min(folds, ceil(_wanted_tasks(rows.sparkSession) / (groups * len(specs))))
+        output = [*keep, "trial"]
+        return cls._deal(rows, groups, copies=len(specs) * shares).applyInArrow(
+            lambda group: _predict_group_folds(group, specs, shares, output),
+            _with_predictions(rows.selectExpr(*keep, "0 AS trial"), specs[0]),
+        )
+
+    def save(self, path: str) -> None:
+        self.table.write.parquet(path)
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        spec = self.spec
+        grouped = rows.selectExpr("*", f"{self._group_columns(spec.groups)[0]} AS _group").groupBy("_group")
+        return grouped.cogroup(self.table.groupBy("fitted_group")).applyInArrow(
+            lambda days, models: _predict_group(days.drop_columns("_group"), models, spec), _with_predictions(rows, spec)
+        )
+
+    def gain_shares(self) -> DataFrame:
+        return self.table.selectExpr("target", "shares")
+
+    @classmethod
+    def _deal(cls, rows: DataFrame, groups: int, copies: int) -> GroupedData:
+        """Deal copies of the groups out to tasks in turn. Adaptive execution would merge them, going by bytes alone."""
+        spark = rows.sparkSession
+        tasks = min(groups * copies, max(shuffle_partitions(spark), 2 * _wanted_tasks(spark)))
+        name, number = cls._group_columns(groups)
+        copied = rows.selectExpr("*", f"{name} AS _group", f"explode(sequence(0, {copies - 1})) AS _copy")
+        dealt = copied.selectExpr("*", f"int(pmod({number} * {copies} + _copy, {tasks})) AS _task")
+        return dealt.repartitionById(tasks, "_task").groupBy("_task", "_group", "_copy")
+
+
+class PooledModels(_GroupedModels):
+    """Zones are hashed into pools that share their models, which steadies them and lends young zones a history."""
+
+    scope = "pooled"
+
+    @staticmethod
+    def _count_groups(rows: DataFrame) -> int:
+        return rows.count() // POOL_ROWS + 1
+
+    @staticmethod
+    def _group_columns(groups: int) -> tuple[str, str]:
+        pool = f"pmod(xxhash64(zone), {groups})"
+        return f"string({pool})", pool
+
+
+class ZoneModels(_GroupedModels):
+    """Every zone has models of its own, which no other zone's rows affect."""
+
+    scope = "zone"
+
+    @staticmethod
+    def _count_groups(rows: DataFrame) -> int:
+        return max(rows.selectExpr("zone").distinct().count(), 1)
+
+    @staticmethod
+    def _group_columns(groups: int) -> tuple[str, str]:
+        return "zone", f"pmod(xxhash64(zone), {groups})"
+
+
+def _wanted_tasks(spark: SparkSession) -> int:
+    """Two per core even out groups of different size."""
+    return 2 * spark.sparkContext.defaultParallelism
+
+
+def _with_predictions(rows: DataFrame, spec: ModelSpec) -> StructType:
+    return StructType([*rows.schema, *(StructField(name, DoubleType()) for name in spec.predictions)])
+
+
+def _in_order(rows: pa.Table) -> pa.Table:
+    """Row sampling goes by position, so the order in which the shuffle delivered the rows must not show."""
+    return rows.sort_by([("date", "ascending"), ("zone", "ascending")])
+
+
+def _matrix(rows: pa.Table, columns: Sequence[str]) -> np.ndarray:
+    """Nulls become NaN. Rounding keeps the order in which a mean was summed from deciding a split."""
+    return np.column_stack([rows[name].to_numpy() for name in columns]).astype(float).round(9)
+
+
+def _append(rows: pa.Table, spec: ModelSpec, predictions: Sequence[np.ndarray]) -> pa.Table:
+    for name, values in zip(spec.predictions, predictions):
+        rows = rows.append_column(name, pa.array(values))
+    return rows
+
+
+def _fit_group(rows: pa.Table, spec: ModelSpec) -> pa.Table:
+    rows = _in_order(rows)
+    forests = trees.fit(_matrix(rows, spec.features), _matrix(rows, spec.targets), spec.settings)
+    records = []
+    for target, forest in zip(spec.targets, forests):
+        arrays = {name: getattr(forest, name).ravel() for name in trees.Forest._fields[1:]}
+        gains = np.bincount(arrays["feature"], arrays["gain"], len(spec.features))
+        labels = {"fitted_group": rows["_group"][0].as_py(), "target": target}
+        records.append({**labels, "base": forest.base, **arrays, "shares": gains / (gains.sum() or 1)})
+    return pa.Table.from_pylist(records, _MODEL_SCHEMA)
+
+
+def _predict_group(rows: pa.Table, models: pa.Table, spec: ModelSpec) -> pa.Table:
+    if not (models.num_rows and rows.num_rows):
+        return _append(rows.slice(0, 0), spec, np.empty((len(spec.targets), 0)))
+    x = _matrix(rows, spec.features)
+    predictions = []
+    for target in spec.targets:
+        place = models["target"].to_pylist().index(target)
+        arrays = (models[name][place].values.to_numpy(zero_copy_only=False) for name in trees.Forest._fields[1:])
+        shaped = (array.reshape(spec.settings.trees, -1) for array in arrays)
+        predictions.append(trees.predict(trees.Forest(models["base"][place].as_py(), *shaped), x))
+    return _append(rows, spec, predictions)
+
+
+def _predict_group_folds(rows: pa.Table, specs: Sequence[ModelSpec], shares: int, output: list[str]) -> pa.Table:
+    """Each copy of a group tries one spec on its share of the folds."""
+    trial, share = divmod(rows["_copy"][0].as_py(), shares)
+    spec, available = specs[trial], set(rows.column_names)
+    rows = _in_order(rows).append_column("trial", pa.array(np.full(rows.num_rows, trial, np.int32)))
+    x, y = _matrix(rows, spec.features), _matrix(rows, spec.targets)
+    issued = _matrix(rows, [AS_ISSUED + name if AS_ISSUED + name in available else name for name in spec.features])
+    fold = rows["fold"].to_numpy()
+    tested = rows["tested"].to_numpy() & (fold % shares == share)
+    predictions = np.empty_like(y)
+    for number in np.unique(fold[tested]):
+        earlier, within = fold < number, fold == number
+        forests = trees.fit(x[earlier], y[earlier], spec.settings)
+        predictions[within] = np.column_stack([trees.predict(forest, issued[within]) for forest in forests])
+    return _append(rows.select(output).filter(tested), spec, predictions[tested].T)

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from voltframe.config import RunConfig, TreeSettings
 from voltframe.files import Folder, Journal
 from voltframe.models.base import ModelSpec, PriceModels
-from voltframe.models.per_zone import ZoneModels
+from voltframe.models.grouped import PooledModels, ZoneModels
 from voltframe.models.shared import SharedModels
 
-MODEL_KINDS: dict[str, type[PriceModels]] = {kind.scope: kind for kind in (ZoneModels, SharedModels)}
+MODEL_KINDS: dict[str, type[PriceModels]] = {kind.scope: kind for kind in (PooledModels, ZoneModels, SharedModels)}
 
 
 def fit_models(training: DataFrame, config: RunConfig) -> PriceModels:

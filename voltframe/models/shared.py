@@ -88,7 +88,7 @@ class SharedModels(PriceModels):
 
         def predict_fold(trial: int, fold: int) -> DataFrame:
             models = cls.fit(stored.where(f"fold < {fold}"), specs[trial])
-            scored = models.predict(stored.where(f"fold = {fold}").withColumns(issued))
+            scored = models.predict(stored.where(f"fold = {fold} AND tested").withColumns(issued))
             return scored.selectExpr(*keep, f"{trial} AS trial", *specs[trial].predictions)
 
         fits = (partial(predict_fold, trial, fold) for trial in range(len(specs)) for fold in range(1, folds + 1))

@@ -36,7 +36,7 @@ def fit(x: np.ndarray, y: np.ndarray, settings: TreeSettings) -> list[Forest]:
     for _ in range(settings.trees):
         sampled = random.permutation(rows) < np.ceil(settings.row_sampling * rows)
         offered = np.flatnonzero(random.permutation(features) < max(1, int(settings.feature_sampling * features)))
-        column, code, larger_right, gain, leaf, step = _grow(codes[:, offered], residual, sampled, settings)
+        column, code, larger_right, gain, leaf, step = _grow(codes.take(offered, axis=1), residual, sampled, settings)
         residual -= step
         trees.append((offered[column], cuts[offered[column], code], larger_right, leaf, gain))
     parts = [np.stack(part, axis=1) for part in zip(*trees)]
@@ -68,43 +68,64 @@ def _grow(codes: np.ndarray, residual: np.ndarray, sampled: np.ndarray, settings
     """One tree per target: its splits' column, code, larger side and gain, its leaves, and its output for every row."""
     (rows, features), targets, bins = codes.shape, len(residual), settings.bins
     cells = codes + np.arange(features) * bins
-    row = np.arange(rows)
-    node = np.repeat(np.arange(targets), rows).reshape(targets, rows)
+    node, row = np.divmod(np.arange(targets * rows), rows)
+    residual, sampled = residual.ravel(), sampled[row]
 
-    def left_totals(counted: np.ndarray, slot: np.ndarray, slots: int) -> np.ndarray:
-        """Residual sum and row count to the left of every cut: shape (2, slots, features, bins)."""
-        index = (cells[np.nonzero(counted)[1]] + slot[counted][:, None] * (features * bins)).ravel()
-        sums = np.bincount(index, np.repeat(residual[counted], features), slots * features * bins)
-        counts = np.bincount(index, minlength=slots * features * bins)
-        return np.stack([sums, counts]).reshape(2, slots, features, bins).cumsum(axis=3)
+    def left_totals(chosen: np.ndarray, nodes: int) -> np.ndarray:
+        chosen = np.flatnonzero(chosen)
+        return _left_totals(cells.take(row[chosen], axis=0), node[chosen], residual[chosen], nodes, bins)
 
-    def shrunk(sums: np.ndarray) -> np.ndarray:
-        return sums - np.clip(sums, -settings.l1, settings.l1)
-
-    def weight(totals: np.ndarray) -> np.ndarray:
-        return np.maximum(totals[1], 1) + settings.l2
-
-    left = left_totals(np.broadcast_to(sampled, node.shape), node, targets)
+    left = left_totals(sampled, targets)
     levels = []
     for depth in range(settings.max_depth):
         nodes = np.arange(targets << depth)
-        whole = left[:, :, :1, -1:]
-        right = whole - left
-        score = shrunk(left[0]) ** 2 / weight(left) + shrunk(right[0]) ** 2 / weight(right)
-        score *= np.minimum(left[1], right[1]) >= settings.min_leaf_rows
-        column, code = np.divmod(score.reshape(len(nodes), -1).argmax(axis=1), bins)
-        gain = np.maximum(score[nodes, column, code] - (shrunk(whole[0]) ** 2 / weight(whole)).ravel(), 0)
-        code[gain == 0] = bins - 1
-        children = np.stack([left[:, nodes, column, code], right[:, nodes, column, code]], axis=2)
-        larger_right = children[1, :, 1] > children[1, :, 0]
+        cell, gain = _best_cuts(left, settings)
+        to_left = left[:, nodes, cell]
+        to_right = left[:, :, -1] - to_left
+        larger_right = to_right[1] > to_left[1]
+        column, code = np.divmod(cell, bins)
         levels.append([part.reshape(targets, -1) for part in (column, code, larger_right, gain)])
         goes_right = codes[row, column[node]] > code[node]
         if depth + 1 < settings.max_depth:
             # Only the smaller child is counted; the larger one is what remains of its parent.
-            smaller = left_totals(sampled & (goes_right != larger_right[node]), node, len(nodes))
-            parent, left = left, np.empty((2, 2 * len(nodes), features, bins))
-            left[:, 2 * nodes + ~larger_right] = smaller
-            left[:, 2 * nodes + larger_right] = parent - smaller
+            smaller = left_totals(sampled & (goes_right != larger_right[node]), len(nodes))
+            larger, left = left - smaller, smaller.repeat(2, axis=1)
+            left[:, 2 * nodes + larger_right] = larger
         node = 2 * node + goes_right
-    leaf = (settings.learning_rate * shrunk(children[0]) / weight(children)).ravel()
-    return [*(np.concatenate(part, axis=1) for part in zip(*levels)), leaf.reshape(targets, -1), leaf[node]]
+    sums, counts = np.stack([to_left, to_right], axis=2).reshape(2, -1).astype(float)
+    shrunk = np.sign(sums) * np.maximum(np.abs(sums) - settings.l1, 0)
+    leaf = settings.learning_rate * shrunk / (np.maximum(counts, 1) + settings.l2)
+    steps = leaf[node].reshape(targets, rows)
+    return [*(np.concatenate(part, axis=1) for part in zip(*levels)), leaf.reshape(targets, -1), steps]
+
+
+def _left_totals(cells: np.ndarray, node: np.ndarray, residual: np.ndarray, nodes: int, bins: int) -> np.ndarray:
+    """Residual sum and row count to the left of every cut of every node: shape (2, nodes, features * bins).
+
+    One pass yields both, as every row adds an offset that dwarfs any sum of residuals.
+    """
+    features = cells.shape[1]
+    offset = 4 * np.abs(residual).sum() + 1
+    cells += (node * (features * bins))[:, None]
+    mixed = np.bincount(cells.ravel(), (residual + offset).repeat(features), nodes * features * bins)
+    totals = np.empty((2, len(mixed)), np.float32)
+    totals[1] = counts = np.rint(mixed * (1 / offset))
+    totals[0] = mixed - counts * offset
+    running_sum = (np.arange(bins)[:, None] <= np.arange(bins)).astype(np.float32)
+    return (totals.reshape(-1, bins) @ running_sum).reshape(2, nodes, -1)
+
+
+def _best_cuts(left: np.ndarray, settings: TreeSettings) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's best cut and its gain. A node that no cut improves gets the last one, which has all rows on its left."""
+    right = left[:, :, -1:] - left
+    allowed = np.minimum(left[1], right[1]) >= settings.min_leaf_rows
+    penalty = max(settings.l2, 1e-6)
+    left_score = np.square(left[0])
+    left_score /= left[1] + penalty
+    score = np.square(right[0], out=right[0])
+    score /= np.add(right[1], penalty, out=right[1])
+    score += left_score
+    score *= allowed
+    cell = score.argmax(axis=1)
+    gain = np.maximum(score[np.arange(len(cell)), cell] - left_score[:, -1], 0)
+    return np.where(gain > 0, cell, left.shape[2] - 1), gain.astype(float)

@@ -2,14 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
+from voltframe.functions.literals import literal
 from voltframe.operators.windows import RowWindow
 from voltframe.session import shuffle_partitions
 
 _MAX_SLICES = 128
 
 
+def role_links(owners: DataFrame, key: str, columns: Mapping[str, str], name: str) -> DataFrame:
+    """Turn the owners' link columns, given by role, into one row of key, `role` and `name` per link that isn't null."""
+    links = ", ".join(f"struct({literal(role)} AS role, {column} AS {name})" for role, column in columns.items())
+    return owners.selectExpr(key, f"inline(array({links}))").where(f"{name} IS NOT NULL")
+
+
+def in_role(role: str, value: str) -> str:
+    """The value in rows of one role and null in others; aggregating it gives the role a column of its own."""
+    return f"IF(role = {literal(role)}, {value}, NULL)"
+
+
 def fan_out(series: DataFrame, links: DataFrame, on: str, slice_by: str = "date") -> DataFrame:
     """Give every link a copy of the series it names in `on`. Null and unknown names get nothing.
 

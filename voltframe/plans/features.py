@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from voltframe.config import DEFAULTS, RunConfig
-from voltframe.features import horizon, prices, training, weather
+from voltframe.features import horizon, prices, training
 from voltframe.features.history import History
 from voltframe.sinks.tables import store
 from voltframe.sources.tables import open_inputs
@@ -14,9 +14,9 @@ from voltframe.workspace import output_folder
 
 def join_daily(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
     """Each zone's daily prices, local weather and extra-site weather, on the days that have all three."""
-    inputs = open_inputs(spark, data_dir)
-    site_days = weather.site_days(weather.clean_weather(inputs.weather), config.time_zone)
-    return training.base_days(inputs.zones, prices.price_days(inputs.prices, config.time_zone), site_days)
+    history = _history(spark, data_dir, config)
+    targets = prices.daily_prices(history.inputs.prices, config.time_zone).drop("periods")
+    return training.base_days(history.zones, targets, history.site_days)
 
 
 def training_features(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltframe.columns import ZONE_DAY
+from voltframe.columns import TARGETS, ZONE_DAY
 from voltframe.config import DEFAULTS, RunConfig
 from voltframe.features import neighbours, prices
 from voltframe.sources.tables import open_inputs
@@ -41,6 +41,5 @@ def daily_market_means(spark: SparkSession, data_dir: str, config: RunConfig = D
 def neighbour_price_lags(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
     """The neighbours' mean prices of the day before; the same day's are set in the same auction as the zone's own."""
     inputs = open_inputs(spark, data_dir)
-    days = prices.price_days(inputs.prices, config.time_zone)
-    means = neighbours.market_means(neighbours.pair_neighbours(inputs.zones, days))
-    return neighbours.add_neighbour_lags(prices.priced_days(inputs.prices, config.time_zone, inputs.zones), means)
+    days = neighbours.days_with_neighbour_lags(inputs.zones, prices.price_days(inputs.prices, config.time_zone))
+    return days.drop(*TARGETS)
