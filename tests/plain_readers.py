@@ -46,7 +46,8 @@ def classify(payload: dict) -> tuple[str, str | None]:
     roots = _roots(payload)
     if roots is None:
         return "corrupt", None
-    refusals = [root.findtext(".//{*}text", "unknown") for root in roots if root.tag.rpartition("}")[2] == ACKNOWLEDGEMENT]
+    acknowledgements = (root for root in roots if root.tag.rpartition("}")[2] == ACKNOWLEDGEMENT)
+    refusals = [root.findtext(".//{*}text", "unknown") for root in acknowledgements]
     return ("no_data", refusals[0]) if refusals else ("ok", None)
 
 
@@ -165,7 +166,8 @@ def _national_weeks(payload: dict, fields: dict[str, str]) -> Iterator[dict]:
     for record in body if isinstance(body, list) else []:
         if isinstance(record, dict) and record.get("omrType") == "NO" and type(record.get("iso_uke")) is int:
             measures = {name: _finite(record.get(field)) for name, field in fields.items()}
-            yield {"week_number": record["iso_uke"], "week_date": attempt(_strict_date, record.get("dato_Id")), **measures}
+            week_date = attempt(_strict_date, record.get("dato_Id"))
+            yield {"week_number": record["iso_uke"], "week_date": week_date, **measures}
 
 
 def _levels(payload: dict) -> Iterator[dict]:

@@ -98,7 +98,7 @@ def assert_same_rows(
     if isinstance(expected, list):
         expected = pa.Table.from_pylist(expected, pa.schema([field.with_nullable(True) for field in actual.schema]))
     actual, expected = _comparable(actual), _comparable(expected)
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for name in actual.column_names:
         found, wanted = actual[name], expected[name]

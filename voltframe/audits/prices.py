@@ -42,7 +42,8 @@ def price_gaps(prices: DataFrame, time_zone: str = MARKET_TIME_ZONE) -> DataFram
         "zone", "block + place AS hour", "getbit(starts, place) = 1 AS starts_run"
     )
     paired = edges.selectExpr("*", f"{RowWindow('zone', 'hour').lag('hour')} AS before")
-    day_before, day_after = (local_date(f"timestamp_seconds({hour} * {HOUR})", time_zone) for hour in ("before", "hour"))
+    day_before = local_date(f"timestamp_seconds(before * {HOUR})", time_zone)
+    day_after = local_date(f"timestamp_seconds(hour * {HOUR})", time_zone)
     return paired.where("starts_run AND hour - before > 1").selectExpr(
         "zone",
         f"timestamp_seconds((before + 1) * {HOUR}) AS gap_start",

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from voltframe.config import MARKET_TIME_ZONE
 from voltframe.features import gas, neighbours, outages, prices, water, weather
 from voltframe.sources.tables import Inputs
+from voltframe.workspace import concurrently, materialize
 
 
 class History:
@@ -29,6 +30,15 @@ class History:
         self._price_days = price_days
         self._site_days = site_days
 
+    def rolled_up(self) -> History:
+        """This history with prices and weather rolled up now, for jobs that would otherwise do so more than once."""
+        price_days, site_days = concurrently(
+            self.zones.sparkSession,
+            lambda: materialize(self.price_days, "price-days"),
+            lambda: materialize(self.site_days, "site-days"),
+        )
+        return History(self.inputs, self.time_zone, price_days, site_days)
+
     @property
     def zones(self) -> DataFrame:
         """The zones to forecast and their links."""

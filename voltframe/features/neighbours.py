@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from voltframe.columns import TARGETS, ZONE_DAY
+from voltframe.functions.curves import values_at
 from voltframe.operators.joins import fan_out, in_role, large_join, role_links
 from voltframe.operators.rollups import aggregate
 
@@ -22,7 +23,8 @@ _SHARED = "IF(de.instants = dk2.instants, de.instants, array_intersect(de.instan
 def pair_neighbours(zones: DataFrame, price_days: DataFrame) -> DataFrame:
     """One pair per zone and date on which a neighbour has prices."""
     curves = price_days.selectExpr("zone AS series", "date", f"{_CURVE} AS curve")
-    return aggregate(fan_out(curves, role_links(zones, "zone", NEIGHBOURS, "series"), "series"), ZONE_DAY, *_BOTH_CURVES)
+    copies = fan_out(curves, role_links(zones, "zone", NEIGHBOURS, "series"), "series")
+    return aggregate(copies, ZONE_DAY, *_BOTH_CURVES)
 
 
 def pair_neighbours_on(zone_days: DataFrame, price_days: DataFrame) -> DataFrame:
@@ -35,8 +37,9 @@ def pair_neighbours_on(zone_days: DataFrame, price_days: DataFrame) -> DataFrame
 
 def shared_periods(pairs: DataFrame) -> DataFrame:
     """One row per zone and instant at which both neighbours have a price."""
-    periods = pairs.selectExpr("*", f"explode({_SHARED}) AS ts")
-    return periods.selectExpr("zone", "ts", *(f"{_price_at(side, 'ts')} AS price_{side}" for side in NEIGHBOURS))
+    prices = (f"{_shared_prices(side)} AS price_{side}" for side in NEIGHBOURS)
+    curves = pairs.selectExpr("*", f"{_SHARED} AS shared").selectExpr("zone", "shared AS ts", *prices)
+    return curves.selectExpr("zone", "inline(arrays_zip(ts, price_de, price_dk2))")
 
 
 def market_means(pairs: DataFrame) -> DataFrame:
@@ -64,11 +67,11 @@ def days_with_neighbour_lags(zones: DataFrame, price_days: DataFrame) -> DataFra
     return priced.selectExpr(*ZONE_DAY, *TARGETS, *lags)
 
 
-def _price_at(side: str, instant: str) -> str:
-    return f"element_at({side}.prices, int(array_position({side}.instants, {instant})))"
+def _shared_prices(side: str) -> str:
+    return values_at("shared", f"{side}.instants", f"{side}.prices")
 
 
 def _shared_mean(side: str) -> str:
     """Nearly always every period is shared, and the day's own mean already is the answer."""
-    total = f"aggregate(shared, 0D, (total, instant) -> total + {_price_at(side, 'instant')})"
+    total = f"aggregate({_shared_prices(side)}, 0D, (total, price) -> total + price)"
     return f"IF(array_size(shared) = array_size({side}.instants), {side}.mean, try_divide({total}, array_size(shared)))"

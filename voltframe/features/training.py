@@ -11,6 +11,9 @@ from voltframe.features.prices import ZONE_ROWS
 from voltframe.functions.literals import literal
 from voltframe.operators.joins import large_join
 
+# Days between a weekly water reading and its publication.
+WATER_PUBLICATION_DAYS = 4
+
 
 def base_days(zones: DataFrame, priced_days: DataFrame, site_days: DataFrame) -> DataFrame:
     """The days on which a listed zone has prices, local weather and extra-site weather. Windows count these rows."""
@@ -52,6 +55,11 @@ def training_rows(history: History, volatility_includes_today: bool = True, publ
     return featured_days(history, volatility_includes_today, publication_lag_days).dropna()
 
 
+def leak_free_rows(history: History, publication_lag_days: int = WATER_PUBLICATION_DAYS) -> DataFrame:
+    """`training_rows` with only what was known beforehand: no same-day price, no unpublished water reading."""
+    return training_rows(history, volatility_includes_today=False, publication_lag_days=publication_lag_days)
+
+
 def dropped_days(history: History) -> DataFrame:
     """The days that `training_rows` drops, with the number and sorted names of their null columns."""
     names = ", ".join(f"IF({column} IS NULL, {literal(column)}, NULL)" for column in sorted(TRAINING_VALUES))

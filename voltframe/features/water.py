@@ -29,7 +29,8 @@ def with_deviation(levels: DataFrame, norms: DataFrame) -> DataFrame:
     A week without a norm has median 0, and an area without any norm has deviation 0. A null median counts as 0 too,
     except in `strict_deviation`, which it makes null.
     """
-    medians = aggregate(norms, ["area"], "map_from_entries(collect_list(struct(week_number, median_fill_pct))) AS _norm")
+    by_week = "map_from_entries(collect_list(struct(week_number, median_fill_pct)))"
+    medians = aggregate(norms, ["area"], f"{by_week} AS _norm")
     median = "IF(map_contains_key(_norm, week_number), _norm[week_number], 0D)"
     return large_join(levels, medians, ["area"], "left").selectExpr(
         "* EXCEPT (_norm)",

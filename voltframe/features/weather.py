@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from voltframe.columns import SITE_ROLES, ZONE_DAY
 from voltframe.config import MARKET_TIME_ZONE
 from voltframe.functions import energy
+from voltframe.functions.curves import values_at
 from voltframe.functions.literals import literal
 from voltframe.operators.dedup import latest_fetch, latest_response
 from voltframe.operators.joins import fan_out, in_role, role_links
@@ -60,19 +61,15 @@ def widen_sites(zones: DataFrame, readings: DataFrame, roles: Sequence[str] = SI
 
     Readings travel to their zones in one row per site and day, and are unpacked after the last shuffle.
     """
-    hours = f"collect_list(struct(ts, {', '.join(_ROLE_MEASURES)})) AS hours"
-    days = roll_up_days(readings, "site", "UTC", hours).selectExpr(
-        "site", "date", f"struct(hours.ts, {', '.join(f'hours.{measure}' for measure in _ROLE_MEASURES)}) AS day"
-    )
-    by_role = (f"first({in_role(role, 'day')}, true) AS {role}" for role in roles)
-    zone_days = aggregate(fan_out(days, site_links(zones, roles), "site"), ZONE_DAY, *by_role)
-    instants = ", ".join(f"coalesce({role}.ts, array())" for role in roles)
-    places = (f"int(array_position({role}.ts, ts)) - 1 AS at_{role}" for role in roles)
-    measures = (f"get({role}.{name}, at_{role}) AS {name}_{role}" for role in roles for name in _ROLE_MEASURES)
+    hours = f"sort_array(collect_list(struct(ts, {', '.join(_ROLE_MEASURES)}))) AS hours"
+    copies = fan_out(roll_up_days(readings, "site", "UTC", hours), site_links(zones, roles), "site")
+    days = aggregate(copies, ZONE_DAY, *(f"first({in_role(role, 'hours')}, true) AS {role}" for role in roles))
+    every_instant = ", ".join(f"coalesce({role}.ts, array())" for role in roles)
     return (
-        zone_days.selectExpr("*", f"explode(array_distinct(concat({instants}))) AS ts")
-        .selectExpr("*", *places)
-        .selectExpr("zone", "ts", *measures)
+        days.selectExpr("*", f"sort_array(array_distinct(concat({every_instant}))) AS ts")
+        .selectExpr("zone", "ts", *(f"{values_at('ts', f'{role}.ts', role)} AS {role}" for role in roles))
+        .selectExpr("zone", f"inline(arrays_zip(ts, {', '.join(roles)}))")
+        .selectExpr("zone", "ts", *(f"{role}.{name} AS {name}_{role}" for role in roles for name in _ROLE_MEASURES))
     )
 
 

@@ -21,6 +21,8 @@ from voltframe.sources.payloads import Feed
 from voltframe.sources.tables import SCHEMAS, Inputs
 from voltframe.workspace import cached, concurrently
 
+_PLACE = ("payload_id", "position")
+
 
 @dataclass(frozen=True)
 class MergeRule:
@@ -44,12 +46,12 @@ class MergeRule:
         """Input-table rows or parsed rows in the history's shape, with non-finite numbers as null."""
         schema = SCHEMAS[self.table]
         values = (f"{finite(name)} AS {name}" if kind == "double" else name for name, kind in schema.items())
-        origin = (f"bigint({name if name in rows.columns else 'NULL'}) AS {name}" for name in ("payload_id", "position"))
+        origin = (f"bigint({name if name in rows.columns else 'NULL'}) AS {name}" for name in _PLACE)
         return rows.selectExpr(*values, *origin).where(self.usable)
 
     def winners(self, versions: DataFrame) -> DataFrame:
         """The version of each key that the history keeps."""
-        return first_by(versions, self.keys, [*self.precedence, "payload_id", "position"])
+        return first_by(versions, self.keys, [*self.precedence, *_PLACE])
 
     def resolve(self, rows: DataFrame) -> DataFrame:
         """The history that some rows would make on their own."""
@@ -78,13 +80,11 @@ class StoredHistory:
 
     def update(self, rows: DataFrame) -> None:
         """Merge input-table rows or parsed rows into the partitions that they touch."""
-        self.table.merge(self._rule.versions(rows), self._rule.winners)
+        self.table.merge(self._rule.versions(rows), self._rule.keys, self._rule.winners)
 
     def read(self) -> DataFrame:
         """The stored rows, with `origin` telling those of the input 'table' from those of a 'payload'."""
-        return self.table.read().selectExpr(
-            "* EXCEPT (payload_id, position)", "IF(payload_id IS NULL, 'table', 'payload') AS origin"
-        )
+        return self.table.read().selectExpr("*", "IF(payload_id IS NULL, 'table', 'payload') AS origin").drop(*_PLACE)
 
 
 def ingest(inputs: Inputs, feed: Feed, rule: MergeRule, output_dir: str) -> DataFrame:

@@ -25,7 +25,9 @@ def inputs_from_payloads(inputs: Inputs, output_dir: str, config: RunConfig) ->
     """
     recipes = _recipes(inputs.zones, config)
     with ExitStack() as stack:
-        screened = {name: stack.enter_context(cached(feed.screen(inputs.payloads))) for name, (feed, _) in recipes.items()}
+        screened = {
+            name: stack.enter_context(cached(feed.screen(inputs.payloads))) for name, (feed, _) in recipes.items()
+        }
 
         def build(name: str) -> DataFrame:
             feed, resolve = recipes[name]

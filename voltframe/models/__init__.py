@@ -1 +1 @@
-"""Fitting, storing, scoring and judging price models."""
+"""Fitting, storing, scoring and evaluating price models."""

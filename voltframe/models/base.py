@@ -65,7 +65,7 @@ class PriceModels(ABC):
 
     @abstractmethod
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the predictions, which are finite even where features are null. Rows that no model covers are left out."""
+        """Add the predictions, finite even where features are null. Rows that no model covers are left out."""
 
     @abstractmethod
     def gain_shares(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 The data grows by zones, while a zone has one row per day however busy it is. Spark shuffles the daily rows into groups
 of bounded size and fits all groups at once, so the number of tasks grows with the data and no task does. Models are
-rows of a table; none passes through the driver.
+rows of a table and are never collected.
 """
 
 from __future__ import annotations
@@ -90,7 +90,8 @@ class _GroupedModels(PriceModels):
         spec = self.spec
         grouped = rows.selectExpr("*", f"{self._group_columns(spec.groups)[0]} AS _group").groupBy("_group")
         return grouped.cogroup(self.table.groupBy("fitted_group")).applyInArrow(
-            lambda days, models: _predict_group(days.drop_columns("_group"), models, spec), _with_predictions(rows, spec)
+            lambda days, models: _predict_group(days.drop_columns("_group"), models, spec),
+            _with_predictions(rows, spec),
         )
 
     def gain_shares(self) -> DataFrame:
@@ -100,7 +101,7 @@ class _GroupedModels(PriceModels):
     def _deal(cls, rows: DataFrame, groups: int, copies: int) -> GroupedData:
         """Deal copies of the groups out to tasks in turn. Adaptive execution would merge them, going by bytes alone."""
         spark = rows.sparkSession
-        tasks = min(groups * copies, max(shuffle_partitions(spark), 2 * _wanted_tasks(spark)))
+        tasks = min(groups * copies, max(shuffle_partitions(spark), _wanted_tasks(spark)))
         name, number = cls._group_columns(groups)
         copied = rows.selectExpr("*", f"{name} AS _group", f"explode(sequence(0, {copies - 1})) AS _copy")
         dealt = copied.selectExpr("*", f"int(pmod({number} * {copies} + _copy, {tasks})) AS _task")
@@ -137,8 +138,8 @@ class ZoneModels(_GroupedModels):
 
 
 def _wanted_tasks(spark: SparkSession) -> int:
-    """Two per core even out groups of different size."""
-    return 2 * spark.sparkContext.defaultParallelism
+    """A few tasks per core even out groups of different size."""
+    return 3 * spark.sparkContext.defaultParallelism
 
 
 def _with_predictions(rows: DataFrame, spec: ModelSpec) -> StructType:

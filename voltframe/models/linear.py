@@ -10,15 +10,15 @@ from voltframe.features.prices import AVERAGE_LAGS, ZONE_ROWS
 from voltframe.functions.literals import literal
 from voltframe.operators.regression import least_squares
 
-PRICE_DRIVERS = ("hdd_linear", "mean_wind", "ttf_price_lag1", "nuclear_outage_se3", "is_workday")
+PRICE_FACTORS = ("hdd_linear", "mean_wind", "ttf_price_lag1", "nuclear_outage_se3", "is_workday")
 MIN_ROWS = 30
 
 
-def sensitivities(training: DataFrame, drivers: Sequence[str] = PRICE_DRIVERS) -> DataFrame:
+def sensitivities(training: DataFrame, factors: Sequence[str] = PRICE_FACTORS) -> DataFrame:
     """Per zone with enough rows, the EUR/MWh that one unit of each `term` adds to the average price."""
-    fits = least_squares(training, "zone", "price_avg", drivers).where(f"fitted_rows >= {MIN_ROWS}")
-    coefficients = {"intercept": "intercept", **{name: f"slopes[{place}]" for place, name in enumerate(drivers)}}
-    terms = ", ".join(f"struct({literal(term)} AS term, {value} AS coefficient)" for term, value in coefficients.items())
+    fits = least_squares(training, "zone", "price_avg", factors).where(f"fitted_rows >= {MIN_ROWS}")
+    values = {"intercept": "intercept", **{name: f"slopes[{place}]" for place, name in enumerate(factors)}}
+    terms = ", ".join(f"struct({literal(term)} AS term, {value} AS coefficient)" for term, value in values.items())
     return fits.selectExpr("zone", f"inline(array({terms}))", "fitted_rows", "rmse")
 
 
@@ -30,9 +30,9 @@ def autoregressive_forecast(days: DataFrame, steps: int = 8, lags: Sequence[int]
     back = ["price_avg", *(f"lag{rows}" for rows in range(1, max(lags) + 1))]
     lagged = days.selectExpr("*", *(f"{ZONE_ROWS.lag('price_avg', n)} AS lag{n}" for n in range(1, max(lags) + 1)))
     newest_first = ", ".join(f"max_by({column}, date)" for column in back[:-1])
-    fits = least_squares(
-        lagged, "zone", "price_avg", [back[n] for n in lags], "max(date) AS last_date", f"array({newest_first}) AS recent"
-    ).where(f"fitted_rows >= {MIN_ROWS} AND forall(slopes, slope -> slope IS NOT NULL)")
+    series_end = ("max(date) AS last_date", f"array({newest_first}) AS recent")
+    fits = least_squares(lagged, "zone", "price_avg", [back[n] for n in lags], *series_end)
+    fits = fits.where(f"fitted_rows >= {MIN_ROWS} AND forall(slopes, slope -> slope IS NOT NULL)")
     following = " + ".join(["intercept", *(f"slopes[{place}] * known[{n - 1}]" for place, n in enumerate(lags))])
     extended = f"aggregate(sequence(1, {steps}), recent, (known, step) -> concat(array({following}), known))"
     path = fits.selectExpr("*", f"posexplode(reverse(slice({extended}, 1, {steps}))) AS (pos, pred_avg)")

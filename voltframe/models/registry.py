@@ -38,5 +38,5 @@ def load_models(spark: SparkSession, path: str) -> PriceModels:
     card = Journal(folder).current()
     if card is None:
         raise FileNotFoundError(f"no models have been stored in {path}")
-    spec = ModelSpec(TreeSettings(**card["settings"]), tuple(card["targets"]), tuple(card["features"]))
+    spec = ModelSpec(TreeSettings(**card["settings"]), tuple(card["targets"]), tuple(card["features"]), card["groups"])
     return MODEL_KINDS[card["scope"]].load(spark, f"{folder.path}/{card['location']}", spec)

@@ -85,10 +85,10 @@ def _grow(codes: np.ndarray, residual: np.ndarray, sampled: np.ndarray, settings
         larger_right = to_right[1] > to_left[1]
         column, code = np.divmod(cell, bins)
         levels.append([part.reshape(targets, -1) for part in (column, code, larger_right, gain)])
-        goes_right = codes[row, column[node]] > code[node]
+        goes_right = cells.take(row * features + column.take(node)) > cell.take(node)
         if depth + 1 < settings.max_depth:
             # Only the smaller child is counted; the larger one is what remains of its parent.
-            smaller = left_totals(sampled & (goes_right != larger_right[node]), len(nodes))
+            smaller = left_totals(sampled & (goes_right != larger_right.take(node)), len(nodes))
             larger, left = left - smaller, smaller.repeat(2, axis=1)
             left[:, 2 * nodes + larger_right] = larger
         node = 2 * node + goes_right
@@ -116,7 +116,7 @@ def _left_totals(cells: np.ndarray, node: np.ndarray, residual: np.ndarray, node
 
 
 def _best_cuts(left: np.ndarray, settings: TreeSettings) -> tuple[np.ndarray, np.ndarray]:
-    """Each node's best cut and its gain. A node that no cut improves gets the last one, which has all rows on its left."""
+    """Each node's best cut and its gain. A node that no cut improves gets the last, with all rows on its left."""
     right = left[:, :, -1:] - left
     allowed = np.minimum(left[1], right[1]) >= settings.min_leaf_rows
     penalty = max(settings.l2, 1e-6)

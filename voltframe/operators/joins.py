@@ -10,7 +10,9 @@ from voltframe.functions.literals import literal
 from voltframe.operators.windows import RowWindow
 from voltframe.session import shuffle_partitions
 
-_MAX_SLICES = 128
+# Slices are hashed to partitions, so it takes several per partition to fill these evenly.
+_SLICES_PER_PARTITION = 4
+_MAX_SLICES = 256
 
 
 def role_links(owners: DataFrame, key: str, columns: Mapping[str, str], name: str) -> DataFrame:
@@ -33,7 +35,7 @@ def fan_out(series: DataFrame, links: DataFrame, on: str, slice_by: str = "date"
     The join is pinned to sort-merge: both sides grow with the data, and Spark's size estimate overlooks the
     replication of the links, so it might broadcast far more than it thinks.
     """
-    slices = min(shuffle_partitions(series.sparkSession), _MAX_SLICES)
+    slices = min(_SLICES_PER_PARTITION * shuffle_partitions(series.sparkSession), _MAX_SLICES)
     sliced = series.selectExpr("*", f"int(coalesce(pmod(xxhash64({slice_by}), {slices}), 0)) AS _slice")
     replicated = links.selectExpr("*", f"explode(sequence(0, {slices - 1})) AS _slice")
     return sliced.hint("merge").join(replicated, [on, "_slice"]).drop(on, "_slice")

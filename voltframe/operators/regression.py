@@ -64,4 +64,5 @@ def _solve(means: pa.Array, covariances: pa.Array, varies: pa.Array) -> pa.Array
     intercept = mean[:, size] - (slopes * mean[:, :size]).sum(axis=1)
     rmse = np.sqrt(np.maximum(covariance[:, size, size] - (slopes * with_target).sum(axis=1), 0))
     listed = pa.ListArray.from_arrays(np.arange(series + 1) * size, pa.array(slopes.ravel(), mask=~used.ravel()))
-    return pa.StructArray.from_arrays([listed, intercept, rmse], ["slopes", "intercept", "rmse"], mask=pa.array(collinear))
+    fields = {"slopes": listed, "intercept": intercept, "rmse": rmse}
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields), mask=pa.array(collinear))

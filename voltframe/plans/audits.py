@@ -59,6 +59,6 @@ def feature_correlations(spark: SparkSession, data_dir: str, config: RunConfig =
 
 def feature_drift(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
     """Which features leave their usual training range over the coming days; trees can't extrapolate there."""
-    history = History(open_inputs(spark, data_dir), config.time_zone)
+    history = History(open_inputs(spark, data_dir), config.time_zone).rolled_up()
     training = materialize(training_rows(history), "training")
     return features.drift(training, forecast_features(history, training))

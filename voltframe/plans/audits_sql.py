@@ -34,7 +34,8 @@ WEATHER_FORECAST_ERROR = f"""
 WITH errors AS (
     SELECT site, CAST({_UTC_DATE} - CAST(timezone('UTC', issued.fetched_at) AS DATE) AS INTEGER) AS lead_days,
            {", ".join(f"issued.{name} - archive.{name} AS {name}" for name in WEATHER_MEASURES)}
-    FROM (SELECT DISTINCT {READING_COLUMNS} FROM weather_forecasts) issued JOIN ({CLEAN_WEATHER}) archive USING (site, ts)
+    FROM (SELECT DISTINCT {READING_COLUMNS} FROM weather_forecasts) issued
+    JOIN ({CLEAN_WEATHER}) archive USING (site, ts)
 )
 SELECT site, lead_days, measure, count(*) AS pairs, CASE WHEN abs(avg(miss)) > 1e-9 THEN avg(miss) ELSE 0 END AS bias,
        avg(abs(miss)) AS mae

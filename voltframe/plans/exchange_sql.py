@@ -13,7 +13,9 @@ QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY zone, delivery_date, cur
 """
 
 AREA_DAILY_MEAN = f"""
-SELECT zone, delivery_date, currency, avg(price) AS mean_price, count(*) AS periods FROM ({OFFICIAL_PRICES}) GROUP BY ALL
+SELECT zone, delivery_date, currency, avg(price) AS mean_price, count(*) AS periods
+FROM ({OFFICIAL_PRICES})
+GROUP BY ALL
 """
 
 KNOWN_PRICE_DATES = f"""

@@ -28,11 +28,13 @@ def training_features(
 
 
 def leak_free_features(
-    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS, publication_lag_days: int = 4
+    spark: SparkSession,
+    data_dir: str,
+    config: RunConfig = DEFAULTS,
+    publication_lag_days: int = training.WATER_PUBLICATION_DAYS,
 ) -> DataFrame:
-    """The training table with only what was known beforehand: no same-day price, no unpublished water reading."""
-    history = _history(spark, data_dir, config)
-    return training.training_rows(history, volatility_includes_today=False, publication_lag_days=publication_lag_days)
+    """The training table without look-ahead: volatility omits the day itself, and water data awaits publication."""
+    return training.leak_free_rows(_history(spark, data_dir, config), publication_lag_days)
 
 
 def incomplete_days(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:

@@ -72,7 +72,9 @@ SELECT zone, date, price_min, price_avg, price_max, [{", ".join(FEATURES)}] AS f
 """
 
 TRAINING_SNAPSHOT = f"""
-WITH histories AS (SELECT zone, list(training ORDER BY date DESC) AS back FROM ({TRAINING_FEATURES}) training GROUP BY zone)
+WITH histories AS (
+    SELECT zone, list(training ORDER BY date DESC) AS back FROM ({TRAINING_FEATURES}) training GROUP BY zone
+)
 SELECT zone, back[1].price_avg AS price_se4_avg_lag1,
        coalesce(back[2].price_avg, back[1].price_avg) AS price_se4_avg_lag2,
        coalesce(back[7].price_avg, back[1].price_avg) AS price_se4_avg_lag7,

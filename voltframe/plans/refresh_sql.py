@@ -15,8 +15,9 @@ def _before_refresh(query: str) -> str:
 
 
 REFRESH_DAILY_PRICES = f"""
-SELECT refreshed.*, CASE WHEN earlier.zone IS NULL THEN 'inserted' WHEN refreshed.periods > earlier.periods THEN 'updated'
-                         ELSE 'unchanged' END AS change
+SELECT refreshed.*,
+       CASE WHEN earlier.zone IS NULL THEN 'inserted' WHEN refreshed.periods > earlier.periods THEN 'updated'
+            ELSE 'unchanged' END AS change
 FROM ({DAILY_PRICES}) refreshed
 LEFT JOIN ({_before_refresh(DAILY_PRICES)}) earlier ON earlier.zone = refreshed.zone AND earlier.date = refreshed.date
 """

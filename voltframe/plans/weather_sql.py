@@ -25,7 +25,9 @@ def daily(readings: str) -> str:
 
 def side_by_side(series: str, time: str, columns: list[tuple[str, str]]) -> str:
     """The (role, column) pairs of each zone's extra sites, at the times that any of them has."""
-    times = " UNION ".join(f"SELECT zone, {time} FROM zones JOIN series ON series.site = site_{role}" for role in SITE_ROLES)
+    times = " UNION ".join(
+        f"SELECT zone, {time} FROM zones JOIN series ON series.site = site_{role}" for role in SITE_ROLES
+    )
     lookups = " ".join(
         f"LEFT JOIN series {role} ON {role}.site = site_{role} AND {role}.{time} = times.{time}" for role in SITE_ROLES
     )
@@ -47,7 +49,8 @@ def zone_weather(days: str) -> str:
 
 
 def _output(suffix: str) -> str:
-    return f"(CASE WHEN mean_wind{suffix} >= 13 THEN 1 ELSE (mean_wind{suffix} / 13) ** 3 END + mean_radiation{suffix} / 500)"
+    wind = f"CASE WHEN mean_wind{suffix} >= 13 THEN 1 ELSE (mean_wind{suffix} / 13) ** 3 END"
+    return f"({wind} + mean_radiation{suffix} / 500)"
 
 
 def _weighted_output(role: str, weight: float) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from voltframe.functions.times import utc_date
 from voltframe.sinks.tables import Table, by_month, store
-from voltframe.sources.payloads import rejected
+from voltframe.sources.payloads import ORIGIN, rejected
 
 log = logging.getLogger(__name__)
 
@@ -27,4 +27,4 @@ def report_problems(rows: DataFrame, output_dir: str, name: str) -> None:
 def quarantine(screened: DataFrame, output_dir: str, name: str) -> None:
     """Keep the screened payloads that aren't ok in quarantine/NAME, bodies unchanged, each once across reruns."""
     table = Table(screened.sparkSession, f"{output_dir}/quarantine/{name}", by_month(utc_date("fetched_at")))
-    table.upsert(rejected(screened), ["payload_id"])
+    table.upsert(rejected(screened), ORIGIN)

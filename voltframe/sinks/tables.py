@@ -25,7 +25,7 @@ def by_month(day: str) -> str:
     return f"year({day}) * 100 + month({day})"
 
 
-def by_hash(key: str, buckets: int = 16) -> str:
+def by_hash(key: str, buckets: int = 8) -> str:
     """Partitioning for current state, where changes come per series. A bucket spans as many files as it needs."""
     return f"pmod(xxhash64({key}), {buckets})"
 
@@ -82,30 +82,31 @@ class Table:
         if batch_id not in locations:
             self._commit(rows, locations | {batch_id: self._write(rows)})
 
-    def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
-        """Store `resolve` of the new rows together with the stored rows of the partitions that they touch."""
-        if not self.exists():
-            self.overwrite(resolve(rows))
-            return
-        with cached(rows):
-            if touched := self.partitions_of(rows):
-                self.replace_partitions(resolve(self.read(touched).unionByName(rows)), touched)
-
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add rows in place of all stored rows with the same keys. The keys must determine the partition."""
         if not self.exists():
             self.overwrite(rows)
             return
         with cached(rows):
-            self.replace_keys(rows.selectExpr(*keys), rows)
+            self.revise(rows.selectExpr(*keys), lambda _: rows)
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Remove the stored rows that match `keys` and add `rows`, whose keys must be among them."""
+    def merge(self, rows: DataFrame, keys: Sequence[str], resolve: Callable[[DataFrame], DataFrame]) -> None:
+        """Store what `resolve` makes of the new rows together with the stored rows of the same keys."""
         if not self.exists():
-            self.overwrite(rows)
-        elif touched := self.partitions_of(keys):
-            others = self.read(touched).join(keys, keys.columns, "left_anti")
-            self.replace_partitions(rows.unionByName(others), touched)
+            self.overwrite(resolve(rows))
+            return
+        with cached(resolve(rows)) as new:
+            self.revise(new.selectExpr(*keys), lambda stored: resolve(stored.unionByName(new)))
+
+    def revise(self, keys: DataFrame, recompute: Callable[[DataFrame], DataFrame]) -> None:
+        """Swap the stored rows that match `keys` for what `recompute` makes of them, which may be more rows or none.
+
+        Only the partitions of these keys are read and written, so the new rows must have no other keys.
+        """
+        if touched := self.partitions_of(keys):
+            stored = self.read(touched)
+            matched, others = (stored.join(keys, keys.columns, how) for how in ("left_semi", "left_anti"))
+            self.replace_partitions(recompute(matched).unionByName(others), touched)
 
     def leftovers(self) -> list[str]:
         """Data folders that the table no longer uses. Those of earlier runs are the operator's to remove."""

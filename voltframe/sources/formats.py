@@ -1,4 +1,4 @@
-"""Expressions that parse a payload's `content` and judge it in the same pass.
+"""Expressions that parse a payload's `content` and validate it in the same pass.
 
 Each *reading* is a struct of `problem` (null, 'corrupt' or 'no_data'), the provider's `reason` for having no data, and
 the parsed `body`. None raises an error, whatever the bytes.
@@ -13,7 +13,11 @@ from voltframe.functions.literals import literal, literals
 # The root element by which the market-data provider says that it has nothing for a request.
 ACKNOWLEDGEMENT = "Acknowledgement_MarketDocument"
 
-_XML_OPTIONS = {"columnNameOfCorruptRecord": "_unparsed", "excludeAttribute": "true", "ignoreSurroundingSpaces": "false"}
+_XML_OPTIONS = {
+    "columnNameOfCorruptRecord": "_unparsed",
+    "excludeAttribute": "true",
+    "ignoreSurroundingSpaces": "false",
+}
 _TAG_PREFIX = r"<(/?)[\w.-]+:"
 _ROOT_NAME = r"(?s)^(?:[^<]++|<!--.*?-->|<[?!])*+<([^\s/>]+)"
 _EPILOG = r"(?:\s++|<!--.*?-->|<\?.*?\?>)*+\z"
@@ -92,7 +96,7 @@ def _text(content: str) -> str:
 
 
 def _without_mark(text: str) -> str:
-    return rf"trim(LEADING '﻿' FROM {text})"
+    return f"trim(LEADING '\N{BYTE ORDER MARK}' FROM {text})"
 
 
 def _from_xml(text: str, schema: str) -> str:

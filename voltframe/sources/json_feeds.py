@@ -55,7 +55,8 @@ def _numbers(record: str, fields: dict[str, str]) -> list[str]:
 
 def _weather_reading() -> str:
     """Parallel arrays of unequal length can't be matched up, so such a body gets a verdict of its own."""
-    sizes = ", ".join(f"coalesce(array_size(parsed.body.hourly.{name}), -1)" for name in ("time", *WEATHER_FIELDS.values()))
+    arrays = ("time", *WEATHER_FIELDS.values())
+    sizes = ", ".join(f"coalesce(array_size(parsed.body.hourly.{name}), -1)" for name in arrays)
     shape = (
         "CASE WHEN array_min(sizes) < 0 THEN 'absent_arrays'"
         " WHEN array_min(sizes) < array_max(sizes) THEN 'ragged_arrays' END"

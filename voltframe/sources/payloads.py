@@ -75,14 +75,14 @@ def classify(payloads: DataFrame) -> DataFrame:
     """Screen payloads of all sources in one pass, by their format alone. Unknown sources are expected to be JSON."""
     nothing = "unused string"
 
-    def judged(reading: str) -> str:
+    def outcome_of(reading: str) -> str:
         return formats.let("outcome", reading, formats.reading("outcome.problem", "true", "outcome.reason"))
 
     by_source = (
-        f"CASE WHEN source = 'outages' THEN {judged(formats.members_reading(nothing))}"
-        f" WHEN source IN ({literals(XML_SOURCES)}) THEN {judged(formats.xml_reading(nothing))}"
-        f" WHEN source = 'gas' THEN {judged(formats.csv_reading(GAS_FIELDS))}"
-        f" ELSE {judged(formats.json_reading(nothing))} END"
+        f"CASE WHEN source = 'outages' THEN {outcome_of(formats.members_reading(nothing))}"
+        f" WHEN source IN ({literals(XML_SOURCES)}) THEN {outcome_of(formats.xml_reading(nothing))}"
+        f" WHEN source = 'gas' THEN {outcome_of(formats.csv_reading(GAS_FIELDS))}"
+        f" ELSE {outcome_of(formats.json_reading(nothing))} END"
     )
     return screen(with_members(_spread(payloads), f"source = 'outages' AND {_DELIVERED}"), by_source)
 
