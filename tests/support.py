@@ -49,10 +49,12 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence | Mapping])
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
-def land(folder: Path, rows: pa.Table) -> None:
+def land(folder: Path, rows: pa.Table) -> Path:
     """Add a Parquet file to a folder."""
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, folder / f"{uuid4().hex}.parquet")
+    file = folder / f"{uuid4().hex}.parquet"
+    pq.write_table(rows, file)
+    return file
 
 
 def write_inputs(folder: Path, **tables: pa.Table | Iterable[Sequence | Mapping]) -> str:

@@ -1,4 +1,4 @@
-"""The payload readers against brute force, on the sample responses and on damaged ones."""
+"""The payload readers against brute force, on the sample responses and on damaged ones made up for the tests."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from datetime import date
 from hashlib import sha256
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tests import odd_inputs, plain_readers
 from tests.support import assert_same_rows, at, frame, read_input, tuples
@@ -71,6 +72,13 @@ def test_misshapen_weather_is_reported(spark, odd_dir, tmp_path, caplog):
     assert "misshapen weather payloads: 6" in caplog.text
 
 
+def test_a_corrupt_body_can_be_made_fatal(spark):
+    cut = frame(spark, "payloads", [{"payload_id": 7, "source": "prices", "status": 200, "content": b"<Doc>"}])
+    assert xml_feeds.PRICES.read(cut).count() == 0
+    with pytest.raises(PySparkException, match="corrupt payload 7"):
+        xml_feeds.PRICES.read(cut, fail_fast=True).count()
+
+
 def test_a_skipped_point_shifts_no_other(spark):
     period = odd_inputs.period("2024-03-30T23:00Z", "PT15M", "price.amount", (1, -1.5), (2, None), (3, 7))
     payload = {"source": "prices", "status": 200, "content": odd_inputs.document(period).encode()}

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.support import day, frame, tuples
-from voltframe.files import Journal
+from voltframe.files import Folder, Journal
 from voltframe.sinks import tables
 from voltframe.sinks.tables import Table, by_month
 from voltframe.workspace import materialize, shared_folder
@@ -65,6 +65,14 @@ def test_a_stop_just_before_the_commit_is_repaired_by_a_rerun(spark, table, monk
     assert len(rerun.leftovers()) == 1
 
 
+def test_a_second_writer_is_noticed(spark, tmp_path):
+    first, second = (Journal(Folder(spark, tmp_path)) for _ in range(2))
+    first.add({"writer": 1})
+    with pytest.raises(FileExistsError):
+        second.add({"writer": 2})
+    assert second.current() == {"writer": 1}
+
+
 def test_a_batch_is_appended_once(spark, tmp_path):
     for batch_id, row in [(0, JANUARY), (1, FEBRUARY), (1, ("retried", day(9), 9))]:
         Table(spark, tmp_path).append_once(frame(spark, SCHEMA, [row]), batch_id)

@@ -14,7 +14,7 @@ from voltframe.features.weather import clean_weather
 from voltframe.functions.literals import between, literal
 from voltframe.functions.numbers import finite, zero_if_noise
 from voltframe.functions.times import utc_date, within_days
-from voltframe.operators.joins import large_join
+from voltframe.operators.joins import large_join, role_links, salted_join
 from voltframe.operators.rollups import aggregate
 from voltframe.sources.tables import Inputs
 
@@ -34,11 +34,10 @@ def input_counts(inputs: Inputs, config: RunConfig) -> DataFrame:
         _coverage(inputs, name, config.history_start, config.archive_end if name == "weather" else config.run_date)
         for name in _RECORD_KEYS
     )
-    links = ", ".join(f"struct('{name}' AS input_name, {key} AS series)" for name, (key, _) in _RECORD_KEYS.items())
-    asked = inputs.zones.selectExpr("zone", f"inline(array({links}))")
-    return asked.join(reduce(DataFrame.unionByName, coverages), ["input_name", "series"], "left").selectExpr(
+    links = role_links(inputs.zones, "zone", {name: key for name, (key, _) in _RECORD_KEYS.items()}, "series")
+    return salted_join(links, reduce(DataFrame.unionByName, coverages), ["role", "series"], "zone", "left").selectExpr(
         "zone",
-        "input_name",
+        "role AS input_name",
         "coalesce(records, 0) AS records",
         "first_date",
         "last_date",
@@ -88,7 +87,7 @@ def _coverage(inputs: Inputs, name: str, first: date, last: date) -> DataFrame:
     records = inputs.table(name).where(in_range).selectExpr(f"{key} AS series", stamp).distinct()
     return aggregate(
         records,
-        [f"'{name}' AS input_name", "series"],
+        [f"'{name}' AS role", "series"],
         "count(*) AS records",
         f"{span[0]} AS first_date",
         f"{span[1]} AS last_date",

@@ -11,7 +11,6 @@ from voltframe.features.prices import clean_prices, finite_prices
 from voltframe.functions.literals import literal
 from voltframe.functions.numbers import NOISE
 from voltframe.functions.times import HOUR, local_date
-from voltframe.operators.dedup import NEWEST_FETCH, OLDEST_FETCH
 from voltframe.operators.joins import large_join
 from voltframe.operators.rollups import aggregate, with_market_date
 from voltframe.operators.windows import RowWindow
@@ -56,19 +55,22 @@ def price_gaps(prices: DataFrame, time_zone: str = MARKET_TIME_ZONE) -> DataFram
 def price_revisions(prices: DataFrame) -> DataFrame:
     """The periods that were delivered with more than one price.
 
-    A cheap first pass finds these few periods, so the distinct counts run on their rows alone.
+    Deliveries are first reduced to one row per fetch and one per version, which also splits up a period that was
+    delivered over and over.
     """
-    deliveries = finite_prices(prices).withColumnRenamed("price_eur_mwh", "price")
-    revised = aggregate(deliveries, _PERIOD, "max(price) - min(price) AS spread").where("spread > 0")
-    return aggregate(
-        deliveries.join(revised, _PERIOD, "left_semi"),
+    per_fetch = "struct(fetched_at AS fetch_time, double(NULL) AS version)"
+    per_version = "struct(timestamp(NULL) AS fetch_time, price_eur_mwh AS version)"
+    doubled = finite_prices(prices).selectExpr("*", f"inline(array({per_fetch}, {per_version}))")
+    periods = aggregate(
+        aggregate(doubled, [*_PERIOD, "fetch_time", "version"], "min(price_eur_mwh) AS lowest"),
         _PERIOD,
-        "count(DISTINCT price) AS versions",
-        "count(DISTINCT fetched_at) AS fetches",
-        f"min(struct({OLDEST_FETCH}, price)).price AS first_price",
-        f"min(struct({NEWEST_FETCH}, price)).price AS last_price",
-        "max(price) - min(price) AS spread",
+        "count(version) AS versions",
+        "count(fetch_time) AS fetches",
+        "min_by(lowest, fetch_time) AS first_price",
+        "max_by(lowest, fetch_time) AS last_price",
+        "max(version) - min(version) AS spread",
     )
+    return periods.where("versions > 1")
 
 
 def monthly_quantiles(prices: DataFrame, time_zone: str = MARKET_TIME_ZONE) -> DataFrame:

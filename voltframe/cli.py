@@ -44,7 +44,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         if options.command == "show":
             result = Table(spark, options.table).read()
         elif options.command == "holidays":
-            result = statutory_holidays(spark, *options.years)
+            result = statutory_holidays(spark, *options.years, options.eves)
         else:
             result = jobs[options.command](spark, options.data, **_job_arguments(options))
     except (InputError, FileNotFoundError) as error:
@@ -68,6 +68,7 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
     show.add_argument("table", help="its folder, such as OUTPUT/forecasts")
     holidays = commands.add_parser("holidays", parents=[common], help="Compute a holidays table from Swedish law.")
     holidays.add_argument("years", type=int, nargs=2, metavar="YEAR", help="the first and the last year")
+    holidays.add_argument("--eves", action="store_true", help="add Midsummer, Christmas and New Year's Eve")
     for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")

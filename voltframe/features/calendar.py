@@ -24,6 +24,11 @@ FIXED_HOLIDAYS = {
     "Annandag jul": (12, 26),
 }
 EASTER_HOLIDAYS = {"Långfredagen": -2, "Annandag påsk": 1, "Kristi himmelsfärdsdag": 39}
+_EVES = {
+    "Midsommarafton": "next_day(make_date(year, 6, 18), 'Friday')",
+    "Julafton": "make_date(year, 12, 24)",
+    "Nyårsafton": "make_date(year, 12, 31)",
+}
 
 # Name, place and period of each cycle. Monday is 0, and leap years keep the period of 365.
 _CYCLES = (("month", "month(date)", 12), ("day_of_year", "dayofyear(date)", 365), ("dow", "weekday(date)", 7))
@@ -31,10 +36,11 @@ _IS_WEEKEND = "weekday(date) >= 5"
 _IS_BRIDGED = f"contains(holiday_name, {literal(BRIDGED_HOLIDAY)})"
 
 
-def statutory_holidays(spark: SparkSession, first_year: int, last_year: int) -> DataFrame:
-    """A `holidays` input table computed from the rules, for those who have none."""
+def statutory_holidays(spark: SparkSession, first_year: int, last_year: int, eves: bool = False) -> DataFrame:
+    """A `holidays` input table computed from the rules; `eves` adds the three that are days off by custom only."""
     days = {name: f"make_date(year, {month}, {day})" for name, (month, day) in FIXED_HOLIDAYS.items()}
     days |= {name: f"date_add(easter, {offset})" for name, offset in EASTER_HOLIDAYS.items()}
+    days |= _EVES if eves else {}
     entries = ", ".join(f"struct({day} AS holiday_date, {literal(name)} AS holiday_name)" for name, day in days.items())
     years = spark.range(first_year, last_year + 1).selectExpr("int(id) AS year", f"{easter_sunday('id')} AS easter")
     return years.selectExpr(f"inline(array({entries}))")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from voltframe.columns import FEATURES, ZONE_DAY
@@ -10,6 +13,7 @@ from voltframe.features import areas, calendar, gas, water, weather
 from voltframe.features.history import History
 from voltframe.features.neighbours import NEIGHBOURS
 from voltframe.features.prices import ZONE_ROWS
+from voltframe.operators.joins import salted_join
 from voltframe.operators.windows import last_rows
 
 
@@ -58,15 +62,18 @@ def market_snapshot(history: History) -> DataFrame:
         "zone", *(f"price_{side} AS price_{side}_lag1" for side in NEIGHBOURS)
     )
     snapshot = history.zones.selectExpr("zone", "ticker", "area")
-    snapshot = _join_or_zero(snapshot, gas.last_gas(history.gas_closes), "ticker")
-    snapshot = _join_or_zero(snapshot, water.last_level(history.levels), "area")
-    snapshot = _join_or_zero(snapshot, water.last_storage(history.storage), "area")
+    for link, last_values in (
+        ("ticker", gas.last_gas(history.gas_closes)),
+        ("area", water.last_level(history.levels)),
+        ("area", water.last_storage(history.storage)),
+    ):
+        snapshot = _join_or_zero(snapshot, last_values, link, partial(salted_join, slice_by="zone"))
     return snapshot.join(last_means, "zone", "left").selectExpr("zone", *MARKET_STATE)
 
 
 def frozen_state(history: History, training: DataFrame) -> DataFrame:
     """Both snapshots per listed zone; OWN_STATE is 0 for a zone without training rows."""
-    return _join_or_zero(market_snapshot(history), training_snapshot(training), "zone")
+    return _join_or_zero(market_snapshot(history), training_snapshot(training), "zone", DataFrame.join)
 
 
 def horizon_features(weather_days: DataFrame, history: History, frozen: DataFrame) -> DataFrame:
@@ -84,6 +91,6 @@ def forecast_features(history: History, training: DataFrame) -> DataFrame:
     return horizon_features(weather_days, history, frozen_state(history, training))
 
 
-def _join_or_zero(rows: DataFrame, snapshot: DataFrame, key: str) -> DataFrame:
+def _join_or_zero(rows: DataFrame, snapshot: DataFrame, key: str, join: Callable[..., DataFrame]) -> DataFrame:
     values = (f"IF(_found, {column}, 0D) AS {column}" for column in snapshot.columns if column != key)
-    return rows.join(snapshot.selectExpr("*", "true AS _found"), key, "left").selectExpr(*rows.columns, *values)
+    return join(rows, snapshot.selectExpr("*", "true AS _found"), [key], how="left").selectExpr(*rows.columns, *values)

@@ -13,7 +13,10 @@ OUTAGE_COUNT = "nuclear_outage_se3"
 
 
 def outage_events(notices: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
-    """Distinct outages. Notice numbers restart in every document, so the dates identify an outage within its area."""
+    """Distinct outages. Notice numbers restart in every document, so the dates identify an outage within its area.
+
+    A feed with a real key, such as the unit's name, can tell outages apart `also_by` that.
+    """
     return notices.where("start_date <= end_date").selectExpr("area", "start_date", "end_date", *also_by).distinct()
 
 

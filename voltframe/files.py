@@ -81,6 +81,7 @@ class Journal:
         entries = [name for name in folder.children("journal") if name.endswith(".json")]
         self._number = int(entries[-1].removesuffix(".json")) - 1 if entries else 0
         self._entry: dict[str, Any] | None = None
+        self.current()
 
     def current(self) -> dict[str, Any] | None:
         """The newest entry, if there is one."""
@@ -90,8 +91,7 @@ class Journal:
         return self._entry
 
     def add(self, entry: dict[str, Any]) -> None:
-        """Make an entry current."""
-        self.current()
+        """Make an entry current. Fails if another writer has added one since the last look."""
         self._folder.create_text(self._next_name(), json.dumps(entry, indent=1))
         self._entry = entry
         self._number += 1

@@ -1,7 +1,8 @@
 """Tables derived from the stored daily prices, corrected where a load of prices changes them.
 
 The rows to correct follow from the load itself, not from comparing tables. If a stop falls between the two writes of
-an update, the rerun therefore still finds them.
+an update, the rerun therefore still finds them. Each table has daily prices of its own, so that jobs sharing an
+output folder never write to the same table.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from voltframe.workspace import cached
 
 class _DerivedFromPriceDays(ABC):
     def __init__(self, spark: SparkSession, output_dir: str, name: str, time_zone: str) -> None:
-        self._days = stored_price_days(spark, output_dir, time_zone)
+        self._days = stored_price_days(spark, f"{output_dir}/{name}/basis", time_zone)
         self.table = Table(spark, f"{output_dir}/{name}", by_month("date"))
 
     def update(self, prices: DataFrame) -> None:

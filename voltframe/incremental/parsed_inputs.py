@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import ExitStack
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -13,28 +12,27 @@ from voltframe.incremental import histories
 from voltframe.operators.dedup import NEWEST_FETCH, first_by
 from voltframe.sinks.reports import quarantine
 from voltframe.sources import csv_feeds, json_feeds, xml_feeds
-from voltframe.sources.payloads import Feed, rejected
+from voltframe.sources.payloads import Feed, screen_together, share_of
 from voltframe.sources.tables import SCHEMAS, Inputs
-from voltframe.workspace import cached, concurrently, materialize
+from voltframe.workspace import concurrently, materialize
 
 
 def inputs_from_payloads(inputs: Inputs, output_dir: str, config: RunConfig) -> Inputs:
     """Replace every fetched table, and the zones' addon, by what the payloads say. Unusable ones are quarantined.
 
-    Ties between payloads of one fetch time are settled here, for the lowest id, so that the tables hold no conflicts.
+    The payloads are read and parsed once for all feeds. Ties between payloads of one fetch time are settled here, for
+    the lowest id, so that the tables hold no conflicts.
     """
     recipes = _recipes(inputs.zones, config)
-    with ExitStack() as stack:
-        screened = {
-            name: stack.enter_context(cached(feed.screen(inputs.payloads))) for name, (feed, _) in recipes.items()
-        }
+    feeds = {name: feed for name, (feed, _) in recipes.items()}
+    screened = materialize(screen_together(inputs.payloads, feeds), "screened-payloads")
 
-        def build(name: str) -> DataFrame:
-            feed, resolve = recipes[name]
-            return materialize(resolve(feed.flatten(screened[name])).selectExpr(*SCHEMAS[name]), name)
+    def build(name: str) -> DataFrame:
+        feed, resolve = recipes[name]
+        return materialize(resolve(feed.flatten(share_of(screened, name, feed))).selectExpr(*SCHEMAS[name]), name)
 
-        tables = concurrently(inputs.payloads.sparkSession, *(partial(build, name) for name in recipes))
-        quarantine(reduce(DataFrame.union, map(rejected, screened.values())), output_dir, "payloads")
+    builds = (partial(build, name) for name in recipes)
+    *tables, _ = concurrently(screened.sparkSession, *builds, lambda: quarantine(screened, output_dir, "payloads"))
     return inputs.replacing(**dict(zip(recipes, tables)))
 
 

@@ -11,6 +11,7 @@ from voltframe.features.history import History
 from voltframe.features.training import training_rows
 from voltframe.functions.times import local_date
 from voltframe.incremental.days import stored_price_days, stored_site_days
+from voltframe.operators.joins import salted_join
 from voltframe.operators.rollups import aggregate
 from voltframe.sinks.tables import Table, by_month
 from voltframe.sources.tables import Inputs
@@ -31,9 +32,9 @@ class StoredTraining:
     def __init__(self, spark: SparkSession, output_dir: str, time_zone: str) -> None:
         self._spark = spark
         self._time_zone = time_zone
-        self._price_days = stored_price_days(spark, output_dir, time_zone)
-        self._site_days = stored_site_days(spark, output_dir, time_zone)
         self.table = Table(spark, f"{output_dir}/training_by_month", by_month("date"))
+        self._price_days = stored_price_days(spark, f"{self.table.path}/basis", time_zone)
+        self._site_days = stored_site_days(spark, f"{self.table.path}/basis", time_zone)
 
     def update(self, load: Inputs, known: Inputs) -> None:
         """Take in a load.
@@ -85,5 +86,6 @@ def stale_zones(load: Inputs, time_zone: str) -> DataFrame:
         (aggregate(rows, [f"'{kind}' AS kind", f"{kind} AS series"], f"{day} AS day") for rows, kind, day in reaches),
     )
     links = ", ".join(f"struct('{kind}' AS kind, {link} AS series)" for kind in _LINKS for link in _LINKS[kind])
-    affected = load.zones.selectExpr("zone", f"inline(array({links}))").join(changed.hint("merge"), ["kind", "series"])
+    dependencies = load.zones.selectExpr("zone", f"inline(array({links}))")
+    affected = salted_join(dependencies, changed, ["kind", "series"], "zone")
     return aggregate(affected.where("day IS NOT NULL"), ["zone"], "min(day) AS stale_from")

@@ -16,9 +16,9 @@ _MAX_SLICES = 256
 
 
 def role_links(owners: DataFrame, key: str, columns: Mapping[str, str], name: str) -> DataFrame:
-    """Turn the owners' link columns, given by role, into one row of key, `role` and `name` per link that isn't null."""
+    """Turn the owners' link columns, given by role, into one row of key, `role` and `name` per link, null or not."""
     links = ", ".join(f"struct({literal(role)} AS role, {column} AS {name})" for role, column in columns.items())
-    return owners.selectExpr(key, f"inline(array({links}))").where(f"{name} IS NOT NULL")
+    return owners.selectExpr(key, f"inline(array({links}))")
 
 
 def in_role(role: str, value: str) -> str:
@@ -31,14 +31,20 @@ def fan_out(series: DataFrame, links: DataFrame, on: str, slice_by: str = "date"
 
     A plain join would produce all copies of a popular series in one task, and adaptive execution would not notice,
     as the skew is in the join's output. So each series is cut into time slices that join on their own.
+    """
+    return salted_join(series, links, [on], slice_by).drop(on)
+
+
+def salted_join(left: DataFrame, right: DataFrame, on: list[str], slice_by: str, how: str = "inner") -> DataFrame:
+    """An inner, left or semi join that splits each key's left rows into slices by another column.
 
-    The join is pinned to sort-merge: both sides grow with the data, and Spark's size estimate overlooks the
-    replication of the links, so it might broadcast far more than it thinks.
+    Every right row is copied to every slice, so the right side should have a row per series or link, not per day.
+    Spark's size estimate overlooks these copies, which is one more reason never to let it broadcast here.
     """
-    slices = min(_SLICES_PER_PARTITION * shuffle_partitions(series.sparkSession), _MAX_SLICES)
-    sliced = series.selectExpr("*", f"int(coalesce(pmod(xxhash64({slice_by}), {slices}), 0)) AS _slice")
-    replicated = links.selectExpr("*", f"explode(sequence(0, {slices - 1})) AS _slice")
-    return sliced.hint("merge").join(replicated, [on, "_slice"]).drop(on, "_slice")
+    slices = min(_SLICES_PER_PARTITION * shuffle_partitions(left.sparkSession), _MAX_SLICES)
+    sliced = left.selectExpr("*", f"int(coalesce(pmod(xxhash64({slice_by}), {slices}), 0)) AS _slice")
+    copied = right.selectExpr("*", f"explode(sequence(0, {slices - 1})) AS _slice")
+    return large_join(sliced, copied, [*on, "_slice"], how).drop("_slice")
 
 
 def large_join(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner") -> DataFrame:

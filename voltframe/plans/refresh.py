@@ -1,21 +1,24 @@
 """Jobs that carry recently fetched rows into stored tables, instead of rebuilding these.
 
-A refresh takes in what was fetched from `lookback_days` before the run date on; taking a row in twice does no harm. If
-the output folder has no table yet, it is first built from everything fetched before that.
+Rows can turn up in the inputs a while after their fetch time, so the last `lookback_days` before the run date are
+taken in again by the next refresh, which does no harm. A table that doesn't exist yet is first built from everything
+fetched before those days.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, time, timedelta
+from collections.abc import Callable
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from voltframe.columns import ZONE_DAY
 from voltframe.config import DEFAULTS, RunConfig
-from voltframe.functions.literals import literal
 from voltframe.incremental.days import stored_price_days
+from voltframe.incremental.loads import Bookmark, fetched_before, fetched_from
 from voltframe.incremental.training import StoredTraining
 from voltframe.operators.joins import large_join
+from voltframe.sinks.tables import Table
 from voltframe.sources.tables import Inputs, open_inputs
 from voltframe.workspace import output_folder
 
@@ -28,13 +31,11 @@ def refresh_daily_prices(
     lookback_days: int = 7,
 ) -> DataFrame:
     """Refresh the stored daily prices; `change` tells which days were inserted and which gained periods."""
-    earlier, recent = _split(open_inputs(spark, data_dir), config, lookback_days)
     days = stored_price_days(spark, output_folder(spark, output_dir), config.time_zone)
-    if not days.table.exists():
-        days.update(earlier.prices)
-    before = days.read().selectExpr(*ZONE_DAY, "periods AS periods_before")
-    days.update(recent.prices)
-    return large_join(days.read(), before, ZONE_DAY, "left").selectExpr(
+    settled = config.run_date - timedelta(days=lookback_days)
+    before = _refresh(open_inputs(spark, data_dir), days.table, lambda load, _: days.update(load.prices), settled)
+    compared = large_join(days.read(), before.selectExpr(*ZONE_DAY, "periods AS periods_before"), ZONE_DAY, "left")
+    return compared.selectExpr(
         "* EXCEPT (periods_before)",
         "CASE WHEN periods_before IS NULL THEN 'inserted' WHEN periods > periods_before THEN 'updated'"
         " ELSE 'unchanged' END AS change",
@@ -49,17 +50,21 @@ def refresh_training_features(
     lookback_days: int = 7,
 ) -> DataFrame:
     """Refresh the stored training table with new, late and revised inputs; `is_new` marks the rows that were added."""
-    inputs = open_inputs(spark, data_dir)
-    earlier, recent = _split(inputs, config, lookback_days)
     training = StoredTraining(spark, output_folder(spark, output_dir), config.time_zone)
-    if not training.table.exists():
-        training.update(load=earlier, known=earlier)
-    before = training.table.read().selectExpr(*ZONE_DAY, "true AS existed")
-    training.update(load=recent, known=inputs)
-    refreshed = large_join(training.table.read(), before, ZONE_DAY, "left")
-    return refreshed.selectExpr("* EXCEPT (existed)", "existed IS NULL AS is_new")
+    settled = config.run_date - timedelta(days=lookback_days)
+    before = _refresh(open_inputs(spark, data_dir), training.table, training.update, settled)
+    compared = large_join(training.table.read(), before.selectExpr(*ZONE_DAY, "true AS existed"), ZONE_DAY, "left")
+    return compared.selectExpr("* EXCEPT (existed)", "existed IS NULL AS is_new")
 
 
-def _split(inputs: Inputs, config: RunConfig, lookback_days: int) -> tuple[Inputs, Inputs]:
-    since = literal(datetime.combine(config.run_date - timedelta(days=lookback_days), time()))
-    return inputs.fetched(f"fetched_at < {since}"), inputs.fetched(f"fetched_at >= {since}")
+def _refresh(inputs: Inputs, table: Table, update: Callable[[Inputs, Inputs], None], settled: date) -> DataFrame:
+    """Call `update` with each load and with all that is known by then. Return the table as it was before the last."""
+    bookmark = Bookmark(inputs.prices.sparkSession, f"{table.path}/bookmark")
+    if bookmark.day() is None:
+        earlier = fetched_before(inputs, settled)
+        update(earlier, earlier)
+        bookmark.move_to(settled)
+    before = table.read()
+    update(fetched_from(inputs, bookmark.day()), inputs)
+    bookmark.move_to(settled)
+    return before

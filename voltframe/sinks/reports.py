@@ -28,3 +28,5 @@ def quarantine(screened: DataFrame, output_dir: str, name: str) -> None:
     """Keep the screened payloads that aren't ok in quarantine/NAME, bodies unchanged, each once across reruns."""
     table = Table(screened.sparkSession, f"{output_dir}/quarantine/{name}", by_month(utc_date("fetched_at")))
     table.upsert(rejected(screened), ORIGIN)
+    if count := table.read().count():
+        log.warning("unusable payloads: %d; see %s", count, table.path)

@@ -4,22 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from voltframe.functions.numbers import parse_number
-from voltframe.functions.times import parse_date
 from voltframe.sources.formats import csv_reading
-from voltframe.sources.payloads import GAS_FIELDS, ORIGIN, Feed
+from voltframe.sources.payloads import GAS_BAR_SCHEMA, ORIGIN, Feed
 
 
 def _close_rows(screened: DataFrame) -> DataFrame:
     """Lines without a date, such as footers, are skipped. A trading day without a readable close stays."""
     bars = screened.selectExpr(*ORIGIN, "series", "posexplode(body) AS (pos, bar)")
-    return bars.selectExpr(
-        *ORIGIN,
-        "pos + 1 AS position",
-        "series AS ticker",
-        f"{parse_date('bar.Date')} AS trade_date",
-        f"{parse_number('bar.Close')} AS ttf_close",
-    ).where("trade_date IS NOT NULL")
+    return bars.where("bar.Date IS NOT NULL").selectExpr(
+        *ORIGIN, "pos + 1 AS position", "series AS ticker", "bar.Date AS trade_date", "bar.Close AS ttf_close"
+    )
 
 
-GAS_BARS = Feed(["gas"], csv_reading(GAS_FIELDS), _close_rows)
+GAS_BARS = Feed(["gas"], csv_reading(GAS_BAR_SCHEMA), _close_rows)

@@ -6,13 +6,16 @@ the parsed `body`. None raises an error, whatever the bytes.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from voltframe.functions.literals import literal, literals
+from voltframe.functions.numbers import parse_number
+from voltframe.functions.times import parse_date
 
 # The root element by which the market-data provider says that it has nothing for a request.
 ACKNOWLEDGEMENT = "Acknowledgement_MarketDocument"
 
+_CSV_PARSERS = {"date": parse_date, "double": parse_number}
 _XML_OPTIONS = {
     "columnNameOfCorruptRecord": "_unparsed",
     "excludeAttribute": "true",
@@ -81,15 +84,27 @@ def json_reading(schema: str) -> str:
     return let("json", _text("content"), reading(problem, f"from_json(json, {literal(schema)})"))
 
 
-def csv_reading(fields: Sequence[str]) -> str:
-    """Read CSV lines into structs of text. Fields are found by their name in the header, which must have them all."""
-    places = f"transform(array({literals(fields)}), field -> int(array_position(split(lines[0], ','), field)) - 1)"
-    record = ", ".join(f"get(cells, places[{number}]) AS {field}" for number, field in enumerate(fields))
+def csv_reading(schema: Mapping[str, str]) -> str:
+    """Read CSV lines into structs of dates and doubles. Fields are found by name in the header, which must have all."""
+    places = f"transform(array({literals(schema)}), field -> int(array_position(split(lines[0], ','), field)) - 1)"
+    record = ", ".join(
+        f"{_CSV_PARSERS[kind](f'get(cells, places[{number}])')} AS {field}"
+        for number, (field, kind) in enumerate(schema.items())
+    )
     cells = "transform(slice(lines, 2, size(lines)), line -> split(line, ','))"
     result = reading("IF(array_min(places) >= 0, NULL, 'corrupt')", f"transform({cells}, cells -> struct({record}))")
     return let("lines", rf"split({_without_mark('string(content)')}, r'\r?\n|\r\z')", let("places", places, result))
 
 
+def either_reading(choices: Mapping[str, tuple[str, str]]) -> str:
+    """Apply whichever of several named (condition, reading) pairs holds. The body has a field per name."""
+    tried = ", ".join(f"IF({condition}, {chosen}, NULL) AS {name}" for name, (condition, chosen) in choices.items())
+    problems, reasons = (", ".join(f"tried.{name}.{part}" for name in choices) for part in ("problem", "reason"))
+    bodies = ", ".join(f"tried.{name}.body AS {name}" for name in choices)
+    result = reading(f"coalesce({problems})", f"struct({bodies})", f"coalesce({reasons})")
+    return let("tried", f"struct({tried})", result)
+
+
 def _text(content: str) -> str:
     """The bytes as text, or null unless they are UTF-8."""
     return _without_mark(f"try_validate_utf8(string({content}))")

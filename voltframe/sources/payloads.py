@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from voltframe.sources.archives import with_members
 from voltframe.sources.tables import SCHEMAS
 
 XML_SOURCES = ("prices", "storage", "outages")
-GAS_FIELDS = ("Date", "Close")
+GAS_BAR_SCHEMA = {"Date": "date", "Close": "double"}
 
 # Which payload a parsed row came from; with its `position` in the body, this breaks ties between versions.
 ORIGIN = ("payload_id", "fetched_at")
@@ -39,12 +39,15 @@ class Feed:
 
     def screen(self, payloads: DataFrame) -> DataFrame:
         """The feed's payloads, each parsed once; see `screen`."""
-        own = _spread(payloads.where(f"source IN ({literals(self.sources)})"))
+        own = _spread(payloads.where(_is_from(self.sources)))
         return screen(with_members(own, _DELIVERED) if self.zipped else own, self.reading)
 
-    def read(self, payloads: DataFrame) -> DataFrame:
-        """The rows of the feed's usable payloads."""
-        return self.flatten(self.screen(payloads))
+    def read(self, payloads: DataFrame, fail_fast: bool = False) -> DataFrame:
+        """The rows of the feed's usable payloads. With `fail_fast`, a corrupt body fails the job instead."""
+        screened = self.screen(payloads)
+        if fail_fast:
+            screened = screened.where("assert_true(verdict != 'corrupt', 'corrupt payload ' || payload_id) IS NULL")
+        return self.flatten(screened)
 
 
 def screen(payloads: DataFrame, reading: str) -> DataFrame:
@@ -74,22 +77,33 @@ def rejected(screened: DataFrame) -> DataFrame:
 def classify(payloads: DataFrame) -> DataFrame:
     """Screen payloads of all sources in one pass, by their format alone. Unknown sources are expected to be JSON."""
     nothing = "unused string"
+    by_format = {
+        "zipped": ("source = 'outages'", formats.members_reading(nothing)),
+        "xml": (f"source != 'outages' AND {_is_from(XML_SOURCES)}", formats.xml_reading(nothing)),
+        "csv": ("source = 'gas'", formats.csv_reading(GAS_BAR_SCHEMA)),
+        "json": (f"NOT {_is_from([*XML_SOURCES, 'gas'])}", formats.json_reading(nothing)),
+    }
+    opened = with_members(_spread(payloads), f"source = 'outages' AND {_DELIVERED}")
+    return screen(opened, formats.either_reading(by_format)).drop("body")
 
-    def outcome_of(reading: str) -> str:
-        return formats.let("outcome", reading, formats.reading("outcome.problem", "true", "outcome.reason"))
 
-    by_source = (
-        f"CASE WHEN source = 'outages' THEN {outcome_of(formats.members_reading(nothing))}"
-        f" WHEN source IN ({literals(XML_SOURCES)}) THEN {outcome_of(formats.xml_reading(nothing))}"
-        f" WHEN source = 'gas' THEN {outcome_of(formats.csv_reading(GAS_FIELDS))}"
-        f" ELSE {outcome_of(formats.json_reading(nothing))} END"
-    )
-    return screen(with_members(_spread(payloads), f"source = 'outages' AND {_DELIVERED}"), by_source)
+def screen_together(payloads: DataFrame, feeds: Mapping[str, Feed]) -> DataFrame:
+    """Screen the payloads of several named feeds in one pass; `share_of` takes the result apart again."""
+    own = payloads.where(_is_from([source for feed in feeds.values() for source in feed.sources]))
+    zipped = [source for feed in feeds.values() if feed.zipped for source in feed.sources]
+    opened = with_members(_spread(own), f"{_is_from(zipped)} AND {_DELIVERED}") if zipped else _spread(own)
+    by_feed = {name: (_is_from(feed.sources), feed.reading) for name, feed in feeds.items()}
+    return screen(opened, formats.either_reading(by_feed))
+
+
+def share_of(screened: DataFrame, name: str, feed: Feed) -> DataFrame:
+    """One feed's part of `screen_together`, as if the feed had been screened alone."""
+    return screened.where(_is_from(feed.sources)).selectExpr("* EXCEPT (body)", f"body.{name} AS body")
 
 
 def xml_documents(payloads: DataFrame) -> DataFrame:
     """One row per XML document: `member_no` in archive order, `member_name` and the unpacked `bytes`."""
-    delivered = payloads.where(f"source IN ({literals(XML_SOURCES)}) AND {_DELIVERED}")
+    delivered = payloads.where(f"{_is_from(XML_SOURCES)} AND {_DELIVERED}")
     # The outer form keeps the optimizer from adding a size check, which would open every archive a second time.
     members = with_members(_spread(delivered)).selectExpr("payload_id", "posexplode_outer(members) AS (pos, member)")
     return members.where("pos IS NOT NULL").selectExpr(
@@ -117,6 +131,10 @@ def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _is_from(sources: Sequence[str]) -> str:
+    return f"source IN ({literals(sources)})"
+
+
 def _spread(payloads: DataFrame) -> DataFrame:
     """Parsing costs far more than reading, so payloads from fewer files than there are cores are dealt out first.
 
