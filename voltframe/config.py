@@ -44,7 +44,7 @@ class RunConfig:
     Jobs never read the clock to find their date ranges, so any run can be repeated later.
 
     Attributes:
-        run_date: The day the forecast is issued.
+        run_date: The day the forecast is issued. The default suits the sample tables; set it for real runs.
         time_zone: Whose midnight ends a market day.
         history_days: How far back the models learn.
         planning_days: How far ahead outages and the calendar are laid out.

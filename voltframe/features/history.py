@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from voltframe.config import MARKET_TIME_ZONE
+from voltframe.config import MARKET_TIME_ZONE, RunConfig
 from voltframe.features import gas, neighbours, outages, prices, water, weather
-from voltframe.sources.tables import Inputs
+from voltframe.sources.tables import Inputs, open_inputs
 from voltframe.workspace import concurrently, materialize
 
 
@@ -82,3 +82,8 @@ class History:
     def storage(self) -> DataFrame:
         """Weekly stored energy per area, with its change."""
         return water.weekly_storage(self.inputs.stored_energy)
+
+
+def open_history(spark: SparkSession, folder: str, config: RunConfig) -> History:
+    """The history that the input tables in a folder hold."""
+    return History(open_inputs(spark, folder), config.time_zone)

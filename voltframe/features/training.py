@@ -10,6 +10,7 @@ from voltframe.features.history import History
 from voltframe.features.prices import ZONE_ROWS
 from voltframe.functions.literals import literal
 from voltframe.operators.joins import large_join
+from voltframe.workspace import materialize
 
 # Days between a weekly water reading and its publication.
 WATER_PUBLICATION_DAYS = 4
@@ -55,6 +56,11 @@ def training_rows(history: History, volatility_includes_today: bool = True, publ
     return featured_days(history, volatility_includes_today, publication_lag_days).dropna()
 
 
+def fitting_rows(history: History) -> DataFrame:
+    """`training_rows`, computed now and only once, as fitting goes over them several times."""
+    return materialize(training_rows(history), "training")
+
+
 def leak_free_rows(history: History, publication_lag_days: int = WATER_PUBLICATION_DAYS) -> DataFrame:
     """`training_rows` with only what was known beforehand: no same-day price, no unpublished water reading."""
     return training_rows(history, volatility_includes_today=False, publication_lag_days=publication_lag_days)

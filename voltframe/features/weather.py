@@ -52,7 +52,7 @@ def site_days(readings: DataFrame, time_zone: str = MARKET_TIME_ZONE, *aggregate
 
 
 def site_links(zones: DataFrame, roles: Sequence[str] = (LOCAL, *SITE_ROLES)) -> DataFrame:
-    """One row per zone and `role` that a `site` fills."""
+    """One row per zone and `role`, with the `site` that fills it."""
     return role_links(zones, "zone", {role: _link(role) for role in roles}, "site")
 
 

@@ -1,4 +1,4 @@
-"""Gradient boosting on one zone's daily rows, run inside a Spark task.
+"""Gradient boosting on the daily rows of one group of zones, run inside a Spark task.
 
 Squared loss with penalised leaves and histogram splits, after Friedman (2002) and Chen and Guestrin (2016). Trees are
 complete and kept in heap order, so a whole level is grown or walked with a few array operations.

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltframe.audits import features, feeds, prices
 from voltframe.config import DEFAULTS, RunConfig
-from voltframe.features.history import History
+from voltframe.features.history import open_history
 from voltframe.features.horizon import forecast_features
-from voltframe.features.training import training_rows
+from voltframe.features.training import fitting_rows, training_rows
 from voltframe.sources.tables import open_inputs
-from voltframe.workspace import materialize
 
 
 def run_input_counts(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
@@ -54,11 +53,11 @@ def reconcile_exchange_prices(spark: SparkSession, data_dir: str, config: RunCon
 
 def feature_correlations(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
     """How closely each feature follows each zone's daily average price."""
-    return features.price_correlations(training_rows(History(open_inputs(spark, data_dir), config.time_zone)))
+    return features.price_correlations(training_rows(open_history(spark, data_dir, config)))
 
 
 def feature_drift(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
     """Which features leave their usual training range over the coming days; trees can't extrapolate there."""
-    history = History(open_inputs(spark, data_dir), config.time_zone).rolled_up()
-    training = materialize(training_rows(history), "training")
+    history = open_history(spark, data_dir, config).rolled_up()
+    training = fitting_rows(history)
     return features.drift(training, forecast_features(history, training))

@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltframe.config import DEFAULTS, RunConfig
 from voltframe.features import horizon, prices, training
-from voltframe.features.history import History
+from voltframe.features.history import open_history
 from voltframe.sinks.tables import store
-from voltframe.sources.tables import open_inputs
 from voltframe.workspace import output_folder
 
 
 def join_daily(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
     """Each zone's daily prices, local weather and extra-site weather, on the days that have all three."""
-    history = _history(spark, data_dir, config)
+    history = open_history(spark, data_dir, config)
     targets = prices.daily_prices(history.inputs.prices, config.time_zone).drop("periods")
     return training.base_days(history.zones, targets, history.site_days)
 
@@ -23,7 +22,7 @@ def training_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, config: RunConfig = DEFAULTS
 ) -> DataFrame:
     """Build and store the training table: three targets, 44 features and nine context columns per zone and day."""
-    rows = training.training_rows(_history(spark, data_dir, config))
+    rows = training.training_rows(open_history(spark, data_dir, config))
     return store(rows, f"{output_folder(spark, output_dir)}/training")
 
 
@@ -34,34 +33,30 @@ def leak_free_features(
     publication_lag_days: int = training.WATER_PUBLICATION_DAYS,
 ) -> DataFrame:
     """The training table without look-ahead: volatility omits the day itself, and water data awaits publication."""
-    return training.leak_free_rows(_history(spark, data_dir, config), publication_lag_days)
+    return training.leak_free_rows(open_history(spark, data_dir, config), publication_lag_days)
 
 
 def incomplete_days(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
     """The days that the training table drops, and the columns that each of them lacks."""
-    return training.dropped_days(_history(spark, data_dir, config))
+    return training.dropped_days(open_history(spark, data_dir, config))
 
 
 def feature_matrix(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
     """The training table as a learner takes it: the targets and one array of the 44 features."""
-    return training.feature_matrix(training.training_rows(_history(spark, data_dir, config)))
+    return training.feature_matrix(training.training_rows(open_history(spark, data_dir, config)))
 
 
 def training_snapshot(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
     """Each zone's last-known own prices, residual load and variability, which stand in for all coming days'."""
-    return horizon.training_snapshot(training.training_rows(_history(spark, data_dir, config)))
+    return horizon.training_snapshot(training.training_rows(open_history(spark, data_dir, config)))
 
 
 def market_snapshot(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
     """Each zone's last-known neighbour prices, gas price and water levels, which stand in for all coming days'."""
-    return horizon.market_snapshot(_history(spark, data_dir, config))
+    return horizon.market_snapshot(open_history(spark, data_dir, config))
 
 
 def forecast_features(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
     """The 44 features of the coming days, from forecast weather, planned outages and last-known values."""
-    history = _history(spark, data_dir, config)
+    history = open_history(spark, data_dir, config)
     return horizon.forecast_features(history, training.training_rows(history))
-
-
-def _history(spark: SparkSession, data_dir: str, config: RunConfig) -> History:
-    return History(open_inputs(spark, data_dir), config.time_zone)

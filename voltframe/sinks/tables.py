@@ -135,9 +135,9 @@ class Table:
         self._folder.release_all_but(set().union(*self._recently_used))
 
 
-def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def store(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at a path with some rows, and return them as stored."""
-    table = Table(rows.sparkSession, path, partition_by)
+    table = Table(rows.sparkSession, path)
     table.overwrite(rows)
     return table.read()
 
