@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from functools import partial
@@ -13,12 +14,15 @@ import pandas as pd
 import pytest
 
 from tests import plain_readers
-from tests.support import as_pandas, assert_same_rows, read_input, run_sql, write_inputs
+from tests.support import as_pandas, assert_same_rows, at, read_input, run_sql, tuples, write_inputs
 from voltframe.columns import FEATURES, METRICS, PREDICTIONS, STATISTICS, TARGETS, ZONE_DAY
 from voltframe.config import DEFAULTS
+from voltframe.incremental.parsed_inputs import inputs_from_payloads
 from voltframe.plans import evaluation, exchange_sql, features_sql, forecast, models, prices_sql
 from voltframe.sinks.publishing import PRICE_LISTS, document_entries
 from voltframe.sinks.tables import Table
+from voltframe.sources.json_feeds import WEATHER_FIELDS
+from voltframe.sources.tables import open_inputs
 from voltframe.workspace import concurrently
 
 FEW_FOLDS = replace(DEFAULTS, folds=3)
@@ -84,8 +88,9 @@ def test_a_rerun_after_a_stop_publishes_one_whole_document_per_zone(spark, sampl
     assert reported == set(read_input(sample_dir, "zones")["zone"].to_pylist()) - complete
 
 
-def test_a_run_from_payloads_is_the_run_on_their_parsed_rows(spark, sample_dir, tmp_path):
-    landed = read_input(sample_dir, "payloads").to_pylist()
+def parse_by_brute_force(folder: str, target: Path) -> str:
+    """Input tables that hold what a folder's payloads say."""
+    landed = read_input(folder, "payloads").to_pylist()
 
     def winners(source: str, keys: list[str], newest_wins: bool) -> list[dict]:
         return plain_readers.merge([], plain_readers.read(landed, source), keys, newest_wins)
@@ -96,11 +101,10 @@ def test_a_run_from_payloads_is_the_run_on_their_parsed_rows(spark, sample_dir,
 
     addons = {row["zone"]: row["addon"] for row in plain_readers.tariffs(landed) if row["is_current"]}
     responses = newest_payloads("area_prices", ["zone", "delivery_date", "currency"])
-    static = {name: read_input(sample_dir, name) for name in ("zones", "holidays")}
-    parsed = write_inputs(
-        tmp_path / "parsed",
-        zones=[zone | {"addon": addons.get(zone["zone"])} for zone in static["zones"].to_pylist()],
-        holidays=static["holidays"],
+    return write_inputs(
+        target,
+        zones=[zone | {"addon": addons.get(zone["zone"])} for zone in read_input(folder, "zones").to_pylist()],
+        holidays=read_input(folder, "holidays"),
         prices=plain_readers.read(landed, "prices"),
         weather=winners("weather", ["site", "ts"], newest_wins=True),
         weather_forecasts=newest_payloads("weather_forecast", ["site"]),
@@ -111,7 +115,13 @@ def test_a_run_from_payloads_is_the_run_on_their_parsed_rows(spark, sample_dir,
         reservoir_norms=winners("reservoir_norms", ["area", "week_number"], newest_wins=False),
         stored_energy=winners("storage", ["area", "week_date"], newest_wins=False),
     )
+
+
+def test_a_run_from_payloads_is_the_run_on_their_parsed_rows(spark, sample_dir, tmp_path):
+    parsed = parse_by_brute_force(sample_dir, tmp_path / "parsed")
+    landed = read_input(sample_dir, "payloads").to_pylist()
     copies = [payload | {"payload_id": payload["payload_id"] + 10**9} for payload in landed]
+    static = {name: read_input(sample_dir, name) for name in ("zones", "holidays")}
     raw = write_inputs(tmp_path / "raw", payloads=landed + copies, **static)
 
     output = tmp_path / "output"
@@ -121,6 +131,20 @@ def test_a_run_from_payloads_is_the_run_on_their_parsed_rows(spark, sample_dir,
     assert Table(spark, output / "quarantine/payloads").read().where("verdict NOT LIKE '%arrays'").count() == unusable
 
 
+def test_payloads_of_one_fetch_time_are_settled_by_id_and_position(spark, tmp_path):
+    def issue(payload_id: int, fetched: str, *hours: tuple[int, float]) -> dict:
+        arrays = dict.fromkeys(WEATHER_FIELDS.values(), [value for _, value in hours])
+        body = {"hourly": {"time": [f"2025-11-06T{hour:02}:00" for hour, _ in hours], **arrays}}
+        request = {"source": "weather_forecast", "series": "home", "status": 200, "fetched_at": at(fetched)}
+        return {"payload_id": payload_id, "content": json.dumps(body).encode(), **request}
+
+    older, empty = issue(1, "2025-11-04", (3, 9)), issue(2, "2025-11-06")
+    tied = [issue(4, "2025-11-05", (0, 8), (2, 8)), issue(3, "2025-11-05", (0, 5), (1, 6), (0, 1))]
+    raw = open_inputs(spark, write_inputs(tmp_path, payloads=[older, empty, *tied]))
+    forecasts = inputs_from_payloads(raw, str(tmp_path), DEFAULTS).weather_forecasts
+    assert tuples(forecasts.select("windspeed")) == [(5,), (6,)]
+
+
 def test_a_run_without_any_rows_publishes_nothing(spark, tmp_path):
     folder = write_inputs(tmp_path / "inputs", zones=[{"zone": "new"}])
     assert forecast.forecast_run(spark, folder, tmp_path).count() == 0

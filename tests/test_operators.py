@@ -10,7 +10,7 @@ import pytest
 
 from tests.support import at, day, frame, tuples
 from voltframe.operators import dedup, intervals
-from voltframe.operators.joins import asof_join, fan_out
+from voltframe.operators.joins import asof_join, fan_out, stack_timelines
 from voltframe.operators.regression import least_squares
 from voltframe.operators.rollups import roll_up_days
 from voltframe.operators.windows import RowWindow, nth_last, summarize_tail
@@ -83,11 +83,8 @@ def test_asof_join_matches_brute_force(spark):
     def latest(timeline: list[tuple], key: str, when) -> float | None:
         return max((row for row in timeline if row[0] == key and row[1] <= when), default=[None])[-1]
 
-    joined = asof_join(
-        frame(spark, "key string, date date", left),
-        *(frame(spark, SERIES.replace("value", name), rows) for name, rows in zip("xy", timelines)),
-        key="key",
-    )
+    sides = (frame(spark, SERIES.replace("value", name), rows) for name, rows in zip("xy", timelines))
+    joined = asof_join(frame(spark, "key string, date date", left), stack_timelines(*sides, key="key"), "key")
     assert tuples(joined) == [(*row, *(latest(timeline, *row) for timeline in timelines)) for row in sorted(left)]
 
 

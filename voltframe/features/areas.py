@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from voltframe.functions.numbers import zero_if_null
-from voltframe.operators.joins import asof_join, fan_out
+from voltframe.operators.joins import asof_join, fan_out, stack_timelines
 
 
 def add_area_state(days: DataFrame, zones: DataFrame, *timelines: DataFrame) -> DataFrame:
     """Add the columns of each area timeline as they stood on each zone's day. Whatever is missing becomes 0."""
-    links = zones.selectExpr("zone", "area")
-    joined = asof_join(days, *(fan_out(timeline, links, "area") for timeline in timelines), key="zone")
-    added = joined.columns[len(days.columns) :]
-    return joined.selectExpr(*days.columns, *(f"{zero_if_null(column)} AS {column}" for column in added))
+    per_zone = fan_out(stack_timelines(*timelines, key="area"), zones.selectExpr("zone", "area"), "area")
+    joined = asof_join(days, per_zone, "zone")
+    return joined.fillna(0, joined.columns[len(days.columns) :])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -52,21 +53,25 @@ def large_join(left: DataFrame, right: DataFrame, on: list[str], how: str = "inn
     return left.join(right.hint("merge"), on, how)
 
 
-def asof_join(left: DataFrame, *timelines: DataFrame, key: str, on: str = "date") -> DataFrame:
-    """Add to each left row the other columns of each timeline's latest row at or before it; null if there is none.
+def stack_timelines(*timelines: DataFrame, key: str, on: str = "date") -> DataFrame:
+    """Prepare tables with at most one row per key and time for `asof_join`. Their other columns become structs."""
+    packed = (
+        timeline.selectExpr(key, on, f"struct(* EXCEPT ({key}, {on})) AS _timeline{number}")
+        for number, timeline in enumerate(timelines)
+    )
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), packed)
+
 
-    The match is the whole row, so a null in it never falls back to an older value. Timelines have at most one row per
-    key and time. All sides are stacked and read in time order: one shuffle and one sort, however many timelines there
-    are, and no comparison of every row with every earlier one.
+def asof_join(left: DataFrame, timelines: DataFrame, key: str, on: str = "date") -> DataFrame:
+    """Add to each left row the columns of every stacked timeline's latest row at or before it; null if there is none.
+
+    The match is the whole row, so a null in it never falls back to an older value. Both sides are read together in
+    time order: one shuffle and one sort, however many timelines there are, and no comparison of every row with every
+    earlier one.
     """
-    stacked = left.selectExpr("*", "true AS _is_left")
+    names = [column for column in timelines.columns if column not in (key, on)]
+    both = left.selectExpr("*", "true AS _is_left").unionByName(timelines, allowMissingColumns=True)
     in_time_order = RowWindow(key, f"{on}, _is_left NULLS FIRST")
-    matches = [f"_match{number}" for number in range(len(timelines))]
-    for match, timeline in zip(matches, timelines):
-        values = ", ".join(column for column in timeline.columns if column not in (key, on))
-        packed = timeline.selectExpr(key, on, f"struct({values}) AS {match}")
-        stacked = stacked.unionByName(packed, allowMissingColumns=True)
-    carried = stacked.selectExpr(
-        *left.columns, "_is_left", *(f"{in_time_order.forward_fill(match)} AS {match}" for match in matches)
-    )
-    return carried.where("_is_left").selectExpr(*left.columns, *(f"{match}.*" for match in matches))
+    own = f"* EXCEPT ({', '.join(names)})"
+    carried = both.selectExpr(own, *(f"{in_time_order.forward_fill(name)} AS {name}" for name in names))
+    return carried.where("_is_left").selectExpr(own, *(f"{name}.*" for name in names)).drop("_is_left")
