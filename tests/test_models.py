@@ -18,7 +18,7 @@ from voltframe.functions.literals import literal
 from voltframe.models import experiments, grouped, linear
 from voltframe.models.backtest import Backtest, add_bands, run_backtest
 from voltframe.models.base import AS_ISSUED, ModelSpec
-from voltframe.models.experiments import average_model, stopping_round
+from voltframe.models.experiments import average_model
 from voltframe.models.registry import fit_models, load_models, store_models
 from voltframe.models.scoring import rank_features, score
 from voltframe.plans import models, prices_sql
@@ -210,21 +210,17 @@ def test_shared_and_own_models_both_beat_the_mean(holdout, holdout_errors):
     assert max(error(result, "pred_shared"), error(result, "pred_own")) < holdout_errors.mean()
 
 
-def test_the_learning_curve_ends_where_patience_does(holdout, holdout_errors):
-    curve = as_pandas(experiments.learning_curve(holdout, FEW_TREES, max_trees=30, patience=2)).sort_values("trees")
-    assert list(curve.trees) == list(range(1, stopping_round(list(curve.test_mae), 2, 30) + 1))
+@pytest.mark.parametrize("max_trees", [2, 30])
+def test_the_learning_curve_ends_with_its_trees_or_its_patience(holdout, holdout_errors, max_trees):
+    curve = as_pandas(experiments.learning_curve(holdout, FEW_TREES, max_trees, patience=2)).sort_values("trees")
+    waited = [n - np.argmin(curve.test_mae[: n + 1]) for n in range(len(curve))]
+    assert list(curve.trees) == list(range(1, len(curve) + 1))
+    assert max(waited[:-1]) < 2 and (waited[-1] == 2 or len(curve) == max_trees)
     assert_scored_on_holdout(curve, holdout_errors)
     assert curve[curve.is_best].test_mae.item() == curve.test_mae.min() < holdout_errors.mean()
     assert curve.train_rmse.iloc[-1] < curve.train_rmse.iloc[0]
 
 
-@pytest.mark.parametrize(
-    ("errors", "expected"), [([3, 2, 2, 2, 1], 4), ([3, 4, 2, 5], None), ([6, 5, 4, 3, 2, 1], 5), ([1, 2, 3, 0], 3)]
-)
-def test_stopping_rule(errors, expected):
-    assert stopping_round(errors, patience=2, max_rounds=5) == expected
-
-
 def test_elimination_keeps_a_planted_feature_and_stops_when_the_error_rises(training):
     signal = "5 * max_radiation + pmod(xxhash64(zone, date), 200)"
     planted = training.selectExpr("* EXCEPT (price_avg)", f"{signal} AS price_avg")

@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
 from typing import Self
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Imputer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, Regressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor, Regressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltframe.columns import FEATURES
 from voltframe.config import TreeSettings
+from voltframe.functions.literals import literal
 from voltframe.models.base import AS_ISSUED, ModelSpec, PriceModels
 from voltframe.operators.rollups import small_table
 from voltframe.workspace import concurrently, materialize, shared_folder
 
-FEATURE_VECTOR = "_features"
+_FEATURE_VECTOR = "_features"
+_TREES_PER_CHECKPOINT = 5
+# Every task ships a full set of histograms for every tree level, which outweighs counting fewer rows than this.
+_MIN_TASK_ROWS = 25_000
 
 
 def boosted_trees(settings: TreeSettings) -> GBTRegressor:
@@ -25,29 +30,27 @@ def boosted_trees(settings: TreeSettings) -> GBTRegressor:
 
     Its later trees are fitted to twice the residual, so its step is half the learning rate.
     """
-    return GBTRegressor(
-        featuresCol=FEATURE_VECTOR,
-        maxIter=settings.trees,
-        maxDepth=settings.max_depth,
-        stepSize=settings.learning_rate / 2,
-        subsamplingRate=settings.row_sampling,
-        featureSubsetStrategy=str(float(settings.feature_sampling)),
-        minInstancesPerNode=settings.min_leaf_rows,
-        maxBins=settings.bins,
-        seed=settings.seed,
-    )
-
-
-def assembler(features: Sequence[str]) -> VectorAssembler:
-    """Packs the features, in order, into the vector column that the regressors read."""
-    return VectorAssembler(inputCols=list(features), outputCol=FEATURE_VECTOR)
+    return GBTRegressor(maxIter=settings.trees, stepSize=settings.learning_rate / 2, **_tree_parameters(settings))
 
 
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Let boosting cut its growing lineage in the shared folder; without a folder MLlib silently never does."""
-    folder = shared_folder(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
+def boost_stepwise(rows: DataFrame, target: str, fitted_on: str, settings: TreeSettings) -> Iterator[DataFrame]:
+    """Yield the rows with their `residual` after each tree, for as long as the caller wants more.
+
+    MLlib's own boosting can't be stopped from outside, and doesn't shrink its first tree. Here every tree is a
+    distributed fit of its own, to the rows that meet the condition `fitted_on`, and all are shrunk alike.
+    """
+    _enable_checkpoints(rows.sparkSession)
+    count, mean = rows.selectExpr("count(*)", f"avg({target}) FILTER (WHERE {fitted_on})").first()
+    vectors = _assembler(FEATURES).transform(rows).drop(*FEATURES).coalesce(count // _MIN_TASK_ROWS + 1)
+    state = vectors.selectExpr("*", f"{target} - {literal(mean)} AS residual")
+    tree = RandomForestRegressor(labelCol="residual", numTrees=1, bootstrap=False, **_tree_parameters(settings))
+    step = f"residual - {literal(settings.learning_rate)} * prediction AS residual"
+    for number in range(settings.trees):
+        if number % _TREES_PER_CHECKPOINT == 0:
+            state = state.checkpoint()
+        fitted = tree.setSeed(settings.seed + number).fit(state.where(fitted_on))
+        state = fitted.transform(state).selectExpr("* EXCEPT (residual, prediction)", step)
+        yield state
 
 
 class SharedModels(PriceModels):
@@ -66,16 +69,16 @@ class SharedModels(PriceModels):
     ) -> Self:
         """Fit boosted trees, or whichever MLlib regressor `regressor` makes from the settings."""
         spark = training.sparkSession
-        enable_checkpoints(spark)
+        _enable_checkpoints(spark)
         filled = _filled_names(spec)
         imputer = Imputer(inputCols=list(spec.features), outputCols=filled).fit(training)
-        vectors = assembler(spec.features).transform(training)
+        vectors = _assembler(spec.features).transform(training)
         learners = (
-            regressor(spec.settings).setParams(featuresCol=FEATURE_VECTOR, labelCol=target, predictionCol=prediction)
+            regressor(spec.settings).setParams(featuresCol=_FEATURE_VECTOR, labelCol=target, predictionCol=prediction)
             for target, prediction in zip(spec.targets, spec.predictions)
         )
         models = concurrently(spark, *(partial(learner.fit, vectors) for learner in learners))
-        return cls(spark, PipelineModel([imputer, assembler(filled), *models]), spec)
+        return cls(spark, PipelineModel([imputer, _assembler(filled), *models]), spec)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, spec: ModelSpec) -> Self:
@@ -98,7 +101,7 @@ class SharedModels(PriceModels):
         self._stages.save(path)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        return self._stages.transform(rows).drop(FEATURE_VECTOR, *_filled_names(self.spec))
+        return self._stages.transform(rows).drop(_FEATURE_VECTOR, *_filled_names(self.spec))
 
     def gain_shares(self) -> DataFrame:
         models = self._stages.stages[-len(self.spec.targets) :]
@@ -111,3 +114,27 @@ class SharedModels(PriceModels):
 
 def _filled_names(spec: ModelSpec) -> list[str]:
     return [f"_filled_{name}" for name in spec.features]
+
+
+def _tree_parameters(settings: TreeSettings) -> dict:
+    return {
+        "featuresCol": _FEATURE_VECTOR,
+        "maxDepth": settings.max_depth,
+        "subsamplingRate": settings.row_sampling,
+        "featureSubsetStrategy": str(float(settings.feature_sampling)),
+        "minInstancesPerNode": settings.min_leaf_rows,
+        "maxBins": settings.bins,
+        "seed": settings.seed,
+    }
+
+
+def _assembler(features: Sequence[str]) -> VectorAssembler:
+    """Packs the features, in order, into the vector column that the regressors read."""
+    return VectorAssembler(inputCols=list(features), outputCol=_FEATURE_VECTOR)
+
+
+def _enable_checkpoints(spark: SparkSession) -> None:
+    """Let boosting cut its growing lineage in the shared folder; without a folder MLlib silently never does."""
+    folder = shared_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
