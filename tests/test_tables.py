@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,7 +13,7 @@ from tests.support import day, frame, tuples
 from voltframe.files import Folder, Journal
 from voltframe.sinks import tables
 from voltframe.sinks.tables import Table, by_month
-from voltframe.workspace import materialize, shared_folder
+from voltframe.workspace import materialize, shared_folder, temporary_tables
 
 SCHEMA = "key string, date date, value int"
 KEYS = ["key", "date"]
@@ -96,6 +97,16 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_temporary_tables_go_when_their_block_ends_even_by_an_error(spark):
+    lasting = materialize(spark.range(3), "numbers")
+    with pytest.raises(InterruptedError), temporary_tables(spark) as keep:
+        files = [Path(urlparse(file).path) for file in keep(spark.range(3), "numbers").inputFiles()]
+        assert files and all(file.exists() for file in files)
+        raise InterruptedError
+    assert not any(file.exists() for file in files)
+    assert lasting.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock(conf={"spark.master": "yarn"}, **{"sparkContext.getCheckpointDir.return_value": None})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

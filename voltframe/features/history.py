@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from voltframe.config import MARKET_TIME_ZONE, RunConfig
 from voltframe.features import gas, neighbours, outages, prices, water, weather
 from voltframe.sources.tables import Inputs, open_inputs
-from voltframe.workspace import concurrently, materialize
+from voltframe.workspace import Materializer, concurrently, materialize
 
 
 class History:
@@ -30,12 +30,12 @@ class History:
         self._price_days = price_days
         self._site_days = site_days
 
-    def rolled_up(self) -> History:
+    def rolled_up(self, keep: Materializer = materialize) -> History:
         """This history with prices and weather rolled up now, for jobs that would otherwise do so more than once."""
         price_days, site_days = concurrently(
             self.zones.sparkSession,
-            lambda: materialize(self.price_days, "price-days"),
-            lambda: materialize(self.site_days, "site-days"),
+            lambda: keep(self.price_days, "price-days"),
+            lambda: keep(self.site_days, "site-days"),
         )
         return History(self.inputs, self.time_zone, price_days, site_days)
 

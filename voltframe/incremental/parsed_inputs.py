@@ -14,10 +14,12 @@ from voltframe.sinks.reports import quarantine
 from voltframe.sources import csv_feeds, json_feeds, xml_feeds
 from voltframe.sources.payloads import Feed, screen_together, share_of
 from voltframe.sources.tables import SCHEMAS, Inputs
-from voltframe.workspace import concurrently, materialize
+from voltframe.workspace import Materializer, concurrently, materialize
 
 
-def inputs_from_payloads(inputs: Inputs, output_dir: str, config: RunConfig) -> Inputs:
+def inputs_from_payloads(
+    inputs: Inputs, output_dir: str, config: RunConfig, keep: Materializer = materialize
+) -> Inputs:
     """Replace every fetched table, and the zones' addon, by what the payloads say. Unusable ones are quarantined.
 
     The payloads are read and parsed once for all feeds. Ties between payloads of one fetch time are settled here, for
@@ -25,11 +27,11 @@ def inputs_from_payloads(inputs: Inputs, output_dir: str, config: RunConfig) ->
     """
     recipes = _recipes(inputs.zones, config)
     feeds = {name: feed for name, (feed, _) in recipes.items()}
-    screened = materialize(screen_together(inputs.payloads, feeds), "screened-payloads")
+    screened = keep(screen_together(inputs.payloads, feeds), "screened-payloads")
 
     def build(name: str) -> DataFrame:
         feed, resolve = recipes[name]
-        return materialize(resolve(feed.flatten(share_of(screened, name, feed))).selectExpr(*SCHEMAS[name]), name)
+        return keep(resolve(feed.flatten(share_of(screened, name, feed))).selectExpr(*SCHEMAS[name]), name)
 
     builds = (partial(build, name) for name in recipes)
     *tables, _ = concurrently(screened.sparkSession, *builds, lambda: quarantine(screened, output_dir, "payloads"))

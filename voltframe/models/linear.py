@@ -27,13 +27,15 @@ def autoregressive_forecast(days: DataFrame, steps: int = 8, lags: Sequence[int]
 
     Zones with too few rows, or whose lags don't determine the coefficients, are left out.
     """
-    back = ["price_avg", *(f"lag{rows}" for rows in range(1, max(lags) + 1))]
-    lagged = days.selectExpr("*", *(f"{ZONE_ROWS.lag('price_avg', n)} AS lag{n}" for n in range(1, max(lags) + 1)))
-    newest_first = ", ".join(f"max_by({column}, date)" for column in back[:-1])
+    depth = max(lags)
+    lagged = days.selectExpr("*", *(f"{ZONE_ROWS.lag('price_avg', rows)} AS lag{rows}" for rows in range(depth + 1)))
+    newest_first = ", ".join(f"max_by(lag{rows}, date)" for rows in range(depth))
     series_end = ("max(date) AS last_date", f"array({newest_first}) AS recent")
-    fits = least_squares(lagged, "zone", "price_avg", [back[n] for n in lags], *series_end)
-    fits = fits.where(f"fitted_rows >= {MIN_ROWS} AND forall(slopes, slope -> slope IS NOT NULL)")
-    following = " + ".join(["intercept", *(f"slopes[{place}] * known[{n - 1}]" for place, n in enumerate(lags))])
+    fits = least_squares(lagged, "zone", "price_avg", [f"lag{rows}" for rows in lags], *series_end)
+    usable = fits.where(f"fitted_rows >= {MIN_ROWS} AND forall(slopes, slope -> slope IS NOT NULL)")
+
+    # Each step puts its prediction in front of the known values, where the next step finds it as lag 1.
+    following = " + ".join(["intercept", *(f"slopes[{place}] * known[{rows - 1}]" for place, rows in enumerate(lags))])
     extended = f"aggregate(sequence(1, {steps}), recent, (known, step) -> concat(array({following}), known))"
-    path = fits.selectExpr("*", f"posexplode(reverse(slice({extended}, 1, {steps}))) AS (pos, pred_avg)")
+    path = usable.selectExpr("*", f"posexplode(reverse(slice({extended}, 1, {steps}))) AS (pos, pred_avg)")
     return path.selectExpr("zone", "pos + 1 AS step", "date_add(last_date, pos + 1) AS date", "fitted_rows", "pred_avg")

@@ -15,8 +15,11 @@ from uuid import uuid4
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from voltframe.files import Folder
 from voltframe.session import is_local
 
+Materializer = Callable[[DataFrame, str], DataFrame]
+
 _MAX_CONCURRENT_STEPS = 8
 
 
@@ -48,10 +51,17 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once and cut their lineage, so that neither reuse nor a lost executor repeats the work."""
-    spark = rows.sparkSession
-    path = fresh_folder(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, fresh_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Materializer]:
+    """A `materialize` whose tables are removed when the block ends, for rows that no result will read."""
+    folder = Folder(spark, shared_folder(spark))
+    try:
+        yield lambda rows, purpose: _write_and_read(rows, f"{folder.path}/{folder.claim(purpose)}")
+    finally:
+        folder.release_all_but(set())
 
 
 @contextmanager
@@ -78,3 +88,8 @@ def ship_with_tasks(*module_names: str) -> None:
     """Send these modules' code along with the tasks that use it, so executors needn't have the package installed."""
     for name in module_names:
         cloudpickle.register_pickle_by_value(sys.modules[name])
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
