@@ -13,7 +13,9 @@ from voltframe.session import shuffle_partitions
 
 # Slices are hashed to partitions, so it takes several per partition to fill these evenly.
 _SLICES_PER_PARTITION = 4
-_MAX_SLICES = 256
+# Each slice costs a copy of one side. That is cheap next to a fan-out's output, but not next to a lookup's.
+_MAX_FAN_OUT_SLICES = 256
+_MAX_LOOKUP_SLICES = 32
 
 
 def role_links(owners: DataFrame, key: str, columns: Mapping[str, str], name: str) -> DataFrame:
@@ -33,16 +35,23 @@ def fan_out(series: DataFrame, links: DataFrame, on: str, slice_by: str = "date"
     A plain join would produce all copies of a popular series in one task, and adaptive execution would not notice,
     as the skew is in the join's output. So each series is cut into time slices that join on their own.
     """
-    return salted_join(series, links, [on], slice_by).drop(on)
+    return salted_join(series, links, [on], slice_by, max_slices=_MAX_FAN_OUT_SLICES).drop(on)
 
 
-def salted_join(left: DataFrame, right: DataFrame, on: list[str], slice_by: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: list[str],
+    slice_by: str,
+    how: str = "inner",
+    max_slices: int = _MAX_LOOKUP_SLICES,
+) -> DataFrame:
     """An inner, left or semi join that splits each key's left rows into slices by another column.
 
     Every right row is copied to every slice, so the right side should have a row per series or link, not per day.
     Spark's size estimate overlooks these copies, which is one more reason never to let it broadcast here.
     """
-    slices = min(_SLICES_PER_PARTITION * shuffle_partitions(left.sparkSession), _MAX_SLICES)
+    slices = min(_SLICES_PER_PARTITION * shuffle_partitions(left.sparkSession), max_slices)
     sliced = left.selectExpr("*", f"int(coalesce(pmod(xxhash64({slice_by}), {slices}), 0)) AS _slice")
     copied = right.selectExpr("*", f"explode(sequence(0, {slices - 1})) AS _slice")
     return large_join(sliced, copied, [*on, "_slice"], how).drop("_slice")

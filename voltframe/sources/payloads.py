@@ -141,6 +141,7 @@ def _spread(payloads: DataFrame) -> DataFrame:
     Anything larger is parsed where it is read, and no body is shuffled.
     """
     cores = payloads.sparkSession.sparkContext.defaultParallelism
-    if payloads.isStreaming or len(payloads.inputFiles()) >= cores:
+    # DataFrame.inputFiles would fetch every name from the JVM, one call each.
+    if payloads.isStreaming or len(payloads._jdf.inputFiles()) >= cores:
         return payloads
     return payloads.repartition(cores, "payload_id")
