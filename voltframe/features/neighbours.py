@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from voltframe.columns import TARGETS, ZONE_DAY
 from voltframe.functions.curves import values_at
 from voltframe.operators.joins import fan_out, in_role, large_join, role_links
-from voltframe.operators.rollups import aggregate
+from voltframe.operators.rollups import gather
 
 NEIGHBOURS = {"de": "zone_de", "dk2": "zone_dk2"}
 
@@ -24,7 +24,7 @@ def pair_neighbours(zones: DataFrame, price_days: DataFrame) -> DataFrame:
     """One pair per zone and date on which a neighbour has prices."""
     curves = price_days.selectExpr("zone AS series", "date", f"{_CURVE} AS curve")
     copies = fan_out(curves, role_links(zones, "zone", NEIGHBOURS, "series"), "series")
-    return aggregate(copies, ZONE_DAY, *_BOTH_CURVES)
+    return gather(copies, ZONE_DAY, *_BOTH_CURVES)
 
 
 def pair_neighbours_on(zone_days: DataFrame, price_days: DataFrame) -> DataFrame:
@@ -56,12 +56,13 @@ def days_with_neighbour_lags(zones: DataFrame, price_days: DataFrame) -> DataFra
     """
     days = price_days.selectExpr("zone AS series", "date", *TARGETS, f"{_CURVE} AS curve")
     copies = fan_out(days, role_links(zones, "zone", {"own": "zone", **NEIGHBOURS}, "series"), "series")
-    gathered = aggregate(
-        copies,
-        ["zone", "IF(role = 'own', date, date_add(date, 1)) AS date"],
-        *(f"max({in_role('own', target)}) AS {target}" for target in TARGETS),
-        *_BOTH_CURVES,
+    shifted = copies.selectExpr(
+        "* EXCEPT (date, curve)",
+        "IF(role = 'own', date, date_add(date, 1)) AS date",
+        "IF(role = 'own', NULL, curve) AS curve",
     )
+    own_targets = (f"max({in_role('own', target)}) AS {target}" for target in TARGETS)
+    gathered = gather(shifted, ZONE_DAY, *own_targets, *_BOTH_CURVES)
     lags = (f"{_shared_mean(side)} AS price_{side}_lag1" for side in NEIGHBOURS)
     priced = gathered.where("price_avg IS NOT NULL").selectExpr("*", f"{_SHARED} AS shared")
     return priced.selectExpr(*ZONE_DAY, *TARGETS, *lags)

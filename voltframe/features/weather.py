@@ -13,7 +13,7 @@ from voltframe.functions.curves import values_at
 from voltframe.functions.literals import literal
 from voltframe.operators.dedup import latest_fetch, latest_response
 from voltframe.operators.joins import fan_out, in_role, role_links
-from voltframe.operators.rollups import aggregate, roll_up_days
+from voltframe.operators.rollups import gather, roll_up_days
 from voltframe.operators.windows import RowWindow
 
 LOCAL = "local"
@@ -63,7 +63,7 @@ def widen_sites(zones: DataFrame, readings: DataFrame, roles: Sequence[str] = SI
     """
     hours = f"sort_array(collect_list(struct(ts, {', '.join(_ROLE_MEASURES)}))) AS hours"
     copies = fan_out(roll_up_days(readings, "site", "UTC", hours), site_links(zones, roles), "site")
-    days = aggregate(copies, ZONE_DAY, *(f"first({in_role(role, 'hours')}, true) AS {role}" for role in roles))
+    days = gather(copies, ZONE_DAY, *(f"first({in_role(role, 'hours')}, true) AS {role}" for role in roles))
     every_instant = ", ".join(f"coalesce({role}.ts, array())" for role in roles)
     return (
         days.selectExpr("*", f"sort_array(array_distinct(concat({every_instant}))) AS ts")
@@ -75,14 +75,14 @@ def widen_sites(zones: DataFrame, readings: DataFrame, roles: Sequence[str] = SI
 
 def site_means(zones: DataFrame, days: DataFrame, roles: Sequence[str] = SITE_ROLES) -> DataFrame:
     """Daily means of a zone's extra sites, on the days that at least one of them has."""
-    return aggregate(fan_out(days, site_links(zones, roles), "site"), ZONE_DAY, *_role_means(roles))
+    return gather(fan_out(days, site_links(zones, roles), "site"), ZONE_DAY, *_role_means(roles))
 
 
 def zone_weather(
     zones: DataFrame, days: DataFrame, roles: Sequence[str] = SITE_ROLES, min_extra_sites: int = 1
 ) -> DataFrame:
     """Local statistics and extra-site means, on the days that the local site and enough extra sites have."""
-    gathered = aggregate(
+    gathered = gather(
         fan_out(days, site_links(zones, (LOCAL, *roles)), "site"),
         ZONE_DAY,
         *(f"max({in_role(LOCAL, name)}) AS {name}" for name in DAY_STATISTICS),

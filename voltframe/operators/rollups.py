@@ -19,6 +19,14 @@ def aggregate(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFra
     return rows.groupBy(*map(F.expr, keys)).agg(*map(F.expr, aggregates))
 
 
+def gather(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
+    """`aggregate` for groups of a handful of rows that all lie in different partitions, such as the roles of a pivot.
+
+    Combining before the shuffle would find nothing to combine, and would only widen each row to all output columns.
+    """
+    return aggregate(rows.repartition(*keys), keys, *aggregates)
+
+
 def with_market_date(readings: DataFrame, time_zone: str) -> DataFrame:
     """Add `date`, the local calendar day of `ts`.
 
