@@ -21,6 +21,10 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The folder's absolute path with its scheme, which means the same on every machine."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
+
     def exists(self, name: str) -> bool:
         """Whether a file or folder has this name."""
         return self._fs.exists(self._at(name))

@@ -55,15 +55,22 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[Materializer]:
-    """A `materialize` whose tables are removed when the block ends, for rows that no result will read."""
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new path inside the shared folder. What the block writes there is removed when it ends."""
     folder = Folder(spark, shared_folder(spark))
     try:
-        yield lambda rows, purpose: _write_and_read(rows, f"{folder.path}/{folder.claim(purpose)}")
+        yield f"{folder.path}/{folder.claim(purpose)}"
     finally:
         folder.release_all_but(set())
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Materializer]:
+    """A `materialize` whose tables are removed when the block ends, for rows that no result will read."""
+    with temporary_folder(spark, "scratch") as folder:
+        yield lambda rows, purpose: _write_and_read(rows, f"{folder}/{purpose}-{uuid4().hex}")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Their lineage stays, so lost blocks are recomputed."""
