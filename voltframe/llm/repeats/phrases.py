@@ -1,0 +1,137 @@
+"""Pre-aggregation for the suffix array: a dictionary of overlapping phrases, as in prefix-free parsing (Boucher et al.).
+
+A window is the string of `length` bytes at some offset, and its anchor is its substring of about two thirds that length
+with the lowest hash. Consecutive windows that have the same anchor in the same place form a phrase. Equal windows have
+equal anchors and never lie in one phrase. That allows two reductions before any suffix is shuffled:
+
+- A phrase that occurs verbatim many times enters the suffix array once, by its earliest copy. All windows of its other
+  copies are later occurrences.
+- A phrase that shares its anchor with no other phrase has no equal neighbour in the suffix array, and needs no place.
+
+Two phrases count as copies if both their anchors' hashes and 64-bit hashes of their whole bytes agree.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from itertools import pairwise
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from voltframe.llm.common.arrays import SpanHasher, joined_bytes, merge_ranges, run_starts
+from voltframe.llm.repeats.exchange import PARCELS, answer_parcels, pack_parcels, unpack_parcels
+from voltframe.session import shuffle_partitions
+
+_UNDECIDED, COPY, TO_SORT = range(3)
+
+_WINDOWS = [("offset", "<u4"), ("windows", "u1"), ("state", "u1")]
+_VERDICT = np.dtype(_WINDOWS)
+_PHRASE = np.dtype([("anchor", "<u4"), ("digest", "<u8"), *_WINDOWS])
+_MAX_PHRASE_WINDOWS = 128
+_BUCKET_PHRASES = 1 << 18
+_BUCKETS_PER_PARTITION = 4
+# A block sends this many distinct phrases of one anchor to that anchor's bucket, which is enough to show it is shared.
+_WITNESSES = 8
+
+
+def classify_windows(corpus: DataFrame, length: int) -> DataFrame:
+    """(block, start, end, state): the ranges of window offsets that are a COPY or TO_SORT. All others are unique.
+
+    `corpus` has a row (block, offset, size, text) per document, where `offset` is the text's place in its block.
+    """
+    span = min(length // 3 + 1, _MAX_PHRASE_WINDOWS)
+    phrases = 2 * (corpus.agg(F.sum("size")).first()[0] or 0) / (span + 1)
+    buckets = max(ceil(phrases / _BUCKET_PHRASES), _BUCKETS_PER_PARTITION * shuffle_partitions(corpus.sparkSession))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = SpanHasher()
+        for batch in batches:
+            blocks, offsets = batch["block"].to_numpy(), batch["offset"].to_numpy()
+            for first, end in pairwise([*np.flatnonzero(run_starts(blocks)), len(blocks)]):
+                anchors, phrases = _parse(batch["text"][first:end], offsets[first:end], length, span, hasher)
+                copies, ordinals, _ = _compare(phrases)
+                phrases["state"] = np.select([copies, ordinals >= _WITNESSES], [COPY, TO_SORT], _UNDECIDED)
+                # What the block could decide by itself is dealt evenly, so a frequent anchor doesn't fill one bucket.
+                keys = np.where(phrases["state"] == _UNDECIDED, anchors >> 32, phrases["offset"] >> 10)
+                yield pack_parcels(blocks[first], (keys % buckets).astype(np.min_scalar_type(buckets)), phrases)
+
+    verdicts = answer_parcels(corpus.select("block", "offset", "text").mapInArrow(deal, PARCELS), _PHRASE, _decide)
+    return verdicts.groupBy("target").applyInArrow(_ranges, "block long, start long, end long, state long")
+
+
+def _parse(
+    texts: pa.Array, offsets: np.ndarray, length: int, span: int, hasher: SpanHasher
+) -> tuple[np.ndarray, np.ndarray]:
+    """The anchor hashes and the phrases of documents that stand at these offsets of one block, in order."""
+    data, bounds = joined_bytes(texts)
+    if len(data) < length:
+        return np.empty(0, np.uint64), np.empty(0, _PHRASE)
+    anchor_bytes = length - span + 1
+    places = _leftmost_minima(hasher.load(data).windows(anchor_bytes), span)
+    limits = np.maximum(bounds[1:] - length + 1, bounds[:-1])
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[: len(places)] = run_starts(places)
+    cuts[bounds] = cuts[limits] = True
+    cuts = np.flatnonzero(cuts)
+    documents = np.searchsorted(bounds, cuts[:-1], "right") - 1
+    whole = cuts[:-1] < limits[documents]
+    starts, ends, documents = cuts[:-1][whole], cuts[1:][whole], documents[whole]
+
+    places = places[starts].astype(np.int64)
+    anchors = hasher.spans(places, places + anchor_bytes)
+    phrases = np.zeros(len(starts), _PHRASE)
+    phrases["anchor"], phrases["digest"] = anchors, hasher.spans(starts, ends + length - 1)
+    phrases["offset"], phrases["windows"] = starts - bounds[documents] + offsets[documents], ends - starts
+    return anchors, phrases
+
+
+def _leftmost_minima(hashes: np.ndarray, span: int) -> np.ndarray:
+    """For each run of `span` hashes, the index of the first whose upper half is lowest."""
+    step = 1 << 15
+    places = np.empty(len(hashes) - span + 1, np.uint32)
+    for first in range(0, len(places), step):
+        part = hashes[first : first + step + span - 1]
+        lowest, covered = (part >> 32 << 32) | np.arange(first, first + len(part), dtype=np.uint64), 1
+        while covered < span:
+            shift = min(covered, span - covered)
+            lowest, covered = np.minimum(lowest[:-shift], lowest[shift:]), covered + shift
+        places[first : first + step] = lowest
+    return places
+
+
+def _compare(phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For phrases in text order: which copy an earlier one; each one's number among the distinct phrases of its anchor;
+    and how many of those there are."""
+    order = np.lexsort((phrases["digest"], phrases["anchor"]))
+    new_anchor = run_starts(phrases["anchor"][order])
+    new_phrase = new_anchor | run_starts(phrases["digest"][order])
+    numbers, groups = np.cumsum(new_phrase), np.cumsum(new_anchor) - 1
+    firsts, lasts = numbers[new_anchor], numbers[np.roll(new_anchor, -1)]
+    places = np.empty_like(order)
+    places[order] = np.arange(len(order))
+    return ~new_phrase[places], (numbers - firsts[groups])[places], (lasts - firsts + 1)[groups[places]]
+
+
+def _decide(bucket: int, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    verdicts = phrases[list(_VERDICT.names)].astype(_VERDICT)
+    undecided = np.flatnonzero(phrases["state"] == _UNDECIDED)
+    copies, _, variants = _compare(phrases.take(undecided))
+    verdicts["state"][undecided] = np.select([copies, variants > 1], [COPY, TO_SORT], _UNDECIDED)
+    answered = np.flatnonzero(verdicts["state"])
+    return answered, verdicts.take(answered)
+
+
+def _ranges(parcels: pa.Table) -> pa.Table:
+    _, verdicts = unpack_parcels(parcels, _VERDICT)
+    block, parts = parcels["target"][0].as_py(), []
+    for state in (COPY, TO_SORT):
+        chosen = verdicts[verdicts["state"] == state]
+        offsets = chosen["offset"].astype(np.int64)
+        starts, ends = merge_ranges(offsets, offsets + chosen["windows"])
+        blocks, states = np.full(len(starts), block), np.full(len(starts), state)
+        parts.append(pa.table({"block": blocks, "start": starts, "end": ends, "state": states}))
+    return pa.concat_tables(parts)
