@@ -14,13 +14,14 @@ from voltframe.llm.toxicity.scoring import ToxicityModel, evidence, matched_clau
 from voltframe.workspace import temporary_tables
 
 _SHORTEST_STEM, _LONGEST_STEM = 4, 12
-# A toxic example needs no further explanation once this many of its words are known insults.
-_HITS_TO_EXPLAIN = 2
-_MIN_TOXIC_EXAMPLES = 2
-_MIN_PRECISION = 0.9
-_MIN_GAIN = 3
-_COST_OF_CLEAN_EXAMPLE = 4
+# Insults explain a toxic example fully once there are this many of them, and they make up this share of its words.
+_HITS_TO_EXPLAIN, _SHARE_TO_EXPLAIN = 2, 0.01
+# A stem has to explain this many times more of the toxic examples than it would of the clean ones.
+_MIN_ODDS = 2
+# The fewest examples that a stem has to explain in all, net of the clean ones.
+_MIN_GAIN = 1.5
 _CANDIDATES_PER_EXAMPLE = 48
+_TASKS_PER_CORE = 3
 _PRIOR_PRECISION = 0.05
 _NEWTON_STEPS = 100
 
@@ -42,7 +43,7 @@ def fit_toxicity(
     examples = labelled.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
     with temporary_tables(docs.sparkSession) as store:
         examples = store(examples.repartition(docs.sparkSession.sparkContext.defaultParallelism), "examples")
-        model = replace(prior, insult_stems=(*prior.insult_stems, *_choose_stems(_candidate_hits(examples))))
+        model = replace(prior, insult_stems=(*prior.insult_stems, *_choose_stems(_candidates(examples))))
         matched = examples.withColumn("clauses", matched_clauses(F.col("text"), model))
         rows = matched.select("toxic", *evidence(F.col("text"), F.col("clauses"))).collect()
     return replace(model, calibration=_calibrate(np.array(sorted(rows)), prior.calibration)) if rows else model
@@ -55,49 +56,58 @@ def _stems(word: Column) -> Column:
     return F.when(F.char_length(word) + 1 >= _SHORTEST_STEM, prefixes).otherwise(F.array())
 
 
-def _candidate_hits(examples: DataFrame) -> list[Row]:
-    """For each toxic example that the seed insults don't explain, its best-supported stems that clean ones lack."""
-    words = examples.withColumn("words", F.regexp_extract_all(F.lower("text"), F.lit(WORD_PATTERN), 0))
-    distinct_stems = F.array_distinct(F.flatten(F.transform(F.array_distinct("words"), _stems)))
-    candidates = (
-        words.select("toxic", F.explode(distinct_stems).alias("stem"))
-        .groupBy("stem")
-        .agg(F.count_if(F.col("toxic") > 0).alias("n_toxic"), F.count_if(F.col("toxic") == 0).alias("n_clean"))
-        .where(f"n_toxic >= {_MIN_TOXIC_EXAMPLES} AND n_toxic >= {_MIN_PRECISION} * (n_toxic + n_clean)")
+def _candidates(examples: DataFrame) -> list[Row]:
+    """For each toxic example that the seed insults leave unexplained, the best stems in it and the part they explain.
+
+    Counting parts, and not whole examples, admits a stem that also begins some harmless word now and then.
+    """
+    n_toxic, n_clean = examples.agg(F.count_if(F.col("toxic") > 0), F.count_if(F.col("toxic") == 0)).first()
+    if not n_clean:
+        return []
+    tasks = _TASKS_PER_CORE * examples.sparkSession.sparkContext.defaultParallelism
+    words = examples.repartition(tasks, "doc_id").select(
+        "doc_id", "toxic", F.regexp_extract_all(F.lower("text"), F.lit(WORD_PATTERN), 0).alias("words")
     )
+    needed = F.greatest(F.lit(_HITS_TO_EXPLAIN), F.size("words") * _SHARE_TO_EXPLAIN)
     seed_hits = F.size(F.filter("words", lambda word: word.isin(SEED_TOKENS[INSULT].split())))
-    unexplained = words.where("toxic > 0").withColumn("needed", _HITS_TO_EXPLAIN - seed_hits).where("needed > 0")
-    hits = (
-        unexplained.select("doc_id", "needed", F.explode(F.flatten(F.transform("words", _stems))).alias("stem"))
-        .groupBy("doc_id", "needed", "stem")
-        .agg(F.count("*").alias("hits"))
-        .join(candidates, "stem")
+    parts = (
+        words.withColumns({"needed": needed, "unexplained": 1 - seed_hits / needed})
+        .withColumn("stem", F.explode(F.flatten(F.transform("words", _stems))))
+        .groupBy("doc_id", "toxic", "needed", "unexplained", "stem")
+        .agg(F.least(F.count("*") / F.col("needed"), F.lit(1.0)).alias("part"))
+    )
+    in_toxic, in_clean = (F.sum(F.col("part") * (F.col("toxic") == label).cast("int")) for label in (1, 0))
+    stems = (
+        parts.groupBy("stem")
+        .agg(F.round(in_toxic, 6).alias("benefit"), F.round(in_clean * max(1, n_toxic / n_clean), 6).alias("cost"))
+        .where(f"benefit >= {_MIN_ODDS} * cost AND benefit - cost >= {_MIN_GAIN}")
     )
-    best_first = Window.partitionBy("doc_id").orderBy(F.desc("n_toxic"), "n_clean", "stem")
-    return hits.withColumn("rank", F.row_number().over(best_first)).where(f"rank <= {_CANDIDATES_PER_EXAMPLE}").collect()
+    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.col("cost") - F.col("benefit"), "stem"))
+    ranked = parts.where("toxic > 0 AND unexplained > 0").join(stems, "stem").withColumn("rank", rank)
+    return sorted(ranked.where(F.col("rank") <= _CANDIDATES_PER_EXAMPLE).collect())
 
 
-def _choose_stems(candidate_hits: list[Row]) -> list[str]:
+def _choose_stems(candidates: list[Row]) -> list[str]:
     """Greedy cover: take the stem that explains most of what is still unexplained, the longest among equals.
 
     Words that merely accompany insults, as in near copies of one toxic text, have nothing left to explain.
     """
-    needed = {row.doc_id: row.needed for row in candidate_hits}
-    costs = {row.stem: _COST_OF_CLEAN_EXAMPLE * row.n_clean for row in candidate_hits}
-    hits: dict[str, dict[int, int]] = defaultdict(dict)
-    for row in candidate_hits:
-        hits[row.stem][row.doc_id] = row.hits
+    unexplained = {row.doc_id: row.unexplained for row in candidates}
+    costs = {row.stem: row.cost for row in candidates}
+    parts: dict[str, dict[int, float]] = defaultdict(dict)
+    for row in candidates:
+        parts[row.stem][row.doc_id] = row.part
 
-    def gain(stem: str) -> int:
-        return sum(min(count, needed[doc_id]) for doc_id, count in hits[stem].items()) - costs[stem]
+    def gain(stem: str) -> float:
+        return sum(min(part, unexplained[doc_id]) for doc_id, part in parts[stem].items()) - costs[stem]
 
     chosen = []
-    while hits := {stem: found for stem, found in hits.items() if gain(stem) >= _MIN_GAIN}:
-        best = max(hits, key=lambda stem: (gain(stem), -costs[stem], sum(hits[stem].values()), len(stem), stem))
+    while parts := {stem: found for stem, found in parts.items() if gain(stem) >= _MIN_GAIN}:
+        best = max(parts, key=lambda stem: (gain(stem), len(stem), stem))
         chosen.append(best)
-        for doc_id, count in hits[best].items():
-            needed[doc_id] = max(needed[doc_id] - count, 0)
-        hits = {stem: found for stem, found in hits.items() if not (stem.startswith(best) or best.startswith(stem))}
+        for doc_id, part in parts[best].items():
+            unexplained[doc_id] = max(unexplained[doc_id] - part, 0)
+        parts = {stem: found for stem, found in parts.items() if not (stem.startswith(best) or best.startswith(stem))}
     return chosen
 
 

@@ -17,7 +17,9 @@ THRESHOLD = 0.7
 _CLAUSES = "array<struct<start: long, end: long, pattern: string, weight: double>>"
 _CLAUSE = pa.struct({"start": pa.int64(), "end": pa.int64(), "pattern": pa.string(), "weight": pa.float64()})
 # One clause of full weight in this many characters is a density of a half.
-_DENSITY_CHARS = 2000
+_DENSITY_CHARS = 1000
+# Added to every text's length, so that a single word doesn't make a short text dense.
+_PADDING_CHARS = 500
 
 
 @dataclass(frozen=True)
@@ -29,7 +31,7 @@ class ToxicityModel:
 
     insult_stems: tuple[str, ...] = ()
     weights: ClauseWeights = ClauseWeights()
-    calibration: tuple[float, float, float] = (-5.0, 7.0, 1.5)
+    calibration: tuple[float, ...] = (-5.0, 4.0, 3.0, 6.5)
 
 
 def matched_clauses(text: Column, model: ToxicityModel = ToxicityModel()) -> Column:
@@ -45,11 +47,15 @@ def matched_clauses(text: Column, model: ToxicityModel = ToxicityModel()) -> Col
 
 
 def evidence(text: Column, clauses: Column) -> list[Column]:
-    """What the calibration weighs: 1, the chance that some clause is abusive, and that times the clauses' density."""
-    chance = 1 - F.aggregate(clauses, F.lit(1.0), lambda none, clause: none * (1 - clause.weight))
+    """What the calibration weighs: 1, the heaviest targeted clause, the heaviest clause, and the clauses' density."""
+
+    def heaviest(among: Column) -> Column:
+        return F.coalesce(F.array_max(among.weight), F.lit(0.0))
+
+    targeted = F.filter(clauses, lambda clause: clause.pattern.contains("targeted"))
     total = F.aggregate(clauses, F.lit(0.0), lambda total, clause: total + clause.weight)
-    density = F.coalesce(F.try_divide(total, total + F.char_length(text) / _DENSITY_CHARS), F.lit(0.0))
-    return [F.lit(1.0), chance, chance * density]
+    length = (F.coalesce(F.char_length(text), F.lit(0)) + _PADDING_CHARS) / _DENSITY_CHARS
+    return [F.lit(1.0), heaviest(targeted), heaviest(clauses), total / (total + length)]
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel(), threshold: float = THRESHOLD) -> DataFrame:
