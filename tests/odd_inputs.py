@@ -155,6 +155,7 @@ def document(*series: str) -> str:
 
 def payloads() -> list[dict]:
     """Responses of every source, most of them damaged in one way or another."""
+    states = (" 0.85\n", "-.5", "+2", "+3.", "1e3", "2.5E-1", 0.25, "0,45", "2f", "1e", "1e999", "NaN", "", None)
     bodies = {
         "prices": _time_series_bodies("price.amount", ["PT15M", "PT60M", "PT30M", None]),
         "storage": _time_series_bodies("quantity", ["P7D", "P1D", "P1M", None]),
@@ -165,8 +166,8 @@ def payloads() -> list[dict]:
         "reservoir_norms": _reservoir_bodies(),
         "area_prices": _area_price_bodies(),
         "gas": _gas_bodies(),
-        "tariff": [json.dumps({"state": state}) for state in (" 0.85\n", "-.5", "+2", 0.25, "0,45", "NaN", "", None)],
-        "Prices": ["<Doc/>", "1"],
+        "tariff": [json.dumps({"state": state}) for state in states],
+        "Prices": ["<Doc/>", "1", '{"twice": "it\'s", "twice": 2}'],
     }
     series = {"prices": "A", "area_prices": "A", "tariff": "A", "gas": "G", "weather": "home"}
     rows = []
@@ -174,7 +175,7 @@ def payloads() -> list[dict]:
         answers = [(200, content) for content in (*contents, contents[0][:-9], None, "", " \n", b"\xff\xfe{}")]
         if contents[0][:1] in ("{", "["):
             near_misses = (contents[0] + "x", contents[0] + "]", "{'state': '1'}", "[NaN]", "null")
-            answers += [(200, text) for text in near_misses]
+            answers += [(200, text) for text in (*near_misses, '{"note": "raw\nline break"}', "1,2]", '1,"a":2')]
         for number, (status, content) in enumerate([*answers, (503, contents[0]), (None, None), (204, "")]):
             rows.append(
                 {
@@ -217,6 +218,9 @@ def _time_series_bodies(tag: str, resolutions: list[str | None]) -> list[str | b
         other.replace(f"<{tag}>", f'<{tag} unit="x">'),
         other + "trailing",
         other + "<More/>",
+        other + other,
+        other + "<<junk</Doc>",
+        _prefixed(other).replace("xmlns:p.1=", "xmlns:another="),
         other.replace("whole", "a & b"),
         "<Doc/>",
         archive({"1.xml": other}),
@@ -224,6 +228,7 @@ def _time_series_bodies(tag: str, resolutions: list[str | None]) -> list[str | b
         _prefixed(_acknowledgement("<texture>no</texture><text>outer</text>")),
         _acknowledgement(f"<TimeSeries>{periods[0]}</TimeSeries>"),
         "<Acknowledgement_MarketDocument/>",
+        _acknowledgement("<!-- <text>old</text> --><Reason><text>new</text></Reason>"),
     ]
 
 

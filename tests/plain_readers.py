@@ -13,8 +13,8 @@ from datetime import UTC, date, datetime, timedelta
 from xml.etree import ElementTree
 
 from voltframe.config import DEFAULTS
-from voltframe.sources.formats import ACKNOWLEDGEMENT
 from voltframe.sources.json_feeds import LEVEL_FIELDS, NORM_FIELDS, WEATHER_FIELDS
+from voltframe.sources.members import ACKNOWLEDGEMENT
 
 
 def attempt(function: Callable, *arguments):
@@ -68,12 +68,19 @@ def tariffs(payloads: Iterable[dict]) -> list[dict]:
     for payload in answered:
         state = attempt(lambda body: _boxed_json(body)[0]["state"], payload["content"])
         state = state if state is None or isinstance(state, str) else json.dumps(state)
-        addon = attempt(float, state) if state and set(state.strip()) <= set("+-.0123456789") else None
+        addon = _finite(attempt(float, state))
         flags = {"valid": addon is not None, "is_current": payload["payload_id"] in current}
         rows.append({**payload, "zone": payload["series"], "state": state, "addon": addon, **flags})
     return rows
 
 
+def newest_exchange_responses(table: list[dict], payloads: Iterable[dict]) -> list[dict]:
+    """Per request, a row of the table's newest response or the newest payload, whether or not it holds a price."""
+    usable = (payload for payload in payloads if payload["source"] == "area_prices" and classify(payload)[0] == "ok")
+    responses = [row | {"zone": row["series"]} for row in usable if row["delivery_date"] and row["currency"]]
+    return merge(table, responses, ["zone", "delivery_date", "currency"], newest_wins=True)
+
+
 def merge(table: list[dict], parsed: list[dict], keys: list[str], newest_wins: bool, lowest: str = "") -> list[dict]:
     """One winner per key among a table's rows and parsed rows."""
 
@@ -184,7 +191,7 @@ def _area_prices(payload: dict) -> Iterator[dict]:
     for place, entry in enumerate(entries, 1):
         price = _finite(attempt(lambda entry: entry["entryPerArea"][payload["series"]], entry))
         if None not in (price, payload["delivery_date"], payload["currency"]):
-            yield {"position": place, "price": price}
+            yield {"position": place, "ts": attempt(_instant, entry.get("deliveryStart")), "price": price}
 
 
 def _gas(payload: dict) -> Iterator[dict]:

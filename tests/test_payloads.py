@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import tracemalloc
+import zipfile
 from datetime import date
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 
@@ -13,6 +16,7 @@ from tests.support import assert_same_rows, at, frame, read_input, tuples
 from voltframe.plans import payloads
 from voltframe.sinks.tables import Table
 from voltframe.sources import json_feeds, xml_feeds
+from voltframe.sources.members import inspect_bodies
 from voltframe.sources.payloads import XML_SOURCES, read_landed_files
 
 READERS = {
@@ -58,6 +62,23 @@ def test_unpacking(spark, data_dir, landed):
     assert_same_rows(payloads.unpack_payloads(spark, data_dir), expected)
 
 
+def test_highly_compressible_archives_are_unpacked_whole_in_bounded_memory():
+    document = f"<Doc>{' ' * (4 << 20)}</Doc>"
+    small = odd_inputs.archive({"1.xml": document, "2.xml": "<Doc/>"}, zipfile.ZIP_DEFLATED)
+    padded = odd_inputs.archive({"1.xml": document, "pad.txt": " " * (128 << 20), "2.xml": "<Doc/>"}, zipfile.ZIP_DEFLATED)
+    bodies = pa.array([small] * 60 + [padded])
+    tracemalloc.start()
+    sizes = [
+        [len(member["bytes"].as_buffer()) for member in members]
+        for batch in inspect_bodies(iter([(bodies, pa.repeat(True, len(bodies)))]))
+        for members in batch
+    ]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sizes == [[len(document), 6]] * len(bodies)
+    assert peak < 48 << 20
+
+
 def test_tariffs_and_their_report(spark, data_dir, landed, tmp_path):
     expected = plain_readers.tariffs(landed)
     assert_same_rows(payloads.read_tariff_addon(spark, data_dir, tmp_path), expected)

@@ -1,4 +1,4 @@
-"""Expressions that parse a payload's `content` and validate it in the same pass.
+"""Expressions that parse a payload's `content`, or its XML `members`, and tell whether it is usable.
 
 Each *reading* is a struct of `problem` (null, 'corrupt' or 'no_data'), the provider's `reason` for having no data, and
 the parsed `body`. None raises an error, whatever the bytes.
@@ -12,9 +12,6 @@ from voltframe.functions.literals import literal, literals
 from voltframe.functions.numbers import parse_number
 from voltframe.functions.times import parse_date
 
-# The root element by which the market-data provider says that it has nothing for a request.
-ACKNOWLEDGEMENT = "Acknowledgement_MarketDocument"
-
 _CSV_PARSERS = {"date": parse_date, "double": parse_number}
 _XML_OPTIONS = {
     "columnNameOfCorruptRecord": "_unparsed",
@@ -22,9 +19,7 @@ _XML_OPTIONS = {
     "ignoreSurroundingSpaces": "false",
 }
 _TAG_PREFIX = r"<(/?)[\w.-]+:"
-_ROOT_NAME = r"(?s)^(?:[^<]++|<!--.*?-->|<[?!])*+<([^\s/>]+)"
-_EPILOG = r"(?:\s++|<!--.*?-->|<\?.*?\?>)*+\z"
-_FIRST_TEXT_ELEMENT = r"(?s)<text(?:\s[^>]*?)?(?:/>|>.*?</text\s*>)"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def let(name: str, value: str, result: str) -> str:
@@ -37,31 +32,19 @@ def reading(problem: str, body: str, reason: str = "NULL") -> str:
     return f"struct(string({problem}) AS problem, string({reason}) AS reason, {body} AS body)"
 
 
-def xml_reading(schema: str, content: str = "content") -> str:
-    """Read one XML document; `schema` describes the children of its root.
+def xml_reading(schema: str, member: str = "get(members, 0)") -> str:
+    """Read one of a payload's `members`, by default its only one; `schema` describes the children of the root.
 
-    Spark's parser neither matches prefixed tags nor looks past the root's end, so both are dealt with here.
+    Only well-formed documents get here. Spark's parser doesn't match prefixed tags, so their prefixes are dropped.
     """
-    unprefixed = f"IF(contains(raw, 'xmlns:'), regexp_replace(raw, r'{_TAG_PREFIX}', '<$1'), raw)"
-    closing = "concat('</', root)"
-    ends_with_root = (
-        rf"IF(contains(xml, {closing}), substring_index(xml, {closing}, -1) RLIKE r'(?s)^\s*>{_EPILOG}',"
-        rf" xml RLIKE r'(?s)/>{_EPILOG}')"
-    )
-    acknowledges = f"root = {literal(ACKNOWLEDGEMENT)}"
-    problem = (
-        f"CASE WHEN parsed IS NULL OR parsed._unparsed IS NOT NULL OR NOT {ends_with_root} THEN 'corrupt'"
-        f" WHEN {acknowledges} THEN 'no_data' END"
-    )
-    first_text = _from_xml(f"concat('<r>', regexp_substr(xml, r'{_FIRST_TEXT_ELEMENT}'), '</r>')", "text string")
-    result = reading(problem, "parsed", f"IF({acknowledges}, coalesce({first_text}.text, 'unknown'), NULL)")
-    result = let("parsed", _from_xml("xml", schema), result)
-    result = let("root", f"regexp_extract(xml, r'{_ROOT_NAME}', 1)", result)
-    return let("raw", _text(content), let("xml", unprefixed, result))
+    unprefixed = f"IF(contains(xml, 'xmlns:'), regexp_replace(xml, r'{_TAG_PREFIX}', '<$1'), xml)"
+    parsed = let("xml", _text(f"IF({member}.problem IS NULL, {member}.bytes, NULL)"), _from_xml(unprefixed, schema))
+    problem = f"coalesce({member}.problem, IF(parsed IS NULL OR parsed._unparsed IS NOT NULL, 'corrupt', NULL))"
+    return let("parsed", parsed, reading(problem, "parsed", f"{member}.reason"))
 
 
 def members_reading(schema: str) -> str:
-    """Read a payload's XML `members` into an array of bodies.
+    """Read all of a payload's `members` into an array of bodies.
 
     A malformed member of an archive becomes a null and spares its siblings. One acknowledgement speaks for them all.
     """
@@ -69,18 +52,20 @@ def members_reading(schema: str) -> str:
     problem = f"IF({broken}, 'corrupt', refusal.problem)"
     result = reading(problem, "transform(documents, d -> IF(d.problem IS NULL, d.body, NULL))", "refusal.reason")
     result = let("refusal", "get(filter(documents, d -> d.problem = 'no_data'), 0)", result)
-    return let("documents", f"transform(members, member -> {xml_reading(schema, 'member.bytes')})", result)
+    return let("documents", f"transform(members, member -> {xml_reading(schema, 'member')})", result)
 
 
 def json_reading(schema: str) -> str:
     """Read one JSON value.
 
-    Spark's parsers stop after the first value and tolerate single quotes. Placing the text in an array, ahead of a
-    second element, makes one of them go through all of it; the stricter variant parser settles the quotes.
+    Spark's parser stops after the first value. Placing the text ahead of an end mark makes it go through all of it, and
+    only a single value is at home both in an array and in an object. The variant parser would reject repeated keys,
+    which are valid.
     """
-    is_one_value = "json_array_length(concat('[', json, ',0]')) = 2"
-    quotes_are_right = f"""(NOT contains(json, {literal("'")}) OR try_parse_json(json) IS NOT NULL)"""
-    problem = f"IF({is_one_value} AND {quotes_are_right}, NULL, 'corrupt')"
+    strict = f"map({literals(part for option in _STRICT_JSON.items() for part in option)})"
+    in_array = f"array_size(from_json(concat('[', json, ',0]'), 'array<string>', {strict})) = 2"
+    in_object = f"""from_json(concat('{{"_value":', json, ',"_end":0}}'), '_end int', {strict})._end = 0"""
+    problem = f"IF({in_array} AND {in_object}, NULL, 'corrupt')"
     return let("json", _text("content"), reading(problem, f"from_json(json, {literal(schema)})"))
 
 

@@ -35,12 +35,13 @@ NORM_FIELDS = {
 NATIONAL_TOTAL = "NO"
 
 _HOURLY_ARRAYS = ", ".join(f"{field}: array<variant>" for field in WEATHER_FIELDS.values())
+_DECIMAL = r"(?U)^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*\z"
 _WEEK_RECORD = "omrType string, iso_uke variant"
 
 WEATHER_SCHEMA = f"hourly struct<time: array<string>, {_HOURLY_ARRAYS}>"
 LEVEL_SCHEMA = ", ".join([_WEEK_RECORD, "dato_Id string", *(f"{field} variant" for field in LEVEL_FIELDS.values())])
 NORM_SCHEMA = ", ".join([_WEEK_RECORD, *(f"{field} variant" for field in NORM_FIELDS.values())])
-AREA_ENTRY_SCHEMA = "entryPerArea map<string, variant>"
+AREA_ENTRY_SCHEMA = "deliveryStart string, entryPerArea map<string, variant>"
 TARIFF_SCHEMA = "state string"
 
 
@@ -104,18 +105,28 @@ def _norm_rows(screened: DataFrame) -> DataFrame:
     return _week_rows(screened, records, *_numbers("record", NORM_FIELDS))
 
 
-def _area_price_rows(screened: DataFrame) -> DataFrame:
-    requests = screened.where("delivery_date IS NOT NULL AND currency IS NOT NULL")
-    price = _number(f"from_json(entry, {literal(AREA_ENTRY_SCHEMA)}).entryPerArea[series]")
-    prices = requests.selectExpr("*", f"posexplode(transform(body.multiAreaEntries, entry -> {price})) AS (pos, price)")
-    return prices.where("price IS NOT NULL").selectExpr(
-        *ORIGIN, "pos + 1 AS position", "series AS zone", "delivery_date", "currency", "price"
+def _exchange_rows(screened: DataFrame) -> DataFrame:
+    """One row per entry of a response, with or without a price. A response without entries has a row at position 0."""
+    requests = screened.where("verdict = 'ok' AND delivery_date IS NOT NULL AND currency IS NOT NULL")
+    entries = f"transform(body.multiAreaEntries, entry -> from_json(entry, {literal(AREA_ENTRY_SCHEMA)}))"
+    return requests.selectExpr("*", f"posexplode_outer({entries}) AS (pos, entry)").selectExpr(
+        *ORIGIN,
+        "coalesce(pos + 1, 0) AS position",
+        "series AS zone",
+        "delivery_date",
+        "currency",
+        f"{parse_instant('entry.deliveryStart')} AS ts",
+        f"{_number('entry.entryPerArea[series]')} AS price",
     )
 
 
+def _area_price_rows(screened: DataFrame) -> DataFrame:
+    return _exchange_rows(screened).where("price IS NOT NULL")
+
+
 def _tariff_rows(screened: DataFrame) -> DataFrame:
     """One row per answered request, readable or not: a broken setting must not pass for an older one, or for 0."""
-    decimal = r"try_cast(regexp_extract(body.state, r'^\s*([+-]?(?:\d+\.?\d*|\.\d+))\s*\z', 1) AS DOUBLE)"
+    decimal = f"try_cast(regexp_extract(body.state, r'{_DECIMAL}', 1) AS DOUBLE)"
     return screened.where("status = 200").selectExpr(
         *ORIGIN, "series AS zone", "body.state", f"{finite(decimal)} AS addon"
     )
@@ -138,4 +149,5 @@ def reservoir_levels(first: date, last: date) -> Feed:
 
 RESERVOIR_NORMS = Feed(["reservoir_norms"], json_reading("array<string>"), _norm_rows)
 AREA_PRICES = Feed(["area_prices"], json_reading("multiAreaEntries array<string>"), _area_price_rows)
+EXCHANGE_RESPONSES = Feed(AREA_PRICES.sources, AREA_PRICES.reading, _exchange_rows)
 TARIFFS = Feed(["tariff"], json_reading(TARIFF_SCHEMA), _tariff_rows)

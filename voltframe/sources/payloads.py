@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltframe.functions.literals import literals
 from voltframe.sources import formats
-from voltframe.sources.archives import with_members
+from voltframe.sources.members import with_members
 from voltframe.sources.tables import SCHEMAS
 
 XML_SOURCES = ("prices", "storage", "outages")
@@ -29,18 +29,15 @@ class Feed:
         sources: Values of `payloads.source`.
         reading: An expression from `formats`, with the feed's declared schema.
         flatten: Turns screened payloads into rows. `body` is null in those that aren't ok.
-        zipped: Whether the reading needs `members`.
     """
 
     sources: Sequence[str]
     reading: str
     flatten: Callable[[DataFrame], DataFrame]
-    zipped: bool = False
 
     def screen(self, payloads: DataFrame) -> DataFrame:
         """The feed's payloads, each parsed once; see `screen`."""
-        own = _spread(payloads.where(_is_from(self.sources)))
-        return screen(with_members(own, _DELIVERED) if self.zipped else own, self.reading)
+        return screen(_opened(payloads.where(_is_from(self.sources)), self.sources), self.reading)
 
     def read(self, payloads: DataFrame, fail_fast: bool = False) -> DataFrame:
         """The rows of the feed's usable payloads. With `fail_fast`, a corrupt body fails the job instead."""
@@ -78,20 +75,17 @@ def classify(payloads: DataFrame) -> DataFrame:
     """Screen payloads of all sources in one pass, by their format alone. Unknown sources are expected to be JSON."""
     nothing = "unused string"
     by_format = {
-        "zipped": ("source = 'outages'", formats.members_reading(nothing)),
-        "xml": (f"source != 'outages' AND {_is_from(XML_SOURCES)}", formats.xml_reading(nothing)),
+        "xml": (_is_from(XML_SOURCES), formats.members_reading(nothing)),
         "csv": ("source = 'gas'", formats.csv_reading(GAS_BAR_SCHEMA)),
         "json": (f"NOT {_is_from([*XML_SOURCES, 'gas'])}", formats.json_reading(nothing)),
     }
-    opened = with_members(_spread(payloads), f"source = 'outages' AND {_DELIVERED}")
-    return screen(opened, formats.either_reading(by_format)).drop("body")
+    return screen(_opened(payloads, XML_SOURCES), formats.either_reading(by_format)).drop("body")
 
 
 def screen_together(payloads: DataFrame, feeds: Mapping[str, Feed]) -> DataFrame:
     """Screen the payloads of several named feeds in one pass; `share_of` takes the result apart again."""
-    own = payloads.where(_is_from([source for feed in feeds.values() for source in feed.sources]))
-    zipped = [source for feed in feeds.values() if feed.zipped for source in feed.sources]
-    opened = with_members(_spread(own), f"{_is_from(zipped)} AND {_DELIVERED}") if zipped else _spread(own)
+    sources = [source for feed in feeds.values() for source in feed.sources]
+    opened = _opened(payloads.where(_is_from(sources)), sources)
     by_feed = {name: (_is_from(feed.sources), feed.reading) for name, feed in feeds.items()}
     return screen(opened, formats.either_reading(by_feed))
 
@@ -104,8 +98,9 @@ def share_of(screened: DataFrame, name: str, feed: Feed) -> DataFrame:
 def xml_documents(payloads: DataFrame) -> DataFrame:
     """One row per XML document: `member_no` in archive order, `member_name` and the unpacked `bytes`."""
     delivered = payloads.where(f"{_is_from(XML_SOURCES)} AND {_DELIVERED}")
+    opened = with_members(_spread(delivered), holds_xml="true", may_be_archive="true")
     # The outer form keeps the optimizer from adding a size check, which would open every archive a second time.
-    members = with_members(_spread(delivered)).selectExpr("payload_id", "posexplode_outer(members) AS (pos, member)")
+    members = opened.selectExpr("payload_id", "posexplode_outer(members) AS (pos, member)")
     return members.where("pos IS NOT NULL").selectExpr(
         "payload_id", "pos + 1 AS member_no", "member.name AS member_name", "member.bytes"
     )
@@ -135,6 +130,13 @@ def _is_from(sources: Sequence[str]) -> str:
     return f"source IN ({literals(sources)})"
 
 
+def _opened(payloads: DataFrame, sources: Sequence[str]) -> DataFrame:
+    """Payloads ready for their readings. Only outage notices come in archives."""
+    if set(sources).isdisjoint(XML_SOURCES):
+        return _spread(payloads)
+    return with_members(_spread(payloads), f"{_is_from(XML_SOURCES)} AND {_DELIVERED}", "source = 'outages'")
+
+
 def _spread(payloads: DataFrame) -> DataFrame:
     """Parsing costs far more than reading, so payloads from fewer files than there are cores are dealt out first.
 
