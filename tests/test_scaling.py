@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from voltframe.operators import joins
 from voltframe.operators.joins import fan_out
 from voltframe.plans import audits, benchmark, exchange, features, payloads, prices, supply, weather
 from voltframe.sources.tables import read_table
@@ -47,11 +48,17 @@ def test_nothing_meets_in_one_task_pairs_up_or_leaves_the_jvm(large, sample_dir,
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop|Python|InArrow", plan_of(job(large, sample_dir)))
 
 
-def test_features_scan_each_large_table_once_and_broadcast_only_the_calendar(large, sample_dir, plan_of):
+def test_features_scan_each_large_table_once_and_broadcast_only_bounded_ones(large, sample_dir, plan_of):
     plan = plan_of(features.feature_matrix(large, sample_dir))
     assert len(re.findall(r"FileScan parquet \[zone#\d+,ts#", plan)) == 1
     assert len(re.findall(r"FileScan parquet \[site#\d+,ts#", plan)) == 1
-    assert [line for line in plan.splitlines() if "BroadcastHashJoin" in line and "_day_off" not in line] == []
+    assert all(re.search("_day_off|_key#", line) for line in plan.splitlines() if "BroadcastHashJoin" in line)
+
+
+def test_the_horizon_reads_the_hourly_tables_only_through_their_stored_rollups(large, sample_dir):
+    files = features.forecast_features(large, sample_dir).inputFiles()
+    assert not any(file.endswith(("/prices.parquet", "/weather.parquet")) for file in files)
+    assert len({file.rpartition("/")[0] for file in files if "/price-days-" in file}) == 1
 
 
 def test_copies_are_reduced_before_the_first_shuffle(large, sample_dir, plan_of):
@@ -73,10 +80,21 @@ def test_a_body_is_parsed_once_and_where_it_is_read(large, sample_dir, tmp_path,
     assert plan_of(payloads.unpack_payloads(large, str(tmp_path))).count("ArrowEvalPython") == 1
 
 
-def test_a_series_that_everyone_links_to_is_spread_over_tasks(large):
-    series = large.range(1000).selectExpr("'hub' AS site", "date_from_unix_date(int(id)) AS date")
-    links = large.range(100).selectExpr("id AS zone", "'hub' AS site")
+@pytest.mark.parametrize(("dates", "zones"), [(1, 2000), (100, 1000)])
+def test_a_series_that_everyone_links_to_is_spread_over_tasks(large, dates, zones):
+    large.conf.set("spark.sql.shuffle.partitions", "64")
+    series = large.range(dates).selectExpr("'hub' AS site", "date_from_unix_date(int(id)) AS date")
+    links = large.range(zones).selectExpr("id AS zone", "'hub' AS site")
     per_task = fan_out(series, links, "site").selectExpr("spark_partition_id() AS task").groupBy("task").count()
     sizes = [row["count"] for row in per_task.collect()]
-    assert sum(sizes) == 100_000
-    assert max(sizes) < 0.3 * sum(sizes)
+    assert sum(sizes) == dates * zones
+    assert len(sizes) > 32 and max(sizes) < 0.1 * sum(sizes)
+
+
+def test_only_a_shared_series_is_copied_and_no_link_is(large, monkeypatch):
+    sides = []
+    monkeypatch.setattr(joins, "large_join", lambda left, right, *_: sides.extend([left, right]) or left)
+    series = large.range(101).selectExpr("IF(id = 100, 'hub', string(id)) AS site")
+    links = large.range(260).selectExpr("id AS zone", "IF(id >= 100, 'hub', string(id)) AS site")
+    fan_out(series, links, "site")
+    assert [side.count() for side in sides] == [260, 100 + 160 // 16]

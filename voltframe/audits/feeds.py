@@ -35,7 +35,7 @@ def input_counts(inputs: Inputs, config: RunConfig) -> DataFrame:
         for name in _RECORD_KEYS
     )
     links = role_links(inputs.zones, "zone", {name: key for name, (key, _) in _RECORD_KEYS.items()}, "series")
-    return salted_join(links, reduce(DataFrame.unionByName, coverages), ["role", "series"], "zone", "left").selectExpr(
+    return salted_join(links, reduce(DataFrame.unionByName, coverages), ["role", "series"], "left").selectExpr(
         "zone",
         "role AS input_name",
         "coalesce(records, 0) AS records",

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from voltframe.config import MARKET_TIME_ZONE, RunConfig
-from voltframe.features import gas, neighbours, outages, prices, water, weather
+from voltframe.features import gas, outages, prices, water, weather
 from voltframe.sources.tables import Inputs, open_inputs
 from voltframe.workspace import Materializer, concurrently, materialize
 
@@ -58,11 +58,6 @@ class History:
             return self._site_days
         return weather.site_days(weather.clean_weather(self.inputs.weather), self.time_zone)
 
-    @cached_property
-    def market_means(self) -> DataFrame:
-        """Daily mean prices of each zone's neighbours."""
-        return neighbours.market_means(neighbours.pair_neighbours(self.zones, self.price_days))
-
     @cached_property
     def outages(self) -> DataFrame:
         """The outage timeline per area."""

@@ -11,7 +11,7 @@ from voltframe.columns import FEATURES, ZONE_DAY
 from voltframe.config import MARKET_TIME_ZONE
 from voltframe.features import areas, calendar, gas, water, weather
 from voltframe.features.history import History
-from voltframe.features.neighbours import NEIGHBOURS
+from voltframe.features.neighbours import NEIGHBOURS, last_market_means
 from voltframe.features.prices import ZONE_ROWS
 from voltframe.operators.joins import salted_join
 from voltframe.operators.windows import last_rows
@@ -58,17 +58,17 @@ def training_snapshot(training: DataFrame) -> DataFrame:
 
 def market_snapshot(history: History) -> DataFrame:
     """MARKET_STATE per listed zone. A feed without rows gives 0, but a null in a feed's last row stays null."""
-    last_means = last_rows(history.market_means, "zone").selectExpr(
-        "zone", *(f"price_{side} AS price_{side}_lag1" for side in NEIGHBOURS)
-    )
-    snapshot = history.zones.selectExpr("zone", "ticker", "area")
+    join = partial(salted_join, census=history.zones)
+    neighbours = list(NEIGHBOURS.values())
+    snapshot = history.zones.selectExpr("zone", "ticker", "area", *neighbours)
     for link, last_values in (
         ("ticker", gas.last_gas(history.gas_closes)),
         ("area", water.last_level(history.levels)),
         ("area", water.last_storage(history.storage)),
     ):
-        snapshot = _join_or_zero(snapshot, last_values, link, partial(salted_join, slice_by="zone"))
-    return snapshot.join(last_means, "zone", "left").selectExpr("zone", *MARKET_STATE)
+        snapshot = _join_or_zero(snapshot, last_values, link, join)
+    snapshot = join(snapshot, last_market_means(history.zones, history.price_days), neighbours, "left")
+    return snapshot.selectExpr("zone", *MARKET_STATE)
 
 
 def frozen_state(history: History, training: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 
 from voltframe.columns import TARGETS, ZONE_DAY
 from voltframe.functions.curves import values_at
-from voltframe.operators.joins import fan_out, in_role, large_join, role_links
+from voltframe.operators.joins import fan_out, in_role, role_links, salted_join
 from voltframe.operators.rollups import gather
+from voltframe.operators.windows import last_rows
 
 NEIGHBOURS = {"de": "zone_de", "dk2": "zone_dk2"}
 
@@ -29,10 +30,11 @@ def pair_neighbours(zones: DataFrame, price_days: DataFrame) -> DataFrame:
 
 def pair_neighbours_on(zone_days: DataFrame, price_days: DataFrame) -> DataFrame:
     """Look up the pairs for chosen rows of zone, zone_de, zone_dk2 and date."""
+    pairs = zone_days
     for side, link in NEIGHBOURS.items():
         curves = price_days.selectExpr(f"zone AS {link}", "date", f"{_CURVE} AS {side}")
-        zone_days = large_join(zone_days, curves, [link, "date"])
-    return zone_days
+        pairs = salted_join(pairs, curves, [link, "date"], census=zone_days)
+    return pairs
 
 
 def shared_periods(pairs: DataFrame) -> DataFrame:
@@ -49,6 +51,14 @@ def market_means(pairs: DataFrame) -> DataFrame:
     return overlapping.selectExpr(*ZONE_DAY, *means, "bigint(size(shared)) AS periods")
 
 
+def last_market_means(zones: DataFrame, price_days: DataFrame) -> DataFrame:
+    """The last `market_means` of each distinct zone_de and zone_dk2, worked out once for all zones that share them."""
+    links = ", ".join(NEIGHBOURS.values())
+    pairs = zones.selectExpr(*NEIGHBOURS.values()).dropna().distinct().selectExpr("*", f"struct({links}) AS zone")
+    last_days = last_rows(market_means(pair_neighbours(pairs, price_days)), "zone")
+    return last_days.selectExpr("zone.*", *(f"price_{side} AS price_{side}_lag1" for side in NEIGHBOURS))
+
+
 def days_with_neighbour_lags(zones: DataFrame, price_days: DataFrame) -> DataFrame:
     """The listed zones' targets, with the market means of the calendar day before; an older day never stands in.
 

@@ -6,16 +6,17 @@ from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from voltframe.functions.literals import literal
+from voltframe.operators.rollups import aggregate
 from voltframe.operators.windows import RowWindow
 from voltframe.session import shuffle_partitions
 
 # Slices are hashed to partitions, so it takes several per partition to fill these evenly.
 _SLICES_PER_PARTITION = 4
-# Each slice costs a copy of one side. That is cheap next to a fan-out's output, but not next to a lookup's.
-_MAX_FAN_OUT_SLICES = 256
-_MAX_LOOKUP_SLICES = 32
+# A slice costs one copy of the other side, which is little next to what this many rows produce.
+_ROWS_PER_SLICE = 16
 
 
 def role_links(owners: DataFrame, key: str, columns: Mapping[str, str], name: str) -> DataFrame:
@@ -29,31 +30,35 @@ def in_role(role: str, value: str) -> str:
     return f"IF(role = {literal(role)}, {value}, NULL)"
 
 
-def fan_out(series: DataFrame, links: DataFrame, on: str, slice_by: str = "date") -> DataFrame:
-    """Give every link a copy of the series it names in `on`. Null and unknown names get nothing.
+def fan_out(series: DataFrame, links: DataFrame, on: str) -> DataFrame:
+    """Give every zone's link a copy of the series it names in `on`. Null and unknown names get nothing.
 
     A plain join would produce all copies of a popular series in one task, and adaptive execution would not notice,
-    as the skew is in the join's output. So each series is cut into time slices that join on their own.
+    as the skew is in the join's output. So the links to such a series are split by zone.
     """
-    return salted_join(series, links, [on], slice_by, max_slices=_MAX_FAN_OUT_SLICES).drop(on)
+    return salted_join(links, series, [on]).drop(on)
 
 
 def salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    on: list[str],
-    slice_by: str,
-    how: str = "inner",
-    max_slices: int = _MAX_LOOKUP_SLICES,
+    left: DataFrame, right: DataFrame, on: list[str], how: str = "inner", census: DataFrame | None = None
 ) -> DataFrame:
-    """An inner, left or semi join that splits each key's left rows into slices by another column.
+    """An inner, left or semi join that splits the left rows of a widely shared key into slices by `zone`.
 
-    Every right row is copied to every slice, so the right side should have a row per series or link, not per day.
-    Spark's size estimate overlooks these copies, which is one more reason never to let it broadcast here.
+    A key gets slices, and its right rows get copies, in proportion to its left rows; most keys get one. Only the most
+    shared keys are considered, a few per partition, which bounds the broadcast: no other key can fill a partition.
+    `census` may hold the same keys as the left side, in a form that is cheaper to count.
     """
-    slices = min(_SLICES_PER_PARTITION * shuffle_partitions(left.sparkSession), max_slices)
-    sliced = left.selectExpr("*", f"int(coalesce(pmod(xxhash64({slice_by}), {slices}), 0)) AS _slice")
-    copied = right.selectExpr("*", f"explode(sequence(0, {slices - 1})) AS _slice")
+    most = _SLICES_PER_PARTITION * shuffle_partitions(left.sparkSession)
+    counts = aggregate(left if census is None else census, [f"xxhash64({', '.join(on)}) AS _key"], "count(*) AS _rows")
+    shared = counts.where(f"_rows > {_ROWS_PER_SLICE}").orderBy(F.desc("_rows"), "_key").limit(most)
+    shared = F.broadcast(shared.selectExpr("_key", f"int(least(ceil(_rows / {_ROWS_PER_SLICE}), {most})) AS _slices"))
+
+    def with_slices(rows: DataFrame, slices: str) -> DataFrame:
+        keyed = rows.selectExpr("*", f"xxhash64({', '.join(on)}) AS _key").join(shared, "_key", "left")
+        return keyed.selectExpr("* EXCEPT (_key, _slices)", f"{slices} AS _slice")
+
+    sliced = with_slices(left, "pmod(hash(zone), coalesce(_slices, 1))")
+    copied = with_slices(right, "explode(sequence(0, coalesce(_slices, 1) - 1))")
     return large_join(sliced, copied, [*on, "_slice"], how).drop("_slice")
 
 
