@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import json
 from datetime import timedelta
 from itertools import groupby, pairwise
 
 import pytest
 
 from tests import plain_readers
-from tests.support import assert_same_rows, at, read_input, tuples, write_inputs
+from tests.support import arrow_table, assert_same_rows, at, land, read_input, tuples, write_inputs
 from voltframe.config import DEFAULTS
+from voltframe.incremental.loads import new_rows
 from voltframe.plans import ingestion
 from voltframe.sinks.tables import Table
 
@@ -43,6 +45,42 @@ def test_gas_quotes(spark, data_dir):
     assert_same_rows(ingestion.ingest_gas_quotes(spark, data_dir), expected)
 
 
+def test_exchange_prices(spark, data_dir):
+    def response_of(row: dict) -> tuple:
+        return tuple(row.get(name) for name in ("zone", "delivery_date", "currency", "fetched_at", "payload_id"))
+
+    table, landed = (read_input(data_dir, name).to_pylist() for name in ("area_prices", "payloads"))
+    newest = set(map(response_of, plain_readers.newest_exchange_responses(table, landed)))
+    rows = [row for row in table + plain_readers.read(landed, "area_prices") if response_of(row) in newest and row["ts"]]
+    periods = plain_readers.merge(rows, [], ["zone", "delivery_date", "currency", "ts"], newest_wins=True)
+    expected = [row for row in periods if row["price"] is not None]
+    assert_same_rows(ingestion.ingest_exchange_prices(spark, data_dir), expected)
+
+
+def test_a_blank_exchange_response_hides_older_ones_that_land_later(spark, tmp_path):
+    request = {"source": "area_prices", "series": "A", "delivery_date": DEFAULTS.run_date, "currency": "SEK", "status": 200}
+    priced = {"multiAreaEntries": [{"deliveryStart": "2025-11-05T10:00:00Z", "entryPerArea": {"A": 0}}]}
+    for hour, body, expected in [(11, priced, [(0,)]), (13, {}, []), (12, priced, [])]:
+        payload = {"payload_id": hour, "fetched_at": at(f"2025-11-04T{hour}:00"), "content": json.dumps(body).encode()}
+        folder = write_inputs(tmp_path / str(hour), payloads=[request | payload])
+        assert tuples(ingestion.ingest_exchange_prices(spark, folder, tmp_path / "output").select("price")) == expected
+
+
+def test_a_payload_file_is_offered_until_a_run_has_finished_with_it(spark, tmp_path):
+    def offered(stop: bool = False) -> list[tuple]:
+        with new_rows(spark, str(tmp_path), ["payloads"], Table(spark, tmp_path / "ledger")) as load:
+            if stop:
+                raise InterruptedError
+            return tuples(load.payloads.select("payload_id"))
+
+    for payload_id in (1, 2):
+        land(tmp_path / "payloads.parquet", arrow_table("payloads", [{"payload_id": payload_id}]))
+        with pytest.raises(InterruptedError):
+            offered(stop=True)
+        assert offered() == [(payload_id,)]
+    assert offered() == []
+
+
 def test_stored_energy(spark, data_dir):
     weeks = merged(data_dir, "stored_energy", "storage", ["area", "week_date"], newest_wins=False)
     weeks.sort(key=lambda week: (week["area"], week["week_date"]))

@@ -7,9 +7,10 @@ from datetime import date
 
 import pyarrow as pa
 
-from tests.support import assert_same_rows, read_input, run_sql, write_inputs
+from tests.support import arrow_table, assert_same_rows, at, land, read_input, run_sql, tuples, write_inputs
 from voltframe.config import DEFAULTS
 from voltframe.plans import features_sql, prices_sql, refresh
+from voltframe.sinks.tables import Table
 from voltframe.sources.tables import SCHEMAS
 
 
@@ -24,6 +25,20 @@ def test_skipped_and_repeated_runs_lose_and_double_nothing(spark, odd_dir, tmp_p
         assert set(refreshed["change"].to_pylist()) == changes
 
 
+def test_a_file_that_lands_long_after_its_fetch_is_loaded_and_rewrites_only_its_own_day(spark, tmp_path):
+    def refreshed(*readings: tuple[str, str]) -> set[str]:
+        rows = [(zone, at(ts), 1.0, at("2024-01-01")) for zone, ts in readings]
+        land(tmp_path / "inputs/prices.parquet", arrow_table("prices", rows))
+        changes.append(tuples(refresh.refresh_daily_prices(spark, f"{tmp_path}/inputs", tmp_path).select("change")))
+        return set(Table(spark, tmp_path / "daily_prices").read().inputFiles())
+
+    changes = []
+    before = refreshed(("A", "2024-01-02T10:00"), ("A", "2024-01-03T10:00"), ("B", "2024-01-02T10:00"))
+    written = refreshed(("A", "2024-01-02T11:00")) - before
+    assert changes[-1] == [("unchanged",), ("unchanged",), ("updated",)]
+    assert tuples(spark.read.parquet(*written).select("zone", "date", "periods")) == [("A", date(2024, 1, 2), 2)]
+
+
 def test_a_revision_that_blanks_a_shared_site_removes_its_zones_rows(spark, odd_dir, tmp_path):
     tables = {name: read_input(odd_dir, name) for name in SCHEMAS}
     blanks = run_sql(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from random import Random
 from unittest.mock import Mock
 from urllib.parse import urlparse
 
@@ -32,17 +33,30 @@ def test_reading_before_any_write_fails(spark, tmp_path):
         Table(spark, tmp_path).read()
 
 
-def test_upsert_rewrites_only_touched_partitions_and_spares_open_readers(spark, table):
-    before = table.read()
-    table.upsert(frame(spark, SCHEMA, [("a", day(40), 3), ("b", day(41), 4)]), KEYS)
-    assert tuples(table.read()) == [JANUARY, ("a", day(40), 3), ("b", day(41), 4)]
-    assert set(before.inputFiles()) & set(table.read().inputFiles()) == set(table.read([202401]).inputFiles())
+def test_upsert_writes_only_its_own_rows_and_spares_open_readers(spark, table):
+    before, changes = table.read(), [("a", day(40), 3), ("b", day(2), 4)]
+    table.upsert(frame(spark, SCHEMA, changes), KEYS)
+    assert tuples(table.read()) == [JANUARY, *changes]
+    assert tuples(spark.read.parquet(*set(table.read().inputFiles()) - set(before.inputFiles()))) == changes
+    assert tuples(table.lookup(frame(spark, SCHEMA, [FEBRUARY]).select(*KEYS))) == changes[:1]
     assert tuples(before) == [JANUARY, FEBRUARY]
 
 
-def test_a_partition_and_a_whole_table_can_be_emptied(spark, table):
-    table.revise(frame(spark, SCHEMA, [JANUARY]).select(*KEYS), lambda stored: stored.where("false"))
-    assert table.partitions() == [202402]
+def test_many_updates_and_drops_are_merged_into_few_layers(spark, table):
+    random, expected = Random(0), {(str(key), day(1)): key for key in range(5000)}
+    table.overwrite(frame(spark, SCHEMA, [(*key, value) for key, value in expected.items()]))
+    for value in range(14):
+        written, dropped = ((str(random.randrange(3)), day(random.choice([1, 40]))) for _ in range(2))
+        table.upsert(frame(spark, SCHEMA, [(*written, value)]), KEYS, dropped=frame(spark, SCHEMA, [(*dropped, 0)]))
+        expected.pop(dropped, None)
+        expected[written] = value
+        assert len({file.partition("/part=")[0] for file in table.read().inputFiles()}) <= 6
+    assert tuples(table.read()) == sorted((*key, value) for key, value in expected.items())
+
+
+def test_a_key_can_be_dropped_and_a_whole_table_emptied(spark, table):
+    table.upsert(frame(spark, SCHEMA, []), KEYS, dropped=frame(spark, SCHEMA, [JANUARY]))
+    assert tuples(table.read()) == [FEBRUARY]
     table.overwrite(frame(spark, SCHEMA, []))
     assert (tuples(table.read()), table.read().columns) == ([], ["key", "date", "value"])
 
@@ -80,6 +94,13 @@ def test_a_batch_is_appended_once(spark, tmp_path):
     assert tuples(Table(spark, tmp_path).read()) == [JANUARY, FEBRUARY]
 
 
+def test_the_journal_of_an_appended_table_does_not_grow_with_its_batches(spark, tmp_path):
+    for batch_id in range(20):
+        Table(spark, tmp_path).append_once(spark.range(500 * batch_id, 500 * batch_id + 500, numPartitions=1), batch_id)
+    assert len(Journal(Folder(spark, tmp_path)).current()["layers"]) <= 6
+    assert tuples(Table(spark, tmp_path).read()) == [(number,) for number in range(10_000)]
+
+
 def test_a_run_removes_its_own_old_versions_and_nothing_else(spark, table, monkeypatch):
     foreign = Path(table.path, "data", "someone-elses")
     foreign.mkdir()

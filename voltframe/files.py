@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
+from itertools import count
 from typing import Any
 from uuid import uuid4
 
@@ -35,6 +37,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
 
+    def size(self, name: str) -> int:
+        """The bytes of all files in a subfolder."""
+        return self._fs.getContentSummary(self._at(name)).getLength()
+
     def make(self, name: str) -> None:
         """Create a subfolder and its parents."""
         self._fs.mkdirs(self._at(name))
@@ -82,8 +88,10 @@ class Journal:
 
     def __init__(self, folder: Folder) -> None:
         self._folder = folder
-        entries = [name for name in folder.children("journal") if name.endswith(".json")]
-        self._number = int(entries[-1].removesuffix(".json")) - 1 if entries else 0
+        # Entries are numbered without gaps, so the newest is found by bisection, however many there are.
+        bound = next(1 << power for power in count() if not folder.exists(_entry_name(1 << power)))
+        entries = bisect_left(range(1, bound), True, key=lambda number: not folder.exists(_entry_name(number)))
+        self._number = max(entries - 1, 0)
         self._entry: dict[str, Any] | None = None
         self.current()
 
@@ -96,9 +104,13 @@ class Journal:
 
     def add(self, entry: dict[str, Any]) -> None:
         """Make an entry current. Fails if another writer has added one since the last look."""
-        self._folder.create_text(self._next_name(), json.dumps(entry, indent=1))
+        self._folder.create_text(self._next_name(), json.dumps(entry))
         self._entry = entry
         self._number += 1
 
     def _next_name(self) -> str:
-        return f"journal/{self._number + 1:012}.json"
+        return _entry_name(self._number + 1)
+
+
+def _entry_name(number: int) -> str:
+    return f"journal/{number:012}.json"

@@ -27,7 +27,7 @@ class _DerivedFromPriceDays(ABC):
 
     def update(self, prices: DataFrame) -> None:
         """Take in a load of raw prices."""
-        with cached(self._days.days_of(prices)) as touched:
+        with cached(self._days.rollup.days_of(prices)) as touched:
             self._days.update(prices, touched)
             rows = self._changed_rows(touched) if self.table.exists() else self._all_rows()
             self.table.upsert(rows, ZONE_DAY)

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from voltframe.features.prices import FIRST_ARRIVAL
 from voltframe.functions.numbers import finite
 from voltframe.functions.times import utc_date
+from voltframe.incremental.loads import new_rows
 from voltframe.operators.dedup import NEWEST_FETCH, OLDEST_FETCH, first_by
 from voltframe.sinks.reports import quarantine
-from voltframe.sinks.tables import Table, by_hash, by_month
+from voltframe.sinks.tables import Table, by_month
 from voltframe.sources.payloads import Feed
-from voltframe.sources.tables import SCHEMAS, Inputs
+from voltframe.sources.tables import SCHEMAS
 from voltframe.workspace import cached, concurrently
 
 _PLACE = ("payload_id", "position")
@@ -39,7 +40,7 @@ class MergeRule:
     table: str
     keys: Sequence[str]
     precedence: Sequence[str]
-    partition_by: str
+    partition_by: str | None = None
     usable: str = "true"
 
     def versions(self, rows: DataFrame) -> DataFrame:
@@ -58,12 +59,36 @@ class MergeRule:
         return self.winners(self.versions(rows))
 
 
+class ResponseRule(MergeRule):
+    """For requests that are answered whole: the keys name a request, and its best response replaces all others."""
+
+    def winners(self, versions: DataFrame) -> DataFrame:
+        """The rows of each request's best response, one per `ts`. Rows without one are merged into a single row.
+
+        Reducing to one row per instant first bounds what the ranking sees, however often a request was repeated.
+        """
+        order = [*self.precedence, "payload_id"]
+        periods = first_by(versions.selectExpr("*", "struct(ts) AS _period"), [*self.keys, "_period"], [*order, "position"])
+        age = f"rank() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {', '.join(order)})"
+        return periods.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_period", "_age")
+
+
+class _ExchangeRule(ResponseRule):
+    def versions(self, rows: DataFrame) -> DataFrame:
+        """Rows that lack an instant or a price keep neither. They only show that their response exists."""
+        priced = "ts IS NOT NULL AND price IS NOT NULL"
+        blanked = (f"IF({priced}, {name}, NULL) AS {name}" for name in ("ts", "price"))
+        return super().versions(rows).selectExpr(*self.keys, *blanked, "fetched_at", *_PLACE)
+
+
 PRICES = MergeRule("prices", ["zone", "ts"], FIRST_ARRIVAL, by_month(utc_date("ts")), "price_eur_mwh IS NOT NULL")
 WEATHER = MergeRule("weather", ["site", "ts"], [NEWEST_FETCH], by_month(utc_date("ts")))
 GAS_QUOTES = MergeRule("gas_quotes", ["ticker", "trade_date"], [NEWEST_FETCH], "year(trade_date)")
 RESERVOIR_LEVELS = MergeRule("reservoir_levels", ["area", "week_date"], [OLDEST_FETCH], "year(week_date)")
-RESERVOIR_NORMS = MergeRule("reservoir_norms", ["area", "week_number"], [OLDEST_FETCH], by_hash("area"))
+RESERVOIR_NORMS = MergeRule("reservoir_norms", ["area", "week_number"], [OLDEST_FETCH])
 STORED_ENERGY = MergeRule("stored_energy", ["area", "week_date"], [OLDEST_FETCH], "year(week_date)")
+WEATHER_FORECASTS = ResponseRule("weather_forecasts", ["site"], [NEWEST_FETCH])
+AREA_PRICES = _ExchangeRule("area_prices", ["zone", "delivery_date", "currency"], [NEWEST_FETCH], by_month("delivery_date"))
 
 
 class StoredHistory:
@@ -79,7 +104,7 @@ class StoredHistory:
             self.update(rows)
 
     def update(self, rows: DataFrame) -> None:
-        """Merge input-table rows or parsed rows into the partitions that they touch."""
+        """Merge input-table rows or parsed rows into the history. Only the keys that they touch are written."""
         self.table.merge(self._rule.versions(rows), self._rule.keys, self._rule.winners)
 
     def read(self) -> DataFrame:
@@ -87,11 +112,16 @@ class StoredHistory:
         return self.table.read().selectExpr("*", "IF(payload_id IS NULL, 'table', 'payload') AS origin").drop(*_PLACE)
 
 
-def ingest(inputs: Inputs, feed: Feed, rule: MergeRule, output_dir: str) -> DataFrame:
-    """Merge a feed's payloads into its history, which starts from the input table, and quarantine the unusable ones."""
-    spark = inputs.payloads.sparkSession
+def ingest(
+    spark: SparkSession, data_dir: str, feed: Feed, rule: MergeRule, output_dir: str, ledger_name: str = "ledger"
+) -> DataFrame:
+    """Merge a feed's payloads into its history, which starts from the input table, and quarantine the unusable ones.
+
+    Only payload files that no earlier run with the same `ledger_name` has taken in are parsed.
+    """
     history = StoredHistory(spark, output_dir, rule)
-    with cached(feed.screen(inputs.payloads)) as screened:
+    ledger = Table(spark, f"{history.table.path}/{ledger_name}")
+    with new_rows(spark, data_dir, ["payloads"], ledger) as inputs, cached(feed.screen(inputs.payloads)) as screened:
         concurrently(
             spark,
             lambda: history.seed(inputs.table(rule.table)),

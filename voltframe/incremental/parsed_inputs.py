@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 
 from voltframe.config import RunConfig
 from voltframe.incremental import histories
-from voltframe.operators.dedup import NEWEST_FETCH, first_by
 from voltframe.sinks.reports import quarantine
 from voltframe.sources import csv_feeds, json_feeds, xml_feeds
 from voltframe.sources.payloads import Feed, screen_together, share_of
@@ -43,8 +42,8 @@ def _recipes(zones: DataFrame, config: RunConfig) -> dict[str, tuple[Feed, Calla
     return {
         "prices": (xml_feeds.PRICES, histories.PRICES.resolve),
         "weather": (json_feeds.weather("weather"), histories.WEATHER.resolve),
-        "weather_forecasts": (json_feeds.weather("weather_forecast"), partial(_newest_payload, request=["site"])),
-        "area_prices": (json_feeds.AREA_PRICES, _newest_exchange_response),
+        "weather_forecasts": (json_feeds.weather("weather_forecast"), histories.WEATHER_FORECASTS.resolve),
+        "area_prices": (json_feeds.EXCHANGE_RESPONSES, _newest_exchange_response),
         "outages": (xml_feeds.OUTAGES, lambda notices: notices),
         "gas_quotes": (csv_feeds.GAS_BARS, histories.GAS_QUOTES.resolve),
         "reservoir_levels": (
@@ -57,17 +56,10 @@ def _recipes(zones: DataFrame, config: RunConfig) -> dict[str, tuple[Feed, Calla
     }
 
 
-def _newest_payload(rows: DataFrame, request: list[str]) -> DataFrame:
-    """Per request, the rows of its newest payload that has any, one per `ts`."""
-    order = [NEWEST_FETCH, "payload_id"]
-    age = f"rank() OVER (PARTITION BY {', '.join(request)} ORDER BY {', '.join(order)})"
-    return first_by(rows, [*request, "ts"], [*order, "position"]).selectExpr("*", f"{age} AS age").where("age = 1")
-
-
 def _newest_exchange_response(entries: DataFrame) -> DataFrame:
     """Only means and counts are taken of a response, so an entry's position can stand in for its instant."""
-    timed = entries.selectExpr("*", "timestamp_seconds(position) AS ts")
-    return _newest_payload(timed, ["zone", "delivery_date", "currency"])
+    timed = entries.selectExpr("* EXCEPT (ts)", "timestamp_seconds(position) AS ts")
+    return histories.AREA_PRICES.resolve(timed).where("price IS NOT NULL")
 
 
 def _with_current_addon(zones: DataFrame, settings: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltframe.columns import SITE_ROLES
+from voltframe.columns import SITE_ROLES, ZONE_DAY
 from voltframe.features.history import History
 from voltframe.features.training import training_rows
 from voltframe.functions.times import local_date
@@ -17,6 +17,8 @@ from voltframe.sinks.tables import Table, by_month
 from voltframe.sources.tables import Inputs
 from voltframe.workspace import concurrently, materialize
 
+TRAINING_FEEDS = ("prices", "weather", "outages", "gas_quotes", "reservoir_levels", "reservoir_norms", "stored_energy")
+
 # For each kind of series, the columns of `zones` through which a zone depends on one.
 _LINKS = {
     "zone": ("zone", "zone_de", "zone_dk2"),
@@ -61,9 +63,8 @@ class StoredTraining:
             return
         months = [month for month in self.table.partitions() if month >= stale_months[0]]
         rebuilt = self._build(known.replacing(zones=known.zones.join(stale, "zone", "left_semi")))
-        fresh = rebuilt.join(stale, "zone").where("date >= stale_from")
-        kept = self.table.read(months).join(stale, "zone", "left").where("stale_from IS NULL OR date < stale_from")
-        self.table.replace_partitions(fresh.unionByName(kept).drop("stale_from"), months)
+        fresh, old = (rows.join(stale, "zone").where("date >= stale_from") for rows in (rebuilt, self.table.read(months)))
+        self.table.upsert(fresh.drop("stale_from"), ZONE_DAY, dropped=old)
 
 
 def stale_zones(load: Inputs, time_zone: str) -> DataFrame:
@@ -87,5 +88,5 @@ def stale_zones(load: Inputs, time_zone: str) -> DataFrame:
     )
     links = ", ".join(f"struct('{kind}' AS kind, {link} AS series)" for kind in _LINKS for link in _LINKS[kind])
     dependencies = load.zones.selectExpr("zone", f"inline(array({links}))")
-    affected = salted_join(dependencies, changed, ["kind", "series"], "zone")
+    affected = salted_join(dependencies, changed, ["kind", "series"])
     return aggregate(affected.where("day IS NOT NULL"), ["zone"], "min(day) AS stale_from")

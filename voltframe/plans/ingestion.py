@@ -2,6 +2,7 @@
 
 A history starts from the input table of the same name. Unusable payloads are quarantined with their verdict. Any job
 can be run again on the same output folder, after a stop or with more payloads, without losing or doubling a row.
+The merging jobs then parse only the payload files that are new.
 """
 
 from __future__ import annotations
@@ -35,6 +36,12 @@ def ingest_gas_quotes(spark: SparkSession, data_dir: str, output_dir: str | None
     return _ingest(spark, data_dir, output_dir, csv_feeds.GAS_BARS, histories.GAS_QUOTES)
 
 
+def ingest_exchange_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge exchange responses into the official prices. The newest replaces a delivery day whole, even if it is blank."""
+    stored = _ingest(spark, data_dir, output_dir, json_feeds.EXCHANGE_RESPONSES, histories.AREA_PRICES)
+    return stored.where("price IS NOT NULL")
+
+
 def ingest_stored_energy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge stored-energy documents into the weekly history, first arrival winning, and give each week's change."""
     weeks = water.with_storage_change(_ingest(spark, data_dir, output_dir, xml_feeds.STORAGE, histories.STORED_ENERGY))
@@ -47,9 +54,11 @@ def ingest_reservoirs(
     """Merge reservoir levels and norms into their histories, first arrival winning, and give each week's deviation."""
     output = output_folder(spark, output_dir)
     level_feed = json_feeds.reservoir_levels(config.history_start, config.run_date)
+    # Which weeks a response yields depends on the run date, so each run date reads the levels anew.
+    ledger_name = f"ledger-{config.run_date}"
     levels, norms = concurrently(
         spark,
-        lambda: _ingest(spark, data_dir, output, level_feed, histories.RESERVOIR_LEVELS),
+        lambda: ingest(spark, data_dir, level_feed, histories.RESERVOIR_LEVELS, output, ledger_name),
         lambda: _ingest(spark, data_dir, output, json_feeds.RESERVOIR_NORMS, histories.RESERVOIR_NORMS),
     )
     weeks = water.with_deviation(levels, norms)
@@ -74,4 +83,4 @@ def ingest_outages(
 
 
 def _ingest(spark: SparkSession, data_dir: str, output_dir: str | None, feed: Feed, rule: MergeRule) -> DataFrame:
-    return ingest(open_inputs(spark, data_dir), feed, rule, output_folder(spark, output_dir))
+    return ingest(spark, data_dir, feed, rule, output_folder(spark, output_dir))

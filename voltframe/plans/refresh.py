@@ -1,13 +1,13 @@
-"""Jobs that carry recently fetched rows into stored tables, instead of rebuilding these.
+"""Jobs that carry newly landed rows into stored tables, instead of rebuilding these.
 
-Rows can turn up in the inputs a while after their fetch time, so the last `lookback_days` before the run date are
-taken in again by the next refresh, which does no harm. A table that doesn't exist yet is first built from everything
-fetched before those days.
+Each run takes in the input files that earlier runs haven't, whenever their rows were fetched. A table that doesn't exist
+yet is first built from the rows fetched over `recent_days` before the run date, so that even the first run tells what
+the recent ones changed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from voltframe.columns import ZONE_DAY
 from voltframe.config import DEFAULTS, RunConfig
 from voltframe.incremental.days import stored_price_days
-from voltframe.incremental.loads import Bookmark, fetched_before, fetched_from
-from voltframe.incremental.training import StoredTraining
+from voltframe.incremental.loads import fetched_before, fetched_from, new_rows
+from voltframe.incremental.training import TRAINING_FEEDS, StoredTraining
 from voltframe.operators.joins import large_join
 from voltframe.sinks.tables import Table
 from voltframe.sources.tables import Inputs, open_inputs
@@ -28,12 +28,12 @@ def refresh_daily_prices(
     data_dir: str,
     output_dir: str | None = None,
     config: RunConfig = DEFAULTS,
-    lookback_days: int = 7,
+    recent_days: int = 7,
 ) -> DataFrame:
     """Refresh the stored daily prices; `change` tells which days were inserted and which gained periods."""
     days = stored_price_days(spark, output_folder(spark, output_dir), config.time_zone)
-    settled = config.run_date - timedelta(days=lookback_days)
-    before = _refresh(open_inputs(spark, data_dir), days.table, lambda load, _: days.update(load.prices), settled)
+    recent = config.run_date - timedelta(days=recent_days)
+    before = _refresh(spark, data_dir, ["prices"], days.table, lambda load, _: days.update(load.prices), recent)
     compared = large_join(days.read(), before.selectExpr(*ZONE_DAY, "periods AS periods_before"), ZONE_DAY, "left")
     return compared.selectExpr(
         "* EXCEPT (periods_before)",
@@ -47,24 +47,29 @@ def refresh_training_features(
     data_dir: str,
     output_dir: str | None = None,
     config: RunConfig = DEFAULTS,
-    lookback_days: int = 7,
+    recent_days: int = 7,
 ) -> DataFrame:
     """Refresh the stored training table with new, late and revised inputs; `is_new` marks the rows that were added."""
     training = StoredTraining(spark, output_folder(spark, output_dir), config.time_zone)
-    settled = config.run_date - timedelta(days=lookback_days)
-    before = _refresh(open_inputs(spark, data_dir), training.table, training.update, settled)
+    recent = config.run_date - timedelta(days=recent_days)
+    before = _refresh(spark, data_dir, TRAINING_FEEDS, training.table, training.update, recent)
     compared = large_join(training.table.read(), before.selectExpr(*ZONE_DAY, "true AS existed"), ZONE_DAY, "left")
     return compared.selectExpr("* EXCEPT (existed)", "existed IS NULL AS is_new")
 
 
-def _refresh(inputs: Inputs, table: Table, update: Callable[[Inputs, Inputs], None], settled: date) -> DataFrame:
+def _refresh(
+    spark: SparkSession,
+    data_dir: str,
+    feeds: Sequence[str],
+    table: Table,
+    update: Callable[[Inputs, Inputs], None],
+    recent: date,
+) -> DataFrame:
     """Call `update` with each load and with all that is known by then. Return the table as it was before the last."""
-    bookmark = Bookmark(inputs.prices.sparkSession, f"{table.path}/bookmark")
-    if bookmark.day() is None:
-        earlier = fetched_before(inputs, settled)
-        update(earlier, earlier)
-        bookmark.move_to(settled)
-    before = table.read()
-    update(fetched_from(inputs, bookmark.day()), inputs)
-    bookmark.move_to(settled)
+    with new_rows(spark, data_dir, feeds, Table(spark, f"{table.path}/ledger")) as load:
+        if not table.exists():
+            earlier, load = fetched_before(load, recent), fetched_from(load, recent)
+            update(earlier, earlier)
+        before = table.read()
+        update(load, open_inputs(spark, data_dir))
     return before

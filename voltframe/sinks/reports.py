@@ -6,8 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from voltframe.functions.times import utc_date
-from voltframe.sinks.tables import Table, by_month, store
+from voltframe.sinks.tables import Table, store
 from voltframe.sources.payloads import ORIGIN, rejected
 
 log = logging.getLogger(__name__)
@@ -26,7 +25,7 @@ def report_problems(rows: DataFrame, output_dir: str, name: str) -> None:
 
 def quarantine(screened: DataFrame, output_dir: str, name: str) -> None:
     """Keep the screened payloads that aren't ok in quarantine/NAME, bodies unchanged, each once across reruns."""
-    table = Table(screened.sparkSession, f"{output_dir}/quarantine/{name}", by_month(utc_date("fetched_at")))
+    table = Table(screened.sparkSession, f"{output_dir}/quarantine/{name}")
     table.upsert(rejected(screened), ORIGIN)
     if count := table.read().count():
         log.warning("unusable payloads: %d; see %s", count, table.path)

@@ -1,14 +1,17 @@
-"""Stored tables that survive a stop at any moment.
+"""Stored tables that survive a stop at any moment, and whose updates cost what they change.
 
-Overwriting in place deletes the old rows before the new ones are safe. Here a write puts the partitions it changes into
-a new folder, and then a journal entry names the current folder of every partition. Until that entry exists, readers
-and reruns see the table as it was. A table has one writer at a time.
+A write puts its rows into a new folder, a layer, and then a journal entry lists the table's layers. Until that entry
+exists, readers and reruns see the table as it was. In a keyed table, a key's rows are those of the newest layer that
+has the key. Layers are merged once the newer ones outweigh an older one, so their number grows with the logarithm of the
+table's size. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,31 +19,28 @@ from pyspark.sql.types import StructType
 from voltframe.files import Folder, Journal
 from voltframe.workspace import cached
 
-# A DataFrame read from a table stays valid for this many further writes.
+# A DataFrame read from a table stays valid for this many further commits.
 _RETAINED_VERSIONS = 16
+_MIN_LAYERS_TO_MERGE = 4
+# Set in a row that holds nothing but a key, and so hides that key's older rows.
+_DROPPED = "_dropped"
+
+_Layer = dict[str, Any]
 
 
 def by_month(day: str) -> str:
-    """Partitioning for histories, where most changes touch recent days."""
+    """Partitioning for histories, where most lookups touch recent days."""
     return f"year({day}) * 100 + month({day})"
 
 
-def by_hash(key: str, buckets: int = 8) -> str:
-    """Partitioning for current state, where changes come per series. A bucket spans as many files as it needs."""
-    return f"pmod(xxhash64({key}), {buckets})"
-
-
 class Table:
-    """A folder of Parquet or JSON files, partitioned by an integer expression with a bounded number of values."""
+    """A folder of Parquet files, optionally partitioned by an integer expression with a bounded number of values."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, partition_by: str | None = None, file_format: str = "parquet"
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
         self.path = str(path).rstrip("/")
         self.name = self.path.rsplit("/", 1)[-1]
         self._spark = spark
         self._partition_by = partition_by
-        self._format = file_format
         self._folder = Folder(spark, path)
         self._journal = Journal(self._folder)
         self._recently_used: deque[set[str]] = deque(maxlen=_RETAINED_VERSIONS + 1)
@@ -50,45 +50,41 @@ class Table:
         return self._journal.current() is not None
 
     def partitions(self) -> list[int]:
-        """The partitions that hold rows."""
-        return sorted(self._locations())
+        """The partitions that have been written to."""
+        return sorted({part for layer in self._layers() for part in layer["partitions"] or ()})
 
-    def partitions_of(self, rows: DataFrame) -> list[int]:
-        """The partitions that some rows fall into."""
-        return sorted(rows.selectExpr(f"collect_set({self._partition_by or 0})").first()[0])
+    def partitions_of(self, rows: DataFrame) -> list[int] | None:
+        """The partitions that some rows fall into; None if the table has none."""
+        return self._partition_by and sorted(rows.selectExpr(f"collect_set({self._partition_by})").first()[0])
 
-    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows as they are now, in all or some partitions. Later writes don't change the returned DataFrame."""
-        entry = self._journal.current()
-        if entry is None:
+        if not self.exists():
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        wanted = entry["partitions"] if partitions is None else set(map(str, partitions))
-        paths = [f"{self.path}/{location}" for part, location in entry["partitions"].items() if part in wanted]
-        return self._spark.read.schema(StructType.fromJson(entry["schema"])).format(entry["format"]).load(paths)
+        return self._resolve(self._layers(), partitions).where(f"{_DROPPED} IS NULL").drop(_DROPPED)
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The stored rows that match some keys. Only the partitions of these keys are read."""
+        return self.read(self.partitions_of(keys)).join(keys, keys.columns, "left_semi")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self.replace_partitions(rows, self.partitions())
-
-    def replace_partitions(self, rows: DataFrame, partitions: Sequence[int]) -> None:
-        """Replace the named partitions and any others that the rows fall into. The rest are not touched."""
-        kept = {part: location for part, location in self._locations().items() if part not in partitions}
-        written = self._write_partitioned(rows) if self._partition_by else {0: self._write(rows)}
-        self._commit(rows, kept | written)
+        self._commit(schema=rows.schema.jsonValue(), layers=[self._write(rows)])
 
     def append_once(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a stream's batch as a partition of its own, unless an earlier attempt already did."""
-        locations = self._locations()
-        if batch_id not in locations:
-            self._commit(rows, locations | {batch_id: self._write(rows)})
+        """Add a stream's batch, unless an earlier attempt already did."""
+        if batch_id > self._entry().get("batch_id", -1):
+            self._add(rows, schema=rows.schema.jsonValue(), batch_id=batch_id)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add rows in place of all stored rows with the same keys. The keys must determine the partition."""
-        if not self.exists():
-            self.overwrite(rows)
-            return
-        with cached(rows):
-            self.revise(rows.selectExpr(*keys), lambda _: rows)
+    def upsert(self, rows: DataFrame, keys: Sequence[str], dropped: DataFrame | None = None) -> None:
+        """Add rows in place of all stored rows with the same keys, or with keys in `dropped`. No other row is written.
+
+        The keys must determine the partition, and be the same in every upsert.
+        """
+        schema = rows.schema.jsonValue()
+        if dropped is not None:
+            rows = rows.unionByName(dropped.selectExpr(*keys, f"true AS {_DROPPED}"), allowMissingColumns=True)
+        self._add(rows, schema=schema, keys=list(keys))
 
     def merge(self, rows: DataFrame, keys: Sequence[str], resolve: Callable[[DataFrame], DataFrame]) -> None:
         """Store what `resolve` makes of the new rows together with the stored rows of the same keys."""
@@ -96,42 +92,60 @@ class Table:
             self.overwrite(resolve(rows))
             return
         with cached(resolve(rows)) as new:
-            self.revise(new.selectExpr(*keys), lambda stored: resolve(stored.unionByName(new)))
-
-    def revise(self, keys: DataFrame, recompute: Callable[[DataFrame], DataFrame]) -> None:
-        """Swap the stored rows that match `keys` for what `recompute` makes of them, which may be more rows or none.
-
-        Only the partitions of these keys are read and written, so the new rows must have no other keys.
-        """
-        if touched := self.partitions_of(keys):
-            stored = self.read(touched)
-            matched, others = (stored.join(keys, keys.columns, how) for how in ("left_semi", "left_anti"))
-            self.replace_partitions(recompute(matched).unionByName(others), touched)
+            self.upsert(resolve(self.lookup(new.selectExpr(*keys)).unionByName(new)), keys)
 
     def leftovers(self) -> list[str]:
         """Data folders that the table no longer uses. Those of earlier runs are the operator's to remove."""
         folders = {f"data/{name}" for name in self._folder.children("data")}
-        return sorted(f"{self.path}/{name}" for name in folders - _data_folders(self._locations()))
-
-    def _locations(self) -> dict[int, str]:
-        entry = self._journal.current()
-        return {int(part): location for part, location in entry["partitions"].items()} if entry else {}
-
-    def _write(self, rows: DataFrame, *partition_columns: str) -> str:
-        name = self._folder.claim("data")
-        rows.write.format(self._format).partitionBy(*partition_columns).save(f"{self.path}/{name}")
-        return name
-
-    def _write_partitioned(self, rows: DataFrame) -> dict[int, str]:
-        """Rebalancing gathers a small partition into one file and spreads a large one over many tasks."""
-        name = self._write(rows.selectExpr("*", f"{self._partition_by} AS part").hint("rebalance", "part"), "part")
-        folders = (child for child in self._folder.children(name) if child.startswith("part="))
-        return {int(child.removeprefix("part=")): f"{name}/{child}" for child in folders}
-
-    def _commit(self, rows: DataFrame, locations: dict[int, str]) -> None:
-        partitions = {str(part): locations[part] for part in sorted(locations)}
-        self._journal.add({"format": self._format, "partitions": partitions, "schema": rows.schema.jsonValue()})
-        self._recently_used.append(_data_folders(locations))
+        return sorted(f"{self.path}/{name}" for name in folders - {layer["folder"] for layer in self._layers()})
+
+    def _entry(self) -> dict[str, Any]:
+        return self._journal.current() or {}
+
+    def _layers(self) -> list[_Layer]:
+        return self._entry().get("layers", [])
+
+    def _resolve(self, layers: list[_Layer], partitions: Collection[int] | None = None) -> DataFrame:
+        """The rows of some layers, less those that a newer one hides."""
+        schema, keys = StructType.fromJson(self._entry()["schema"]).add(_DROPPED, "boolean"), self._entry().get("keys")
+        paths = [found for layer in layers if (found := self._paths(layer, partitions))] or [[]]
+        frames = [self._spark.read.schema(schema).parquet(*found) for found in paths]
+        for number in range(len(frames) - 1 if keys else 0):
+            newer = reduce(DataFrame.union, frames[number + 1 :]).selectExpr(*keys)
+            frames[number] = frames[number].join(newer, keys, "left_anti")
+        return reduce(DataFrame.unionByName, frames).select(*schema.names)
+
+    def _paths(self, layer: _Layer, partitions: Collection[int] | None) -> list[str]:
+        folder = f"{self.path}/{layer['folder']}"
+        if layer["partitions"] is None:
+            return [folder]
+        return [f"{folder}/part={part}" for part in layer["partitions"] if partitions is None or part in partitions]
+
+    def _write(self, rows: DataFrame) -> _Layer:
+        name, partitions = self._folder.claim("data"), None
+        if self._partition_by:
+            # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
+            dealt = rows.selectExpr("*", f"{self._partition_by} AS part").hint("rebalance", "part")
+            dealt.write.partitionBy("part").parquet(f"{self.path}/{name}")
+            folders = (child for child in self._folder.children(name) if child.startswith("part="))
+            partitions = [int(child.removeprefix("part=")) for child in folders]
+        else:
+            rows.write.parquet(f"{self.path}/{name}")
+        return {"folder": name, "partitions": partitions, "bytes": self._folder.size(name)}
+
+    def _add(self, rows: DataFrame, **changes: Any) -> None:
+        layers = [*self._layers(), self._write(rows)]
+        self._commit(layers=layers, **changes)
+        sizes = [layer["bytes"] for layer in layers]
+        for first in range(len(layers) - _MIN_LAYERS_TO_MERGE + 1):
+            if sizes[first] <= sum(sizes[first + 1 :]):
+                merged = self._resolve(layers[first:]) if first else self.read()
+                self._commit(layers=[*layers[:first], self._write(merged)])
+                return
+
+    def _commit(self, **changes: Any) -> None:
+        self._journal.add(self._entry() | changes)
+        self._recently_used.append({layer["folder"] for layer in changes["layers"]})
         self._folder.release_all_but(set().union(*self._recently_used))
 
 
@@ -140,7 +154,3 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     table = Table(rows.sparkSession, path)
     table.overwrite(rows)
     return table.read()
-
-
-def _data_folders(locations: dict[int, str]) -> set[str]:
-    return {location.split("/part=")[0] for location in locations.values()}

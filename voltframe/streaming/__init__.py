@@ -1,6 +1,6 @@
 """Structured Streaming over growing folders.
 
 Where a reading may be delivered again years later, the memory of what has been seen is a stored table from
-`voltframe.incremental`, not a state store that would have to hold the whole history. Where state is bounded, by a
-watermark or a date range, Spark's own stateful operators keep it.
+`voltframe.incremental`, not a state store that would have to hold the whole history. Where state is small, as the
+distinct outages are, Spark's own stateful operators keep it.
 """

@@ -4,21 +4,50 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from voltframe.features.outages import OUTAGE_COUNT, outage_events
-from voltframe.operators.intervals import covered_days, overlapping
+from voltframe.files import Folder, Journal
+from voltframe.operators.intervals import covered_days
 from voltframe.operators.rollups import aggregate
 from voltframe.sinks.tables import Table
-from voltframe.streaming.landing import updating
+from voltframe.workspace import cached
 
+_AREA_DAY = ["area", "date"]
 
-def upsert_outage_counts(notices: DataFrame, table: Table, first: date, last: date) -> DataStreamWriter:
-    """Keep a table of the outage count of every covered day in a range; each batch writes the counts it changed.
 
-    State holds the range's distinct outages and one count per covered day, however often notices are sent again.
+class StoredOutageCounts:
+    """The outage count of every covered day in a range.
+
+    The distinct outages are stored whole, whatever the range, so the counts can follow it when a later run moves it.
     """
-    days = covered_days(outage_events(overlapping(notices, first, last)), "area", first, last)
-    counts = aggregate(days, ["area", "date"], f"int(count(*)) AS {OUTAGE_COUNT}")
-    return updating(counts, lambda changed: table.upsert(changed, ["area", "date"])).outputMode("update")
+
+    def __init__(self, spark: SparkSession, output_dir: str, first: date, last: date) -> None:
+        self.table = Table(spark, f"{output_dir}/outage_days")
+        self._events = Table(spark, f"{self.table.path}/basis")
+        self._counted = Journal(Folder(spark, f"{self.table.path}/range"))
+        self._range = (first, last)
+
+    def follow_range(self) -> None:
+        """Count anew if the table was last counted for another range."""
+        wanted = {"range": [day.isoformat() for day in self._range]}
+        if self._counted.current() != wanted:
+            if self._events.exists():
+                self.table.overwrite(self._counts(self._events.read()))
+            self._counted.add(wanted)
+
+    def writer(self, notices: DataFrame) -> DataStreamWriter:
+        """A query that writes the counts which new outages change. Its state drops notices that are sent again."""
+        return outage_events(notices).writeStream.foreachBatch(self._take)
+
+    def _take(self, events: DataFrame, batch_id: int) -> None:
+        with cached(events):
+            # Spark commits a batch's state only if all of its rows are read, which a repeated append wouldn't do.
+            events.count()
+            self._events.append_once(events, batch_id)
+            counts = self._counts(self._events.read().join(events, "area", "left_semi"))
+            self.table.upsert(counts.join(covered_days(events, "area", *self._range), _AREA_DAY, "left_semi"), _AREA_DAY)
+
+    def _counts(self, events: DataFrame) -> DataFrame:
+        return aggregate(covered_days(events, "area", *self._range), _AREA_DAY, f"int(count(*)) AS {OUTAGE_COUNT}")

@@ -2,45 +2,60 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
 
-from voltframe.columns import WEATHER_MEASURES
 from voltframe.config import RunConfig
-from voltframe.features.weather import site_days
-from voltframe.functions.numbers import finite
+from voltframe.files import Folder, Journal
 from voltframe.functions.times import DAY, local_date, local_midnight
-from voltframe.operators.rollups import aggregate
+from voltframe.incremental.days import stored_site_days
 from voltframe.sinks.tables import Table
+from voltframe.workspace import concurrently
 
-
-def late_readings(stream: DataFrame, config: RunConfig) -> DataFrame:
-    """The rows fetched at or after their day's close, which only a batch rerun can take in."""
-    return stream.where(f"{_micros_until_close(config)} <= 0")
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+# The clock, in microseconds since the epoch, before any row has been seen.
+_CLOCK_START = (datetime(1000, 1, 1, tzinfo=UTC) - _EPOCH) // timedelta(microseconds=1)
 
 
-def closed_readings(stream: DataFrame, config: RunConfig) -> DataFrame:
-    """The newest punctual version of each reading, emitted when its day closes. Rows must come in fetch order.
+class ClosedWeatherDays:
+    """Appends each site's day to `table` when it closes, and the readings that come too late for that to `late`.
 
-    Fetch time is the stream's clock. A reading opens a session that lasts until its day's close, so all its versions
-    fall into one session, all sessions of a day end together, and state holds the open days only. A late row has no
-    time left; it opens no session but still moves the clock.
+    The stream's clock is the greatest fetch time seen. A reading is late if it was fetched at or after its day's close,
+    or lands when the clock has passed it, so every reading ends up in exactly one of the two tables. A watermark would
+    drop the second kind without a trace.
     """
-    time_left = f"make_interval(0, 0, 0, 0, 0, 0, CAST({_micros_until_close(config)} AS DECIMAL(18)) * 0.000001)"
-    return aggregate(
-        stream.withWatermark("fetched_at", "0 seconds"),
-        ["site", "ts", f"session_window(fetched_at, {time_left})"],
-        *(f"max_by({finite(measure)}, fetched_at) AS {measure}" for measure in WEATHER_MEASURES),
-    )
-
-
-def append_closed_days(stream: DataFrame, table: Table, config: RunConfig) -> DataStreamWriter:
-    """Roll up the days that each batch closes and append them to a table."""
-    return closed_readings(stream, config).writeStream.foreachBatch(
-        lambda readings, batch_id: table.append_once(site_days(readings, config.time_zone), batch_id)
-    )
-
 
-def _micros_until_close(config: RunConfig) -> str:
-    day_end = local_midnight(f"date_add({local_date('ts', config.time_zone)}, 1)", config.time_zone)
-    return f"(unix_micros({day_end}) + {config.archive_lag_days * DAY * 1_000_000}L - unix_micros(fetched_at))"
+    def __init__(self, spark: SparkSession, output_dir: str, config: RunConfig) -> None:
+        self.table = Table(spark, f"{output_dir}/closed_weather_days")
+        self.late = Table(spark, f"{output_dir}/late_weather")
+        self._days = stored_site_days(spark, f"{self.table.path}/basis", config.time_zone)
+        self._clock = Journal(Folder(spark, f"{self.table.path}/clock"))
+        self._config = config
+
+    def take(self, readings: DataFrame, batch_id: int) -> None:
+        """Take in a batch of raw readings. A batch that is repeated after a failure has no further effect."""
+        before, after = self._advance_clock(readings, batch_id)
+        close = self._close(local_date("ts", self._config.time_zone))
+        is_late = f"{close} <= greatest(unix_micros(fetched_at), {before}L)"
+        concurrently(
+            readings.sparkSession,
+            lambda: self.late.append_once(readings.where(is_late), batch_id),
+            lambda: self._days.update(readings.where(f"NOT ({is_late})")),
+        )
+        oldest_open = _EPOCH + timedelta(microseconds=before) - timedelta(days=self._config.archive_lag_days + 2)
+        months = [month for month in self._days.table.partitions() if month >= int(f"{oldest_open:%Y%m}")]
+        closing = self._days.table.read(months).where(f"{self._close('date')} BETWEEN {before + 1}L AND {after}L")
+        self.table.append_once(closing.drop(self._days.rollup.packed), batch_id)
+
+    def _advance_clock(self, readings: DataFrame, batch_id: int) -> tuple[int, int]:
+        clock = self._clock.current() or {"batch_id": -1, "after": _CLOCK_START}
+        if clock["batch_id"] != batch_id:
+            after = readings.selectExpr(f"greatest(max(unix_micros(fetched_at)), {clock['after']}L)").first()[0]
+            clock = {"batch_id": batch_id, "before": clock["after"], "after": after}
+            self._clock.add(clock)
+        return clock["before"], clock["after"]
+
+    def _close(self, day: str) -> str:
+        day_end = local_midnight(f"date_add({day}, 1)", self._config.time_zone)
+        return f"(unix_micros({day_end}) + {self._config.archive_lag_days * DAY * 1_000_000}L)"
