@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import replace
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from functools import partial
 from pathlib import Path
 from unittest.mock import Mock
@@ -16,16 +16,17 @@ import pytest
 from tests import plain_readers
 from tests.support import as_pandas, assert_same_rows, at, read_input, run_sql, tuples, write_inputs
 from voltframe.columns import FEATURES, METRICS, PREDICTIONS, STATISTICS, TARGETS, ZONE_DAY
-from voltframe.config import DEFAULTS
+from voltframe.config import DEFAULTS, MANY_FITS
+from voltframe.features.training import training_rows
 from voltframe.incremental.parsed_inputs import inputs_from_payloads
 from voltframe.plans import evaluation, exchange_sql, features_sql, forecast, models, prices_sql
-from voltframe.sinks.publishing import PRICE_LISTS, document_entries
+from voltframe.sinks.publishing import PRICE_LISTS, document_entries, read_documents
 from voltframe.sinks.tables import Table
 from voltframe.sources.json_feeds import WEATHER_FIELDS
-from voltframe.sources.tables import open_inputs
-from voltframe.workspace import concurrently
+from voltframe.sources.tables import SCHEMAS, open_inputs
+from voltframe.workspace import concurrently, materialize
 
-FEW_FOLDS = replace(DEFAULTS, folds=3)
+FEW_FOLDS = replace(MANY_FITS, folds=3)
 
 # The columns of a published forecast that no model affects.
 FIXED_COLUMNS = f"""
@@ -61,7 +62,7 @@ def assert_published(spark, result, folder: str, output) -> None:
         np.testing.assert_allclose(rows[f"sek_{x}"], rows[f"eur_{x}"] * rows.rate / 1000, atol=0.51e-4)
         np.testing.assert_allclose(rows[f"tariff_{x}"], rows[f"sek_{x}"] * 1.05 + rows.addon, atol=0.51e-4)
 
-    documents = Table(spark, output / "documents").read()
+    documents = read_documents(spark, output / "documents")
     for name, prefix in PRICE_LISTS.items():
         listed = document_entries(documents).where(f"list_name = '{name}'").select(*ZONE_DAY, *TARGETS)
         returned = result.selectExpr(*ZONE_DAY, *(f"{prefix}_{x} AS price_{x}" for x in STATISTICS))
@@ -80,9 +81,12 @@ def test_a_rerun_after_a_stop_publishes_one_whole_document_per_zone(spark, sampl
     result = forecast.forecast_run(spark, sample_dir, tmp_path, FEW_FOLDS)
     assert_published(spark, result, sample_dir, tmp_path)
 
-    attributes = Table(spark, tmp_path / "documents").read().where("zone = 'Z-HUB'").first().attributes
-    assert all(attributes[metric].value > 0 for metric in METRICS)
-    assert set(attributes.feature_importance) == set(FEATURES)
+    assert tuples(spark.read.json(f"{tmp_path}/documents").select("zone")) == tuples(result.select("zone").distinct())
+    documents = {row.zone: row.attributes for row in read_documents(spark, tmp_path / "documents").collect()}
+    assert all(documents["Z-HUB"][metric].value > 0 for metric in METRICS)
+    rankings = {tuple(attributes.feature_importance[name] for name in FEATURES) for attributes in documents.values()}
+    assert len(rankings) == len(documents)
+    assert {folder.name for folder in tmp_path.iterdir()} == {"documents", "forecasts", "reports"}
     complete = set(as_pandas(result).dropna(subset=["rate", "addon"]).zone)
     reported = set(as_pandas(Table(spark, tmp_path / "reports/zones_without_history_rate_or_addon").read()).zone)
     assert reported == set(read_input(sample_dir, "zones")["zone"].to_pylist()) - complete
@@ -95,19 +99,19 @@ def parse_by_brute_force(folder: str, target: Path) -> str:
     def winners(source: str, keys: list[str], newest_wins: bool) -> list[dict]:
         return plain_readers.merge([], plain_readers.read(landed, source), keys, newest_wins)
 
-    def newest_payloads(source: str, request: list[str]) -> list[dict]:
-        chosen = {row["payload_id"] for row in winners(source, request, newest_wins=True)}
+    def rows_of(source: str, responses: list[dict]) -> list[dict]:
+        chosen = {row["payload_id"] for row in responses}
         return plain_readers.read([payload for payload in landed if payload["payload_id"] in chosen], source)
 
     addons = {row["zone"]: row["addon"] for row in plain_readers.tariffs(landed) if row["is_current"]}
-    responses = newest_payloads("area_prices", ["zone", "delivery_date", "currency"])
+    responses = rows_of("area_prices", plain_readers.newest_exchange_responses([], landed))
     return write_inputs(
         target,
         zones=[zone | {"addon": addons.get(zone["zone"])} for zone in read_input(folder, "zones").to_pylist()],
         holidays=read_input(folder, "holidays"),
         prices=plain_readers.read(landed, "prices"),
         weather=winners("weather", ["site", "ts"], newest_wins=True),
-        weather_forecasts=newest_payloads("weather_forecast", ["site"]),
+        weather_forecasts=rows_of("weather_forecast", winners("weather_forecast", ["site"], newest_wins=True)),
         area_prices=[row | {"ts": datetime.fromtimestamp(row["position"], UTC)} for row in responses],
         outages=plain_readers.read(landed, "outages"),
         gas_quotes=winners("gas", ["ticker", "trade_date"], newest_wins=True),
@@ -117,7 +121,13 @@ def parse_by_brute_force(folder: str, target: Path) -> str:
     )
 
 
-def test_a_run_from_payloads_is_the_run_on_their_parsed_rows(spark, sample_dir, tmp_path):
+def test_a_run_from_payloads_is_the_run_on_their_parsed_rows(spark, sample_dir, tmp_path, monkeypatch):
+    def recorded(history):
+        built.append(materialize(training_rows(history), "training"))
+        return built[-1]
+
+    built = []
+    monkeypatch.setattr(forecast, "training_rows", recorded)
     parsed = parse_by_brute_force(sample_dir, tmp_path / "parsed")
     landed = read_input(sample_dir, "payloads").to_pylist()
     copies = [payload | {"payload_id": payload["payload_id"] + 10**9} for payload in landed]
@@ -126,7 +136,7 @@ def test_a_run_from_payloads_is_the_run_on_their_parsed_rows(spark, sample_dir,
 
     output = tmp_path / "output"
     assert_published(spark, forecast.forecast_from_payloads(spark, raw, output, FEW_FOLDS), parsed, output)
-    assert_same_rows(Table(spark, output / "training").read(), run_sql(parsed, features_sql.TRAINING_FEATURES))
+    assert_same_rows(built[0], run_sql(parsed, features_sql.TRAINING_FEATURES))
     unusable = sum(plain_readers.classify(payload)[0] != "ok" for payload in landed + copies)
     assert Table(spark, output / "quarantine/payloads").read().where("verdict NOT LIKE '%arrays'").count() == unusable
 
@@ -145,17 +155,51 @@ def test_payloads_of_one_fetch_time_are_settled_by_id_and_position(spark, tmp_pa
     assert tuples(forecasts.select("windspeed")) == [(5,), (6,)]
 
 
+def known_at(folder: str, moment: str, target: Path) -> str:
+    """A copy of the input tables without the rows fetched at or after a UTC moment."""
+    cuts = {name: f"fetched_at < '{moment}:00+00'" if "fetched_at" in SCHEMAS[name] else "true" for name in SCHEMAS}
+    return write_inputs(target, **{name: run_sql(folder, f"FROM {name} WHERE {cut}") for name, cut in cuts.items()})
+
+
+def test_past_runs_see_nothing_fetched_later_whether_alone_or_in_a_backfill(spark, sample_dir, tmp_path):
+    folder = str(Path(sample_dir).with_name("sf0.01"))
+    first, last = (replace(FEW_FOLDS, run_date=date(2025, 11, number)) for number in (2, 4))
+    by_afternoon = known_at(folder, "2025-11-04 14:00", tmp_path / "afternoon")
+    by_midnight = known_at(folder, "2025-11-05 00:00", tmp_path / "midnight")
+    backfill = partial(forecast.backfill_forecasts, spark, folder, tmp_path)
+    history, afternoon, midnight, repeated = concurrently(
+        spark,
+        partial(backfill, last, first.run_date),
+        *(partial(forecast.forecast_run, spark, tables, config=last) for tables in (by_afternoon, by_midnight, folder)),
+    )
+    assert afternoon.count() > 0
+    assert_same_rows(repeated, midnight)
+    afternoon = afternoon.drop("mae_overall")
+    assert_same_rows(history.where("run_date = DATE '2025-11-04'").select(afternoon.columns), afternoon)
+
+    assert_same_rows(backfill(last, last.run_date).select(afternoon.columns), afternoon)
+    assert_same_rows(Table(spark, tmp_path / "forecast_history").read(), history)
+
+
+def test_runs_with_nothing_to_forecast_are_reported(spark, tmp_path):
+    folder = write_inputs(tmp_path / "inputs", zones=[{"zone": "new"}])
+    assert forecast.backfill_forecasts(spark, folder, tmp_path).count() == 0
+    assert Table(spark, tmp_path / "reports/run_dates_without_forecast").read().count() == 21
+    assert evaluation.hindcast(spark, folder, tmp_path).count() == 0
+    assert tuples(Table(spark, tmp_path / "reports/zones_without_hindcast").read()) == [("new",)]
+
+
 def test_a_run_without_any_rows_publishes_nothing(spark, tmp_path):
     folder = write_inputs(tmp_path / "inputs", zones=[{"zone": "new"}])
     assert forecast.forecast_run(spark, folder, tmp_path).count() == 0
-    assert Table(spark, tmp_path / "documents").read().count() == 0
+    assert read_documents(spark, tmp_path / "documents").count() == 0
     assert Table(spark, tmp_path / "reports/zones_without_history_rate_or_addon").read().first().zone == "new"
 
 
 @pytest.fixture(scope="module")
 def results(spark, sample_dir) -> dict[str, pd.DataFrame]:
     """The remaining jobs that fit models, run side by side."""
-    jobs = [models.train_models, models.score_horizon, evaluation.leakage_effect]
+    jobs = [models.train_models, models.score_horizon, models.explain_forecasts, evaluation.leakage_effect]
 
     def run(job) -> pd.DataFrame:
         return as_pandas(job(spark, sample_dir, config=FEW_FOLDS))
@@ -179,6 +223,21 @@ def test_every_horizon_day_of_a_trained_zone_is_scored(results, sample_dir, trai
     assert_plausible(scored.reset_index(), "pred", sample_dir)
 
 
+def test_contributions_add_up_from_the_mean_fit_to_each_prediction(results, sample_dir):
+    explained = results["explain_forecasts"]
+    days = explained.groupby(ZONE_DAY).agg({"contribution": "sum", "base_value": "first", "pred_avg": "first"})
+    assert list(days.index) == sorted(zip(results["score_horizon"].zone, results["score_horizon"].date))
+    np.testing.assert_allclose(days.base_value + days.contribution, days.pred_avg, atol=1e-4)
+    bases = explained.groupby("zone").base_value.first()
+    np.testing.assert_allclose(bases, results["train_models"].groupby("zone").pred_avg.mean()[bases.index], atol=0.5)
+
+    coming = as_pandas(run_sql(sample_dir, features_sql.FORECAST_FEATURES)).set_index(ZONE_DAY).loc[days.index]
+    values = explained.pivot(index=ZONE_DAY, columns="feature", values="feature_value")
+    np.testing.assert_allclose(values[coming.columns], coming.astype(float), atol=1e-8)
+    wind = explained[explained.feature == "mean_wind"]
+    assert wind.feature_value.corr(wind.contribution) < -0.3
+
+
 def test_a_hindcast_looks_ahead_and_beats_the_zones_means(spark, sample_dir):
     with_past_issues = str(Path(sample_dir).with_name("sf0.01"))
     actual = as_pandas(run_sql(with_past_issues, prices_sql.DAILY_PRICES))

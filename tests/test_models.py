@@ -12,13 +12,14 @@ import pytest
 
 from tests.support import as_pandas, assert_same_rows, run_sql
 from voltframe.columns import FEATURES, METRICS, PREDICTION_OF, PREDICTIONS, TARGETS, ZONE_DAY
-from voltframe.config import DEFAULTS, MODEL_SCOPES, QUICK_TREES
+from voltframe.config import DEFAULTS, MANY_FITS, MODEL_SCOPES, QUICK_TREES
 from voltframe.features.horizon import MARKET_STATE, OWN_STATE, training_snapshot
 from voltframe.functions.literals import literal
-from voltframe.models import experiments, grouped, linear
+from voltframe.models import experiments, linear
 from voltframe.models.backtest import Backtest, add_bands, run_backtest
 from voltframe.models.base import AS_ISSUED, ModelSpec
 from voltframe.models.experiments import average_model
+from voltframe.models.per_zone import ZoneModels
 from voltframe.models.registry import fit_models, load_models, store_models
 from voltframe.models.scoring import rank_features, score
 from voltframe.plans import models, prices_sql
@@ -85,22 +86,35 @@ def test_models_fit_survive_storage_and_score_null_features(spark, training, tmp
     assert ranking.feature[:5].str.fullmatch("mean_wind|price_se4_.*").any()
 
 
-def test_pools_grow_in_number_with_the_data_and_ignore_row_order(training, monkeypatch):
-    monkeypatch.setattr(grouped, "POOL_ROWS", 1000)
+def test_models_ignore_row_order(training):
     fitted, refitted = (fit_models(table, FEW_FOLDS) for table in (training, training.repartition(5, "mean_temp")))
-    assert fitted.spec.groups == training.count() // 1000 + 1
     assert_same_rows(fitted.predict(training), refitted.predict(training), tolerance=0)
 
 
 def test_a_zones_own_model_ignores_other_zones(training):
     one = training.where("zone = 'Z-HUB'")
-    alone, among_all = (grouped.ZoneModels.fit(table, ModelSpec(FEW_TREES)) for table in (one, training))
+    alone, among_all = (ZoneModels.fit(table, ModelSpec(FEW_TREES)) for table in (one, training))
     assert_same_rows(alone.predict(training), among_all.predict(one), tolerance=0)
 
 
+def test_backtest_predictions_depend_neither_on_other_zones_nor_on_later_folds(training, rows, dates):
+    def first_fold(table, config=FEW_FOLDS):
+        predictions = Backtest.walk_forward(table, config).predict(ModelSpec(FEW_TREES))
+        return predictions.where("fold = 1 AND zone NOT LIKE 'other%'").select(*ZONE_DAY, *PREDICTIONS).toArrow()
+
+    copies = training.selectExpr("*", f"explode(sequence(0, {10_000 // len(rows)})) AS copy")
+    others = copies.selectExpr("concat('other', copy, zone) AS zone", "* EXCEPT (zone, copy)").withColumnsRenamed(
+        {"price_min": "price_low", "price_max": "price_min", "price_low": "price_max"}
+    )
+    expected = first_fold(training)
+    assert_same_rows(first_fold(training.unionByName(others)), expected, tolerance=0)
+    earlier = training.where(f"date < {literal(dates[-20])}")
+    assert_same_rows(first_fold(earlier, replace(FEW_FOLDS, folds=1)), expected, tolerance=0)
+
+
 def test_backtest_folds_errors_and_reports(spark, training, rows, dates, tmp_path):
     zones = training.select("zone").distinct()
-    metrics = as_pandas(run_backtest(training, zones, tmp_path, DEFAULTS))
+    metrics = as_pandas(run_backtest(training, zones, tmp_path, MANY_FITS))
 
     rows = rows.assign(fold=np.searchsorted(dates[-245::7], rows.date, side="right"))
     tested = rows[(rows.fold > 0) & rows.zone.isin(rows[rows.fold == 0].zone)]
@@ -187,11 +201,12 @@ def test_bands_come_from_earlier_folds_only(training):
             assert np.isnan(row.half_width) and row.covered is None
 
 
-def test_tuning_chooses_the_lowest_error(holdout, holdout_errors):
-    grid = as_pandas(experiments.tune(holdout, QUICK_TREES)).sort_values("setting")
+def test_tuning_lets_low_rates_converge_and_chooses_the_lowest_error(holdout, holdout_errors):
+    grid = as_pandas(experiments.tune(holdout, DEFAULTS.trees)).sort_values("setting")
     assert list(zip(grid.max_depth, grid.learning_rate)) == [(d, r) for d in (3, 5, 7) for r in (0.03, 0.1, 0.3)]
     assert_scored_on_holdout(grid, holdout_errors)
     assert grid[grid.chosen].mae.item() == grid.mae.min() < holdout_errors.mean()
+    assert grid[grid.chosen].learning_rate.item() < 0.3
 
 
 def test_ablation_drops_each_feeds_features(holdout, holdout_errors):

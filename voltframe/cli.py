@@ -83,16 +83,19 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFr
         command.add_argument("--output", dest="output_dir", required=True, help="folder for stored tables and reports")
     if "landing_dir" in accepted:
         command.add_argument("--landing", dest="landing_dir", help="folder of landed files, instead of the input table")
+    if "first_run_date" in accepted:
+        command.add_argument("--first-run-date", type=date.fromisoformat, help="default: 20 days before --run-date")
     if "config" in accepted:
         today = datetime.now(UTC).date()
         command.add_argument("--run-date", type=date.fromisoformat, default=today, help="default: today in UTC")
         command.add_argument("--time-zone", default=DEFAULTS.time_zone, help="whose midnight ends a market day")
         command.add_argument("--models", choices=MODEL_SCOPES, default=DEFAULTS.model_scope, help="who shares models")
-        command.add_argument("--trees", choices=_TREE_PRESETS, default="quick", help="size of the models")
+        command.add_argument("--trees", choices=_TREE_PRESETS, default="full", help="size of the models")
 
 
 def _job_arguments(options: argparse.Namespace) -> dict:
-    arguments = {name: getattr(options, name) for name in ("output_dir", "landing_dir") if name in options}
+    names = ("output_dir", "landing_dir", "first_run_date")
+    arguments = {name: getattr(options, name) for name in names if name in options}
     if "run_date" in options:
         trees = _TREE_PRESETS[options.trees]
         arguments["config"] = RunConfig(options.run_date, options.time_zone, model_scope=options.models, trees=trees)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 
 MARKET_TIME_ZONE = "Europe/Stockholm"
-MODEL_SCOPES = ("pooled", "zone", "shared")
+MODEL_SCOPES = ("zone", "shared")
 
 
 @dataclass(frozen=True)
@@ -53,8 +53,9 @@ class RunConfig:
         folds: Number of walk-forward folds in a backtest.
         fold_days: Dates tested by each fold.
         holdout_days: Recent dates set aside when models are compared.
-        model_scope: Who shares a set of models: a pool of zones ("pooled"), nobody ("zone") or all zones ("shared").
+        model_scope: Who shares a set of models: nobody ("zone") or all zones ("shared").
         trees: Settings of every model.
+        use_later_fetches: Whether the daily job may see rows that were fetched after the run date had ended in UTC.
     """
 
     run_date: date = date(2025, 11, 5)
@@ -66,8 +67,9 @@ class RunConfig:
     folds: int = 35
     fold_days: int = 7
     holdout_days: int = 70
-    model_scope: str = "pooled"
-    trees: TreeSettings = QUICK_TREES
+    model_scope: str = "zone"
+    trees: TreeSettings = TreeSettings()
+    use_later_fetches: bool = False
 
     def __post_init__(self) -> None:
         if self.model_scope not in MODEL_SCOPES:
@@ -97,3 +99,5 @@ class RunConfig:
 
 
 DEFAULTS = RunConfig()
+# For jobs that fit dozens of times, or need Spark jobs for every tree, when they are called without a config.
+MANY_FITS = RunConfig(trees=QUICK_TREES)

@@ -18,15 +18,11 @@ AS_ISSUED = "as_issued_"
 
 @dataclass(frozen=True)
 class ModelSpec:
-    """One independent model per target, all with the same settings and features.
-
-    Fitting records in `groups` how many groups of zones got such a set of models.
-    """
+    """One independent model per target, all with the same settings and features."""
 
     settings: TreeSettings = TreeSettings()
     targets: tuple[str, ...] = TARGETS
     features: tuple[str, ...] = FEATURES
-    groups: int = 1
 
     @property
     def predictions(self) -> list[str]:
@@ -70,3 +66,7 @@ class PriceModels(ABC):
     @abstractmethod
     def gain_shares(self) -> DataFrame:
         """Each model's `target` and its features' `shares` of its split gain, all 0 if it has no split."""
+
+    @abstractmethod
+    def gain_shares_by_zone(self, zones: DataFrame) -> DataFrame:
+        """Add to each row of distinct zones the `gain_shares` of the models that predict for it."""

@@ -1,15 +1,13 @@
-"""Many models side by side, one set per group of zones.
+"""A set of models for every zone, fitted side by side.
 
-The data grows by zones, while a zone has one row per day however busy it is. Spark shuffles the daily rows into groups
-of bounded size and fits all groups at once, so the number of tasks grows with the data and no task does. Models are
-rows of a table and are never collected.
+The data grows by zones, while a zone has one row per day however busy it is. Spark brings each zone's daily rows
+together and fits all zones at once, so the number of tasks grows with the data and no task does. No other zone's rows
+ever affect a zone's models. Models are rows of a table and are never collected.
 """
 
 from __future__ import annotations
 
-from abc import abstractmethod
 from collections.abc import Sequence
-from dataclasses import replace
 from math import ceil
 from typing import Self
 
@@ -19,20 +17,22 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from voltframe.columns import ZONE_DAY
 from voltframe.config import TreeSettings
-from voltframe.models import trees
+from voltframe.models import attribution, trees
 from voltframe.models.base import AS_ISSUED, ModelSpec, PriceModels
 from voltframe.session import shuffle_partitions
 from voltframe.workspace import ship_with_tasks
 
-ship_with_tasks(__name__, trees.__name__, ModelSpec.__module__, TreeSettings.__module__)
+ship_with_tasks(__name__, trees.__name__, attribution.__name__, ModelSpec.__module__, TreeSettings.__module__)
 
-# Rows that a pool holds on average. Larger pools hardly lower the error further.
-POOL_ROWS = 5000
+# These two decide only where a fit runs.
+_TASKS_PER_CORE = 4
+_FOLDS_PER_SHARE = 9
 
 _MODEL_SCHEMA = pa.schema(
     {
-        "fitted_group": pa.string(),
+        "fitted_zone": pa.string(),
         "target": pa.string(),
         "base": pa.float64(),
         "feature": pa.list_(pa.int64()),
@@ -43,30 +43,31 @@ _MODEL_SCHEMA = pa.schema(
         "shares": pa.list_(pa.float64()),
     }
 )
+_EXPLANATION_SCHEMA = pa.schema(
+    {
+        "zone": pa.string(),
+        "date": pa.date32(),
+        "values": pa.list_(pa.float64()),
+        "base_value": pa.float64(),
+        "contributions": pa.list_(pa.float64()),
+        "prediction": pa.float64(),
+    }
+)
 
 
-class _GroupedModels(PriceModels):
-    """A table with one boosted-tree model per group and target."""
+class ZoneModels(PriceModels):
+    """A table with one boosted-tree model per zone and target."""
+
+    scope = "zone"
 
     def __init__(self, table: DataFrame, spec: ModelSpec) -> None:
         self.table = table
         self.spec = spec
 
-    @staticmethod
-    @abstractmethod
-    def _count_groups(rows: DataFrame) -> int:
-        """How many groups some training rows make."""
-
-    @staticmethod
-    @abstractmethod
-    def _group_columns(groups: int) -> tuple[str, str]:
-        """Expressions for a row's group: its name, and a number below `groups` that places it on a task."""
-
     @classmethod
     def fit(cls, training: DataFrame, spec: ModelSpec) -> Self:
-        spec = replace(spec, groups=cls._count_groups(training))
-        groups = cls._deal(training.selectExpr("zone", "date", *spec.targets, *spec.features), spec.groups, copies=1)
-        return cls(groups.applyInArrow(lambda rows: _fit_group(rows, spec), from_arrow_schema(_MODEL_SCHEMA)), spec)
+        zones = _deal(training.selectExpr(*ZONE_DAY, *spec.targets, *spec.features))
+        return cls(zones.applyInArrow(lambda rows: _fit_zone(rows, spec), from_arrow_schema(_MODEL_SCHEMA)), spec)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, spec: ModelSpec) -> Self:
@@ -74,12 +75,10 @@ class _GroupedModels(PriceModels):
 
     @classmethod
     def predict_folds(cls, rows: DataFrame, folds: int, specs: Sequence[ModelSpec], keep: Sequence[str]) -> DataFrame:
-        """All fits run in one stage. A group's folds are shared out to several tasks only if cores would stay idle."""
-        groups = cls._count_groups(rows)
-        shares = min(folds, ceil(_wanted_tasks(rows.sparkSession) / (groups * len(specs))))
-        output = [*keep, "trial"]
-        return cls._deal(rows, groups, copies=len(specs) * shares).applyInArrow(
-            lambda group: _predict_group_folds(group, specs, shares, output),
+        """All fits run in one stage, in which each spec and each few folds of a zone have a task to go to."""
+        shares, output = ceil(folds / _FOLDS_PER_SHARE), [*keep, "trial"]
+        return _deal(rows, copies=len(specs) * shares).applyInArrow(
+            lambda zone: _predict_zone_folds(zone, specs, shares, output),
             _with_predictions(rows.selectExpr(*keep, "0 AS trial"), specs[0]),
         )
 
@@ -88,58 +87,35 @@ class _GroupedModels(PriceModels):
 
     def predict(self, rows: DataFrame) -> DataFrame:
         spec = self.spec
-        grouped = rows.selectExpr("*", f"{self._group_columns(spec.groups)[0]} AS _group").groupBy("_group")
-        return grouped.cogroup(self.table.groupBy("fitted_group")).applyInArrow(
-            lambda days, models: _predict_group(days.drop_columns("_group"), models, spec),
-            _with_predictions(rows, spec),
+        return rows.groupBy("zone").cogroup(self.table.groupBy("fitted_zone")).applyInArrow(
+            lambda days, models: _predict_zone(days, models, spec), _with_predictions(rows, spec)
         )
 
     def gain_shares(self) -> DataFrame:
         return self.table.selectExpr("target", "shares")
 
-    @classmethod
-    def _deal(cls, rows: DataFrame, groups: int, copies: int) -> GroupedData:
-        """Deal copies of the groups out to tasks in turn. Adaptive execution would merge them, going by bytes alone."""
-        spark = rows.sparkSession
-        tasks = min(groups * copies, max(shuffle_partitions(spark), _wanted_tasks(spark)))
-        name, number = cls._group_columns(groups)
-        copied = rows.selectExpr("*", f"{name} AS _group", f"explode(sequence(0, {copies - 1})) AS _copy")
-        dealt = copied.selectExpr("*", f"int(pmod({number} * {copies} + _copy, {tasks})) AS _task")
-        return dealt.repartitionById(tasks, "_task").groupBy("_task", "_group", "_copy")
-
+    def gain_shares_by_zone(self, zones: DataFrame) -> DataFrame:
+        return zones.join(self.table.selectExpr("fitted_zone AS zone", "target", "shares"), "zone")
 
-class PooledModels(_GroupedModels):
-    """Zones are hashed into pools that share their models, which steadies them and lends young zones a history."""
 
-    scope = "pooled"
+def explain(training: DataFrame, rows: DataFrame, spec: ModelSpec) -> DataFrame:
+    """Fit each zone's model for a spec's one target, and split its prediction for each of `rows` by feature.
 
-    @staticmethod
-    def _count_groups(rows: DataFrame) -> int:
-        return rows.count() // POOL_ROWS + 1
+    Returns zone, date, the features' `values`, `base_value`, the features' `contributions` and their total, `prediction`.
+    """
+    (target,) = spec.targets
+    both = training.selectExpr(*ZONE_DAY, *spec.features, target).unionByName(
+        rows.selectExpr(*ZONE_DAY, *spec.features), allowMissingColumns=True
+    )
+    return _deal(both).applyInArrow(lambda zone: _explain_zone(zone, spec), from_arrow_schema(_EXPLANATION_SCHEMA))
 
-    @staticmethod
-    def _group_columns(groups: int) -> tuple[str, str]:
-        pool = f"pmod(xxhash64(zone), {groups})"
-        return f"string({pool})", pool
 
-
-class ZoneModels(_GroupedModels):
-    """Every zone has models of its own, which no other zone's rows affect."""
-
-    scope = "zone"
-
-    @staticmethod
-    def _count_groups(rows: DataFrame) -> int:
-        return max(rows.selectExpr("zone").distinct().count(), 1)
-
-    @staticmethod
-    def _group_columns(groups: int) -> tuple[str, str]:
-        return "zone", f"pmod(xxhash64(zone), {groups})"
-
-
-def _wanted_tasks(spark: SparkSession) -> int:
-    """A few tasks per core even out groups of different size."""
-    return 3 * spark.sparkContext.defaultParallelism
+def _deal(rows: DataFrame, copies: int = 1) -> GroupedData:
+    """Deal copies of each zone out to a few tasks per core. Adaptive execution would merge them, going by bytes alone."""
+    spark = rows.sparkSession
+    tasks = max(shuffle_partitions(spark), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    copied = rows.selectExpr("*", f"explode(sequence(0, {copies - 1})) AS _copy")
+    return copied.repartition(tasks, "zone", "_copy").groupBy("zone", "_copy")
 
 
 def _with_predictions(rows: DataFrame, spec: ModelSpec) -> StructType:
@@ -148,7 +124,7 @@ def _with_predictions(rows: DataFrame, spec: ModelSpec) -> StructType:
 
 def _in_order(rows: pa.Table) -> pa.Table:
     """Row sampling goes by position, so the order in which the shuffle delivered the rows must not show."""
-    return rows.sort_by([("date", "ascending"), ("zone", "ascending")])
+    return rows.sort_by("date")
 
 
 def _matrix(rows: pa.Table, columns: Sequence[str]) -> np.ndarray:
@@ -162,19 +138,19 @@ def _append(rows: pa.Table, spec: ModelSpec, predictions: Sequence[np.ndarray])
     return rows
 
 
-def _fit_group(rows: pa.Table, spec: ModelSpec) -> pa.Table:
+def _fit_zone(rows: pa.Table, spec: ModelSpec) -> pa.Table:
     rows = _in_order(rows)
     forests = trees.fit(_matrix(rows, spec.features), _matrix(rows, spec.targets), spec.settings)
     records = []
     for target, forest in zip(spec.targets, forests):
         arrays = {name: getattr(forest, name).ravel() for name in trees.Forest._fields[1:]}
         gains = np.bincount(arrays["feature"], arrays["gain"], len(spec.features))
-        labels = {"fitted_group": rows["_group"][0].as_py(), "target": target}
+        labels = {"fitted_zone": rows["zone"][0].as_py(), "target": target}
         records.append({**labels, "base": forest.base, **arrays, "shares": gains / (gains.sum() or 1)})
     return pa.Table.from_pylist(records, _MODEL_SCHEMA)
 
 
-def _predict_group(rows: pa.Table, models: pa.Table, spec: ModelSpec) -> pa.Table:
+def _predict_zone(rows: pa.Table, models: pa.Table, spec: ModelSpec) -> pa.Table:
     if not (models.num_rows and rows.num_rows):
         return _append(rows.slice(0, 0), spec, np.empty((len(spec.targets), 0)))
     x = _matrix(rows, spec.features)
@@ -187,7 +163,7 @@ def _predict_group(rows: pa.Table, models: pa.Table, spec: ModelSpec) -> pa.Tabl
     return _append(rows, spec, predictions)
 
 
-def _predict_group_folds(rows: pa.Table, specs: Sequence[ModelSpec], shares: int, output: list[str]) -> pa.Table:
+def _predict_zone_folds(rows: pa.Table, specs: Sequence[ModelSpec], shares: int, output: list[str]) -> pa.Table:
     """Each copy of a group tries one spec on its share of the folds."""
     trial, share = divmod(rows["_copy"][0].as_py(), shares)
     spec, available = specs[trial], set(rows.column_names)
@@ -202,3 +178,16 @@ def _predict_group_folds(rows: pa.Table, specs: Sequence[ModelSpec], shares: int
         forests = trees.fit(x[earlier], y[earlier], spec.settings)
         predictions[within] = np.column_stack([trees.predict(forest, issued[within]) for forest in forests])
     return _append(rows.select(output).filter(tested), spec, predictions[tested].T)
+
+
+def _explain_zone(rows: pa.Table, spec: ModelSpec) -> pa.Table:
+    is_past = rows[spec.targets[0]].is_valid().to_numpy()
+    past, coming = _in_order(rows.filter(is_past)), rows.filter(~is_past)
+    if not (past.num_rows and coming.num_rows):
+        return _EXPLANATION_SCHEMA.empty_table()
+    seen, x = _matrix(past, spec.features), _matrix(coming, spec.features)
+    (forest,) = trees.fit(seen, _matrix(past, spec.targets), spec.settings)
+    base_value, contributions = attribution.along_paths(forest, seen, x)
+    values = [list(day.values()) for day in coming.select(spec.features).to_pylist()]
+    columns = [values, np.full(len(x), base_value), list(contributions), trees.predict(forest, x)]
+    return pa.table([coming["zone"], coming["date"], *columns], _EXPLANATION_SCHEMA)

@@ -14,15 +14,13 @@ from pyspark.sql import functions as F
 
 from voltframe.columns import FEATURES
 from voltframe.config import TreeSettings
-from voltframe.functions.literals import literal
+from voltframe.functions.literals import literal, literals
 from voltframe.models.base import AS_ISSUED, ModelSpec, PriceModels
-from voltframe.operators.rollups import small_table
 from voltframe.workspace import concurrently, materialize, shared_folder
 
 _FEATURE_VECTOR = "_features"
 _TREES_PER_CHECKPOINT = 5
-# Every task ships a full set of histograms for every tree level, which outweighs counting fewer rows than this.
-_MIN_TASK_ROWS = 25_000
+_DRAWS = 1 << 20
 
 
 def boosted_trees(settings: TreeSettings) -> GBTRegressor:
@@ -34,22 +32,26 @@ def boosted_trees(settings: TreeSettings) -> GBTRegressor:
 
 
 def boost_stepwise(rows: DataFrame, target: str, fitted_on: str, settings: TreeSettings) -> Iterator[DataFrame]:
-    """Yield the rows with their `residual` after each tree, for as long as the caller wants more.
+    """Yield rows of zone and date with their `prediction` after each tree, for as long as the caller wants more.
 
     MLlib's own boosting can't be stopped from outside, and doesn't shrink its first tree. Here every tree is a
-    distributed fit of its own, to the rows that meet the condition `fitted_on`, and all are shrunk alike.
+    distributed fit of its own, to the rows that meet the condition `fitted_on`, and all are shrunk alike, as a zone's own
+    are. A tree's rows are sampled by a hash, so the sample doesn't depend on how they are partitioned.
     """
     _enable_checkpoints(rows.sparkSession)
-    count, mean = rows.selectExpr("count(*)", f"avg({target}) FILTER (WHERE {fitted_on})").first()
-    vectors = _assembler(FEATURES).transform(rows).drop(*FEATURES).coalesce(count // _MIN_TASK_ROWS + 1)
-    state = vectors.selectExpr("*", f"{target} - {literal(mean)} AS residual")
-    tree = RandomForestRegressor(labelCol="residual", numTrees=1, bootstrap=False, **_tree_parameters(settings))
-    step = f"residual - {literal(settings.learning_rate)} * prediction AS residual"
+    mean = rows.where(fitted_on).selectExpr(f"avg({target})").first()[0]
+    state = _assembler(FEATURES).transform(rows).drop(*FEATURES).selectExpr("*", f"{literal(mean)} AS prediction")
+    parameters = _tree_parameters(settings) | {"subsamplingRate": 1.0, "labelCol": "_residual", "predictionCol": "_step"}
+    tree = RandomForestRegressor(numTrees=1, bootstrap=False, **parameters)
+    step = f"prediction + {literal(settings.learning_rate)} * _step AS prediction"
     for number in range(settings.trees):
         if number % _TREES_PER_CHECKPOINT == 0:
             state = state.checkpoint()
-        fitted = tree.setSeed(settings.seed + number).fit(state.where(fitted_on))
-        state = fitted.transform(state).selectExpr("* EXCEPT (residual, prediction)", step)
+        residuals = state.where(fitted_on).selectExpr("*", f"{target} - prediction AS _residual")
+        draw = f"pmod(xxhash64(zone, date, {settings.seed + number}), {_DRAWS}) / {_DRAWS}"
+        sample = residuals.where(f"{draw} < {settings.row_sampling}")
+        fitted = tree.setSeed(settings.seed + number).fit(residuals if sample.isEmpty() else sample)
+        state = fitted.transform(state).selectExpr("* EXCEPT (prediction, _step)", step)
         yield state
 
 
@@ -104,12 +106,12 @@ class SharedModels(PriceModels):
         return self._stages.transform(rows).drop(_FEATURE_VECTOR, *_filled_names(self.spec))
 
     def gain_shares(self) -> DataFrame:
-        models = self._stages.stages[-len(self.spec.targets) :]
-        shares = [
-            {"target": target, "shares": model.featureImportances.toArray().tolist()}
-            for target, model in zip(self.spec.targets, models)
-        ]
-        return small_table(self._spark, shares, "target string, shares array<double>")
+        return self.gain_shares_by_zone(self._spark.range(1)).drop("id")
+
+    def gain_shares_by_zone(self, zones: DataFrame) -> DataFrame:
+        shares = (model.featureImportances.toArray().tolist() for model in self._stages.stages[-len(self.spec.targets) :])
+        models = (f"struct({literal(x)} AS target, array({literals(y)}) AS shares)" for x, y in zip(self.spec.targets, shares))
+        return zones.selectExpr("*", f"inline(array({', '.join(models)}))")
 
 
 def _filled_names(spec: ModelSpec) -> list[str]:

@@ -1,4 +1,4 @@
-"""Gradient boosting on the daily rows of one group of zones, run inside a Spark task.
+"""Gradient boosting on the daily rows of one zone, run inside a Spark task.
 
 Squared loss with penalised leaves and histogram splits, after Friedman (2002) and Chen and Guestrin (2016). Trees are
 complete and kept in heap order, so a whole level is grown or walked with a few array operations.
@@ -44,7 +44,12 @@ def fit(x: np.ndarray, y: np.ndarray, settings: TreeSettings) -> list[Forest]:
 
 
 def predict(forest: Forest, x: np.ndarray) -> np.ndarray:
-    """A missing value follows the branch that most training rows took."""
+    """The sum of all trees for each row."""
+    return forest.base + forest.leaf[np.arange(len(forest.leaf)), leaves(forest, x)].sum(axis=1)
+
+
+def leaves(forest: Forest, x: np.ndarray) -> np.ndarray:
+    """The leaf that each row reaches in each tree. A missing value follows the branch that most training rows took."""
     trees, splits = forest.feature.shape
     tree, row = np.arange(trees), np.arange(len(x))[:, None]
     node = np.zeros((len(x), trees), dtype=np.intp)
@@ -52,7 +57,7 @@ def predict(forest: Forest, x: np.ndarray) -> np.ndarray:
         value = x[row, forest.feature[tree, node]]
         right = np.where(np.isnan(value), forest.missing_goes_right[tree, node], value > forest.threshold[tree, node])
         node = 2 * node + 1 + right
-    return forest.base + forest.leaf[tree, node - splits].sum(axis=1)
+    return node - splits
 
 
 def _cut_points(values: np.ndarray, bins: int) -> np.ndarray:
