@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltframe.llm.archives.blocks import DamagedArchive, escape_url, gzip_member, next_line, read_block
-from voltframe.llm.common.storage import create_whole, empty_folder
+from voltframe.task_files import create_whole, empty_folder
 
 # The fields of a header line by version, named as in the ARC specification.
 FIELDS = {

@@ -26,7 +26,7 @@ from voltframe.files import Folder
 from voltframe.llm.archives.arc import NO_ADDRESS, NO_TYPE, NO_VALUE, ArcRecord, parse_arc
 from voltframe.llm.archives.blocks import DamagedArchive, escape_url, gzip_member, header_fields, split_http
 from voltframe.llm.archives.warc import HTTP_RESPONSE, format_record, labelled_digest
-from voltframe.llm.common.storage import create_whole, empty_folder, list_files, open_stream
+from voltframe.task_files import create_whole, empty_folder, list_files, open_stream
 from voltframe.workspace import materialize, temporary_tables
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"

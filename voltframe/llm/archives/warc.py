@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from voltframe.llm.archives.blocks import DamagedArchive, header_fields, next_line, read_block, split_http
-from voltframe.llm.common.storage import list_files, open_stream
+from voltframe.task_files import list_files, open_stream
 
 HTTP_RESPONSE = "application/http; msgtype=response"
 

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from voltframe.files import Folder
 from voltframe.llm.common.arrays import run_starts, text_slices
 from voltframe.llm.common.documents import document_key
-from voltframe.llm.common.storage import create_whole, empty_folder, open_seekable, open_stream
 from voltframe.llm.tokens.encoding import TextEncoder
 from voltframe.llm.tokens.packing import bits_for
 from voltframe.llm.tokens.shard import ShardReader, ShardWriter
+from voltframe.task_files import create_whole, empty_folder, open_seekable, open_stream
 
 MANIFEST = "manifest.parquet"
 
