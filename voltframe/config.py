@@ -34,7 +34,7 @@ class TreeSettings:
 
 
 # Few trees at a high rate: close to the full model's error, and cheap enough to refit on every fold of every run.
-QUICK_TREES = TreeSettings(trees=16, learning_rate=0.3, bins=32)
+QUICK_TREES = TreeSettings(trees=30, learning_rate=0.2, bins=32)
 
 
 @dataclass(frozen=True)
