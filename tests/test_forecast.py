@@ -86,7 +86,7 @@ def test_a_rerun_after_a_stop_publishes_one_whole_document_per_zone(spark, sampl
     assert all(documents["Z-HUB"][metric].value > 0 for metric in METRICS)
     rankings = {tuple(attributes.feature_importance[name] for name in FEATURES) for attributes in documents.values()}
     assert len(rankings) == len(documents)
-    assert {folder.name for folder in tmp_path.iterdir()} == {"documents", "forecasts", "reports"}
+    assert {folder.name for folder in tmp_path.iterdir()} == {"documents", "forecasts", "history", "reports"}
     complete = set(as_pandas(result).dropna(subset=["rate", "addon"]).zone)
     reported = set(as_pandas(Table(spark, tmp_path / "reports/zones_without_history_rate_or_addon").read()).zone)
     assert reported == set(read_input(sample_dir, "zones")["zone"].to_pylist()) - complete
