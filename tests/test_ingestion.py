@@ -51,14 +51,16 @@ def test_exchange_prices(spark, data_dir):
 
     table, landed = (read_input(data_dir, name).to_pylist() for name in ("area_prices", "payloads"))
     newest = set(map(response_of, plain_readers.newest_exchange_responses(table, landed)))
-    rows = [row for row in table + plain_readers.read(landed, "area_prices") if response_of(row) in newest and row["ts"]]
+    candidates = table + plain_readers.read(landed, "area_prices")
+    rows = [row for row in candidates if response_of(row) in newest and row["ts"]]
     periods = plain_readers.merge(rows, [], ["zone", "delivery_date", "currency", "ts"], newest_wins=True)
     expected = [row for row in periods if row["price"] is not None]
     assert_same_rows(ingestion.ingest_exchange_prices(spark, data_dir), expected)
 
 
 def test_a_blank_exchange_response_hides_older_ones_that_land_later(spark, tmp_path):
-    request = {"source": "area_prices", "series": "A", "delivery_date": DEFAULTS.run_date, "currency": "SEK", "status": 200}
+    request = {"source": "area_prices", "series": "A", "status": 200}
+    request |= {"delivery_date": DEFAULTS.run_date, "currency": "SEK"}
     priced = {"multiAreaEntries": [{"deliveryStart": "2025-11-05T10:00:00Z", "entryPerArea": {"A": 0}}]}
     for hour, body, expected in [(11, priced, [(0,)]), (13, {}, []), (12, priced, [])]:
         payload = {"payload_id": hour, "fetched_at": at(f"2025-11-04T{hour}:00"), "content": json.dumps(body).encode()}

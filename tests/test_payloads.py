@@ -65,7 +65,8 @@ def test_unpacking(spark, data_dir, landed):
 def test_highly_compressible_archives_are_unpacked_whole_in_bounded_memory():
     document = f"<Doc>{' ' * (4 << 20)}</Doc>"
     small = odd_inputs.archive({"1.xml": document, "2.xml": "<Doc/>"}, zipfile.ZIP_DEFLATED)
-    padded = odd_inputs.archive({"1.xml": document, "pad.txt": " " * (128 << 20), "2.xml": "<Doc/>"}, zipfile.ZIP_DEFLATED)
+    files = {"1.xml": document, "pad.txt": " " * (128 << 20), "2.xml": "<Doc/>"}
+    padded = odd_inputs.archive(files, zipfile.ZIP_DEFLATED)
     bodies = pa.array([small] * 60 + [padded])
     tracemalloc.start()
     sizes = [

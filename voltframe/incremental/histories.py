@@ -68,7 +68,8 @@ class ResponseRule(MergeRule):
         Reducing to one row per instant first bounds what the ranking sees, however often a request was repeated.
         """
         order = [*self.precedence, "payload_id"]
-        periods = first_by(versions.selectExpr("*", "struct(ts) AS _period"), [*self.keys, "_period"], [*order, "position"])
+        keyed = versions.selectExpr("*", "struct(ts) AS _period")
+        periods = first_by(keyed, [*self.keys, "_period"], [*order, "position"])
         age = f"rank() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {', '.join(order)})"
         return periods.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_period", "_age")
 
@@ -88,7 +89,9 @@ RESERVOIR_LEVELS = MergeRule("reservoir_levels", ["area", "week_date"], [OLDEST_
 RESERVOIR_NORMS = MergeRule("reservoir_norms", ["area", "week_number"], [OLDEST_FETCH])
 STORED_ENERGY = MergeRule("stored_energy", ["area", "week_date"], [OLDEST_FETCH], "year(week_date)")
 WEATHER_FORECASTS = ResponseRule("weather_forecasts", ["site"], [NEWEST_FETCH])
-AREA_PRICES = _ExchangeRule("area_prices", ["zone", "delivery_date", "currency"], [NEWEST_FETCH], by_month("delivery_date"))
+AREA_PRICES = _ExchangeRule(
+    "area_prices", ["zone", "delivery_date", "currency"], [NEWEST_FETCH], by_month("delivery_date")
+)
 
 
 class StoredHistory:

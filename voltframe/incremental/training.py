@@ -63,7 +63,8 @@ class StoredTraining:
             return
         months = [month for month in self.table.partitions() if month >= stale_months[0]]
         rebuilt = self._build(known.replacing(zones=known.zones.join(stale, "zone", "left_semi")))
-        fresh, old = (rows.join(stale, "zone").where("date >= stale_from") for rows in (rebuilt, self.table.read(months)))
+        stored = self.table.read(months)
+        fresh, old = (rows.join(stale, "zone").where("date >= stale_from") for rows in (rebuilt, stored))
         self.table.upsert(fresh.drop("stale_from"), ZONE_DAY, dropped=old)
 
 

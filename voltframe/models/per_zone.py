@@ -101,7 +101,7 @@ class ZoneModels(PriceModels):
 def explain(training: DataFrame, rows: DataFrame, spec: ModelSpec) -> DataFrame:
     """Fit each zone's model for a spec's one target, and split its prediction for each of `rows` by feature.
 
-    Returns zone, date, the features' `values`, `base_value`, the features' `contributions` and their total, `prediction`.
+    Returns zone, date, the features' `values`, `base_value`, their `contributions` and the total, `prediction`.
     """
     (target,) = spec.targets
     both = training.selectExpr(*ZONE_DAY, *spec.features, target).unionByName(
@@ -111,7 +111,7 @@ def explain(training: DataFrame, rows: DataFrame, spec: ModelSpec) -> DataFrame:
 
 
 def _deal(rows: DataFrame, copies: int = 1) -> GroupedData:
-    """Deal copies of each zone out to a few tasks per core. Adaptive execution would merge them, going by bytes alone."""
+    """Deal copies of each zone to a few tasks per core. Adaptive execution would merge them, going by bytes alone."""
     spark = rows.sparkSession
     tasks = max(shuffle_partitions(spark), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
     copied = rows.selectExpr("*", f"explode(sequence(0, {copies - 1})) AS _copy")

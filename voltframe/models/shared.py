@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import replace
 from functools import partial, reduce
 from typing import Self
 
@@ -35,13 +36,14 @@ def boost_stepwise(rows: DataFrame, target: str, fitted_on: str, settings: TreeS
     """Yield rows of zone and date with their `prediction` after each tree, for as long as the caller wants more.
 
     MLlib's own boosting can't be stopped from outside, and doesn't shrink its first tree. Here every tree is a
-    distributed fit of its own, to the rows that meet the condition `fitted_on`, and all are shrunk alike, as a zone's own
-    are. A tree's rows are sampled by a hash, so the sample doesn't depend on how they are partitioned.
+    distributed fit of its own, to the rows that meet the condition `fitted_on`, and all are shrunk alike, as a zone's
+    own are. A tree's rows are sampled by a hash, so the sample doesn't depend on how they are partitioned.
     """
     _enable_checkpoints(rows.sparkSession)
     mean = rows.where(fitted_on).selectExpr(f"avg({target})").first()[0]
     state = _assembler(FEATURES).transform(rows).drop(*FEATURES).selectExpr("*", f"{literal(mean)} AS prediction")
-    parameters = _tree_parameters(settings) | {"subsamplingRate": 1.0, "labelCol": "_residual", "predictionCol": "_step"}
+    columns = {"labelCol": "_residual", "predictionCol": "_step"}
+    parameters = _tree_parameters(replace(settings, row_sampling=1.0)) | columns
     tree = RandomForestRegressor(numTrees=1, bootstrap=False, **parameters)
     step = f"prediction + {literal(settings.learning_rate)} * _step AS prediction"
     for number in range(settings.trees):
@@ -109,8 +111,11 @@ class SharedModels(PriceModels):
         return self.gain_shares_by_zone(self._spark.range(1)).drop("id")
 
     def gain_shares_by_zone(self, zones: DataFrame) -> DataFrame:
-        shares = (model.featureImportances.toArray().tolist() for model in self._stages.stages[-len(self.spec.targets) :])
-        models = (f"struct({literal(x)} AS target, array({literals(y)}) AS shares)" for x, y in zip(self.spec.targets, shares))
+        fitted = zip(self.spec.targets, self._stages.stages[-len(self.spec.targets) :])
+        models = (
+            f"struct({literal(target)} AS target, array({literals(model.featureImportances.toArray())}) AS shares)"
+            for target, model in fitted
+        )
         return zones.selectExpr("*", f"inline(array({', '.join(models)}))")
 
 

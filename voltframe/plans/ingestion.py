@@ -37,7 +37,7 @@ def ingest_gas_quotes(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def ingest_exchange_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge exchange responses into the official prices. The newest replaces a delivery day whole, even if it is blank."""
+    """Merge exchange responses into the official prices. The newest replaces a delivery day whole, even if blank."""
     stored = _ingest(spark, data_dir, output_dir, json_feeds.EXCHANGE_RESPONSES, histories.AREA_PRICES)
     return stored.where("price IS NOT NULL")
 

@@ -1,8 +1,8 @@
 """Jobs that carry newly landed rows into stored tables, instead of rebuilding these.
 
-Each run takes in the input files that earlier runs haven't, whenever their rows were fetched. A table that doesn't exist
-yet is first built from the rows fetched over `recent_days` before the run date, so that even the first run tells what
-the recent ones changed.
+Each run takes in the input files that earlier runs haven't, whenever their rows were fetched. A table that doesn't
+exist yet is first built from the rows fetched over `recent_days` before the run date, so that even the first run tells
+what the recent ones changed.
 """
 
 from __future__ import annotations

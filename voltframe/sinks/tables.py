@@ -2,8 +2,8 @@
 
 A write puts its rows into a new folder, a layer, and then a journal entry lists the table's layers. Until that entry
 exists, readers and reruns see the table as it was. In a keyed table, a key's rows are those of the newest layer that
-has the key. Layers are merged once the newer ones outweigh an older one, so their number grows with the logarithm of the
-table's size. A table has one writer at a time.
+has the key. Layers are merged once the newer ones outweigh an older one, so their number grows with the logarithm of
+the table's size. A table has one writer at a time.
 """
 
 from __future__ import annotations

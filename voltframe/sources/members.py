@@ -1,7 +1,7 @@
 """The XML documents of a payload, and whether each is well-formed.
 
-Spark can neither open a ZIP archive nor tell whether all of a body is XML, so this is the one place where parsing leaves
-the JVM. Members stay in their payload's row, and nothing is shuffled.
+Spark can neither open a ZIP archive nor tell whether all of a body is XML, so this is the one place where parsing
+leaves the JVM. Members stay in their payload's row, and nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -48,8 +48,8 @@ _UNREADABLE = (
 def with_members(payloads: DataFrame, holds_xml: str, may_be_archive: str) -> DataFrame:
     """Add `members` to the payloads that hold XML: an archive's XML files, or the body as one nameless member.
 
-    Each member has its `bytes`, a `problem` that is null, 'corrupt' or 'no_data', and the provider's `reason` for having
-    no data. A broken archive gets null.
+    Each member has its `bytes`, a `problem` that is null, 'corrupt' or 'no_data', and the provider's `reason` for
+    having no data. A broken archive gets null.
     """
     inspect = F.arrow_udf(inspect_bodies, _MEMBERS_SCHEMA)
     opened = payloads.withColumn("_found", inspect(F.expr(f"IF({holds_xml}, content, NULL)"), F.expr(may_be_archive)))

@@ -47,7 +47,8 @@ class StoredOutageCounts:
             events.count()
             self._events.append_once(events, batch_id)
             counts = self._counts(self._events.read().join(events, "area", "left_semi"))
-            self.table.upsert(counts.join(covered_days(events, "area", *self._range), _AREA_DAY, "left_semi"), _AREA_DAY)
+            changed = covered_days(events, "area", *self._range)
+            self.table.upsert(counts.join(changed, _AREA_DAY, "left_semi"), _AREA_DAY)
 
     def _counts(self, events: DataFrame) -> DataFrame:
         return aggregate(covered_days(events, "area", *self._range), _AREA_DAY, f"int(count(*)) AS {OUTAGE_COUNT}")
