@@ -21,7 +21,7 @@ def plain_chats(rows, max_turns: int = 256) -> dict:
         for segment, dialogue in enumerate(batched(sorted(turns), max_turns)):
             for perspective in {speaker for _, _, speaker, _ in dialogue} - {"system"} or {None}:
                 roles = {"system": "system", perspective: "assistant"}
-                lines = [(roles.get(speaker, f"user name={speaker}"), f"{text}<|im_end|>") for *_, speaker, text in dialogue]
+                lines = [(roles.get(name, f"user name={name}"), f"{text}<|im_end|>") for *_, name, text in dialogue]
                 text = "".join(f"<|im_start|>{role}\n{body}\n" for role, body in lines)
                 chats[conv_id, segment, perspective] = (text, [body for role, body in lines if role == "assistant"])
     return chats
@@ -35,7 +35,8 @@ def chats_of(rendered) -> dict:
 
 
 def test_three_speakers_give_three_examples(spark):
-    rows = [(1, 0, "system", "Be brief."), (1, 1, "ana", "Hi 😀"), (1, 2, "bo", "Hej"), (1, 3, "cy", "Yo"), (1, 4, "bo", "Bye")]
+    said = [("system", "Be brief."), ("ana", "Hi 😀"), ("bo", "Hej"), ("cy", "Yo"), ("bo", "Bye")]
+    rows = [(1, turn, *utterance) for turn, utterance in enumerate(said)]
     rendered = render_chats(rotate_perspectives(table(spark, rows[::-1], TURNS)))
     assert not runs_python(rendered)
     chats = chats_of(rendered)

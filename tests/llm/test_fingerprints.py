@@ -43,7 +43,8 @@ def test_every_level_is_cut_by_coin_tossing_and_named_by_content(spark):
 def test_a_passage_keeps_its_interior_signatures_at_any_offset(spark):
     passage = prose(0, 600)
     docs = table(spark, [(shift, prose(shift, 99)[:shift] + passage + prose(-shift, 9)) for shift in (1, 2, 7, 333)])
-    interior = phrase_signatures(docs, 1).where(f"level <= 3 AND start > doc_id + 400 AND end < doc_id + {len(passage) - 400}")
+    within = f"start > doc_id + 400 AND end < doc_id + {len(passage) - 400}"
+    interior = phrase_signatures(docs, min_phrase_bytes=1).where(f"level <= 3 AND {within}")
     places = bag(interior.selectExpr("start - doc_id", "end - doc_id", "signature").toDF("start", "end", "signature"))
     assert len(places) > 1000
     assert set(places.values()) == {4}
@@ -52,7 +53,8 @@ def test_a_passage_keeps_its_interior_signatures_at_any_offset(spark):
 def test_likeness_follows_the_shared_share(spark):
     text, other = prose(1, 2000), prose(2, 2000)
     variants = [text, "shifted " + text, text[:7500] + other[:7500], other, None]
-    pairs = spark.createDataFrame([(text, variant) for variant in variants] + [(None, ""), ("a", "b")], "a string, b string")
+    rows = [(text, variant) for variant in variants] + [(None, ""), ("a", "b")]
+    pairs = spark.createDataFrame(rows, "a string, b string")
     scores = [row[0] for row in pairs.select(likeness(fingerprint(F.col("a")), fingerprint(F.col("b")))).collect()]
     same, shifted, half, unrelated, *edge_cases = scores
     assert same == 1 and shifted > 0.9 and 0.2 < half < 0.47 and unrelated < 0.03

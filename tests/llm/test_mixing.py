@@ -93,4 +93,5 @@ def test_empty_table(spark):
 
 
 def test_sample_corpus(spark, sample_dir):
-    assert_plan(queries.source_mix(spark, sample_dir).collect(), queries.read_table(spark, sample_dir, "documents").collect())
+    documents = queries.read_table(spark, sample_dir, "documents").collect()
+    assert_plan(queries.source_mix(spark, sample_dir).collect(), documents)

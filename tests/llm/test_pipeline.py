@@ -33,7 +33,7 @@ def test_each_stage_removes_its_own_cases_and_the_shards_hold_the_mix(spark, fol
     for name, stage in corpus_pipeline.STAGES[:-1]:
         steps.append(materialize(stage(spark, steps[-1], folder), name))
         assert steps[-1].dtypes == steps[0].dtypes
-    raw, civil, distinct, clean, mixed = (Counter(row.doc_id for row in step.select("doc_id").collect()) for step in steps)
+    raw, civil, distinct, clean, mixed = (Counter(row.doc_id for row in step.collect()) for step in steps)
     assert raw - civil == Counter([TOXIC])
     assert civil - distinct == Counter([COPY, NEAR_COPY, 2, 3, None, 5, 2**62])
     assert distinct - clean == Counter([LEAK])

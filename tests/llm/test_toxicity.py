@@ -66,7 +66,8 @@ def test_unknown_insults_are_learned_as_a_stem(spark):
     model = fit_toxicity(docs, table(spark, [(doc_id, int(doc_id % 5 == 0)) for doc_id in range(150)], LABELS))
     assert model.insult_stems == ("grumb",)
     assert set(bag(score_toxicity(docs, model).where("predicted = 1"), "doc_id")) == {(at,) for at in range(0, 300, 5)}
-    assert drop_toxic(table(spark, [(0, "You are not grumbly."), (1, "You grumbly grumbler!")]), model).first().doc_id == 0
+    unseen = table(spark, [(0, "You are not grumbly."), (1, "You grumbly grumbler!")])
+    assert bag(drop_toxic(unseen, model), "doc_id") == {(0,): 1}
 
 
 def test_held_out_accuracy_on_the_sample(spark):
@@ -83,7 +84,8 @@ def test_held_out_accuracy_on_the_sample(spark):
 def test_held_out_labels_are_never_learned_from(spark, sample_dir, tmp_path):
     queries.read_table(spark, sample_dir, "documents").write.parquet(f"{tmp_path}/documents.parquet")
     flipped = F.when(queries.is_held_out(F.col("doc_id")), 1 - F.col("toxic")).otherwise(F.col("toxic"))
-    queries.read_table(spark, sample_dir, "labels").withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = queries.read_table(spark, sample_dir, "labels")
+    labels.withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     assert queries.toxicity_model(spark, str(tmp_path)) == queries.toxicity_model(spark, sample_dir)
 
 

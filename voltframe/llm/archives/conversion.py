@@ -185,7 +185,8 @@ def _info_record(capture: _Capture, file_name: str) -> bytes:
 
 
 def _capture_record(capture: _Capture, info_id: str, original: dict | None) -> bytes:
-    legacy = {name: value for name, value in capture.record.fields.items() if value not in (NO_ADDRESS, NO_TYPE, NO_VALUE)}
+    placeholders = (NO_ADDRESS, NO_TYPE, NO_VALUE)
+    legacy = {name: value for name, value in capture.record.fields.items() if value not in placeholders}
     fields = {
         "WARC-Type": "response" if capture.http_head else "resource",
         "WARC-Record-ID": capture.record_id,

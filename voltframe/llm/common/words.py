@@ -15,7 +15,7 @@ _UNSPACED_SCRIPTS = r"[\p{Han}\p{Hiragana}\p{Katakana}]"
 
 
 class WordHasher:
-    """A word is a run of letters and digits in any case, or one character of a script that is written without spaces."""
+    """A word is a run of letters and digits in any case, or one character of a script written without spaces."""
 
     def __init__(self) -> None:
         self._classes = np.zeros(_CODE_POINTS, np.uint8)

@@ -69,7 +69,9 @@ class OverlapSettings:
         return all(any(not mask & pattern for mask in placed) for pattern in patterns)
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, settings: OverlapSettings = OverlapSettings()) -> DataFrame:
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, settings: OverlapSettings = OverlapSettings()
+) -> DataFrame:
     """(doc_id, contaminated, n_overlap_words, item_ids, overlaps) for every row, against (item_id, text).
 
     Words are runs of letters and digits, compared without regard to case or to what stands between them. `overlaps`
@@ -96,7 +98,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, settings: OverlapS
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: OverlapSettings = OverlapSettings()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, settings: OverlapSettings = OverlapSettings()
+) -> DataFrame:
     """The rows that `find_contamination` finds clean, unchanged."""
     key = unused_name(docs, "key")
     contaminated = _verified_hits(docs, benchmark, settings).select(F.col("key").alias(key)).distinct()
@@ -163,7 +167,9 @@ def _seeds(settings: OverlapSettings, bloom: Broadcast | None = None) -> Column:
     return F.arrow_udf(seeds, _SEEDS)(F.make_valid_utf8("text"))
 
 
-def _seed_lists(words: np.ndarray, offsets: np.ndarray, settings: OverlapSettings, bloom: np.ndarray | None) -> pa.Array:
+def _seed_lists(
+    words: np.ndarray, offsets: np.ndarray, settings: OverlapSettings, bloom: np.ndarray | None
+) -> pa.Array:
     found = []
     for mask in settings.masks:
         hashes = np.full(max(len(words) - len(mask) + 1, 0), int(mask, 2), np.uint64)

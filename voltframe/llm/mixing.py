@@ -123,4 +123,5 @@ def _budgets(sources: DataFrame, weights: DataFrame, settings: MixSettings) -> D
 
     target = F.least("limit", level * F.col("weight"))
     budget = F.least(F.round(target).cast("long"), F.floor("limit"))
-    return materialize(sources.select("origin", "source_size", target.alias("target"), budget.alias("budget")), "budgets")
+    budgets = sources.select("origin", "source_size", target.alias("target"), budget.alias("budget"))
+    return materialize(budgets, "budgets")

@@ -2,8 +2,9 @@
 
 Two 64-bit fingerprints that differ in at most d bits differ in at most d of their 8 bytes, so they share at least
 8 - d (position, byte) terms. Distinct fingerprints are posted under their terms. Within a posting list, the shared
-terms of each pair are tallied, the pairs that reach 8 - d are verified bit by bit, and a spanning forest of the verified
-links leaves the task. Copies never enter the index more than once, and no list is capped: see `_posting_lists`.
+terms of each pair are tallied, the pairs that reach 8 - d are verified bit by bit, and a spanning forest of the
+verified links leaves the task. Copies never enter the index more than once, and no list is capped: see
+`_posting_lists`.
 """
 
 from __future__ import annotations

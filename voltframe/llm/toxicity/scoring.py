@@ -1,4 +1,4 @@
-"""Scores of whole documents from the weights of their matched clauses. Only the text is read, and nothing is shuffled."""
+"""Scores of whole documents from their matched clauses. Only the text is read, and nothing is shuffled."""
 
 from __future__ import annotations
 
