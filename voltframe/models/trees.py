@@ -107,17 +107,14 @@ def _grow(codes: np.ndarray, residual: np.ndarray, sampled: np.ndarray, settings
 def _left_totals(cells: np.ndarray, node: np.ndarray, residual: np.ndarray, nodes: int, bins: int) -> np.ndarray:
     """Residual sum and row count to the left of every cut of every node: shape (2, nodes, features * bins).
 
-    One pass yields both, as every row adds an offset that dwarfs any sum of residuals.
+    One pass yields both, as the real and the imaginary part of a sum.
     """
     features = cells.shape[1]
-    offset = 4 * np.abs(residual).sum() + 1
     cells += (node * (features * bins))[:, None]
-    mixed = np.bincount(cells.ravel(), (residual + offset).repeat(features), nodes * features * bins)
-    totals = np.empty((2, len(mixed)), np.float32)
-    totals[1] = counts = np.rint(mixed * (1 / offset))
-    totals[0] = mixed - counts * offset
-    running_sum = (np.arange(bins)[:, None] <= np.arange(bins)).astype(np.float32)
-    return (totals.reshape(-1, bins) @ running_sum).reshape(2, nodes, -1)
+    totals = np.zeros(nodes * features * bins, np.complex64)
+    np.add.at(totals, cells.ravel(), (residual + 1j).astype(np.complex64).repeat(features))
+    totals = totals.reshape(-1, bins).cumsum(axis=1).reshape(nodes, -1)
+    return np.stack([totals.real, totals.imag])
 
 
 def _best_cuts(left: np.ndarray, settings: TreeSettings) -> tuple[np.ndarray, np.ndarray]:
