@@ -117,6 +117,7 @@ def _verified_hits(docs: DataFrame, benchmark: DataFrame, settings: OverlapSetti
     )
     test = materialize(test, "benchmark-seeds")
     training = docs.select(document_key().alias("key"), _seeds(settings, _bloom_filter(test)).alias("seeds"))
+    # For a bare column the optimizer would add a check of its size, and with it a second pass over the texts.
     hits = training.select("key", F.inline(F.coalesce("seeds", F.array()))).join(test, "seed")
 
     # Where either text has no word the cost is null, and so is the cost of every window across that place.

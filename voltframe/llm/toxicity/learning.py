@@ -36,7 +36,7 @@ def fit_toxicity(
     rows with a repeated id, the smallest text is the example. Without examples, `prior` comes back unchanged.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
-    sample = known.agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    sample = known.agg(F.max(F.col("toxic").cast("boolean").cast("int")).alias("toxic"))
     sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     labelled = labelled.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
