@@ -17,7 +17,6 @@ tasks as their number calls for.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -26,9 +25,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltframe.llm.common.arrays import joined_bytes
-from voltframe.llm.repeats.exchange import PARCELS, answer_parcels, each_row, pack_parcels, unpack_parcels
+from voltframe.llm.repeats.exchange import (
+    PARCELS,
+    answer_parcels,
+    count_targets,
+    each_row,
+    pack_parcels,
+    unpack_parcels,
+)
 from voltframe.llm.repeats.suffix_order import RANK_BYTES, DirectOrder, MergeOrder, gather_symbols, next_sampled
-from voltframe.session import shuffle_partitions
 from voltframe.workspace import Materializer, temporary_tables
 
 OFFSET = np.dtype("<u4")
@@ -36,8 +41,6 @@ OFFSET = np.dtype("<u4")
 _RANK = np.dtype([("offset", OFFSET), ("slot", ">u4"), ("place", ">u4")])
 _MAX_DIRECT_DEPTH = 4
 _MAX_SELF_NAMED_BYTES = 9
-_RANGE_RECORDS = 1 << 18
-_RANGES_PER_PARTITION = 4
 _SAMPLES_PER_RANGE = 32
 # Bounds what is collected and broadcast, to about 160 MB. Beyond it ranges grow; no record is ever left out.
 _MAX_SAMPLES = 1 << 21
@@ -207,8 +210,7 @@ def _targets(block: int, records: np.ndarray, slots: np.ndarray, splitters: _Spl
 
 def _choose_splitters(level: _Level, order: DirectOrder | MergeOrder) -> _Splitters:
     """Evenly spaced prefixes of a random sample, each represented by its earliest occurrence in the sample."""
-    decode, spark = level.decode, level.rows.sparkSession
-    ranges = max(ceil(level.size / _RANGE_RECORDS), _RANGES_PER_PARTITION * shuffle_partitions(spark))
+    decode, ranges = level.decode, count_targets(level.rows.sparkSession, level.size)
     rate = min(ranges * _SAMPLES_PER_RANGE, _MAX_SAMPLES) / max(level.size, 1)
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,15 +7,27 @@ A Spark row per suffix would cost several times the suffix itself. So a row is a
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from voltframe.llm.common.arrays import joined_bytes, run_starts, split_bytes
+from voltframe.session import shuffle_partitions
 
 PARCELS = "source long, target long, records binary"
 
+_MIN_TARGET_RECORDS, _MAX_TARGET_RECORDS = 1 << 15, 1 << 18
+# Targets are hashed to partitions, so it takes several per partition to fill these evenly.
+_TARGETS_PER_PARTITION = 4
+
+
+def count_targets(spark: SparkSession, records: float) -> int:
+    """Over how many targets to deal records: enough to bound each and use all partitions, but none nearly empty."""
+    even = min(_TARGETS_PER_PARTITION * shuffle_partitions(spark), records / _MIN_TARGET_RECORDS)
+    return ceil(max(even, records / _MAX_TARGET_RECORDS, 1))
+
 
 def pack_parcels(source: int, targets: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
     """One parcel for each distinct target, which holds that target's records in their given order."""

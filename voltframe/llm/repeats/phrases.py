@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import pairwise
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltframe.llm.common.arrays import SpanHasher, joined_bytes, merge_ranges, run_starts
-from voltframe.llm.repeats.exchange import PARCELS, answer_parcels, pack_parcels, unpack_parcels
-from voltframe.session import shuffle_partitions
+from voltframe.llm.repeats.exchange import PARCELS, answer_parcels, count_targets, pack_parcels, unpack_parcels
 
 _UNDECIDED, COPY, TO_SORT = range(3)
 
@@ -32,8 +30,6 @@ _WINDOWS = [("offset", "<u4"), ("windows", "u1"), ("state", "u1")]
 _VERDICT = np.dtype(_WINDOWS)
 _PHRASE = np.dtype([("anchor", "<u4"), ("digest", "<u8"), *_WINDOWS])
 _MAX_PHRASE_WINDOWS = 128
-_BUCKET_PHRASES = 1 << 18
-_BUCKETS_PER_PARTITION = 4
 # A block sends this many distinct phrases of one anchor to that anchor's bucket, which is enough to show it is shared.
 _WITNESSES = 8
 
@@ -45,7 +41,7 @@ def classify_windows(corpus: DataFrame, length: int) -> DataFrame:
     """
     span = min(length // 3 + 1, _MAX_PHRASE_WINDOWS)
     phrases = 2 * (corpus.agg(F.sum("size")).first()[0] or 0) / (span + 1)
-    buckets = max(ceil(phrases / _BUCKET_PHRASES), _BUCKETS_PER_PARTITION * shuffle_partitions(corpus.sparkSession))
+    buckets = count_targets(corpus.sparkSession, phrases)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = SpanHasher()
