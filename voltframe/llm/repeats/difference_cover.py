@@ -10,8 +10,8 @@ Only the first `depth` symbols of a suffix matter, and a name stands for three,
 whatever the text. Triples of up to nine bytes are already their own shortest names and need no sort.
 
 Every sort spans the whole corpus: it is a sample sort with one Spark shuffle to the ranges of the order and one back to
-the blocks. A prefix so frequent that it becomes a splitter needs no sorting at all, so its copies are dealt over as many
-tasks as their number calls for.
+the blocks. A prefix so frequent that it becomes a splitter needs no sorting at all, so its copies are dealt over as
+many tasks as their number calls for.
 """
 
 from __future__ import annotations
@@ -56,7 +56,7 @@ class _Block(NamedTuple):
 
 
 class _Level(NamedTuple):
-    """The text at one level. `decode` makes a `_Block` of a row, and `size` estimates the number of suffixes to sort."""
+    """The text at one level. `decode` makes a `_Block` of a row; `size` estimates the number of suffixes to sort."""
 
     rows: DataFrame
     decode: Callable[[dict], _Block]

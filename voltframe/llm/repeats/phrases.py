@@ -1,4 +1,4 @@
-"""Pre-aggregation for the suffix array: a dictionary of overlapping phrases, as in prefix-free parsing (Boucher et al.).
+"""Pre-aggregation for the suffix array: a dictionary of overlapping phrases, as in prefix-free parsing.
 
 A window is the string of `length` bytes at some offset, and its anchor is its substring of about two thirds that length
 with the lowest hash. Consecutive windows that have the same anchor in the same place form a phrase. Equal windows have
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltframe.llm.common.arrays import SpanHasher, joined_bytes, merge_ranges, run_starts
+from voltframe.llm.common.arrays import SpanHasher, joined_bytes, merge_ranges, run_starts, scramble
 from voltframe.llm.repeats.exchange import PARCELS, answer_parcels, count_targets, pack_parcels, unpack_parcels
 
 _UNDECIDED, COPY, TO_SORT = range(3)
@@ -52,7 +52,8 @@ def classify_windows(corpus: DataFrame, length: int) -> DataFrame:
                 copies, ordinals, _ = _compare(phrases)
                 phrases["state"] = np.select([copies, ordinals >= _WITNESSES], [COPY, TO_SORT], _UNDECIDED)
                 # What the block could decide by itself is dealt evenly, so a frequent anchor doesn't fill one bucket.
-                keys = np.where(phrases["state"] == _UNDECIDED, anchors >> 32, phrases["offset"] >> 10)
+                anywhere = scramble(blocks[first : first + 1].view(np.uint64)) + (phrases["offset"] >> 14)
+                keys = np.where(phrases["state"] == _UNDECIDED, anchors >> 32, anywhere)
                 yield pack_parcels(blocks[first], (keys % buckets).astype(np.min_scalar_type(buckets)), phrases)
 
     verdicts = answer_parcels(corpus.select("block", "offset", "text").mapInArrow(deal, PARCELS), _PHRASE, _decide)

@@ -48,7 +48,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, block_bytes: int = 2 << 2
 
     A null text is empty. Null ids come last. Rows with the same id are documents of their own, in an order fixed by
     their texts, so of a repeated row one stays. `block_bytes` sets how much text a task holds at once, apart from
-    longer documents, and never changes the result.
+    longer documents, and never changes the result. The call runs all but the last step, and changes a few of the
+    session's Parquet, Arrow and shuffle settings until it returns.
     """
     if length < 1:
         raise ValueError("length must be positive")
