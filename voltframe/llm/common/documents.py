@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# With nullable fields, as a key has after it was stored. Joining keys of two types would cost a second shuffle.
+KEY_TYPE = "struct<no_id: boolean, doc_id: long, text_hash: long>"
+
 
 def document_key() -> Column:
     """A narrow join key that is never null, and equal for rows with the same `doc_id` and `text`.
 
     Keys sort by id, null ids last, and then by a hash of the text.
     """
-    return F.struct(
-        F.col("doc_id").isNull().alias("no_id"),
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.xxhash64("text").alias("text_hash"),
-    )
+    return F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text")).cast(KEY_TYPE)
+
+
+def one_row_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """Any one of the rows with each key. Repeats go before the shuffle, which a join on the key can then reuse."""
+    copy = unused_name(rows, "copy")
+    numbered = rows.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+    return numbered.where(F.col(copy) == 1).drop(copy)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

@@ -11,10 +11,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltframe.llm.common.documents import document_key, unused_name
+from voltframe.llm.common.documents import KEY_TYPE, document_key, one_row_per_key, unused_name
 from voltframe.llm.common.prefix_sums import with_sums_before
 from voltframe.workspace import materialize
 
@@ -63,27 +63,22 @@ def mix_documents(docs: DataFrame, weights: DataFrame, settings: MixSettings = M
     The one document on which a source's budget ends is cut after its last word taken, and `n_chars`, if there is such
     a column, follows. Documents without words add nothing and are left out.
     """
-    key, copy, use, words = (unused_name(docs, name) for name in ("key", "copy", "use", "words"))
+    key, use, words = (unused_name(docs, name) for name in ("key", "use", "words"))
     taken = _plan(docs, weights, settings).where("taken > 0")
     epochs = F.expr("transform(sequence(0L, taken - 1, size), before -> least(size, taken - before))")
     uses = taken.select(F.col("key").alias(key), F.struct("size", epochs.alias("epochs")).alias(use))
-    rows = (
-        docs.withColumn(key, _row_key())
-        .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-        .where(F.col(copy) == 1)
-        .join(uses, key)
-        .withColumn(words, F.explode(F.col(use)["epochs"]))
-    )
+    rows = one_row_per_key(docs.withColumn(key, _row_key()), key).join(uses, key)
+    rows = rows.withColumn(words, F.explode(F.col(use)["epochs"]))
     is_cut = F.col(words) < F.col(use)["size"]
     beginning = F.array_join(F.slice(F.split("text", _WORD_END), 1, F.col(words).cast("int")), "")
     rows = rows.withColumn("text", F.when(is_cut, beginning).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         rows = rows.withColumn("n_chars", F.when(is_cut, F.char_length("text")).otherwise(F.col("n_chars")))
-    return rows.drop(key, copy, use, words)
+    return rows.drop(key, use, words)
 
 
 def _row_key() -> Column:
-    return F.struct("source", document_key().alias("document"))
+    return F.struct("source", document_key()).cast(f"struct<source: string, document: {KEY_TYPE}>")
 
 
 def _plan(docs: DataFrame, weights: DataFrame, settings: MixSettings) -> DataFrame:

@@ -15,13 +15,13 @@ from itertools import batched, islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from voltframe.llm.common.arrays import text_slices
 from voltframe.llm.common.components import connected_components, local_roots
-from voltframe.llm.common.documents import document_key, unused_name
+from voltframe.llm.common.documents import document_key, one_row_per_key, unused_name
 from voltframe.workspace import materialize
 
 _BYTES = 8
@@ -68,14 +68,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each component, with all its columns: that of the smallest id, once even if it is repeated."""
     _, leaders = _components(docs, shingle_words, max_distance, max_list)
-    key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
-    return (
-        docs.withColumn(key, document_key())
-        .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-        .where(F.col(copy) == 1)
-        .join(leaders.select(F.col("leader").alias(key)), key, "left_semi")
-        .drop(key, copy)
-    )
+    key = unused_name(docs, "key")
+    distinct = one_row_per_key(docs.withColumn(key, document_key()), key)
+    return distinct.join(leaders.select(F.col("leader").alias(key)), key, "left_semi").drop(key)
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int = 4, max_list: int = 2048) -> DataFrame:
