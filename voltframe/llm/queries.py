@@ -35,10 +35,18 @@ SOURCE_WEIGHT_CYCLE = (1, 2, 3)
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    """One table of the folder."""
+    """One table of the folder.
+
+    Unless the session says otherwise, texts will go to Python in batches of 8 MB. Each task holds several copies of a
+    batch outside the heap, and Spark's default is eight times that.
+    """
     use_local_defaults(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 

@@ -105,6 +105,7 @@ def _encoded_runs(
             run_ids = pa.concat_arrays([doc_ids[: len(texts)]])
             yield run_ids, np.diff(offsets) + 1, np.insert(ids, offsets[1:], end_id)
             doc_ids = doc_ids[len(texts) :]
+            pa.default_memory_pool().release_unused()
 
 
 def _documents(shard: ShardReader, shard_start: int, with_ids: bool) -> Iterator[pa.RecordBatch]:

@@ -39,7 +39,7 @@ SEED_TOKENS = {
     SENTENCE_END: ". ! ?",
 }
 
-_MAX_REMEMBERED = 500_000
+_MAX_REMEMBERED = 250_000
 
 
 class TokenKinds(dict):
