@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import cached_property
-from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,10 @@ from voltframe.llm.common.arrays import text_slices
 _IDS = pa.list_(pa.uint32())
 _MAX_KNOWN_WORDS = 2_000_000
 _MAX_KNOWN_BYTES = 96 << 20
+# A plain word consists of Latin letters, and at most one punctuation mark after them.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x130))))
+_MARKS = ".,;:!?"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]?)")
 _PROBE = " It's  A\ttest,\r\nof 12 wörds\x0b\x0cand \N{COMBINING ACUTE ACCENT} ΟΔΟΣ 's 漢字. "
 
 
@@ -57,30 +61,47 @@ class TextEncoder:
         return self._ids(_PROBE) == [token for word in _PROBE.split() for token in self._ids(word)]
 
     @cached_property
-    def _keeps_plain_words(self) -> bool:
-        """Whether words of the letters a to z reach the model as they are, so that the steps before it can be skipped."""
-        tokenizer, word = self._tokenizer, ascii_lowercase * 4
-        normal = tokenizer.normalizer.normalize_str(word) if tokenizer.normalizer else word
-        pieces = tokenizer.pre_tokenizer.pre_tokenize_str(normal) if tokenizer.pre_tokenizer else [(normal, None)]
-        added = tokenizer.get_added_tokens_decoder().values()
-        return [piece for piece, _ in pieces] == [word] and not any(token.content.isalpha() for token in added)
+    def _spelling(self) -> dict[int, str] | None:
+        """What each character of a plain word has become when it reaches the model.
+
+        The steps before the model take most of the library's time. They can be skipped for such words, unless they do
+        anything but spell each letter anew and split off the mark; then this is None.
+        """
+        spelling = {ord(character): "".join(self._pieces(character)) for character in _LETTERS + _MARKS}
+        samples = ((letters, mark) for letters in (_LETTERS, _LETTERS[::-1]) for mark in _MARKS)
+        if any(self._pieces("".join(parts)) != [part.translate(spelling) for part in parts] for parts in samples):
+            return None
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        return spelling if all(token.content.strip(_LETTERS + _MARKS) for token in added) else None
+
+    def _pieces(self, text: str) -> list[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         if len(self._words) > _MAX_KNOWN_WORDS or self._words.nbytes + self._word_ids.nbytes > _MAX_KNOWN_BYTES:
             # Words are listed as first seen, so the frequent ones are at the front.
             kept = len(self._words) // 2
             self._words, self._word_ids = self._words[:kept], self._word_ids[:kept]
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        word_ids = pa.concat_arrays([self._word_ids, self._encode_each(numbered.dictionary[known:])])
-        self._words, self._word_ids = numbered.dictionary, word_ids
-        return word_ids.take(numbered.indices[known:])
+        numbered = words.dictionary_encode()
+        # The known words probe the smaller hash table of those at hand; an absent one lands in a spare last place.
+        found = pc.index_in(self._words, numbered.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(numbered.dictionary) + 1, -1)
+        places[found] = np.arange(len(found))
+        new = np.flatnonzero(places[:-1] < 0)
+        places[new] = len(found) + np.arange(len(new))
+        new_words = numbered.dictionary.take(new)
+        word_ids = pa.concat_arrays([self._word_ids, self._encode_each(new_words)])
+        self._words, self._word_ids = pa.concat_arrays([self._words, new_words]), word_ids
+        return word_ids.take(places[numbered.indices.to_numpy()])
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         parts = (pa.array([self._ids(text) for text in part.to_pylist()], _IDS) for part in text_slices(texts, 1 << 16))
         return pa.concat_arrays([pa.array([], _IDS), *parts])
 
     def _ids(self, text: str) -> list[int]:
-        if text.isascii() and text.isalpha() and text.islower() and self._keeps_plain_words:
-            return [token.id for token in self._tokenizer.model.tokenize(text)]
+        if self._spelling and (word := _PLAIN_WORD.fullmatch(text)):
+            tokenize = self._tokenizer.model.tokenize
+            return [token.id for part in word.groups() if part for token in tokenize(part.translate(self._spelling))]
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
