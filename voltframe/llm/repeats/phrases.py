@@ -34,10 +34,11 @@ _MAX_PHRASE_WINDOWS = 128
 _WITNESSES = 8
 
 
-def classify_windows(corpus: DataFrame, length: int) -> DataFrame:
+def classify_windows(corpus: DataFrame, length: int, collapse_copies: bool) -> DataFrame:
     """(block, start, end, state): the ranges of window offsets that are a COPY or TO_SORT. All others are unique.
 
     `corpus` has a row (block, offset, size, text) per document, where `offset` is the text's place in its block.
+    Without `collapse_copies`, every phrase counts as different from all others, so nothing is a COPY.
     """
     span = min(length // 3 + 1, _MAX_PHRASE_WINDOWS)
     phrases = 2 * (corpus.agg(F.sum("size")).first()[0] or 0) / (span + 1)
@@ -49,11 +50,13 @@ def classify_windows(corpus: DataFrame, length: int) -> DataFrame:
             blocks, offsets = batch["block"].to_numpy(), batch["offset"].to_numpy()
             for first, end in pairwise([*np.flatnonzero(run_starts(blocks)), len(blocks)]):
                 anchors, phrases = _parse(batch["text"][first:end], offsets[first:end], length, span, hasher)
+                block_hash = scramble(blocks[first : first + 1].view(np.uint64))
+                if not collapse_copies:
+                    phrases["digest"] = block_hash + phrases["offset"]
                 copies, ordinals, _ = _compare(phrases)
                 phrases["state"] = np.select([copies, ordinals >= _WITNESSES], [COPY, TO_SORT], _UNDECIDED)
                 # What the block could decide by itself is dealt evenly, so a frequent anchor doesn't fill one bucket.
-                anywhere = scramble(blocks[first : first + 1].view(np.uint64)) + (phrases["offset"] >> 14)
-                keys = np.where(phrases["state"] == _UNDECIDED, anchors >> 32, anywhere)
+                keys = np.where(phrases["state"] == _UNDECIDED, anchors >> 32, block_hash + (phrases["offset"] >> 14))
                 yield pack_parcels(blocks[first], (keys % buckets).astype(np.min_scalar_type(buckets)), phrases)
 
     verdicts = answer_parcels(corpus.select("block", "offset", "text").mapInArrow(deal, PARCELS), _PHRASE, _decide)

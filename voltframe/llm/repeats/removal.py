@@ -38,7 +38,9 @@ _DICTIONARY = "block long, text binary, starts binary, n_starts long, origins bi
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, block_bytes: int = 2 << 20) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 100, block_bytes: int = 2 << 20, collapse_copies: bool = True
+) -> DataFrame:
     """(doc_id, n_bytes, spans, kept) for every row.
 
     Texts are UTF-8 bytes. A byte is removed if it lies in a string of `length` bytes, within its document, that also
@@ -47,9 +49,12 @@ def remove_repeats(docs: DataFrame, length: int = 100, block_bytes: int = 2 << 2
     `make_valid_utf8` turns it into text.
 
     A null text is empty. Null ids come last. Rows with the same id are documents of their own, in an order fixed by
-    their texts, so of a repeated row one stays. `block_bytes` sets how much text a task holds at once, apart from
-    longer documents, and never changes the result. The call runs all but the last step, and changes a few of the
-    session's Parquet, Arrow and shuffle settings until it returns.
+    their texts, so of a repeated row one stays.
+
+    Neither of the last two arguments changes the result. `block_bytes` sets how much text a task holds at once, apart
+    from longer documents. Without `collapse_copies`, every copy of a phrase is sorted too: several times the work, but
+    no removal then rests on a hash. The call runs all but the last step, and changes a few of the session's Parquet,
+    Arrow and shuffle settings until it returns.
     """
     if length < 1:
         raise ValueError("length must be positive")
@@ -63,7 +68,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, block_bytes: int = 2 << 2
 
     with sql_settings(spark, _STEP_SETTINGS), temporary_tables(spark) as store:
         corpus = materialize(_lay_out(docs, block_bytes), "corpus")
-        windows = store(classify_windows(corpus, length), "windows")
+        windows = store(classify_windows(corpus, length, collapse_copies), "windows")
         to_sort = windows.where(F.col("state") == TO_SORT)
         dictionary = store(_by_block(corpus, to_sort).applyInArrow(extract, _DICTIONARY), "dictionary")
         with sql_settings(spark, _BLOCK_ROW_SETTINGS):
