@@ -36,7 +36,7 @@ def fan_out(series: DataFrame, links: DataFrame, on: str) -> DataFrame:
     A plain join would produce all copies of a popular series in one task, and adaptive execution would not notice,
     as the skew is in the join's output. So the links to such a series are split by zone.
     """
-    return salted_join(links, series, [on]).drop(on)
+    return salted_join(links, series, [on]).select([name for name in (*series.columns, *links.columns) if name != on])
 
 
 def salted_join(
