@@ -2,20 +2,54 @@
 
 from __future__ import annotations
 
+import io
 import re
 import zlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import BinaryIO
 
+from voltframe.task_files import open_seekable
+
 _MAX_LINE_BYTES = 1 << 24
 _READ_BYTES = 1 << 24
 _HEADER_END = re.compile(rb"\r?\n\r?\n")
+_FOLD = re.compile(r"\n[ \t]+")
+_UNSAFE_IN_URL = re.compile(r"[\x00-\x20\x7f]")
+_FILE_BUFFER_BYTES = 1 << 20
 _GZIP_WINDOW = 31
+# Small, because zlib copies the input that is left at the end of each member. A step inflates to 8 MB at most.
+_GZIP_STEP_BYTES = 1 << 13
 
 
 class DamagedArchive(ValueError):
     """A file doesn't follow its format from some point on."""
 
 
+class _ChunkStream(io.RawIOBase):
+    """Consecutive pieces of bytes as a file."""
+
+    def __init__(self, chunks: Iterator[bytes]) -> None:
+        self._chunks = filter(None, chunks)
+        self._unread = memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        unread = self._unread or memoryview(next(self._chunks, b""))
+        size = min(len(buffer), len(unread))
+        buffer[:size], self._unread = unread[:size], unread[size:]
+        return size
+
+
+@contextmanager
+def open_archive(uri: str) -> Iterator[BinaryIO]:
+    """Read a file from start to end, decompressing it if its name ends in .gz."""
+    with io.BufferedReader(open_seekable(uri), _FILE_BUFFER_BYTES) as file:
+        yield io.BufferedReader(_ChunkStream(_inflate_members(file))) if uri.endswith(".gz") else file
+
+
 def next_line(stream: BinaryIO) -> bytes:
     """The next line that isn't blank, without its line end; empty at the end of the stream."""
     while line := stream.readline(_MAX_LINE_BYTES):
@@ -47,8 +81,8 @@ def split_http(block: bytes) -> tuple[bytes, bytes]:
 
 def header_fields(head: bytes) -> dict[str, str]:
     """The `Name: value` lines of a head by lower-case name, with folded lines joined. The last of a name counts."""
-    lines = re.sub(r"\r?\n[ \t]+", " ", head.decode(errors="replace")).split("\n")
-    fields = (line.partition(":") for line in lines)
+    lines = _FOLD.sub(" ", head.decode(errors="replace").replace("\r\n", "\n")).split("\n")
+    fields = [line.partition(":") for line in lines]
     return {name.strip().lower(): value.strip() for name, colon, value in fields if colon}
 
 
@@ -59,4 +93,19 @@ def gzip_member(record: bytes, level: int) -> bytes:
 
 def escape_url(url: str) -> str:
     """Percent-encode the spaces and control characters that would break a header line."""
-    return re.sub(r"[\x00-\x20\x7f]", lambda match: f"%{ord(match[0]):02X}", url)
+    return _UNSAFE_IN_URL.sub(lambda match: f"%{ord(match[0]):02X}", url)
+
+
+def _inflate_members(file: BinaryIO) -> Iterator[bytes]:
+    """The content of any number of gzip members, which may be padded with zeros."""
+    member = None
+    while step := file.read(_GZIP_STEP_BYTES):
+        while step := step if member else step.lstrip(b"\0"):
+            member = member or zlib.decompressobj(_GZIP_WINDOW)
+            try:
+                yield member.decompress(step)
+            except zlib.error as error:
+                raise DamagedArchive(f"not valid gzip: {error}") from error
+            step, member = member.unused_data, None if member.eof else member
+    if member:
+        raise DamagedArchive("the file ends inside a gzip member")

@@ -7,10 +7,8 @@ shuffled, and a task holds one record at a time.
 
 from __future__ import annotations
 
-import gzip
 import posixpath
 import re
-import zlib
 from collections.abc import Iterator
 from datetime import datetime
 from itertools import batched
@@ -24,9 +22,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from voltframe.files import Folder
 from voltframe.llm.archives.arc import NO_ADDRESS, NO_TYPE, NO_VALUE, ArcRecord, parse_arc
-from voltframe.llm.archives.blocks import DamagedArchive, escape_url, gzip_member, header_fields, split_http
+from voltframe.llm.archives.blocks import (
+    DamagedArchive,
+    escape_url,
+    gzip_member,
+    header_fields,
+    open_archive,
+    split_http,
+)
 from voltframe.llm.archives.warc import HTTP_RESPONSE, format_record, labelled_digest
-from voltframe.task_files import create_whole, empty_folder, list_files, open_stream
+from voltframe.task_files import create_whole, empty_folder, list_files
 from voltframe.workspace import materialize, temporary_tables
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -34,7 +39,7 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _EXTENSION_FIELDS = ("Result-code", "Checksum", "Location", "Offset", "Filename")
 _INDEX = pa.schema(
     {
-        **dict.fromkeys(("path", "record_id", "url", "date", "digest"), pa.string()),
+        **dict.fromkeys(("path", "url", "date", "digest"), pa.string()),
         **dict.fromkeys(("number", "payload_bytes"), pa.int64()),
         "http_headers": pa.map_(pa.string(), pa.string()),
     }
@@ -43,6 +48,7 @@ _REPORT = pa.schema(
     {"arc": pa.string(), "warc": pa.string(), "n_captures": pa.int64(), "n_revisits": pa.int64(), "error": pa.string()}
 )
 _INDEX_ROWS_AT_ONCE = 4096
+_ARC_DATE = re.compile(r"(\d{4})(\d\d)(\d\d)(\d\d)?(\d\d)?(\d\d)?\d*")
 
 
 class _Capture(NamedTuple):
@@ -50,7 +56,6 @@ class _Capture(NamedTuple):
 
     record: ArcRecord
     number: int
-    record_id: str
     url: str
     date: str
     http_head: bytes
@@ -86,7 +91,7 @@ def convert_arc_to_warc(
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path, revisits in (file for batch in batches for file in zip(batch["path"], batch["revisits"])):
-            originals = {revisit["number"]: revisit for revisit in revisits.as_py() or ()}
+            originals = {revisit["number"]: revisit["original"] for revisit in revisits.as_py() or ()}
             report = _convert_file(arc_folder, path.as_py(), warc_folder, originals, gzip_level)
             yield pa.RecordBatch.from_pylist([report], _REPORT)
 
@@ -102,7 +107,7 @@ def convert_arc_to_warc(
 
 def _originals(captures: DataFrame) -> DataFrame:
     """(digest, original) for the payloads that occur more than once."""
-    rank = F.struct(F.isnull("priority").alias("last"), "priority", "path", "number", "record_id", "url", "date")
+    rank = F.struct(F.isnull("priority").alias("last"), "priority", "path", "number", "url", "date")
     payloads = captures.groupBy("digest").agg(F.min(rank).alias("original"), F.count("*").alias("copies"))
     return payloads.where("copies > 1").drop("copies")
 
@@ -111,27 +116,29 @@ def _revisits_by_file(captures: DataFrame, originals: DataFrame) -> DataFrame:
     """(path, revisits): the number of each later copy in a file, with its original. The file's size bounds the list."""
     copies = captures.select("digest", "path", "number").join(originals, "digest")
     later = copies.where("path <> original.path OR number <> original.number")
-    revisit = F.struct("number", "original.record_id", "original.url", "original.date")
+    revisit = F.struct("number", F.col("original").dropFields("last", "priority").alias("original"))
     return later.groupBy("path").agg(F.collect_list(revisit).alias("revisits"))
 
 
 def _captures(arc_folder: str, path: str, errors: list[str]) -> Iterator[_Capture]:
     """A file's records up to any damage, whose description is appended to `errors`."""
     try:
-        with open_stream(path) as stream:
+        with open_archive(path) as stream:
             for number, record in enumerate(parse_arc(stream)):
                 url, date = escape_url(record.fields["URL"]), _warc_date(record.fields["Archive-date"])
                 head, payload = split_http(record.block)
-                digest = labelled_digest(payload)
-                identity = uuid5(NAMESPACE_URL, f"arc:{path.removeprefix(arc_folder)}#{number} {date} {url} {digest}")
-                yield _Capture(record, number, f"<{identity.urn}>", url, date, head, digest)
-    except (DamagedArchive, EOFError, gzip.BadGzipFile, zlib.error) as error:
+                yield _Capture(record, number, url, date, head, labelled_digest(payload))
+    except DamagedArchive as error:
         errors.append(str(error))
 
 
+def _record_id(arc_folder: str, digest: str, path: str, number: int, url: str, date: str) -> str:
+    return f"<{uuid5(NAMESPACE_URL, f'arc:{path.removeprefix(arc_folder)}#{number} {date} {url} {digest}').urn}>"
+
+
 def _warc_date(arc_date: str) -> str:
     """ISO 8601 for yyyyMMddHHmmss. Some crawlers left out the seconds or the whole time, others added fractions."""
-    if match := re.fullmatch(r"(\d{4})(\d\d)(\d\d)(\d\d)?(\d\d)?(\d\d)?\d*", arc_date):
+    if match := _ARC_DATE.fullmatch(arc_date):
         try:
             return f"{datetime(*map(int, match.groups('0'))).isoformat()}Z"
         except ValueError as error:
@@ -144,7 +151,7 @@ def _index_rows(arc_folder: str, path: str) -> Iterator[dict]:
         if not capture.record.describes_file:
             yield {
                 "path": path,
-                **{name: getattr(capture, name) for name in ("number", "record_id", "url", "date", "digest")},
+                **{name: getattr(capture, name) for name in ("number", "url", "date", "digest")},
                 "payload_bytes": len(capture.record.block) - len(capture.http_head),
                 "http_headers": header_fields(capture.http_head),
             }
@@ -157,20 +164,23 @@ def _convert_file(arc_folder: str, path: str, warc_folder: str, originals: dict[
     errors, info_id, converted = [], None, 0
     with create_whole(f"{warc_folder}/{name}") as stream:
         for capture in _captures(arc_folder, path, errors):
+            record_id = _record_id(arc_folder, capture.digest, path, capture.number, capture.url, capture.date)
             if capture.record.describes_file:
-                record, info_id = _info_record(capture, name), capture.record_id
+                record, info_id = _info_record(capture, record_id, name), record_id
             else:
-                record = _capture_record(capture, info_id, originals.get(capture.number))
+                if original := originals.get(capture.number):
+                    original = {**original, "record_id": _record_id(arc_folder, capture.digest, **original)}
+                record = _capture_record(capture, record_id, info_id, original)
                 converted += 1
             stream.write(gzip_member(record, gzip_level))
     counts = {"n_captures": converted, "n_revisits": len(originals)}
     return {"arc": path, "warc": f"{warc_folder}/{name}", **counts, "error": errors[0] if errors else None}
 
 
-def _info_record(capture: _Capture, file_name: str) -> bytes:
+def _info_record(capture: _Capture, record_id: str, file_name: str) -> bytes:
     fields = {
         "WARC-Type": "warcinfo",
-        "WARC-Record-ID": capture.record_id,
+        "WARC-Record-ID": record_id,
         "WARC-Date": capture.date,
         "WARC-Filename": file_name,
         "Content-Type": "application/warc-fields",
@@ -184,12 +194,12 @@ def _info_record(capture: _Capture, file_name: str) -> bytes:
     return format_record(fields, "".join(f"{line}\r\n" for line in lines).encode())
 
 
-def _capture_record(capture: _Capture, info_id: str, original: dict | None) -> bytes:
+def _capture_record(capture: _Capture, record_id: str, info_id: str, original: dict | None) -> bytes:
     placeholders = (NO_ADDRESS, NO_TYPE, NO_VALUE)
     legacy = {name: value for name, value in capture.record.fields.items() if value not in placeholders}
     fields = {
         "WARC-Type": "response" if capture.http_head else "resource",
-        "WARC-Record-ID": capture.record_id,
+        "WARC-Record-ID": record_id,
         "WARC-Date": capture.date,
         "WARC-Target-URI": capture.url,
         "WARC-Warcinfo-ID": info_id,

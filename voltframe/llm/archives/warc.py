@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from voltframe.llm.archives.blocks import DamagedArchive, header_fields, next_line, read_block, split_http
-from voltframe.task_files import list_files, open_stream
+from voltframe.llm.archives.blocks import DamagedArchive, header_fields, next_line, open_archive, read_block, split_http
+from voltframe.task_files import list_files
 
 HTTP_RESPONSE = "application/http; msgtype=response"
 
@@ -85,7 +85,7 @@ def read_warc(spark: SparkSession, folder: str, columns: tuple[str, ...] = tuple
 
 
 def _rows(path: str) -> Iterator[dict]:
-    with open_stream(path) as stream:
+    with open_archive(path) as stream:
         for fields, block in parse_warc(stream):
             is_http = fields.get("content-type", "").startswith("application/http")
             head, payload = split_http(block) if is_http else (b"", block)
