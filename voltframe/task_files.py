@@ -6,13 +6,10 @@ HDFS, S3, GCS or Azure.
 
 from __future__ import annotations
 
-import gzip
-import io
 import posixpath
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import BinaryIO
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -45,12 +42,10 @@ def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     return reader.load(folder).select("path")
 
 
-@contextmanager
-def open_stream(uri: str) -> Iterator[BinaryIO]:
-    """Read a file from start to end, decompressing it if its name ends in .gz."""
+def open_stream(uri: str) -> pa.NativeFile:
+    """Read a file from start to end, decompressing it if its name ends like that of a compressed one."""
     file_system, path = _locate(uri)
-    with io.BufferedReader(file_system.open_input_stream(path, compression=None), _BUFFER_BYTES) as stream:
-        yield gzip.GzipFile(fileobj=stream, mode="rb") if path.endswith(".gz") else stream
+    return file_system.open_input_stream(path, buffer_size=_BUFFER_BYTES)
 
 
 def open_seekable(uri: str) -> pa.NativeFile:
