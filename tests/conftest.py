@@ -17,9 +17,12 @@ from voltframe.workspace import materialize
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    """A session in a time zone that is neither UTC nor the market's, as no result may depend on it."""
+    """A session in a time zone that is neither UTC nor the market's, as no result may depend on it.
+
+    A task that fails gets a second attempt, as it would on a cluster.
+    """
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
