@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 from datetime import timedelta
 from itertools import groupby, pairwise
 
@@ -11,6 +12,7 @@ import pytest
 from tests import plain_readers
 from tests.support import arrow_table, assert_same_rows, at, land, read_input, tuples, write_inputs
 from voltframe.config import DEFAULTS
+from voltframe.incremental import notices
 from voltframe.incremental.loads import new_rows
 from voltframe.plans import ingestion
 from voltframe.sinks.tables import Table
@@ -114,10 +116,36 @@ def test_outages(spark, data_dir):
     assert_same_rows(ingestion.ingest_outages(spark, data_dir), expected)
 
 
-def test_malformed_members_are_reported(spark, odd_dir, tmp_path):
-    ingestion.ingest_outages(spark, odd_dir, tmp_path)
-    reported = Table(spark, tmp_path / "reports/malformed_outage_members").read()
-    assert [member_no for _, _, member_no in tuples(reported)] == [2, 1, 4]
+def test_outage_payloads_are_parsed_once_and_count_while_they_are_there(spark, tmp_path, monkeypatch):
+    def payloads(payload_id: int, start: str, end: str):
+        dates = {"start_DateAndOrTime.date": start, "end_DateAndOrTime.date": end}
+        fields = "".join(f"<{tag}>{value}</{tag}>" for tag, value in {"mRID": 1, **dates}.items())
+        request = {"source": "outages", "series": "A", "status": 200, "fetched_at": at("2025-11-01")}
+        content = f"<Doc><TimeSeries>{fields}</TimeSeries></Doc>".encode()
+        return arrow_table("payloads", [{"payload_id": payload_id, "content": content, **request}])
+
+    def counts_by_day(folder: str, config=DEFAULTS) -> list[tuple]:
+        counts = ingestion.ingest_outages(spark, str(tmp_path / folder), tmp_path / "output", config)
+        return tuples(counts.where("nuclear_outage_se3 > 0").selectExpr("day(date)", "nuclear_outage_se3"))
+
+    parsed = []
+    monkeypatch.setattr(notices, "quarantine", lambda rows, *_: parsed.append(tuples(rows.select("payload_id"))))
+    first, second = payloads(1, "2025-11-13", "2025-11-16"), payloads(2, "2025-11-14", "2025-11-15")
+    land(tmp_path / "both/payloads.parquet", first)
+    assert counts_by_day("both") == [(13, 1), (14, 1)]
+    land(tmp_path / "both/payloads.parquet", second)
+    next_week = replace(DEFAULTS, run_date=DEFAULTS.run_date + timedelta(7))
+    assert counts_by_day("both", next_week) == [(13, 1), (14, 2), (15, 2), (16, 1)]
+    assert parsed == [[(1,)], [(2,)]]
+    land(tmp_path / "one/payloads.parquet", second)
+    assert counts_by_day("one") == [(14, 1)]
+
+
+def test_malformed_members_are_reported_and_stay_so(spark, odd_dir, tmp_path):
+    for _ in range(2):
+        ingestion.ingest_outages(spark, odd_dir, tmp_path)
+        reported = Table(spark, tmp_path / "reports/malformed_outage_members").read()
+        assert [member_no for _, _, member_no in tuples(reported)] == [2, 1, 4]
 
 
 @pytest.mark.parametrize("order", [(0, 1, 0), (1, 0)])

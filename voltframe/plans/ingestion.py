@@ -2,7 +2,7 @@
 
 A history starts from the input table of the same name. Unusable payloads are quarantined with their verdict. Any job
 can be run again on the same output folder, after a stop or with more payloads, without losing or doubling a row.
-The merging jobs then parse only the payload files that are new.
+It then parses only the payload files that are new.
 """
 
 from __future__ import annotations
@@ -13,12 +13,12 @@ from voltframe.config import DEFAULTS, RunConfig
 from voltframe.features import outages, water
 from voltframe.incremental import histories
 from voltframe.incremental.histories import MergeRule, ingest
-from voltframe.sinks.reports import quarantine, report_problems
+from voltframe.incremental.notices import ingest_notices
 from voltframe.sinks.tables import store
 from voltframe.sources import csv_feeds, json_feeds, xml_feeds
-from voltframe.sources.payloads import Feed
+from voltframe.sources.payloads import ORIGIN, Feed
 from voltframe.sources.tables import open_inputs
-from voltframe.workspace import cached, concurrently, output_folder
+from voltframe.workspace import concurrently, output_folder
 
 
 def ingest_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -68,18 +68,15 @@ def ingest_reservoirs(
 def ingest_outages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, config: RunConfig = DEFAULTS
 ) -> DataFrame:
-    """Replace the daily outage counts with those of the landed notices, for every area that was asked for."""
+    """Replace the daily outage counts with those of the landed notices, for every area that was asked for.
+
+    A payload that has been taken out of the data folder no longer counts.
+    """
     output = output_folder(spark, output_dir)
-    with cached(xml_feeds.OUTAGES.screen(open_inputs(spark, data_dir).payloads)) as screened:
-        notices, areas = xml_feeds.OUTAGES.flatten(screened), screened.selectExpr("series AS area")
-        counts = outages.daily_outage_counts(notices, areas, config.history_start, config.outage_end)
-        stored, *_ = concurrently(
-            spark,
-            lambda: store(counts, f"{output}/outage_counts"),
-            lambda: quarantine(screened, output, "outages"),
-            lambda: report_problems(xml_feeds.malformed_members(screened), output, "malformed_outage_members"),
-        )
-    return stored
+    landed = xml_feeds.OUTAGES.own(open_inputs(spark, data_dir).payloads).selectExpr(*ORIGIN, "series AS area")
+    notices = ingest_notices(spark, data_dir, output).join(landed, list(ORIGIN), "left_semi")
+    counts = outages.daily_outage_counts(notices, landed, config.history_start, config.outage_end)
+    return store(counts, f"{output}/outage_counts")
 
 
 def _ingest(spark: SparkSession, data_dir: str, output_dir: str | None, feed: Feed, rule: MergeRule) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -19,13 +20,23 @@ def report(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
 
 def report_problems(rows: DataFrame, output_dir: str, name: str) -> None:
     """Store a report that ought to be empty, and log a warning if it isn't."""
-    if count := report(rows, output_dir, name).count():
-        log.warning("%s: %d; see %s/reports/%s", name.replace("_", " "), count, output_dir, name)
+    _warn_of(report(rows, output_dir, name), name, f"{output_dir}/reports/{name}")
+
+
+def add_problems(rows: DataFrame, keys: Sequence[str], output_dir: str, name: str) -> None:
+    """Like `report_problems`, for a job that sees each input once: earlier findings under other keys stay."""
+    table = Table(rows.sparkSession, f"{output_dir}/reports/{name}")
+    table.upsert(rows, keys)
+    _warn_of(table.read(), name, table.path)
 
 
 def quarantine(screened: DataFrame, output_dir: str, name: str) -> None:
     """Keep the screened payloads that aren't ok in quarantine/NAME, bodies unchanged, each once across reruns."""
     table = Table(screened.sparkSession, f"{output_dir}/quarantine/{name}")
     table.upsert(rejected(screened), ORIGIN)
-    if count := table.read().count():
-        log.warning("unusable payloads: %d; see %s", count, table.path)
+    _warn_of(table.read(), "unusable_payloads", table.path)
+
+
+def _warn_of(problems: DataFrame, name: str, path: str) -> None:
+    if count := problems.count():
+        log.warning("%s: %d; see %s", name.replace("_", " "), count, path)

@@ -35,9 +35,13 @@ class Feed:
     reading: str
     flatten: Callable[[DataFrame], DataFrame]
 
+    def own(self, payloads: DataFrame) -> DataFrame:
+        """The feed's payloads as they landed."""
+        return payloads.where(_is_from(self.sources))
+
     def screen(self, payloads: DataFrame) -> DataFrame:
         """The feed's payloads, each parsed once; see `screen`."""
-        return screen(_opened(payloads.where(_is_from(self.sources)), self.sources), self.reading)
+        return screen(_opened(self.own(payloads), self.sources), self.reading)
 
     def read(self, payloads: DataFrame, fail_fast: bool = False) -> DataFrame:
         """The rows of the feed's usable payloads. With `fail_fast`, a corrupt body fails the job instead."""
@@ -92,7 +96,7 @@ def screen_together(payloads: DataFrame, feeds: Mapping[str, Feed]) -> DataFrame
 
 def share_of(screened: DataFrame, name: str, feed: Feed) -> DataFrame:
     """One feed's part of `screen_together`, as if the feed had been screened alone."""
-    return screened.where(_is_from(feed.sources)).selectExpr("* EXCEPT (body)", f"body.{name} AS body")
+    return feed.own(screened).selectExpr("* EXCEPT (body)", f"body.{name} AS body")
 
 
 def xml_documents(payloads: DataFrame) -> DataFrame:
