@@ -28,6 +28,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
         },
     )
     session.sparkContext.setLogLevel("OFF")
