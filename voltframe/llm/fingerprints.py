@@ -44,11 +44,11 @@ def fingerprint(text: Column, bins: int = 128, min_phrase_bytes: int = 8) -> Col
     `min_phrase_bytes` stay out of the sketch, as unrelated texts share them; the whole text always counts.
     """
 
-    def fingerprints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    # Not an iterator of batches: Spark would then start a Python worker for each fingerprinted column of a task.
+    def fingerprints(batch: pa.Array) -> pa.Array:
         hasher = SpanHasher()
-        for batch in batches:
-            for texts in text_slices(batch):
-                yield _sketch(texts, hasher, bins, min_phrase_bytes)
+        sketches = [_sketch(texts, hasher, bins, min_phrase_bytes) for texts in text_slices(batch)]
+        return pa.chunked_array(sketches, pa.binary()).combine_chunks()
 
     return F.arrow_udf(fingerprints, "binary")(text.cast("binary"))
 
