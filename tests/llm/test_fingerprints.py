@@ -74,3 +74,8 @@ def test_odd_ids_and_an_empty_table(spark):
     docs = table(spark, odd_documents())
     assert bag(fingerprint_documents(docs), "doc_id") == bag(docs, "doc_id")
     assert fingerprint_documents(table(spark, [])).collect() == phrase_signatures(table(spark, [])).collect() == []
+
+
+def test_fingerprints_of_several_columns_share_one_python_worker(spark):
+    prints = table(spark, odd_documents()).select(fingerprint(F.col("text")), fingerprint(F.reverse("text")))
+    assert prints._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
