@@ -8,11 +8,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltframe.llm.common.documents import unused_name
-from voltframe.workspace import materialize
+from voltframe.workspace import Materializer, materialize
 
 
 def with_sums_before(
-    rows: DataFrame, sums: Mapping[str, Column], order: Sequence[Column | str], groups: Sequence[str] = ()
+    rows: DataFrame,
+    sums: Mapping[str, Column],
+    order: Sequence[Column | str],
+    groups: Sequence[str] = (),
+    store: Materializer = materialize,
 ) -> DataFrame:
     """Add, under each name in `sums`, the total of its value over the earlier rows of the same group.
 
@@ -21,7 +25,7 @@ def with_sums_before(
     stored, which fixes the sampled range bounds. Null is a group like any other, and tied rows follow each other.
     """
     part, place, group, offsets = (unused_name(rows, name) for name in ("part", "place", "group", "offsets"))
-    ranged = materialize(
+    ranged = store(
         rows.repartitionByRange(*groups, *order)
         .sortWithinPartitions(*groups, *order)
         .withColumns({part: F.spark_partition_id(), place: F.monotonically_increasing_id()}),
