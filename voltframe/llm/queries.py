@@ -1,7 +1,8 @@
 """The corpus operators as jobs over a folder of tables, with their production settings.
 
 The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, toxic), `benchmark` (item_id,
-text), `pages` (page_id, url, html) and `conversations` (conv_id, turn, role, text), each as NAME.parquet.
+text), `pages` (page_id, url, html), `conversations` (conv_id, turn, role, text) and `embeddings` (vec_id, embedding,
+label), each as NAME.parquet.
 """
 
 from __future__ import annotations
@@ -11,8 +12,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltframe.llm.bpe.decoding import decode_ids
+from voltframe.llm.bpe.encoding import encode_texts
+from voltframe.llm.bpe.ranks import read_ranks
 from voltframe.llm.chat import render_chats, rotate_perspectives
+from voltframe.llm.collocations.mining import mine_collocations
 from voltframe.llm.decontamination import find_contamination
+from voltframe.llm.hard_negatives import mine_hard_negatives
 from voltframe.llm.mixing import cycling_weights, plan_mix
 from voltframe.llm.repeats.removal import remove_repeats
 from voltframe.llm.simhash import near_duplicate_groups
@@ -34,6 +40,7 @@ SUSPECT_HOSTS = ("*casino*", "*-bets.*", "*pills*", "*porn*", "adult-*", "spam-*
 SOURCE_WEIGHT_CYCLE = (1, 2, 3)
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -113,10 +120,38 @@ def store_tokens(docs: DataFrame, output_dir: str | None = None, tokenizer_dir:
     The tokenizer is looked up in `tokenizer_dir`, by default the folder that the variable TOKENIZER_DIR names.
     """
     folder = output_folder(docs.sparkSession, output_dir)
-    write_token_shards(docs, folder, f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{TOKENIZER}", END_OF_DOCUMENT)
+    write_token_shards(docs, folder, _tokenizer_file(TOKENIZER, tokenizer_dir), END_OF_DOCUMENT)
     return read_token_shards(docs.sparkSession, folder, with_ids=False)
 
 
 def packed_tokens(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """All documents as bit-packed token shards; see `store_tokens`."""
     return store_tokens(read_table(spark, sf_dir, "documents"), output_dir)
+
+
+def byte_pair_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of byte-level BPE tokens, a digest of their ids, and one of the bytes they decode to."""
+    ranks = read_ranks(_tokenizer_file(BYTE_RANKS, tokenizer_dir))
+    encoded = encode_texts(read_table(spark, sf_dir, "documents"), ranks).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2("packed", 256).alias("ids_sha256"), "ids"
+    )
+    return decode_ids(encoded, ranks).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+
+
+def top_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2,000 firmest phrases of two or three words, among those that occur at least ten times."""
+    return mine_collocations(read_table(spark, sf_dir, "documents"))
+
+
+def noisy_hard_negatives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ten hard negatives for each of five positives of every hundredth vector, with every seventh label off by one.
+
+    The wrong labels stand for the noise of real ones, against which the upper limit on a negative's score guards.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label").cast("long") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, sf_dir, "embeddings").withColumn("label", label)
+    return mine_hard_negatives(vectors, is_anchor=F.col("vec_id") % 100 == 0)
+
+
+def _tokenizer_file(name: str, tokenizer_dir: str | None) -> str:
+    return f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{name}"
