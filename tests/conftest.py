@@ -39,6 +39,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest set of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables, such as sf0.001", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
