@@ -12,8 +12,11 @@ from pyspark.sql.types import StructType
 
 from voltframe.llm.bpe.ranks import Ranks, check_ranks
 from voltframe.llm.common.arrays import joined_bytes
+from voltframe.workspace import materialize
 
 _UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
+# A row costs far more than a look-up in a join, so ids are exploded in runs of this many.
+_RUN_IDS = 12
 
 
 def token_table(spark: SparkSession, ranks: Ranks) -> DataFrame:
@@ -30,19 +33,23 @@ def decode_ids(encoded: DataFrame, ranks: Ranks) -> DataFrame:
 
     The token table is broadcast, so a row's tokens stay together and in order, and nothing is shuffled.
     """
-    rows = encoded.select(F.struct(F.expr("* EXCEPT (ids)")).alias("row"), "ids")
-    tokens = rows.select("row", F.posexplode_outer("ids").alias("position", "id"))
-    spelled = tokens.join(F.broadcast(token_table(encoded.sparkSession, ranks)), "id", "left").select(
-        F.when(F.coalesce("position", F.lit(0)) == 0, F.col("row")).alias("row"),
-        F.when(F.isnull("position"), F.lit(b"")).otherwise(F.coalesce("bytes", F.lit(_UNKNOWN))).alias("bytes"),
-    )
+    rows = encoded.select(F.struct(F.expr("* EXCEPT (ids)")).alias("row"), F.coalesce("ids", F.array()).alias("ids"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("ids"), F.lit(1)), F.lit(_RUN_IDS))
+    runs = F.posexplode(F.transform(starts, lambda start: F.slice("ids", start, _RUN_IDS))).alias("position", "run")
+    joined, parts = rows.select("row", runs), []
+    tokens = materialize(token_table(encoded.sparkSession, ranks), "tokens")
+    for at in range(_RUN_IDS):
+        token = F.broadcast(tokens.toDF(f"id{at}", f"bytes{at}"))
+        joined = joined.join(token, F.get("run", at) == F.col(f"id{at}"), "left")
+        parts.append(F.when(F.size("run") > at, F.coalesce(f"bytes{at}", F.lit(_UNKNOWN))).otherwise(F.lit(b"")))
+    spelled = joined.select(F.when(F.col("position") == 0, F.col("row")).alias("row"), F.concat(*parts).alias("bytes"))
     decoded = spelled.mapInArrow(_concatenate, StructType([spelled.schema["row"]]).add("decoded", "binary"))
     kept = (name for name in rows.schema["row"].dataType.names if name.lower() != "decoded")
     return decoded.select(*(F.col("row")[name].alias(name) for name in kept), "decoded")
 
 
 def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the bytes from each token that carries a row up to the next such token, across batches."""
+    """Join the bytes from each run that carries a row up to the next such run, across batches."""
     open_row, parts = None, []
     for batch in batches:
         data, offsets = joined_bytes(batch["bytes"])
