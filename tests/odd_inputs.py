@@ -131,7 +131,7 @@ def tables() -> dict[str, list[tuple]]:
     }
 
 
-def archive(files: dict[str, str], compression: int = zipfile.ZIP_DEFLATED) -> bytes:
+def archive(files: dict[str, str | bytes], compression: int = zipfile.ZIP_DEFLATED) -> bytes:
     """A ZIP archive of text files."""
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", compression) as writer:

@@ -16,7 +16,7 @@ from tests.support import assert_same_rows, at, frame, read_input, tuples
 from voltframe.plans import payloads
 from voltframe.sinks.tables import Table
 from voltframe.sources import json_feeds, xml_feeds
-from voltframe.sources.members import inspect_bodies
+from voltframe.sources.members import unpack
 from voltframe.sources.payloads import XML_SOURCES, read_landed_files
 
 READERS = {
@@ -67,16 +67,12 @@ def test_highly_compressible_archives_are_unpacked_whole_in_bounded_memory():
     small = odd_inputs.archive({"1.xml": document, "2.xml": "<Doc/>"}, zipfile.ZIP_DEFLATED)
     files = {"1.xml": document, "pad.txt": " " * (128 << 20), "2.xml": "<Doc/>"}
     padded = odd_inputs.archive(files, zipfile.ZIP_DEFLATED)
-    bodies = pa.array([small] * 60 + [padded])
+    bodies = pa.record_batch({"payload_id": range(61), "content": [small] * 60 + [padded]})
     tracemalloc.start()
-    sizes = [
-        [len(member["bytes"].as_buffer()) for member in members]
-        for batch in inspect_bodies(iter([(bodies, pa.repeat(True, len(bodies)))]))
-        for members in batch
-    ]
+    sizes = [len(member.as_buffer()) for batch in unpack(iter([bodies])) for member in batch["bytes"]]
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
-    assert sizes == [[len(document), 6]] * len(bodies)
+    assert sizes == [len(document), 6] * len(bodies)
     assert peak < 48 << 20
 
 

@@ -75,9 +75,9 @@ def test_a_body_is_parsed_once_and_where_it_is_read(large, sample_dir, tmp_path,
     files = 2 * large.sparkContext.defaultParallelism
     read_table(large, sample_dir, "payloads").repartition(files).write.parquet(f"{tmp_path}/payloads.parquet")
     plan = plan_of(payloads.read_price_documents(large, str(tmp_path)))
-    assert plan.count("from_xml(StructField(TimeSeries") == 1
+    assert plan.count("ArrowEvalPython") == 1 and "from_xml" not in plan
     assert "Exchange" not in plan
-    assert plan_of(payloads.unpack_payloads(large, str(tmp_path))).count("ArrowEvalPython") == 1
+    assert plan_of(payloads.unpack_payloads(large, str(tmp_path))).count("MapInArrow") == 1
 
 
 @pytest.mark.parametrize(("dates", "zones"), [(1, 2000), (100, 1000)])

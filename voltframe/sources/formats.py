@@ -1,4 +1,4 @@
-"""Expressions that parse a payload's `content`, or its XML `members`, and tell whether it is usable.
+"""Expressions that parse a payload's `content` and tell whether it is usable.
 
 Each *reading* is a struct of `problem` (null, 'corrupt' or 'no_data'), the provider's `reason` for having no data, and
 the parsed `body`. None raises an error, whatever the bytes.
@@ -13,12 +13,6 @@ from voltframe.functions.numbers import parse_number
 from voltframe.functions.times import parse_date
 
 _CSV_PARSERS = {"date": parse_date, "double": parse_number}
-_XML_OPTIONS = {
-    "columnNameOfCorruptRecord": "_unparsed",
-    "excludeAttribute": "true",
-    "ignoreSurroundingSpaces": "false",
-}
-_TAG_PREFIX = r"<(/?)[\w.-]+:"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -32,27 +26,9 @@ def reading(problem: str, body: str, reason: str = "NULL") -> str:
     return f"struct(string({problem}) AS problem, string({reason}) AS reason, {body} AS body)"
 
 
-def xml_reading(schema: str, member: str = "get(members, 0)") -> str:
-    """Read one of a payload's `members`, by default its only one; `schema` describes the children of the root.
-
-    Only well-formed documents get here. Spark's parser doesn't match prefixed tags, so their prefixes are dropped.
-    """
-    unprefixed = f"IF(contains(xml, 'xmlns:'), regexp_replace(xml, r'{_TAG_PREFIX}', '<$1'), xml)"
-    parsed = let("xml", _text(f"IF({member}.problem IS NULL, {member}.bytes, NULL)"), _from_xml(unprefixed, schema))
-    problem = f"coalesce({member}.problem, IF(parsed IS NULL OR parsed._unparsed IS NOT NULL, 'corrupt', NULL))"
-    return let("parsed", parsed, reading(problem, "parsed", f"{member}.reason"))
-
-
-def members_reading(schema: str) -> str:
-    """Read all of a payload's `members` into an array of bodies.
-
-    A malformed member of an archive becomes a null and spares its siblings. One acknowledgement speaks for them all.
-    """
-    broken = "documents IS NULL OR (get(members, 0).name IS NULL AND get(documents, 0).problem = 'corrupt')"
-    problem = f"IF({broken}, 'corrupt', refusal.problem)"
-    result = reading(problem, "transform(documents, d -> IF(d.problem IS NULL, d.body, NULL))", "refusal.reason")
-    result = let("refusal", "get(filter(documents, d -> d.problem = 'no_data'), 0)", result)
-    return let("documents", f"transform(members, member -> {xml_reading(schema, 'member')})", result)
+def xml_reading(source: str) -> str:
+    """A source's documents from the column `xml`, which holds what `members.parse_bodies` gives."""
+    return reading("xml.problem", f"xml.{source}", "xml.reason")
 
 
 def json_reading(schema: str) -> str:
@@ -97,8 +73,3 @@ def _text(content: str) -> str:
 
 def _without_mark(text: str) -> str:
     return f"trim(LEADING '\N{BYTE ORDER MARK}' FROM {text})"
-
-
-def _from_xml(text: str, schema: str) -> str:
-    options = literals(part for option in _XML_OPTIONS.items() for part in option)
-    return f"from_xml({text}, {literal(f'{schema}, _unparsed string')}, map({options}))"

@@ -1,109 +1,95 @@
-"""The XML documents of a payload, and whether each is well-formed.
+"""The XML documents in a payload's body: the body itself, or the members of the ZIP archive that it is.
 
-Spark can neither open a ZIP archive nor tell whether all of a body is XML, so this is the one place where parsing
-leaves the JVM. Members stay in their payload's row, and nothing is shuffled.
+This is the one place where parsing leaves the JVM. A task holds one unpacked document at a time, and nothing is
+shuffled.
 """
 
 from __future__ import annotations
 
-import io
-import lzma
-import struct
-import zipfile
-import zlib
-from collections.abc import Iterator
-from xml.etree import ElementTree
-from xml.parsers import expat
+from collections.abc import Callable, Iterator, Mapping
+from io import BytesIO
+from xml.etree.ElementTree import Element
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
+from pyspark.sql.types import StructType
 
+from voltframe.sources.archives import BATCH_BYTES, DAMAGE, ZIP_SIGNATURE, in_batches, is_intact, xml_members
+from voltframe.sources.markup import first_text, parse_document, record_reader
 from voltframe.workspace import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 # The root element by which the market-data provider says that it has nothing for a request.
 ACKNOWLEDGEMENT = "Acknowledgement_MarketDocument"
+# The one source whose documents come in archives.
+ARCHIVED_SOURCE = "outages"
 
-_MEMBERS_SCHEMA = "array<struct<name: string, bytes: binary, problem: string, reason: string>>"
-_MEMBERS = pa.list_(pa.struct({"name": pa.utf8(), "bytes": pa.binary(), "problem": pa.utf8(), "reason": pa.utf8()}))
-_BATCH_BYTES = 16 << 20
-_CHUNK_BYTES = 1 << 20
-
-# What the standard library raises for cut, damaged, encrypted and exotic archives.
-_UNREADABLE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    lzma.LZMAError,
-    struct.error,
-    EOFError,
-    OSError,
-    OverflowError,
-    RuntimeError,
-    ValueError,
+_DOCUMENTS = pa.schema(
+    {"payload_id": pa.int64(), "member_no": pa.int32(), "member_name": pa.string(), "bytes": pa.binary()}
 )
 
 
-def with_members(payloads: DataFrame, holds_xml: str, may_be_archive: str) -> DataFrame:
-    """Add `members` to the payloads that hold XML: an archive's XML files, or the body as one nameless member.
+def parse_bodies(content: str, source: str, schemas: Mapping[str, str]) -> Column:
+    """Parse each body once, by the schema declared for its source; see `markup.record_reader`. Null stays null.
 
-    Each member has its `bytes`, a `problem` that is null, 'corrupt' or 'no_data', and the provider's `reason` for
-    having no data. A broken archive gets null.
+    Gives a struct of `problem` (null, 'corrupt' or 'no_data'), the provider's `reason` for having no data, and under
+    the source's name a record per document. A malformed member of an archive is a null there and spares its siblings,
+    but one acknowledgement speaks for them all.
     """
-    inspect = F.arrow_udf(inspect_bodies, _MEMBERS_SCHEMA)
-    opened = payloads.withColumn("_found", inspect(F.expr(f"IF({holds_xml}, content, NULL)"), F.expr(may_be_archive)))
-    member = "struct(found.name, coalesce(found.bytes, content) AS bytes, found.problem, found.reason)"
-    return opened.selectExpr("* EXCEPT (_found)", f"transform(_found, found -> {member}) AS members")
+    records = (f"{name} array<struct<{schema}>>" for name, schema in schemas.items())
+    result = StructType.fromDDL(", ".join(["problem string", "reason string", *records]))
+    kind = to_arrow_type(result)
 
+    def parse(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        readers = {name: record_reader(kind[name].type.value_type) for name in schemas}
+        for bodies, sources in batches:
+            parsed, size = [], 0
+            for body, name in zip(bodies, sources.to_pylist()):
+                if size >= BATCH_BYTES:
+                    yield pa.array(parsed, kind)
+                    parsed, size = [], 0
+                outcome, unpacked = _parse_body(body.as_py(), name, readers[name]) if body.is_valid else (None, 0)
+                parsed.append(outcome)
+                size += unpacked
+            yield pa.array(parsed, kind)
 
-def inspect_bodies(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    """The members of each body, handed back as soon as the unpacked bytes add up to a small batch.
+    return F.arrow_udf(parse, result)(F.expr(content), F.expr(source))
 
-    A body that isn't an archive is not sent back, so its one member has null bytes.
-    """
-    for bodies, may_be_archives in batches:
-        found, held = [], 0
-        for body, may_be_archive in zip(bodies, may_be_archives):
-            if held >= _BATCH_BYTES:
-                yield pa.array(found, _MEMBERS)
-                found, held = [], 0
-            found.append(_members(body.as_py(), may_be_archive.as_py()) if body.is_valid else None)
-            held += sum(len(member[1] or b"") for member in found[-1] or ())
-        yield pa.array(found, _MEMBERS)
-
-
-def _members(body: bytes, may_be_archive: bool) -> list[tuple] | None:
-    """An archive with any damage is not trusted, so files that aren't XML are read too, though never kept."""
-    if not (may_be_archive and body.startswith(b"PK")):
-        return [(None, None, *_judge(body))]
-    documents = []
-    try:
-        with zipfile.ZipFile(io.BytesIO(body)) as archive:
-            for entry in archive.infolist():
-                with archive.open(entry) as file:
-                    if entry.filename.endswith(".xml"):
-                        documents.append((entry.filename, file.read()))
-                    while file.read(_CHUNK_BYTES):
-                        pass
-    except _UNREADABLE:
-        return None
-    return [(name, document, *_judge(document)) for name, document in documents]
-
-
-def _judge(document: bytes) -> tuple[str | None, str | None]:
-    """A document's problem and reason. The parser reads every byte, but builds a tree for acknowledgements only."""
-    parser, roots = expat.ParserCreate(namespace_separator="}"), []
-
-    def note_root(name: str, attributes: dict) -> None:
-        roots.append(name.rpartition("}")[2])
-        parser.StartElementHandler = None
-
-    parser.StartElementHandler = note_root
+
+def unpack_bodies(payloads: DataFrame) -> DataFrame:
+    """(payload_id, member_no, member_name, bytes) for each document of the non-null bodies, well-formed or not."""
+    return payloads.select("payload_id", "content").mapInArrow(unpack, from_arrow_schema(_DOCUMENTS))
+
+
+def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of `unpack_bodies`. An archive is checked before any of its members is handed on."""
+
+    def documents(body: bytes) -> Iterator[tuple]:
+        if not body.startswith(ZIP_SIGNATURE):
+            yield 1, None, body
+        elif is_intact(BytesIO(body)):
+            yield from xml_members(BytesIO(body))
+
+    bodies = ((key.as_py(), body.as_py()) for batch in batches for key, body in zip(*batch.columns))
+    return in_batches(((key, *document) for key, body in bodies for document in documents(body)), _DOCUMENTS)
+
+
+def _parse_body(body: bytes, source: str, read: Callable[[Element], tuple]) -> tuple[dict, int]:
+    """The fields that `parse_bodies` gives, and from how many unpacked bytes they were read."""
+    is_archive = source == ARCHIVED_SOURCE and body.startswith(ZIP_SIGNATURE)
+    records, refusals, size = [], [], 0
     try:
-        parser.Parse(document, True)
-        if roots != [ACKNOWLEDGEMENT]:
-            return None, None
-        return "no_data", ElementTree.fromstring(document).findtext(".//{*}text", "unknown")
-    except (expat.ExpatError, ElementTree.ParseError, LookupError, ValueError):
-        return "corrupt", None
+        for *_, document in xml_members(BytesIO(body)) if is_archive else [(body,)]:
+            root = parse_document(document)
+            records.append(None if root is None else read(root))
+            size += len(document)
+            if root is not None and root.tag == ACKNOWLEDGEMENT:
+                refusals.append(first_text(root, "text"))
+    except DAMAGE:
+        return {"problem": "corrupt"}, 0
+    if refusals:
+        return {"problem": "no_data", "reason": "unknown" if refusals[0] is None else refusals[0]}, 0
+    return {source: records} if is_archive or records[0] is not None else {"problem": "corrupt"}, size

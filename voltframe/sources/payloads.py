@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltframe.functions.literals import literals
 from voltframe.sources import formats
-from voltframe.sources.members import with_members
+from voltframe.sources.landed_archives import SPLIT_BYTES, stream_documents
+from voltframe.sources.members import parse_bodies, unpack_bodies
 from voltframe.sources.tables import SCHEMAS
+from voltframe.workspace import materialize
 
 XML_SOURCES = ("prices", "storage", "outages")
 GAS_BAR_SCHEMA = {"Date": "date", "Close": "double"}
@@ -29,11 +31,18 @@ class Feed:
         sources: Values of `payloads.source`.
         reading: An expression from `formats`, with the feed's declared schema.
         flatten: Turns screened payloads into rows. `body` is null in those that aren't ok.
+        xml_schema: The declared schema of a feed whose bodies are XML.
     """
 
     sources: Sequence[str]
     reading: str
-    flatten: Callable[[DataFrame], DataFrame]
+    flatten: Callable[..., DataFrame]
+    xml_schema: str | None = None
+
+    @classmethod
+    def of_xml(cls, source: str, schema: str, flatten: Callable[..., DataFrame]) -> Feed:
+        """A feed whose `body` lists a payload's documents, each with the fields of the schema."""
+        return cls([source], formats.xml_reading(source), flatten, schema)
 
     def own(self, payloads: DataFrame) -> DataFrame:
         """The feed's payloads as they landed."""
@@ -41,7 +50,7 @@ class Feed:
 
     def screen(self, payloads: DataFrame) -> DataFrame:
         """The feed's payloads, each parsed once; see `screen`."""
-        return screen(_opened(self.own(payloads), self.sources), self.reading)
+        return screen(_with_xml(_spread(self.own(payloads)), _xml_schemas(self)), self.reading)
 
     def read(self, payloads: DataFrame, fail_fast: bool = False) -> DataFrame:
         """The rows of the feed's usable payloads. With `fail_fast`, a corrupt body fails the job instead."""
@@ -50,6 +59,12 @@ class Feed:
             screened = screened.where("assert_true(verdict != 'corrupt', 'corrupt payload ' || payload_id) IS NULL")
         return self.flatten(screened)
 
+    def read_landed(self, spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+        """The rows of an XML feed from landed files. Documents are parsed one by one, so archives may have any size."""
+        documents = landed_documents(spark, folder, self.sources, split_bytes).where("left(content, 2) != binary('PK')")
+        screened = materialize(screen(_with_xml(documents, _xml_schemas(self)), self.reading), "documents")
+        return self.flatten(screened.join(screened.where("verdict = 'no_data'"), "payload_id", "left_anti"))
+
 
 def screen(payloads: DataFrame, reading: str) -> DataFrame:
     """Add `verdict`, `reason` and `body`. A payload that is ok keeps its parsed body, any other its raw content.
@@ -79,19 +94,20 @@ def classify(payloads: DataFrame) -> DataFrame:
     """Screen payloads of all sources in one pass, by their format alone. Unknown sources are expected to be JSON."""
     nothing = "unused string"
     by_format = {
-        "xml": (_is_from(XML_SOURCES), formats.members_reading(nothing)),
+        "xml": (_is_from(XML_SOURCES), formats.reading("xml.problem", "0", "xml.reason")),
         "csv": ("source = 'gas'", formats.csv_reading(GAS_BAR_SCHEMA)),
         "json": (f"NOT {_is_from([*XML_SOURCES, 'gas'])}", formats.json_reading(nothing)),
     }
-    return screen(_opened(payloads, XML_SOURCES), formats.either_reading(by_format)).drop("body")
+    parsed = _with_xml(_spread(payloads), dict.fromkeys(XML_SOURCES, nothing))
+    return screen(parsed, formats.either_reading(by_format)).drop("body")
 
 
 def screen_together(payloads: DataFrame, feeds: Mapping[str, Feed]) -> DataFrame:
     """Screen the payloads of several named feeds in one pass; `share_of` takes the result apart again."""
     sources = [source for feed in feeds.values() for source in feed.sources]
-    opened = _opened(payloads.where(_is_from(sources)), sources)
+    parsed = _with_xml(_spread(payloads.where(_is_from(sources))), _xml_schemas(*feeds.values()))
     by_feed = {name: (_is_from(feed.sources), feed.reading) for name, feed in feeds.items()}
-    return screen(opened, formats.either_reading(by_feed))
+    return screen(parsed, formats.either_reading(by_feed))
 
 
 def share_of(screened: DataFrame, name: str, feed: Feed) -> DataFrame:
@@ -101,13 +117,7 @@ def share_of(screened: DataFrame, name: str, feed: Feed) -> DataFrame:
 
 def xml_documents(payloads: DataFrame) -> DataFrame:
     """One row per XML document: `member_no` in archive order, `member_name` and the unpacked `bytes`."""
-    delivered = payloads.where(f"{_is_from(XML_SOURCES)} AND {_DELIVERED}")
-    opened = with_members(_spread(delivered), holds_xml="true", may_be_archive="true")
-    # The outer form keeps the optimizer from adding a size check, which would open every archive a second time.
-    members = opened.selectExpr("payload_id", "posexplode_outer(members) AS (pos, member)")
-    return members.where("pos IS NOT NULL").selectExpr(
-        "payload_id", "pos + 1 AS member_no", "member.name AS member_name", "member.bytes"
-    )
+    return unpack_bodies(_spread(payloads.where(f"{_is_from(XML_SOURCES)} AND {_DELIVERED}")))
 
 
 def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,7 +126,17 @@ def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     A file counts as a successful response fetched when it was last modified, and its id is a hash of those three path
     parts. Exchange responses carry their request at the start of the name, as in 2025-11-05_SEK.json.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(str(folder))
+    return _as_payloads(spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(str(folder)))
+
+
+def landed_documents(
+    spark: SparkSession, folder: str, sources: Sequence[str] = XML_SOURCES, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
+    """Like `read_landed_files`, but with a row per XML document, which has its `member_no` and `member_name`."""
+    return _as_payloads(stream_documents(spark, folder, sources, split_bytes), "member_no", "member_name")
+
+
+def _as_payloads(files: DataFrame, *further: str) -> DataFrame:
     request = r"r'^(\d{4}-\d\d-\d\d)_([A-Z]{3})'"
     return files.selectExpr("*", "slice(split(path, '/'), -3, 3) AS parts").selectExpr(
         "xxhash64(parts) AS payload_id",
@@ -127,6 +147,7 @@ def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
         "200 AS status",
         "modificationTime AS fetched_at",
         "content",
+        *further,
     )
 
 
@@ -134,11 +155,16 @@ def _is_from(sources: Sequence[str]) -> str:
     return f"source IN ({literals(sources)})"
 
 
-def _opened(payloads: DataFrame, sources: Sequence[str]) -> DataFrame:
-    """Payloads ready for their readings. Only outage notices come in archives."""
-    if set(sources).isdisjoint(XML_SOURCES):
-        return _spread(payloads)
-    return with_members(_spread(payloads), f"{_is_from(XML_SOURCES)} AND {_DELIVERED}", "source = 'outages'")
+def _xml_schemas(*feeds: Feed) -> dict[str, str]:
+    return {source: feed.xml_schema for feed in feeds if feed.xml_schema for source in feed.sources}
+
+
+def _with_xml(payloads: DataFrame, schemas: Mapping[str, str]) -> DataFrame:
+    """Payloads ready for `formats.xml_reading`, given the schema of each source whose bodies are XML."""
+    if not schemas:
+        return payloads
+    content = f"IF({_is_from(list(schemas))} AND {_DELIVERED}, content, NULL)"
+    return payloads.withColumn("xml", parse_bodies(content, "source", schemas))
 
 
 def _spread(payloads: DataFrame) -> DataFrame:

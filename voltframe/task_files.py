@@ -44,13 +44,13 @@ def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
 
 def open_stream(uri: str) -> pa.NativeFile:
     """Read a file from start to end, decompressing it if its name ends like that of a compressed one."""
-    file_system, path = _locate(uri)
+    file_system, path = locate(uri)
     return file_system.open_input_stream(path, buffer_size=_BUFFER_BYTES)
 
 
 def open_seekable(uri: str) -> pa.NativeFile:
     """Read parts of a file in any order."""
-    file_system, path = _locate(uri)
+    file_system, path = locate(uri)
     return file_system.open_input_file(path)
 
 
@@ -60,14 +60,15 @@ def create_whole(uri: str) -> Iterator[pa.NativeFile]:
 
     A task that is lost leaves at most a hidden draft, and its next attempt writes the same names again.
     """
-    file_system, path = _locate(uri)
+    file_system, path = locate(uri)
     draft = posixpath.join(posixpath.dirname(path), f".{uuid4().hex}.draft")
     with file_system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
         yield stream
     file_system.move(draft, path)
 
 
-def _locate(uri: str) -> tuple[FileSystem, str]:
+def locate(uri: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system for one of Spark's URIs, and the path within it."""
     scheme, authority, path = _URI.fullmatch(uri).groups()
     if scheme in (None, "file"):
         return LocalFileSystem(), path
