@@ -85,6 +85,22 @@ def tuples(rows: DataFrame) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+def scanned(rows: DataFrame, metric: str, folder: str | Path) -> int:
+    """Compute rows, and add up a metric of the scans of files in a folder, such as numFiles or numOutputRows."""
+
+    def total(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return total(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return total(node.plan())
+        if node.nodeName().startswith("Scan parquet") and str(folder) in node.relation().location().toString():
+            return node.metrics().apply(metric).value()
+        return sum(total(node.children().apply(place)) for place in range(node.children().size()))
+
+    rows.collect()
+    return total(rows._jdf.queryExecution().executedPlan())
+
+
 def as_pandas(rows: DataFrame | pa.Table | pd.DataFrame) -> pd.DataFrame:
     """Any table as a pandas frame."""
     if isinstance(rows, pd.DataFrame):

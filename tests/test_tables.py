@@ -10,7 +10,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import day, frame, tuples
+from tests.support import day, frame, scanned, tuples
 from voltframe.files import Folder, Journal
 from voltframe.sinks import tables
 from voltframe.sinks.tables import Table, by_month
@@ -54,6 +54,35 @@ def test_many_updates_and_drops_are_merged_into_few_layers(spark, table):
     assert tuples(table.read()) == sorted((*key, value) for key, value in expected.items())
 
 
+def test_a_late_reading_is_looked_up_without_scanning_its_month(spark, tmp_path):
+    stored = Table(spark, tmp_path, by_month("date"), sort_by=KEYS)
+    days = spark.range(300_000).selectExpr("string(id % 5000) AS key", "DATE '2024-01-01' + int(id DIV 5000) AS date")
+    stored.overwrite(days.selectExpr("*", "1 AS value"))
+    stored.upsert(frame(spark, SCHEMA, [("7", day(9), 2), ("8", day(9), 2)]), KEYS)
+
+    late = frame(spark, SCHEMA, [("7", day(9), 0), ("4000", day(20), 0)]).select(*KEYS)
+    tomorrow = spark.range(5000).selectExpr("string(id) AS key", "DATE '2024-03-01' AS date")
+    for keys in (late, late.union(tomorrow)):
+        assert tuples(stored.lookup(keys)) == [("4000", day(20), 1), ("7", day(9), 2)]
+        assert 0 < scanned(stored.lookup(keys), "numOutputRows", tmp_path) < 0.06 * 31 * 5000
+    whole_series = stored.lookup(late.select("key"))
+    assert scanned(whole_series, "numOutputRows", tmp_path) < 0.06 * 300_000 and whole_series.count() == 120
+
+
+@pytest.mark.parametrize("series", [0, 3, 40, 400])
+def test_pruning_never_loses_a_row_even_of_a_layer_that_was_written_unsorted(spark, tmp_path, series):
+    random, expected = Random(series), {}
+    for value, sort_by in enumerate([(), KEYS, KEYS]):
+        rows = {(str(random.randrange(400)), day(random.randint(1, 90))): value for _ in range(9000)}
+        stored = Table(spark, tmp_path, by_month("date"), sort_by)
+        stored.upsert(frame(spark, SCHEMA, [(*key, value) for key in rows]), KEYS)
+        expected |= rows
+    keys = {(str(random.randrange(series)), day(random.randint(70, 80))) for _ in range(9 * series)}
+    keys |= {(str(number), day(random.randint(1, 40))) for number in range(series // 8)}
+    found = stored.lookup(frame(spark, "key string, date date", keys))
+    assert tuples(found) == sorted((*key, expected[key]) for key in keys & expected.keys())
+
+
 def test_a_key_can_be_dropped_and_a_whole_table_emptied(spark, table):
     table.upsert(frame(spark, SCHEMA, []), KEYS, dropped=frame(spark, SCHEMA, [JANUARY]))
     assert tuples(table.read()) == [FEBRUARY]

@@ -55,7 +55,7 @@ class StoredPriceLags(_DerivedFromPriceDays):
         return self._days.read().selectExpr(*ZONE_DAY, *price_lag_columns())
 
     def _changed_rows(self, touched: DataFrame) -> DataFrame:
-        days = self._days.read().join(touched, "zone", "left_semi")
+        days = self._days.table.lookup(touched.select("zone").distinct())
         marked = days.join(touched.selectExpr("*", "true AS _touched"), ZONE_DAY, "left")
         reached = ZONE_ROWS.over("count(_touched)", f"ROWS {max(AVERAGE_LAGS)} PRECEDING")
         rows = marked.selectExpr(*ZONE_DAY, *price_lag_columns(), f"{reached} > 0 AS _reached")
@@ -73,7 +73,8 @@ class StoredMarketMeans(_DerivedFromPriceDays):
         return neighbours.market_means(neighbours.pair_neighbours(self._zones, self._days.table.read()))
 
     def _changed_rows(self, touched: DataFrame) -> DataFrame:
-        links = self._zones.selectExpr("zone", "zone_de", "zone_dk2", "explode(array(zone_de, zone_dk2)) AS neighbour")
+        both = "explode(array(zone_de, zone_dk2))"
+        links = self._zones.selectExpr("zone", "zone_de", "zone_dk2", f"{both} AS neighbour")
         affected = fan_out(touched.withColumnRenamed("zone", "neighbour"), links, "neighbour").distinct()
-        days = self._days.table.read(self._days.table.partitions_of(touched))
+        days = self._days.table.lookup(affected.selectExpr(f"{both} AS zone", "date").distinct())
         return neighbours.market_means(neighbours.pair_neighbours_on(affected, days))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from voltframe.files import Folder, Journal
+from voltframe.sinks.pruning import BUCKET, PAGE_ROWS, Scan, bucket_of, scan_for
 from voltframe.workspace import cached
 
 # A DataFrame read from a table stays valid for this many further commits.
@@ -34,13 +35,20 @@ def by_month(day: str) -> str:
 
 
 class Table:
-    """A folder of Parquet files, optionally partitioned by an integer expression with a bounded number of values."""
+    """A folder of Parquet files, optionally partitioned by an integer expression with a bounded number of values.
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
+    `sort_by` names the column of the series and, if there is one, that of the time, on which the partition must then
+    depend. Files are sorted accordingly, so that a `lookup` reads little more than its own series; see `pruning`.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: str | None = None, sort_by: Sequence[str] = ()
+    ) -> None:
         self.path = str(path).rstrip("/")
         self.name = self.path.rsplit("/", 1)[-1]
         self._spark = spark
         self._partition_by = partition_by
+        self._sort_by = list(sort_by)
         self._folder = Folder(spark, path)
         self._journal = Journal(self._folder)
         self._recently_used: deque[set[str]] = deque(maxlen=_RETAINED_VERSIONS + 1)
@@ -59,13 +67,12 @@ class Table:
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows as they are now, in all or some partitions. Later writes don't change the returned DataFrame."""
-        if not self.exists():
-            raise FileNotFoundError(f"no table has been written to {self.path}")
-        return self._resolve(self._layers(), partitions).where(f"{_DROPPED} IS NULL").drop(_DROPPED)
+        return self._read(Scan(partitions))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The stored rows that match some keys. Only the partitions of these keys are read."""
-        return self.read(self.partitions_of(keys)).join(keys, keys.columns, "left_semi")
+        """The stored rows that match some keys. Only the partitions and pages that may hold these keys are read."""
+        scan = scan_for(keys, self._partition_by, *self._sort_by) if self._sort_by else Scan(self.partitions_of(keys))
+        return self._read(scan).join(keys, keys.columns, "left_semi")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -105,11 +112,20 @@ class Table:
     def _layers(self) -> list[_Layer]:
         return self._entry().get("layers", [])
 
-    def _resolve(self, layers: list[_Layer], partitions: Collection[int] | None = None) -> DataFrame:
+    def _read(self, scan: Scan) -> DataFrame:
+        if not self.exists():
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        return self._resolve(self._layers(), scan).where(f"{_DROPPED} IS NULL").drop(_DROPPED)
+
+    def _resolve(self, layers: list[_Layer], scan: Scan = Scan()) -> DataFrame:
         """The rows of some layers, less those that a newer one hides."""
         schema, keys = StructType.fromJson(self._entry()["schema"]).add(_DROPPED, "boolean"), self._entry().get("keys")
-        paths = [found for layer in layers if (found := self._paths(layer, partitions))] or [[]]
-        frames = [self._spark.read.schema(schema).parquet(*found) for found in paths]
+        reader = self._spark.read.schema(StructType([*schema]).add(BUCKET, "integer"))
+        frames = [
+            reader.parquet(*paths).where(scan.condition if layer.get("sort_by") == self._sort_by else "true")
+            for layer in layers
+            if (paths := self._paths(layer, scan.partitions))
+        ] or [reader.parquet()]
         for number in range(len(frames) - 1 if keys else 0):
             newer = reduce(DataFrame.union, frames[number + 1 :]).selectExpr(*keys)
             frames[number] = frames[number].join(newer, keys, "left_anti")
@@ -123,15 +139,18 @@ class Table:
 
     def _write(self, rows: DataFrame) -> _Layer:
         name, partitions = self._folder.claim("data"), None
-        if self._partition_by:
+        part = ["part"] if self._partition_by else []
+        if part:
             # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
-            dealt = rows.selectExpr("*", f"{self._partition_by} AS part").hint("rebalance", "part")
-            dealt.write.partitionBy("part").parquet(f"{self.path}/{name}")
+            rows = rows.selectExpr("*", f"{self._partition_by} AS part").hint("rebalance", "part")
+        if self._sort_by:
+            bucketed = rows.selectExpr("*", f"{bucket_of(self._sort_by[0])} AS {BUCKET}")
+            rows = bucketed.sortWithinPartitions(*part, BUCKET, *self._sort_by)
+        rows.write.option("parquet.page.row.count.limit", PAGE_ROWS).partitionBy(part).parquet(f"{self.path}/{name}")
+        if part:
             folders = (child for child in self._folder.children(name) if child.startswith("part="))
             partitions = [int(child.removeprefix("part=")) for child in folders]
-        else:
-            rows.write.parquet(f"{self.path}/{name}")
-        return {"folder": name, "partitions": partitions, "bytes": self._folder.size(name)}
+        return {"folder": name, "partitions": partitions, "sort_by": self._sort_by, "bytes": self._folder.size(name)}
 
     def _add(self, rows: DataFrame, **changes: Any) -> None:
         layers = [*self._layers(), self._write(rows)]

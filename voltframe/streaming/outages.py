@@ -25,7 +25,7 @@ class StoredOutageCounts:
 
     def __init__(self, spark: SparkSession, output_dir: str, first: date, last: date) -> None:
         self.table = Table(spark, f"{output_dir}/outage_days")
-        self._events = Table(spark, f"{self.table.path}/basis")
+        self._events = Table(spark, f"{self.table.path}/basis", sort_by=["area"])
         self._counted = Journal(Folder(spark, f"{self.table.path}/range"))
         self._range = (first, last)
 
@@ -46,7 +46,7 @@ class StoredOutageCounts:
             # Spark commits a batch's state only if all of its rows are read, which a repeated append wouldn't do.
             events.count()
             self._events.append_once(events, batch_id)
-            counts = self._counts(self._events.read().join(events, "area", "left_semi"))
+            counts = self._counts(self._events.lookup(events.select("area").distinct()))
             changed = covered_days(events, "area", *self._range)
             self.table.upsert(counts.join(changed, _AREA_DAY, "left_semi"), _AREA_DAY)
 
