@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from dataclasses import replace
 from datetime import timedelta
 from itertools import groupby, pairwise
@@ -10,12 +11,14 @@ from itertools import groupby, pairwise
 import pytest
 
 from tests import plain_readers
-from tests.support import arrow_table, assert_same_rows, at, land, read_input, tuples, write_inputs
+from tests.support import arrow_table, assert_same_rows, at, land, read_input, scanned, tuples, write_inputs
 from voltframe.config import DEFAULTS
-from voltframe.incremental import notices
+from voltframe.incremental import histories, notices
+from voltframe.incremental.issues import IssueArchive
 from voltframe.incremental.loads import new_rows
 from voltframe.plans import ingestion
 from voltframe.sinks.tables import Table
+from voltframe.sources.json_feeds import WEATHER_FIELDS
 
 
 def merged(folder: str, table: str, source: str, keys: list[str], newest_wins: bool, lowest: str = "") -> list[dict]:
@@ -85,6 +88,77 @@ def test_a_payload_file_is_offered_until_a_run_has_finished_with_it(spark, tmp_p
     assert offered() == []
 
 
+def test_only_new_files_are_opened_and_a_lookalike_adds_no_row(spark, tmp_path):
+    folder, ledger = tmp_path / "odd [name]", Table(spark, tmp_path / "ledger")
+
+    def put(payload_id: int, modified: int) -> None:
+        file = land(folder / "payloads.parquet", arrow_table("payloads", [{"payload_id": payload_id}]))
+        os.utime(file.rename(file.with_name(f"day {payload_id}%.parquet")), (0, modified))
+
+    def offered() -> tuple[list[tuple], int]:
+        with new_rows(spark, f"{tmp_path}/odd ?name?", ["payloads"], ledger) as load:
+            return tuples(load.payloads.select("payload_id")), scanned(load.payloads, "numFiles", "payloads.parquet")
+
+    for number in range(1, 41):
+        put(number, 1000 * number)
+    assert offered()[1] == 40
+    put(41, 500)
+    put(42, 99_000)
+    assert offered() == ([(41,), (42,)], 2)
+    put(43, 99_000)
+    put(3, 3001)
+    assert offered() == ([(3,), (43,)], 3)
+
+
+def test_reservoir_levels_are_parsed_once_and_serve_every_run_date(spark, tmp_path, monkeypatch):
+    weeks = ["2025-11-01", "2025-11-08", "2025-11-15"]
+    body = json.dumps([{"omrType": "NO", "iso_uke": 1, "dato_Id": week, "fyllingsgrad": 0.5} for week in weeks])
+    request = {"source": "reservoir_levels", "series": "X", "status": 200, "fetched_at": at("2025-11-01")}
+    stored = {"area": "X", "week_date": at(weeks[1]).date(), "week_number": 1, "fetched_at": at("2025-11-20")}
+    payloads = [{"payload_id": 1, "content": body.encode(), **request}]
+    folder, parsed = write_inputs(tmp_path / "inputs", payloads=payloads, reservoir_levels=[stored]), []
+    monkeypatch.setattr(histories, "quarantine", lambda rows, *_: parsed.append(rows.count()))
+
+    def origins(days_on: int) -> list[tuple]:
+        config = replace(DEFAULTS, run_date=DEFAULTS.run_date + timedelta(days_on))
+        levels = ingestion.ingest_reservoirs(spark, folder, tmp_path, config)
+        return tuples(levels.selectExpr("day(week_date)", "origin"))
+
+    assert origins(0) == [(1, "payload"), (8, "table")]
+    assert origins(10) == [(1, "payload"), (8, "payload"), (15, "payload")]
+    assert sum(parsed) == 1
+
+
+def test_weather_forecasts(spark, data_dir):
+    def supplier(row: dict) -> tuple:
+        return row["site"], row["fetched_at"], row.get("payload_id")
+
+    table = read_input(data_dir, "weather_forecasts").to_pylist()
+    parsed = plain_readers.read(read_input(data_dir, "payloads").to_pylist(), "weather_forecast")
+    issues = sorted(map(supplier, plain_readers.merge(table, parsed, ["site", "fetched_at"], newest_wins=True)))
+    ends = dict.fromkeys(issues) | {old: new[1] for old, new in pairwise(issues) if old[0] == new[0]}
+    rows = [row | {"superseded_at": ends[supplier(row)]} for row in table + parsed if supplier(row) in ends]
+    expected = plain_readers.merge(rows, [], ["site", "fetched_at", "ts"], newest_wins=True)
+    assert_same_rows(ingestion.ingest_weather_forecasts(spark, data_dir), expected)
+
+
+def test_an_issue_that_lands_late_takes_its_place_in_the_archive(spark, tmp_path):
+    def issue(payload_id: int, fetched: str, hours: int) -> dict:
+        times = [f"2025-11-06T{hour:02}:00" for hour in range(hours)]
+        body = {"hourly": {"time": times, **dict.fromkeys(WEATHER_FIELDS.values(), [payload_id] * hours)}}
+        request = {"source": "weather_forecast", "series": "home", "status": 200, "fetched_at": at(fetched)}
+        return {"payload_id": payload_id, "content": json.dumps(body).encode(), **request}
+
+    morning, noon, next_day = "2025-11-04T06:00", "2025-11-04T12:00", "2025-11-05T06:00"
+    lots = [issue(5, morning, 3), issue(6, next_day, 2)], [issue(1, morning, 1), issue(7, noon, 2), issue(0, noon, 0)]
+    for number, lot in enumerate([*lots, lots[0]]):
+        folder = write_inputs(tmp_path / str(number), payloads=lot)
+        stored = ingestion.ingest_weather_forecasts(spark, folder, tmp_path)
+    terms = tuples(stored.groupBy("fetched_at", "superseded_at", "windspeed").count())
+    assert terms == [(at(morning), at(noon), 1, 1), (at(noon), at(next_day), 7, 2), (at(next_day), None, 6, 2)]
+    assert tuples(IssueArchive(spark, tmp_path).as_of(at(noon)).select("windspeed")) == [(7,), (7,)]
+
+
 def test_stored_energy(spark, data_dir):
     weeks = merged(data_dir, "stored_energy", "storage", ["area", "week_date"], newest_wins=False)
     weeks.sort(key=lambda week: (week["area"], week["week_date"]))

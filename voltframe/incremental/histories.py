@@ -31,7 +31,7 @@ class MergeRule:
 
     Attributes:
         table: The input table whose columns the history has.
-        keys: What identifies a row.
+        keys: What identifies a row; the first names the series and the second the time.
         precedence: Versions sort by these, then the input table's row first, then by payload id and position.
         partition_by: How the stored history is partitioned.
         usable: Rows that fail this condition don't compete.
@@ -82,13 +82,32 @@ class _ExchangeRule(ResponseRule):
         return super().versions(rows).selectExpr(*self.keys, *blanked, "fetched_at", *_PLACE)
 
 
+class RangedRule(MergeRule):
+    """For feeds whose parsed rows count only within a range that moves with the run date.
+
+    A key keeps the best row of the input table and the best parsed one, whatever the range. A payload is thus parsed
+    once, and each run lets `within` decide between the two.
+    """
+
+    def winners(self, versions: DataFrame) -> DataFrame:
+        """The best version of each key from each origin."""
+        marked = versions.selectExpr("*", "payload_id IS NULL AS _from_table")
+        return first_by(marked, [*self.keys, "_from_table"], [*self.precedence, *_PLACE]).drop("_from_table")
+
+    def within(self, history: DataFrame, in_range: str) -> DataFrame:
+        """One row per key of what `StoredHistory.read` gives, as if no row outside the range had been parsed."""
+        competing = history.where(f"origin = 'table' OR {in_range}")
+        return first_by(competing, self.keys, [*self.precedence, "origin = 'payload'"])
+
+
 PRICES = MergeRule("prices", ["zone", "ts"], FIRST_ARRIVAL, by_month(utc_date("ts")), "price_eur_mwh IS NOT NULL")
 WEATHER = MergeRule("weather", ["site", "ts"], [NEWEST_FETCH], by_month(utc_date("ts")))
 GAS_QUOTES = MergeRule("gas_quotes", ["ticker", "trade_date"], [NEWEST_FETCH], "year(trade_date)")
-RESERVOIR_LEVELS = MergeRule("reservoir_levels", ["area", "week_date"], [OLDEST_FETCH], "year(week_date)")
+RESERVOIR_LEVELS = RangedRule("reservoir_levels", ["area", "week_date"], [OLDEST_FETCH], "year(week_date)")
 RESERVOIR_NORMS = MergeRule("reservoir_norms", ["area", "week_number"], [OLDEST_FETCH])
 STORED_ENERGY = MergeRule("stored_energy", ["area", "week_date"], [OLDEST_FETCH], "year(week_date)")
 WEATHER_FORECASTS = ResponseRule("weather_forecasts", ["site"], [NEWEST_FETCH])
+FORECAST_ISSUES = ResponseRule("weather_forecasts", ["site", "fetched_at"], [], by_month(utc_date("fetched_at")))
 AREA_PRICES = _ExchangeRule(
     "area_prices", ["zone", "delivery_date", "currency"], [NEWEST_FETCH], by_month("delivery_date")
 )
@@ -99,7 +118,7 @@ class StoredHistory:
 
     def __init__(self, spark: SparkSession, output_dir: str, rule: MergeRule) -> None:
         self._rule = rule
-        self.table = Table(spark, f"{output_dir}/{rule.table}", rule.partition_by)
+        self.table = Table(spark, f"{output_dir}/{rule.table}", rule.partition_by, sort_by=rule.keys[:2])
 
     def seed(self, rows: DataFrame) -> None:
         """Load the first rows, unless the history has been started."""
@@ -115,20 +134,13 @@ class StoredHistory:
         return self.table.read().selectExpr("*", "IF(payload_id IS NULL, 'table', 'payload') AS origin").drop(*_PLACE)
 
 
-def ingest(
-    spark: SparkSession, data_dir: str, feed: Feed, rule: MergeRule, output_dir: str, ledger_name: str = "ledger"
-) -> DataFrame:
+def ingest(spark: SparkSession, data_dir: str, feed: Feed, history: StoredHistory, output_dir: str) -> DataFrame:
     """Merge a feed's payloads into its history, which starts from the input table, and quarantine the unusable ones.
 
-    Only payload files that no earlier run with the same `ledger_name` has taken in are parsed.
+    Only payload files that no earlier run has taken in are parsed.
     """
-    history = StoredHistory(spark, output_dir, rule)
-    ledger = Table(spark, f"{history.table.path}/{ledger_name}")
+    name, ledger = history.table.name, Table(spark, f"{history.table.path}/ledger")
     with new_rows(spark, data_dir, ["payloads"], ledger) as inputs, cached(feed.screen(inputs.payloads)) as screened:
-        concurrently(
-            spark,
-            lambda: history.seed(inputs.table(rule.table)),
-            lambda: quarantine(screened, output_dir, rule.table),
-        )
+        concurrently(spark, lambda: history.seed(inputs.table(name)), lambda: quarantine(screened, output_dir, name))
         history.update(feed.flatten(screened))
     return history.read()

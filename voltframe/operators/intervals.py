@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from voltframe.functions.literals import literal
+from voltframe.functions.times import utc_date
 from voltframe.operators.rollups import aggregate
 from voltframe.operators.windows import RowWindow
 
@@ -53,3 +54,16 @@ def _changes(events: DataFrame, key: str) -> DataFrame:
 def _running_count(changes: DataFrame, key: str) -> DataFrame:
     net = aggregate(changes, [key, "date"], "sum(change) AS change")
     return net.selectExpr(key, "date", f"int({RowWindow(key).running('sum(change)')}) AS active")
+
+
+def until_next(events: DataFrame, key: str, instant: str, name: str) -> DataFrame:
+    """Each series' distinct instants, with the next one under `name`; null for the last.
+
+    A busy series may have any number of them, so they are lined up within each UTC day, and the days are lined up
+    among themselves to give each day's last instant its successor.
+    """
+    dated = events.select(key, instant).distinct().selectExpr("*", f"{utc_date(instant)} AS _day")
+    days = aggregate(dated, [key, "_day"], f"min({instant}) AS _first")
+    next_days = days.selectExpr(key, "_day", f"{RowWindow(key, '_day').over('lead(_first)')} AS _next_day")
+    same_day = RowWindow(f"{key}, _day", instant).over(f"lead({instant})")
+    return dated.join(next_days, [key, "_day"]).selectExpr(key, instant, f"coalesce({same_day}, _next_day) AS {name}")

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltframe.config import DEFAULTS, RunConfig
 from voltframe.features import outages, water
+from voltframe.functions.literals import between
 from voltframe.incremental import histories
-from voltframe.incremental.histories import MergeRule, ingest
+from voltframe.incremental.histories import MergeRule, StoredHistory, ingest
+from voltframe.incremental.issues import IssueArchive
 from voltframe.incremental.notices import ingest_notices
 from voltframe.sinks.tables import store
 from voltframe.sources import csv_feeds, json_feeds, xml_feeds
@@ -31,6 +33,15 @@ def ingest_weather(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _ingest(spark, data_dir, output_dir, json_feeds.weather("weather"), histories.WEATHER)
 
 
+def ingest_weather_forecasts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge weather forecasts into an archive of all issues, each with the time until which it was the newest.
+
+    An issue that several inputs hold comes whole from one: the input table, or else the payload with the lowest id.
+    """
+    output = output_folder(spark, output_dir)
+    return ingest(spark, data_dir, json_feeds.weather("weather_forecast"), IssueArchive(spark, output), output)
+
+
 def ingest_gas_quotes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge daily gas bars into the quote history. The newest fetch wins, even without a close."""
     return _ingest(spark, data_dir, output_dir, csv_feeds.GAS_BARS, histories.GAS_QUOTES)
@@ -53,14 +64,12 @@ def ingest_reservoirs(
 ) -> DataFrame:
     """Merge reservoir levels and norms into their histories, first arrival winning, and give each week's deviation."""
     output = output_folder(spark, output_dir)
-    level_feed = json_feeds.reservoir_levels(config.history_start, config.run_date)
-    # Which weeks a response yields depends on the run date, so each run date reads the levels anew.
-    ledger_name = f"ledger-{config.run_date}"
     levels, norms = concurrently(
         spark,
-        lambda: ingest(spark, data_dir, level_feed, histories.RESERVOIR_LEVELS, output, ledger_name),
+        lambda: _ingest(spark, data_dir, output, json_feeds.reservoir_levels(), histories.RESERVOIR_LEVELS),
         lambda: _ingest(spark, data_dir, output, json_feeds.RESERVOIR_NORMS, histories.RESERVOIR_NORMS),
     )
+    levels = histories.RESERVOIR_LEVELS.within(levels, between("week_date", config.history_start, config.run_date))
     weeks = water.with_deviation(levels, norms)
     return weeks.selectExpr("area", "week_date", "week_number", "fill_pct", "deviation", "origin")
 
@@ -80,4 +89,5 @@ def ingest_outages(
 
 
 def _ingest(spark: SparkSession, data_dir: str, output_dir: str | None, feed: Feed, rule: MergeRule) -> DataFrame:
-    return ingest(spark, data_dir, feed, rule, output_folder(spark, output_dir))
+    output = output_folder(spark, output_dir)
+    return ingest(spark, data_dir, feed, StoredHistory(spark, output, rule), output)

@@ -142,7 +142,7 @@ def weather(*sources: str) -> Feed:
     return Feed(sources, _weather_reading(), _weather_rows)
 
 
-def reservoir_levels(first: date, last: date) -> Feed:
+def reservoir_levels(first: date = date.min, last: date = date.max) -> Feed:
     """National weekly levels within a range; the provider always sends all that it has."""
     return Feed(["reservoir_levels"], json_reading("array<string>"), partial(_level_rows, first=first, last=last))
 
