@@ -16,9 +16,10 @@ import pytest
 from tests import plain_readers
 from tests.support import as_pandas, assert_same_rows, at, read_input, run_sql, tuples, write_inputs
 from voltframe.columns import FEATURES, METRICS, PREDICTIONS, STATISTICS, TARGETS, ZONE_DAY
-from voltframe.config import DEFAULTS, MANY_FITS
+from voltframe.config import DEFAULTS
 from voltframe.features.training import training_rows
 from voltframe.incremental.parsed_inputs import inputs_from_payloads
+from voltframe.models.per_zone import ZoneModels
 from voltframe.plans import evaluation, exchange_sql, features_sql, forecast, models, prices_sql
 from voltframe.sinks.publishing import PRICE_LISTS, document_entries, read_documents
 from voltframe.sinks.tables import Table
@@ -26,7 +27,7 @@ from voltframe.sources.json_feeds import WEATHER_FIELDS
 from voltframe.sources.tables import SCHEMAS, open_inputs
 from voltframe.workspace import concurrently, materialize
 
-FEW_FOLDS = replace(MANY_FITS, folds=3)
+FEW_FOLDS = replace(DEFAULTS.for_many_fits(), folds=3, use_later_fetches=False)
 
 # The columns of a published forecast that no model affects.
 FIXED_COLUMNS = f"""
@@ -78,6 +79,8 @@ def test_a_rerun_after_a_stop_publishes_one_whole_document_per_zone(spark, sampl
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(forecast, "publish_forecast", Mock(side_effect=InterruptedError))
         forecast.forecast_run(spark, sample_dir, tmp_path, replace(FEW_FOLDS, markup=2.0))
+    for name in ("fit", "predict_folds"):
+        monkeypatch.setattr(ZoneModels, name, Mock(side_effect=AssertionError("a finished fit was repeated")))
     result = forecast.forecast_run(spark, sample_dir, tmp_path, FEW_FOLDS)
     assert_published(spark, result, sample_dir, tmp_path)
 
@@ -86,7 +89,7 @@ def test_a_rerun_after_a_stop_publishes_one_whole_document_per_zone(spark, sampl
     assert all(documents["Z-HUB"][metric].value > 0 for metric in METRICS)
     rankings = {tuple(attributes.feature_importance[name] for name in FEATURES) for attributes in documents.values()}
     assert len(rankings) == len(documents)
-    assert {folder.name for folder in tmp_path.iterdir()} == {"documents", "forecasts", "history", "reports"}
+    assert {folder.name for folder in tmp_path.iterdir()} == {"documents", "fits", "forecasts", "history", "reports"}
     complete = set(as_pandas(result).dropna(subset=["rate", "addon"]).zone)
     reported = set(as_pandas(Table(spark, tmp_path / "reports/zones_without_history_rate_or_addon").read()).zone)
     assert reported == set(read_input(sample_dir, "zones")["zone"].to_pylist()) - complete

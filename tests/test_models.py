@@ -12,7 +12,7 @@ import pytest
 
 from tests.support import as_pandas, assert_same_rows, run_sql
 from voltframe.columns import FEATURES, METRICS, PREDICTION_OF, PREDICTIONS, TARGETS, ZONE_DAY
-from voltframe.config import DEFAULTS, MANY_FITS, MODEL_SCOPES, QUICK_TREES
+from voltframe.config import DEFAULTS, MODEL_SCOPES, QUICK_TREES
 from voltframe.features.horizon import MARKET_STATE, OWN_STATE, training_snapshot
 from voltframe.functions.literals import literal
 from voltframe.models import experiments, linear
@@ -114,7 +114,7 @@ def test_backtest_predictions_depend_neither_on_other_zones_nor_on_later_folds(t
 
 def test_backtest_folds_errors_and_reports(spark, training, rows, dates, tmp_path):
     zones = training.select("zone").distinct()
-    metrics = as_pandas(run_backtest(training, zones, tmp_path, MANY_FITS))
+    metrics = as_pandas(run_backtest(training, zones, tmp_path, DEFAULTS.for_many_fits()))
 
     rows = rows.assign(fold=np.searchsorted(dates[-245::7], rows.date, side="right"))
     tested = rows[(rows.fold > 0) & rows.zone.isin(rows[rows.fold == 0].zone)]
@@ -143,7 +143,7 @@ def test_backtest_folds_errors_and_reports(spark, training, rows, dates, tmp_pat
 def test_no_fold_learns_from_itself_or_its_future(training, dates, scope):
     def predictions(table):
         folds = Backtest.walk_forward(table, replace(FEW_FOLDS, model_scope=scope))
-        return as_pandas(folds.predict(average_model(FEW_TREES))).sort_values(ZONE_DAY, ignore_index=True)
+        return as_pandas(folds.predict(average_model(folds, FEW_TREES))).sort_values(ZONE_DAY, ignore_index=True)
 
     shocks = (f"IF(date >= {literal(dates[-40])}, 1e6D, {target}) AS {target}" for target in TARGETS)
     shocked = predictions(training.selectExpr(*ZONE_DAY, *shocks, *FEATURES))
@@ -170,14 +170,14 @@ def test_frozen_features_are_the_snapshot_before_the_fold(training, rows, dates)
     np.testing.assert_array_equal(last_fold.frozen_avg, last_rows.price_avg)
     assert list(last_fold.lead_days) == [(now - then).days for now, then in zip(last_fold.date, last_rows.date)]
 
-    predictions = as_pandas(frozen.predict(average_model(QUICK_TREES)))
+    predictions = as_pandas(frozen.predict(average_model(frozen, QUICK_TREES)))
     assert error(predictions, "pred_avg") <= 0.9 * error(predictions, "baseline_avg")
 
 
 def test_frozen_predictions_ignore_lags_from_within_the_fold(training, dates):
     def predictions(table):
         folds = Backtest.holdout(table, DEFAULTS).as_issued()
-        return folds.predict(average_model(FEW_TREES)).select(*ZONE_DAY, "pred_avg")
+        return folds.predict(average_model(folds, FEW_TREES)).select(*ZONE_DAY, "pred_avg")
 
     frozen = [*OWN_STATE, *MARKET_STATE]
     shocks = (f"IF(date >= {literal(dates[-70])}, 1e6D, {name}) AS {name}" for name in frozen)
@@ -187,7 +187,7 @@ def test_frozen_predictions_ignore_lags_from_within_the_fold(training, dates):
 
 def test_bands_come_from_earlier_folds_only(training):
     folds = Backtest.walk_forward(training, replace(DEFAULTS, folds=5))
-    bands = as_pandas(add_bands(folds.predict(average_model(FEW_TREES))))
+    bands = as_pandas(add_bands(folds.predict(average_model(folds, FEW_TREES))))
     bands["miss"] = (bands.price_avg - bands.pred_avg).abs()
     for row in bands.itertuples():
         earlier = sorted(bands[(bands.zone == row.zone) & (bands.fold < row.fold)].miss)

@@ -91,13 +91,21 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFr
         command.add_argument("--run-date", type=date.fromisoformat, default=today, help="default: today in UTC")
         command.add_argument("--time-zone", default=DEFAULTS.time_zone, help="whose midnight ends a market day")
         command.add_argument("--models", choices=MODEL_SCOPES, default=DEFAULTS.model_scope, help="who shares models")
-        command.add_argument("--trees", choices=_TREE_PRESETS, default="full", help="size of the models")
+        command.add_argument("--trees", choices=_TREE_PRESETS, help="size of the models; default: quick for many fits")
+        command.add_argument("--as-known", action="store_true", help="daily job: ignore fetches after the run date")
+        command.add_argument("--batch-bytes", type=int, help="streams: size of a batch; default: 128 MB per core")
 
 
 def _job_arguments(options: argparse.Namespace) -> dict:
     names = ("output_dir", "landing_dir", "first_run_date")
     arguments = {name: getattr(options, name) for name in names if name in options}
     if "run_date" in options:
-        trees = _TREE_PRESETS[options.trees]
-        arguments["config"] = RunConfig(options.run_date, options.time_zone, model_scope=options.models, trees=trees)
+        arguments["config"] = RunConfig(
+            options.run_date,
+            options.time_zone,
+            model_scope=options.models,
+            trees=_TREE_PRESETS.get(options.trees),
+            use_later_fetches=not options.as_known,
+            batch_bytes=options.batch_bytes,
+        )
     return arguments

@@ -1,5 +1,7 @@
 """Column names shared by the feature tables, the models and their consumers."""
 
+from collections.abc import Iterable
+
 ZONE_DAY = ["zone", "date"]
 
 STATISTICS = ("min", "avg", "max")
@@ -10,8 +12,12 @@ METRICS = (*(f"mae_{statistic}" for statistic in STATISTICS), "mae_overall")
 
 WEATHER_MEASURES = ("temperature", "windspeed", "radiation")
 
-# The roles of a zone's five extra weather sites; zones.site_ROLE names the site that fills each.
+# The role of the weather site that zones.site names; zones.site_ROLE names the site that fills any other.
+LOCAL = "local"
+# The five standard roles of extra sites. `sources.site_links` can add others.
 SITE_ROLES = ("de_north", "dk1", "dk2", "karlskrona", "stockholm")
+# Every extra site gives each of these as the column MEAN_ROLE.
+ROLE_MEANS = ("mean_wind", "mean_radiation", "mean_temp")
 
 # The 44 model inputs, in the order in which the models receive them.
 FEATURES = (
@@ -71,3 +77,20 @@ CONTEXT_COLUMNS = (
 )
 
 TRAINING_VALUES = (*TARGETS, *FEATURES, *CONTEXT_COLUMNS)
+
+
+def site_roles(zone_columns: Iterable[str]) -> list[str]:
+    """The roles of the extra sites that a table of zones links."""
+    return [name.removeprefix("site_") for name in zone_columns if name.startswith("site_")]
+
+
+def added_features(columns: Iterable[str]) -> list[str]:
+    """Those of a table's columns that stem from added roles, role by role."""
+    prefix = f"{ROLE_MEANS[0]}_"
+    roles = {name.removeprefix(prefix) for name in columns if name.startswith(prefix)}.difference(SITE_ROLES)
+    return [f"{mean}_{role}" for role in sorted(roles) for mean in ROLE_MEANS]
+
+
+def model_features(columns: Iterable[str]) -> tuple[str, ...]:
+    """What models read from a table with these columns, in order: the standard features, then the added ones."""
+    return (*FEATURES, *added_features(columns))

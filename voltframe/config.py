@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
 MARKET_TIME_ZONE = "Europe/Stockholm"
@@ -54,8 +54,12 @@ class RunConfig:
         fold_days: Dates tested by each fold.
         holdout_days: Recent dates set aside when models are compared.
         model_scope: Who shares a set of models: nobody ("zone") or all zones ("shared").
-        trees: Settings of every model.
-        use_later_fetches: Whether the daily job may see rows that were fetched after the run date had ended in UTC.
+        trees: Settings of every model. Without them, jobs that fit dozens of times or need Spark jobs for every tree
+            use QUICK_TREES, and all others `TreeSettings()`.
+        use_later_fetches: Whether the daily job sees every row. Turn it off to repeat a past run as it was, without the
+            rows that were fetched after the run date had ended in UTC.
+        batch_bytes: How much of its landed files a stream takes in at once; by default a split for every core.
+        refetch_days: How far back routine fetches repeat prices. A stream drops such repeats before its table merge.
     """
 
     run_date: date = date(2025, 11, 5)
@@ -68,8 +72,10 @@ class RunConfig:
     fold_days: int = 7
     holdout_days: int = 70
     model_scope: str = "zone"
-    trees: TreeSettings = TreeSettings()
-    use_later_fetches: bool = False
+    trees: TreeSettings | None = None
+    use_later_fetches: bool = True
+    batch_bytes: int | None = None
+    refetch_days: int = 7
 
     def __post_init__(self) -> None:
         if self.model_scope not in MODEL_SCOPES:
@@ -77,6 +83,15 @@ class RunConfig:
         if min(self.folds, self.fold_days, self.holdout_days) < 1:
             raise ValueError("folds, fold_days and holdout_days must be at least 1")
 
+    def for_many_fits(self) -> RunConfig:
+        """This config as a job reads it that fits dozens of times."""
+        return replace(self, trees=self.trees or QUICK_TREES)
+
+    @property
+    def tree_settings(self) -> TreeSettings:
+        """The settings that models are fitted with."""
+        return self.trees or TreeSettings()
+
     @property
     def history_start(self) -> date:
         """First day of the history."""
@@ -99,5 +114,3 @@ class RunConfig:
 
 
 DEFAULTS = RunConfig()
-# For jobs that fit dozens of times, or need Spark jobs for every tree, when they are called without a config.
-MANY_FITS = RunConfig(trees=QUICK_TREES)

@@ -9,7 +9,7 @@ from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltframe.columns import FEATURES, PREDICTION_OF, TARGETS
+from voltframe.columns import FEATURES, PREDICTION_OF, TARGETS, model_features
 from voltframe.config import TreeSettings
 
 # A test row's feature is read from a column with this prefix, if there is one. Training rows never use such columns.
@@ -24,6 +24,11 @@ class ModelSpec:
     targets: tuple[str, ...] = TARGETS
     features: tuple[str, ...] = FEATURES
 
+    @classmethod
+    def for_table(cls, training: DataFrame, settings: TreeSettings, targets: tuple[str, ...] = TARGETS) -> Self:
+        """Models that read all features of a training table, those of added weather sites included."""
+        return cls(settings, targets, model_features(training.columns))
+
     @property
     def predictions(self) -> list[str]:
         """The columns that the models add."""

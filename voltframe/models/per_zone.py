@@ -17,14 +17,15 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from voltframe.columns import ZONE_DAY
+from voltframe.columns import ZONE_DAY, model_features
 from voltframe.config import TreeSettings
 from voltframe.models import attribution, trees
 from voltframe.models.base import AS_ISSUED, ModelSpec, PriceModels
 from voltframe.session import shuffle_partitions
 from voltframe.workspace import ship_with_tasks
 
-ship_with_tasks(__name__, trees.__name__, attribution.__name__, ModelSpec.__module__, TreeSettings.__module__)
+ship_with_tasks(__name__, trees.__name__, attribution.__name__)
+ship_with_tasks(ModelSpec.__module__, TreeSettings.__module__, model_features.__module__)
 
 # These two decide only where a fit runs.
 _TASKS_PER_CORE = 4

@@ -17,7 +17,7 @@ MODEL_KINDS: dict[str, type[PriceModels]] = {kind.scope: kind for kind in (ZoneM
 
 def fit_models(training: DataFrame, config: RunConfig) -> PriceModels:
     """The run's three price models."""
-    return MODEL_KINDS[config.model_scope].fit(training, ModelSpec(config.trees))
+    return MODEL_KINDS[config.model_scope].fit(training, ModelSpec.for_table(training, config.tree_settings))
 
 
 def store_models(spark: SparkSession, models: PriceModels, path: str) -> PriceModels:

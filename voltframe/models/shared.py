@@ -75,8 +75,8 @@ class SharedModels(PriceModels):
         spark = training.sparkSession
         _enable_checkpoints(spark)
         filled = _filled_names(spec)
-        imputer = Imputer(inputCols=list(spec.features), outputCols=filled).fit(training)
-        vectors = _assembler(spec.features).transform(training)
+        imputer = Imputer(inputCols=list(spec.features), outputCols=filled).fit(_without_void_columns(training, spec))
+        vectors = _assembler(filled).transform(imputer.transform(training))
         learners = (
             regressor(spec.settings).setParams(featuresCol=_FEATURE_VECTOR, labelCol=target, predictionCol=prediction)
             for target, prediction in zip(spec.targets, spec.predictions)
@@ -98,7 +98,8 @@ class SharedModels(PriceModels):
             scored = models.predict(stored.where(f"fold = {fold} AND tested").withColumns(issued))
             return scored.selectExpr(*keep, f"{trial} AS trial", *specs[trial].predictions)
 
-        fits = (partial(predict_fold, trial, fold) for trial in range(len(specs)) for fold in range(1, folds + 1))
+        tested = stored.where("tested").selectExpr("collect_set(fold)").first()[0] or [1]
+        fits = (partial(predict_fold, trial, fold) for trial in range(len(specs)) for fold in tested)
         return reduce(DataFrame.union, concurrently(rows.sparkSession, *fits))
 
     def save(self, path: str) -> None:
@@ -119,6 +120,13 @@ class SharedModels(PriceModels):
         return zones.selectExpr("*", f"inline(array({', '.join(models)}))")
 
 
+def _without_void_columns(training: DataFrame, spec: ModelSpec) -> DataFrame:
+    """A role that none of the zones links has no mean to fill in, so it gets 0."""
+    added = [name for name in spec.features if name not in FEATURES]
+    counts = training.selectExpr(*(f"count({name})" for name in added)).first() if added else ()
+    return training.withColumns({name: F.lit(0.0) for name, count in zip(added, counts) if not count})
+
+
 def _filled_names(spec: ModelSpec) -> list[str]:
     return [f"_filled_{name}" for name in spec.features]
 

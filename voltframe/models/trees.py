@@ -25,7 +25,12 @@ class Forest(NamedTuple):
 
 
 def fit(x: np.ndarray, y: np.ndarray, settings: TreeSettings) -> list[Forest]:
-    """One forest per column of y. The targets are independent; growing them side by side only saves time."""
+    """One forest per column of y. The targets are independent; growing them side by side only saves time.
+
+    Columns of x with missing values, such as those of a role that the zone doesn't link, play no part at all.
+    """
+    known = np.flatnonzero(~np.isnan(x).any(axis=0))
+    x = x[:, known]
     (rows, features), targets = x.shape, y.shape[1]
     cuts = np.stack([_cut_points(column, settings.bins) for column in x.T])
     codes = np.stack([np.searchsorted(points, column) for points, column in zip(cuts, x.T)], axis=1)
@@ -38,7 +43,7 @@ def fit(x: np.ndarray, y: np.ndarray, settings: TreeSettings) -> list[Forest]:
         offered = np.flatnonzero(random.permutation(features) < max(1, int(settings.feature_sampling * features)))
         column, code, larger_right, gain, leaf, step = _grow(codes.take(offered, axis=1), residual, sampled, settings)
         residual -= step
-        trees.append((offered[column], cuts[offered[column], code], larger_right, leaf, gain))
+        trees.append((known[offered[column]], cuts[offered[column], code], larger_right, leaf, gain))
     parts = [np.stack(part, axis=1) for part in zip(*trees)]
     return [Forest(base[target], *(part[target] for part in parts)) for target in range(targets)]
 

@@ -1,6 +1,5 @@
-"""Structured Streaming over growing folders.
+"""Structured Streaming over growing folders, in batches of bounded size.
 
-Where a reading may be delivered again years later, the memory of what has been seen is a stored table from
-`voltframe.incremental`, not a state store that would have to hold the whole history. Where state is small, as the
-distinct outages are, Spark's own stateful operators keep it.
+Spark's state store remembers what is recent, and a watermark on the fetch time makes it forget. Where a reading may be
+delivered again years later, the long memory is a stored table from `voltframe.incremental`.
 """

@@ -2,60 +2,56 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
+from voltframe.columns import WEATHER_MEASURES
 from voltframe.config import RunConfig
-from voltframe.files import Folder, Journal
+from voltframe.features.weather import site_days
+from voltframe.functions.numbers import finite
 from voltframe.functions.times import DAY, local_date, local_midnight
-from voltframe.incremental.days import stored_site_days
+from voltframe.operators.rollups import aggregate
 from voltframe.sinks.tables import Table
+from voltframe.streaming.watermarks import with_raw_rows
 from voltframe.workspace import concurrently
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-# The clock, in microseconds since the epoch, before any row has been seen.
-_CLOCK_START = (datetime(1000, 1, 1, tzinfo=UTC) - _EPOCH) // timedelta(microseconds=1)
+_HOUR = ["site", "ts"]
 
 
 class ClosedWeatherDays:
     """Appends each site's day to `table` when it closes, and the readings that come too late for that to `late`.
 
-    The stream's clock is the greatest fetch time seen. A reading is late if it was fetched at or after its day's close,
-    or lands when the clock has passed it, so every reading ends up in exactly one of the two tables. A watermark would
-    drop the second kind without a trace.
+    Event time is the fetch time. A reading opens a window from its fetch to its day's close, so all versions of an hour
+    merge into one session, which Spark emits and forgets when the watermark reaches the close. The state is one row per
+    site and hour of the days that are still open, however long the stream runs.
+
+    A reading is late if it was fetched at or after its day's close, or lands when the day has been emitted. Every
+    reading thus counts in exactly one of the two tables. As long as files land in the order of their fetches there are
+    none of the second kind, and batch sizes and restarts make no difference.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, config: RunConfig) -> None:
         self.table = Table(spark, f"{output_dir}/closed_weather_days")
         self.late = Table(spark, f"{output_dir}/late_weather")
-        self._days = stored_site_days(spark, f"{self.table.path}/basis", config.time_zone)
-        self._clock = Journal(Folder(spark, f"{self.table.path}/clock"))
-        self._config = config
-
-    def take(self, readings: DataFrame, batch_id: int) -> None:
-        """Take in a batch of raw readings. A batch that is repeated after a failure has no further effect."""
-        before, after = self._advance_clock(readings, batch_id)
-        close = self._close(local_date("ts", self._config.time_zone))
-        is_late = f"{close} <= greatest(unix_micros(fetched_at), {before}L)"
+        self._time_zone = config.time_zone
+        day_end = local_midnight(f"date_add({local_date('ts', config.time_zone)}, 1)", config.time_zone)
+        self._close = f"timestamp_seconds(unix_seconds({day_end}) + {config.archive_lag_days * DAY})"
+
+    def writer(self, readings: DataFrame) -> DataStreamWriter:
+        """A query over raw readings. A batch that is repeated after a failure has no further effect."""
+        seconds_left = f"(unix_micros({self._close}) - unix_micros(fetched_at)) * 0.000001"
+        until_close = f"session_window(fetched_at, make_interval(0, 0, 0, 0, 0, 0, {seconds_left}))"
+        newest = (f"max_by({finite(name)}, fetched_at) AS {name}" for name in WEATHER_MEASURES)
+        hours = aggregate(readings.withWatermark("fetched_at", "0 seconds"), [*_HOUR, until_close], *newest)
+        return with_raw_rows(readings, hours.select(*_HOUR, *WEATHER_MEASURES), self._take, f"{self.table.path}/clock")
+
+    def _take(self, readings: DataFrame, closed_hours: DataFrame, clock: str, batch_id: int) -> None:
+        fetched_in_time = f"(fetched_at < {self._close}) IS TRUE"
+        # The batch that emits a day still takes in readings for it.
+        overtaken = readings.where(f"{fetched_in_time} AND {self._close} <= {clock}").join(closed_hours, _HOUR, "anti")
+        late = readings.where(f"NOT ({fetched_in_time})").unionByName(overtaken)
         concurrently(
             readings.sparkSession,
-            lambda: self.late.append_once(readings.where(is_late), batch_id),
-            lambda: self._days.update(readings.where(f"NOT ({is_late})")),
+            lambda: self.late.append_once(late, batch_id),
+            lambda: self.table.append_once(site_days(closed_hours, self._time_zone), batch_id),
         )
-        oldest_open = _EPOCH + timedelta(microseconds=before) - timedelta(days=self._config.archive_lag_days + 2)
-        months = [month for month in self._days.table.partitions() if month >= int(f"{oldest_open:%Y%m}")]
-        closing = self._days.table.read(months).where(f"{self._close('date')} BETWEEN {before + 1}L AND {after}L")
-        self.table.append_once(closing.drop(self._days.rollup.packed), batch_id)
-
-    def _advance_clock(self, readings: DataFrame, batch_id: int) -> tuple[int, int]:
-        clock = self._clock.current() or {"batch_id": -1, "after": _CLOCK_START}
-        if clock["batch_id"] != batch_id:
-            after = readings.selectExpr(f"greatest(max(unix_micros(fetched_at)), {clock['after']}L)").first()[0]
-            clock = {"batch_id": batch_id, "before": clock["after"], "after": after}
-            self._clock.add(clock)
-        return clock["before"], clock["after"]
-
-    def _close(self, day: str) -> str:
-        day_end = local_midnight(f"date_add({day}, 1)", self._config.time_zone)
-        return f"(unix_micros({day_end}) + {self._config.archive_lag_days * DAY * 1_000_000}L)"
