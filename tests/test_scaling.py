@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import re
+from datetime import timedelta
 
 import pytest
 
+from tests.support import arrow_table, at, land, scanned, tuples, write_inputs
+from voltframe.config import DEFAULTS
+from voltframe.features import neighbours
+from voltframe.features.history import History
 from voltframe.operators import joins
 from voltframe.operators.joins import fan_out
 from voltframe.plans import audits, benchmark, exchange, features, payloads, prices, supply, weather
-from voltframe.sources.tables import read_table
+from voltframe.sources.tables import open_inputs, read_table
+from voltframe.workspace import materialize
 
 
 @pytest.fixture
@@ -71,6 +77,25 @@ def test_the_currency_rate_reads_one_day_of_prices(large, sample_dir, plan_of):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts,.*LessThan\(ts,", plan)
 
 
+@pytest.mark.parametrize(("stale_days", "steps"), [(0, 1), (100, 2), (500, 3), (9999, 3)])
+def test_the_last_shared_day_is_searched_from_the_end(large, tmp_path, monkeypatch, stale_days, steps):
+    noon, read = at(f"{DEFAULTS.run_date}T12:00"), []
+    for first in range(0, 600, 20):
+        ages = [(zone, age) for age in range(first, first + 20) for zone in "AB" if zone == "A" or age >= stale_days]
+        readings = [(zone, noon - timedelta(age), age, noon) for zone, age in ages]
+        land(tmp_path / "prices.parquet", arrow_table("prices", readings))
+    inputs = open_inputs(large, write_inputs(tmp_path / "rest", zones=[{"zone": "Z", "zone_de": "A", "zone_dk2": "B"}]))
+    history = History(inputs.replacing(prices=read_table(large, tmp_path, "prices")), run_date=DEFAULTS.run_date)
+
+    def measured(rows, purpose):
+        read.append(scanned(rows, "numOutputRows", "prices.parquet") if not read else None)
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(neighbours, "materialize", measured)
+    assert tuples(neighbours.last_market_means(history)) == [("A", "B", stale_days, stale_days)] * (stale_days < 600)
+    assert len(read) == steps and 0 < read[0] <= 2 * 20
+
+
 def test_a_body_is_parsed_once_and_where_it_is_read(large, sample_dir, tmp_path, plan_of):
     files = 2 * large.sparkContext.defaultParallelism
     read_table(large, sample_dir, "payloads").repartition(files).write.parquet(f"{tmp_path}/payloads.parquet")

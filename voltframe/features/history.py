@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from voltframe.config import MARKET_TIME_ZONE, RunConfig
 from voltframe.features import gas, outages, prices, water, weather
+from voltframe.functions.literals import literal
+from voltframe.functions.times import local_midnight
 from voltframe.sources.tables import Inputs, open_inputs
 from voltframe.workspace import Materializer, concurrently, materialize
 
@@ -15,7 +18,8 @@ from voltframe.workspace import Materializer, concurrently, materialize
 class History:
     """Every feed with one row per series and day or week. A job opens only the tables behind the feeds it uses.
 
-    Pass `price_days` or `site_days` to use stored rollups instead of going through the raw readings.
+    Pass `price_days` or `site_days` to use stored rollups instead of going through the raw readings. A
+    `run_date` tells searches for the newest rows where to start, and never changes what they find.
     """
 
     def __init__(
@@ -24,11 +28,13 @@ class History:
         time_zone: str = MARKET_TIME_ZONE,
         price_days: DataFrame | None = None,
         site_days: DataFrame | None = None,
+        run_date: date | None = None,
     ) -> None:
         self.inputs = inputs
         self.time_zone = time_zone
         self._price_days = price_days
         self._site_days = site_days
+        self._run_date = run_date
 
     def rolled_up(self, keep: Materializer = materialize) -> History:
         """This history with prices and weather rolled up now, for jobs that would otherwise do so more than once."""
@@ -37,7 +43,25 @@ class History:
             lambda: keep(self.price_days, "price-days"),
             lambda: keep(self.site_days, "site-days"),
         )
-        return History(self.inputs, self.time_zone, price_days, site_days)
+        return History(self.inputs, self.time_zone, price_days, site_days, self._run_date)
+
+    @cached_property
+    def recent_date(self) -> date | None:
+        """A date near which most zones' prices end; None if there are none."""
+        return self._run_date or self.price_days.selectExpr("max(date)").first()[0]
+
+    def price_days_of(self, zones: DataFrame, first: date | None, end: date | None) -> DataFrame:
+        """The `price_days` of some zones from `first` to just before `end`. None leaves a side open.
+
+        The bounds reach the scan, and other zones' prices are dropped before they are rolled up.
+        """
+        bounds = [(comparison, literal(day)) for comparison, day in ((">=", first), ("<", end)) if day]
+        if self._price_days is not None:
+            within = " AND ".join(["true", *(f"date {comparison} {day}" for comparison, day in bounds)])
+            return self._price_days.where(within).join(zones, "zone", "left_semi")
+        instants = (f"ts {comparison} {local_midnight(day, self.time_zone)}" for comparison, day in bounds)
+        readings = self.inputs.prices.where(" AND ".join(["true", *instants])).join(zones, "zone", "left_semi")
+        return prices.price_days(readings, self.time_zone)
 
     @property
     def zones(self) -> DataFrame:
@@ -81,4 +105,4 @@ class History:
 
 def open_history(spark: SparkSession, folder: str, config: RunConfig) -> History:
     """The history that the input tables in a folder hold."""
-    return History(open_inputs(spark, folder), config.time_zone)
+    return History(open_inputs(spark, folder), config.time_zone, run_date=config.run_date)

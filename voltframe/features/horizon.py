@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from voltframe.columns import FEATURES, ZONE_DAY
+from voltframe.columns import ZONE_DAY, model_features
 from voltframe.config import MARKET_TIME_ZONE
 from voltframe.features import areas, calendar, gas, water, weather
 from voltframe.features.history import History
@@ -67,7 +67,7 @@ def market_snapshot(history: History) -> DataFrame:
         ("area", water.last_storage(history.storage)),
     ):
         snapshot = _join_or_zero(snapshot, last_values, link, join)
-    snapshot = join(snapshot, last_market_means(history.zones, history.price_days), neighbours, "left")
+    snapshot = join(snapshot, last_market_means(history), neighbours, "left")
     return snapshot.selectExpr("zone", *MARKET_STATE)
 
 
@@ -81,7 +81,8 @@ def horizon_features(weather_days: DataFrame, history: History, frozen: DataFram
     days = areas.add_area_state(weather_days, history.zones, history.outages)
     days = weather.with_linked_roles(days, history.zones).join(frozen, "zone")
     days = days.selectExpr("*", weather.residual_load_column(), *weather.degree_day_columns())
-    return calendar.add_calendar_features(days, history.inputs.holidays).selectExpr(*ZONE_DAY, *FEATURES)
+    days = calendar.add_calendar_features(days, history.inputs.holidays)
+    return days.selectExpr(*ZONE_DAY, *model_features(days.columns))
 
 
 def forecast_features(history: History, training: DataFrame) -> DataFrame:

@@ -6,16 +6,24 @@ shuffles thus move one row per day rather than one per period. In a *pair*, the
 
 from __future__ import annotations
 
+from datetime import timedelta
+from functools import reduce
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 
 from voltframe.columns import TARGETS, ZONE_DAY
+from voltframe.features.history import History
 from voltframe.functions.curves import values_at
 from voltframe.operators.joins import fan_out, in_role, role_links, salted_join
 from voltframe.operators.rollups import gather
 from voltframe.operators.windows import last_rows
+from voltframe.workspace import materialize
 
 NEIGHBOURS = {"de": "zone_de", "dk2": "zone_dk2"}
 
+# How many days each step of a backward search reaches; a last one takes all that is left.
+_SEARCH_DAYS = (14, 180)
 _CURVE = "struct(price_avg AS mean, readings.ts AS instants, readings.price_eur_mwh AS prices)"
 _BOTH_CURVES = [f"first({in_role(side, 'curve')}, true) AS {side}" for side in NEIGHBOURS]
 _SHARED = "IF(de.instants = dk2.instants, de.instants, array_intersect(de.instants, dk2.instants))"
@@ -51,12 +59,26 @@ def market_means(pairs: DataFrame) -> DataFrame:
     return overlapping.selectExpr(*ZONE_DAY, *means, "bigint(size(shared)) AS periods")
 
 
-def last_market_means(zones: DataFrame, price_days: DataFrame) -> DataFrame:
-    """The last `market_means` of each distinct zone_de and zone_dk2, worked out once for all zones that share them."""
-    links = ", ".join(NEIGHBOURS.values())
-    pairs = zones.selectExpr(*NEIGHBOURS.values()).dropna().distinct().selectExpr("*", f"struct({links}) AS zone")
-    last_days = last_rows(market_means(pair_neighbours(pairs, price_days)), "zone")
-    return last_days.selectExpr("zone.*", *(f"price_{side} AS price_{side}_lag1" for side in NEIGHBOURS))
+def last_market_means(history: History) -> DataFrame:
+    """The last `market_means` of each distinct zone_de and zone_dk2, worked out once for all zones that share them.
+
+    The search goes back through ever longer ranges of dates, each time for only the pairs that are still without a
+    shared day. Pairs with current prices thus cost two weeks of rows, however long their history is.
+    """
+    links, recent = list(NEIGHBOURS.values()), history.recent_date
+    starts = [recent - timedelta(days=days) for days in _SEARCH_DAYS if recent]
+    lags = [f"price_{side} AS price_{side}_lag1" for side in NEIGHBOURS]
+    unresolved, found = history.zones.select(links).dropna().distinct(), []
+    for end, first in pairwise([None, *starts, None]):
+        pairs = unresolved.selectExpr("*", f"struct({', '.join(links)}) AS zone")
+        days = history.price_days_of(unresolved.selectExpr(f"explode(array({', '.join(links)})) AS zone"), first, end)
+        last_days = last_rows(market_means(pair_neighbours(pairs, days)), "zone")
+        step = materialize(pairs.join(last_days, "zone", "left").selectExpr(*links, *lags, "date"), "last-shared-days")
+        found.append(step.where("date IS NOT NULL").drop("date"))
+        unresolved = step.where("date IS NULL").select(links)
+        if first is None or unresolved.isEmpty():
+            break
+    return reduce(DataFrame.union, found)
 
 
 def days_with_neighbour_lags(zones: DataFrame, price_days: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from voltframe.columns import FEATURES, TARGETS, TRAINING_VALUES, ZONE_DAY
+from voltframe.columns import ROLE_MEANS, TARGETS, TRAINING_VALUES, ZONE_DAY, added_features, model_features, site_roles
 from voltframe.features import areas, calendar, gas, neighbours, prices, water, weather
 from voltframe.features.history import History
 from voltframe.features.prices import ZONE_ROWS
@@ -22,7 +22,7 @@ def base_days(zones: DataFrame, priced_days: DataFrame, site_days: DataFrame) ->
 
 
 def featured_days(history: History, volatility_includes_today: bool = True, publication_lag_days: int = 0) -> DataFrame:
-    """Every base day with all targets and features, some of them null.
+    """Every base day with all targets and features, some of them null, and the flags of `with_linked_roles`.
 
     Joins on zone and date come first, while the rollups are still partitioned that way. The as-of join then brings each
     zone's days together, and every window after it reuses that partitioning: the wide rows are shuffled once.
@@ -48,12 +48,16 @@ def featured_days(history: History, volatility_includes_today: bool = True, publ
         f"{ZONE_ROWS.lag('residual_load')} AS residual_load_lag1",
     )
     days = calendar.add_calendar_features(gas.add_gas_features(days), history.inputs.holidays)
-    return days.selectExpr(*ZONE_DAY, *TRAINING_VALUES)
+    flags = (f"has_{role}" for role in site_roles(zones.columns))
+    return days.selectExpr(*ZONE_DAY, *TRAINING_VALUES, *added_features(days.columns), *flags)
 
 
 def training_rows(history: History, volatility_includes_today: bool = True, publication_lag_days: int = 0) -> DataFrame:
-    """The `featured_days` without a null in any column. Dropped days have still fed their successors' windows."""
-    return featured_days(history, volatility_includes_today, publication_lag_days).dropna()
+    """The `featured_days` that lack no value. Dropped days have still fed their successors' windows."""
+    days = featured_days(history, volatility_includes_today, publication_lag_days)
+    gaps = _gaps(days)
+    linked_roles_have_means = " AND ".join(["true", *(f"NOT ({gaps[name]})" for name in added_features(days.columns))])
+    return days.dropna(subset=TRAINING_VALUES).where(linked_roles_have_means).selectExpr(*ZONE_DAY, *gaps)
 
 
 def fitting_rows(history: History) -> DataFrame:
@@ -68,8 +72,9 @@ def leak_free_rows(history: History, publication_lag_days: int = WATER_PUBLICATI
 
 def dropped_days(history: History) -> DataFrame:
     """The days that `training_rows` drops, with the number and sorted names of their null columns."""
-    names = ", ".join(f"IF({column} IS NULL, {literal(column)}, NULL)" for column in sorted(TRAINING_VALUES))
-    explained = featured_days(history).selectExpr(*ZONE_DAY, f"concat_ws(',', {names}) AS missing_columns")
+    days = featured_days(history)
+    names = ", ".join(f"IF({is_missing}, {literal(name)}, NULL)" for name, is_missing in sorted(_gaps(days).items()))
+    explained = days.selectExpr(*ZONE_DAY, f"concat_ws(',', {names}) AS missing_columns")
     return explained.where("missing_columns != ''").selectExpr(
         *ZONE_DAY, "size(split(missing_columns, ',')) AS missing_count", "missing_columns"
     )
@@ -77,4 +82,12 @@ def dropped_days(history: History) -> DataFrame:
 
 def feature_matrix(training: DataFrame) -> DataFrame:
     """The targets next to `features`, an array of the model inputs in their fixed order."""
-    return training.selectExpr(*ZONE_DAY, *TARGETS, f"array({', '.join(FEATURES)}) AS features")
+    return training.selectExpr(*ZONE_DAY, *TARGETS, f"array({', '.join(model_features(training.columns))}) AS features")
+
+
+def _gaps(days: DataFrame) -> dict[str, str]:
+    """For each value of a training row, when it is missing. An added role that the zone doesn't link is just null."""
+    added = added_features(days.columns)
+    roles = [name.removeprefix("has_") for name in days.columns if name.startswith("has_")]
+    flag = {f"{mean}_{role}": f"has_{role}" for role in roles for mean in ROLE_MEANS}
+    return {name: f"{name} IS NULL" for name in TRAINING_VALUES} | {x: f"{flag[x]} AND {x} IS NULL" for x in added}

@@ -6,18 +6,16 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from voltframe.columns import SITE_ROLES, ZONE_DAY
+from voltframe.columns import LOCAL, ROLE_MEANS, SITE_ROLES, ZONE_DAY, site_roles
 from voltframe.config import MARKET_TIME_ZONE
 from voltframe.functions import energy
 from voltframe.functions.curves import values_at
-from voltframe.functions.literals import literal
+from voltframe.functions.literals import literal, literals
 from voltframe.operators.dedup import latest_fetch, latest_response
 from voltframe.operators.joins import fan_out, in_role, role_links
 from voltframe.operators.rollups import gather, roll_up_days
 from voltframe.operators.windows import RowWindow
 
-LOCAL = "local"
-
 # How much each site's wind and sun count toward a zone's supply.
 SUPPLY_WEIGHTS = {LOCAL: 1.0, "dk2": 0.4, "dk1": 0.2, "de_north": 0.3}
 LOAD_CENTRE = "stockholm"
@@ -31,7 +29,6 @@ DAY_STATISTICS = {
     "mean_radiation": "avg(radiation)",
     "max_radiation": "max(radiation)",
 }
-_ROLE_MEANS = ("mean_wind", "mean_radiation", "mean_temp")
 _ROLE_MEASURES = ("windspeed", "radiation", "temperature")
 
 
@@ -51,51 +48,60 @@ def site_days(readings: DataFrame, time_zone: str = MARKET_TIME_ZONE, *aggregate
     return roll_up_days(readings, "site", time_zone, *statistics, "count(*) AS readings", *aggregates)
 
 
-def site_links(zones: DataFrame, roles: Sequence[str] = (LOCAL, *SITE_ROLES)) -> DataFrame:
-    """One row per zone and `role`, with the `site` that fills it."""
+def site_links(zones: DataFrame, roles: Sequence[str] | None = None) -> DataFrame:
+    """One row per zone and `role`, with the `site` that fills it; by default for the local site and all extra ones."""
+    roles = roles or (LOCAL, *site_roles(zones.columns))
     return role_links(zones, "zone", {role: _link(role) for role in roles}, "site")
 
 
-def widen_sites(zones: DataFrame, readings: DataFrame, roles: Sequence[str] = SITE_ROLES) -> DataFrame:
+def widen_sites(zones: DataFrame, readings: DataFrame) -> DataFrame:
     """The readings of a zone's extra sites side by side, aligned by instant.
 
     Readings travel to their zones in one row per site and day, and are unpacked after the last shuffle.
     """
+    sites = {role: _link(role) for role in site_roles(zones.columns)}
     hours = f"sort_array(collect_list(struct(ts, {', '.join(_ROLE_MEASURES)}))) AS hours"
-    copies = fan_out(roll_up_days(readings, "site", "UTC", hours), site_links(zones, roles), "site")
-    days = gather(copies, ZONE_DAY, *(f"first({in_role(role, 'hours')}, true) AS {role}" for role in roles))
-    every_instant = ", ".join(f"coalesce({role}.ts, array())" for role in roles)
+    copies = fan_out(roll_up_days(readings, "site", "UTC", hours), site_links(zones, list(sites)), "site")
+    days = gather(copies, ZONE_DAY, *(f"first({in_role(role, 'hours')}, true) AS {sites[role]}" for role in sites))
+    every_instant = ", ".join(f"coalesce({site}.ts, array())" for site in sites.values())
+    measures = (f"{site}.{name} AS {name}_{role}" for role, site in sites.items() for name in _ROLE_MEASURES)
     return (
         days.selectExpr("*", f"sort_array(array_distinct(concat({every_instant}))) AS ts")
-        .selectExpr("zone", "ts", *(f"{values_at('ts', f'{role}.ts', role)} AS {role}" for role in roles))
-        .selectExpr("zone", f"inline(arrays_zip(ts, {', '.join(roles)}))")
-        .selectExpr("zone", "ts", *(f"{role}.{name} AS {name}_{role}" for role in roles for name in _ROLE_MEASURES))
+        .selectExpr("zone", "ts", *(f"{values_at('ts', f'{site}.ts', site)} AS {site}" for site in sites.values()))
+        .selectExpr("zone", f"inline(arrays_zip(ts, {', '.join(sites.values())}))")
+        .selectExpr("zone", "ts", *measures)
     )
 
 
-def site_means(zones: DataFrame, days: DataFrame, roles: Sequence[str] = SITE_ROLES) -> DataFrame:
+def site_means(zones: DataFrame, days: DataFrame) -> DataFrame:
     """Daily means of a zone's extra sites, on the days that at least one of them has."""
+    roles = site_roles(zones.columns)
     return gather(fan_out(days, site_links(zones, roles), "site"), ZONE_DAY, *_role_means(roles))
 
 
 def zone_weather(
-    zones: DataFrame, days: DataFrame, roles: Sequence[str] = SITE_ROLES, min_extra_sites: int = 1
+    zones: DataFrame, days: DataFrame, roles: Sequence[str] | None = None, min_extra_sites: int = 1
 ) -> DataFrame:
-    """Local statistics and extra-site means, on the days that the local site and enough extra sites have."""
+    """Local statistics and the means of some or all extra sites, on the days that the local and enough extra ones have.
+
+    Only the standard roles count toward that, so adding a role never changes the rows that a zone's windows see.
+    """
+    roles = roles or site_roles(zones.columns)
+    enough = f"count_if(role IN ({literals(SITE_ROLES)})) >= {min_extra_sites}"
     gathered = gather(
         fan_out(days, site_links(zones, (LOCAL, *roles)), "site"),
         ZONE_DAY,
         *(f"max({in_role(LOCAL, name)}) AS {name}" for name in DAY_STATISTICS),
         *_role_means(roles),
-        f"bool_or(role = {literal(LOCAL)}) AND count(*) > {min_extra_sites} AS _covered",
+        f"bool_or(role = {literal(LOCAL)}) AND {enough} AS _covered",
     )
     return gathered.where("_covered").drop("_covered")
 
 
 def with_linked_roles(days: DataFrame, zones: DataFrame) -> DataFrame:
     """Add `has_ROLE` flags. The signals treat a role without a site differently from a site without a reading."""
-    flags = zones.selectExpr("zone", *(f"{_link(role)} IS NOT NULL AS has_{role}" for role in SITE_ROLES))
-    return days.join(flags, "zone")
+    flags = (f"{_link(role)} IS NOT NULL AS has_{role}" for role in site_roles(zones.columns))
+    return days.join(zones.selectExpr("zone", *flags), "zone")
 
 
 def residual_load_column(
@@ -135,4 +141,4 @@ def _link(role: str) -> str:
 
 
 def _role_means(roles: Sequence[str]) -> list[str]:
-    return [f"max({in_role(role, name)}) AS {name}_{role}" for name in _ROLE_MEANS for role in roles]
+    return [f"max({in_role(role, name)}) AS {name}_{role}" for name in ROLE_MEANS for role in roles]

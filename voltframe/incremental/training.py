@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltframe.columns import SITE_ROLES, ZONE_DAY
+from voltframe.columns import ZONE_DAY, site_roles
 from voltframe.features.history import History
 from voltframe.features.training import training_rows
 from voltframe.functions.times import local_date
@@ -19,22 +19,20 @@ from voltframe.workspace import concurrently, materialize
 
 TRAINING_FEEDS = ("prices", "weather", "outages", "gas_quotes", "reservoir_levels", "reservoir_norms", "stored_energy")
 
-# For each kind of series, the columns of `zones` through which a zone depends on one.
-_LINKS = {
-    "zone": ("zone", "zone_de", "zone_dk2"),
-    "site": ("site", *(f"site_{role}" for role in SITE_ROLES)),
-    "area": ("area",),
-    "ticker": ("ticker",),
-}
+_EVER = "DATE '1900-01-01'"
 
 
 class StoredTraining:
-    """The training table, on top of stored daily prices and weather. Zones and holidays are taken to be fixed."""
+    """The training table, on top of stored daily prices and weather. Holidays are taken to be fixed.
+
+    The table remembers the links that each zone was built with, and rebuilds a zone when one of them changes.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str, time_zone: str) -> None:
         self._spark = spark
         self._time_zone = time_zone
         self.table = Table(spark, f"{output_dir}/training_by_month", by_month("date"))
+        self._built_with = Table(spark, f"{self.table.path}/links")
         self._price_days = stored_price_days(spark, f"{self.table.path}/basis", time_zone)
         self._site_days = stored_site_days(spark, f"{self.table.path}/basis", time_zone)
 
@@ -48,10 +46,15 @@ class StoredTraining:
         concurrently(
             self._spark, lambda: self._price_days.update(load.prices), lambda: self._site_days.update(load.weather)
         )
-        if self.table.exists():
-            self._rebuild(known, materialize(stale_zones(load, self._time_zone), "stale-zones"))
+        links = _link_digests(known.zones)
+        if self._built_with.exists():
+            relinked = links.union(self._built_with.read()).groupBy("zone", "digest").count().where("count = 1")
+            stale = stale_zones(load, self._time_zone).union(relinked.selectExpr("zone", _EVER))
+            stale = aggregate(stale, ["zone"], "min(stale_from) AS stale_from")
+            self._rebuild(known, materialize(stale, "stale-zones"))
         else:
             self.table.overwrite(self._build(known))
+        self._built_with.overwrite(links)
 
     def _build(self, known: Inputs) -> DataFrame:
         return training_rows(History(known, self._time_zone, self._price_days.table.read(), self._site_days.read()))
@@ -80,14 +83,26 @@ def stale_zones(load: Inputs, time_zone: str) -> DataFrame:
         (load.outages, "area", "min(start_date)"),
         (load.gas_quotes, "ticker", "min(trade_date)"),
         (load.reservoir_levels, "area", "min(week_date)"),
-        (load.reservoir_norms, "area", "min(DATE '1900-01-01')"),
+        (load.reservoir_norms, "area", f"min({_EVER})"),
         (load.stored_energy, "area", "min(week_date)"),
     ]
     changed = reduce(
         DataFrame.union,
         (aggregate(rows, [f"'{kind}' AS kind", f"{kind} AS series"], f"{day} AS day") for rows, kind, day in reaches),
     )
-    links = ", ".join(f"struct('{kind}' AS kind, {link} AS series)" for kind in _LINKS for link in _LINKS[kind])
+    links = ", ".join(f"struct('{kind}' AS kind, {link} AS series)" for link, kind in _links(load.zones).items())
     dependencies = load.zones.selectExpr("zone", f"inline(array({links}))")
     affected = salted_join(dependencies, changed, ["kind", "series"])
     return aggregate(affected.where("day IS NOT NULL"), ["zone"], "min(day) AS stale_from")
+
+
+def _links(zones: DataFrame) -> dict[str, str]:
+    """The columns through which a zone depends on a series, each with the kind of that series."""
+    sites = ("site", *(f"site_{role}" for role in site_roles(zones.columns)))
+    priced = ("zone", "zone_de", "zone_dk2")
+    return dict.fromkeys(priced, "zone") | dict.fromkeys(sites, "site") | {"area": "area", "ticker": "ticker"}
+
+
+def _link_digests(zones: DataFrame) -> DataFrame:
+    """JSON leaves out nulls, so a new role changes the digests of only those zones that link it."""
+    return zones.selectExpr("zone", f"md5(to_json(struct({', '.join(sorted(_links(zones)))}))) AS digest")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from voltframe.columns import SITE_ROLES, WEATHER_MEASURES
 from voltframe.files import Folder
 from voltframe.session import use_local_defaults
+from voltframe.sources.site_links import SITE_LINKS, SITE_LINKS_SCHEMA, with_site_links
 from voltframe.workspace import concurrently
 
 _FETCHED = {"fetched_at": "timestamp"}
@@ -149,6 +150,16 @@ class Inputs:
 
 
 def open_inputs(spark: SparkSession, folder: str) -> Inputs:
-    """The input tables in a folder."""
+    """The input tables in a folder. If it holds site links, they are part of the zones."""
     use_local_defaults(spark)
-    return Inputs(partial(read_table, spark, folder))
+    return Inputs(lambda name: _linked_zones(spark, folder) if name == "zones" else read_table(spark, folder, name))
+
+
+def _linked_zones(spark: SparkSession, folder: str) -> DataFrame:
+    zones = read_table(spark, folder, "zones")
+    if not Folder(spark, folder).exists(f"{SITE_LINKS}.parquet"):
+        return zones
+    try:
+        return with_site_links(zones, spark.read.schema(SITE_LINKS_SCHEMA).parquet(f"{folder}/{SITE_LINKS}.parquet"))
+    except ValueError as error:
+        raise InputError(f"unusable input in {folder}: {error}") from error
