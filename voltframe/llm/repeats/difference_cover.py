@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltframe.llm.common.arrays import joined_bytes
+from voltframe.llm.common.steps import stored_steps
 from voltframe.llm.repeats.exchange import (
     PARCELS,
     answer_parcels,
@@ -34,7 +35,7 @@ from voltframe.llm.repeats.exchange import (
     unpack_parcels,
 )
 from voltframe.llm.repeats.suffix_order import RANK_BYTES, DirectOrder, MergeOrder, gather_symbols, next_sampled
-from voltframe.workspace import Materializer, temporary_tables
+from voltframe.workspace import Materializer
 
 OFFSET = np.dtype("<u4")
 
@@ -93,7 +94,7 @@ def _sort_suffixes(level: _Level, depth: int, answer: Callable, store: Materiali
     if depth <= _MAX_DIRECT_DEPTH or not level.size:
         return store(_sample_sort(level, DirectOrder(depth, level.width), answer), "sorted")
     triples = (depth - 2) // 3
-    with temporary_tables(level.rows.sparkSession) as scratch:
+    with stored_steps(level.rows.sparkSession) as scratch:
         sample_ranks = _sort_suffixes(_name_triples(level, triples, scratch), triples, _ranks, scratch)
         merged = _sample_sort(_with_ranks(level, sample_ranks), MergeOrder(depth, 3 * triples, level.width), answer)
         return store(merged, "merged")

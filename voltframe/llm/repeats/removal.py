@@ -1,8 +1,8 @@
 """Removes every later occurrence of a long substring from a corpus (Lee et al., 2022).
 
-The documents are laid out in blocks in the order of their ids. `phrases` reduces verbatim copies to one, the
-difference-cover algorithm sorts the suffixes that may still have an equal, and runs of neighbours with equal prefixes
-tell which suffixes come later. The bytes that these cover are then cut from each block's documents.
+The documents are laid out in blocks in the order of their ids. `anchors` sets aside the suffixes that can have no
+equal, the difference-cover algorithm sorts all others, and runs of neighbours with equal prefixes tell which suffixes
+come later. The bytes that these cover are then cut from each block's documents. No removal rests on a hash.
 """
 
 from __future__ import annotations
@@ -17,30 +17,17 @@ from pyspark.sql import functions as F
 
 from voltframe.llm.common.arrays import joined_bytes, merge_ranges, offsets_of, range_members, split_bytes
 from voltframe.llm.common.documents import document_key
+from voltframe.llm.common.steps import hand_over, stored_steps
+from voltframe.llm.repeats.anchors import windows_to_sort
 from voltframe.llm.repeats.difference_cover import OFFSET, later_occurrences
-from voltframe.llm.repeats.phrases import COPY, TO_SORT, classify_windows
-from voltframe.session import sql_settings
-from voltframe.workspace import materialize, temporary_tables
-
-# The job is a chain of stored steps. Each step's shuffle files can go as soon as it ends, and rows are whole blocks.
-_STEP_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
-    "parquet.compression.codec.zstd.level": "1",
-}
-_BLOCK_ROW_SETTINGS = {
-    "spark.sql.parquet.columnarReaderBatchSize": "1",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
-    "parquet.page.size.row.check.min": "1",
-    "parquet.enable.dictionary": "false",
-}
+
+# For the steps in which a row is a whole block.
+_BLOCK_ROWS = {"spark.sql.parquet.columnarReaderBatchSize": "1", "spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 _DICTIONARY = "block long, text binary, starts binary, n_starts long, origins binary"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
-def remove_repeats(
-    docs: DataFrame, length: int = 100, block_bytes: int = 2 << 20, collapse_copies: bool = True
-) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, block_bytes: int = 2 << 20) -> DataFrame:
     """(doc_id, n_bytes, spans, kept) for every row.
 
     Texts are UTF-8 bytes. A byte is removed if it lies in a string of `length` bytes, within its document, that also
@@ -51,10 +38,9 @@ def remove_repeats(
     A null text is empty. Null ids come last. Rows with the same id are documents of their own, in an order fixed by
     their texts, so of a repeated row one stays.
 
-    Neither of the last two arguments changes the result. `block_bytes` sets how much text a task holds at once, apart
-    from longer documents. Without `collapse_copies`, every copy of a phrase is sorted too: several times the work, but
-    no removal then rests on a hash. The call runs all but the last step, and changes a few of the session's Parquet,
-    Arrow and shuffle settings until it returns.
+    `block_bytes` doesn't change the result. A task holds that much text, or one longer document, at some forty times
+    its size, and two hundred if all of it repeats. The work follows the amount of repeated text, so it pays to drop
+    whole copies first. The call does all the work, and leaves only its result in the shared folder.
     """
     if length < 1:
         raise ValueError("length must be positive")
@@ -66,17 +52,14 @@ def remove_repeats(
     def cut(documents: pa.Table, ranges: pa.Table) -> pa.Table:
         return _cut_block(documents, ranges, length)
 
-    with sql_settings(spark, _STEP_SETTINGS), temporary_tables(spark) as store:
-        corpus = materialize(_lay_out(docs, block_bytes), "corpus")
-        windows = store(classify_windows(corpus, length, collapse_copies), "windows")
-        to_sort = windows.where(F.col("state") == TO_SORT)
-        dictionary = store(_by_block(corpus, to_sort).applyInArrow(extract, _DICTIONARY), "dictionary")
-        with sql_settings(spark, _BLOCK_ROW_SETTINGS):
-            later = later_occurrences(dictionary, length, store)
-            later = dictionary.select("block", "origins").join(later.hint("merge"), "block")
-            later = store(later.mapInArrow(_corpus_ranges, "block long, start long, end long"), "later")
-        repeated = materialize(windows.where(F.col("state") == COPY).drop("state").union(later), "repeats")
-    return _by_block(corpus, repeated).applyInArrow(cut, _RESULT)
+    with stored_steps(spark) as store, stored_steps(spark, _BLOCK_ROWS) as store_blocks:
+        corpus = store(_lay_out(docs, block_bytes), "corpus")
+        windows = store(windows_to_sort(corpus, length), "windows")
+        dictionary = store_blocks(_by_block(corpus, windows).applyInArrow(extract, _DICTIONARY), "dictionary")
+        later = later_occurrences(dictionary, length, store_blocks)
+        later = dictionary.select("block", "origins").join(later.hint("merge"), "block")
+        later = store(later.mapInArrow(_corpus_ranges, "block long, start long, end long"), "later")
+        return hand_over(_by_block(corpus, later).applyInArrow(cut, _RESULT), spark, "without-repeats")
 
 
 def _by_block(corpus: DataFrame, ranges: DataFrame):
