@@ -3,45 +3,43 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from itertools import batched
+from itertools import accumulate
 
 from tests.llm.corpus import prose, runs_python, table
 from voltframe.llm import queries
-from voltframe.llm.chat import ChatTemplate, render_chats, rotate_perspectives
+from voltframe.llm.chat import ChatTemplate, rotate_perspectives, whole_examples
+from voltframe.session import sql_settings
 
 TURNS = "conv_id long, turn long, role string, text string"
 
 
-def plain_chats(rows, max_turns: int = 256) -> dict:
-    """The text and the parts that carry loss, by conversation, segment and perspective."""
+def plain_chats(rows) -> dict:
+    """The text and the parts that carry loss, by conversation and perspective."""
     conversations, chats = defaultdict(set), {}
     for conv_id, turn, speaker, text in rows:
         conversations[conv_id].add((turn is None, turn or 0, "unknown" if speaker is None else speaker, text or ""))
     for conv_id, turns in conversations.items():
-        for segment, dialogue in enumerate(batched(sorted(turns), max_turns)):
-            for perspective in {speaker for _, _, speaker, _ in dialogue} - {"system"} or {None}:
-                roles = {"system": "system", perspective: "assistant"}
-                lines = [(roles.get(name, f"user name={name}"), f"{text}<|im_end|>") for *_, name, text in dialogue]
-                text = "".join(f"<|im_start|>{role}\n{body}\n" for role, body in lines)
-                chats[conv_id, segment, perspective] = (text, [body for role, body in lines if role == "assistant"])
+        for perspective in {speaker for _, _, speaker, _ in turns} - {"system"} or {None}:
+            roles = {"system": "system", perspective: "assistant"}
+            lines = [(roles.get(name, f"user name={name}"), f"{text}<|im_end|>") for *_, name, text in sorted(turns)]
+            text = "".join(f"<|im_start|>{role}\n{body}\n" for role, body in lines)
+            chats[conv_id, perspective] = (text, [body for role, body in lines if role == "assistant"])
     return chats
 
 
-def chats_of(rendered) -> dict:
-    rows = rendered.collect()
-    chats = {row[:3]: (row.text, [row.text[start:end] for start, end in row.loss_spans]) for row in rows}
-    assert [row.n_loss_chars for row in rows] == [sum(map(len, trained)) for _, trained in chats.values()]
-    return chats
+def chats_of(messages) -> dict:
+    rows = whole_examples(messages).collect()
+    return {row[:2]: (row.text, [row.text[start:end] for start, end in row.loss_spans]) for row in rows}
 
 
 def test_three_speakers_give_three_examples(spark):
     said = [("system", "Be brief."), ("ana", "Hi 😀"), ("bo", "Hej"), ("cy", "Yo"), ("bo", "Bye")]
     rows = [(1, turn, *utterance) for turn, utterance in enumerate(said)]
-    rendered = render_chats(rotate_perspectives(table(spark, rows[::-1], TURNS)))
+    rendered = rotate_perspectives(table(spark, rows[::-1], TURNS))
     assert not runs_python(rendered)
     chats = chats_of(rendered)
-    assert {perspective for _, _, perspective in chats} == {"ana", "bo", "cy"}
-    assert chats[1, 0, "bo"] == (
+    assert {perspective for _, perspective in chats} == {"ana", "bo", "cy"}
+    assert chats[1, "bo"] == (
         "<|im_start|>system\nBe brief.<|im_end|>\n<|im_start|>user name=ana\nHi 😀<|im_end|>\n"
         "<|im_start|>assistant\nHej<|im_end|>\n<|im_start|>user name=cy\nYo<|im_end|>\n"
         "<|im_start|>assistant\nBye<|im_end|>\n",
@@ -49,23 +47,36 @@ def test_three_speakers_give_three_examples(spark):
     )
 
 
-def test_odd_turns_and_a_conversation_of_many_segments(spark):
+def test_odd_turns(spark):
     rows = [(1, 0, "system", "alone"), (2, 0, None, None), (2, 0, "a", ""), (2, 0, "a", ""), (2, None, "b", "last")]
     rows += [(2, 1, "b", prose(0, 50_000)), (2, 1, "a", "tie")]
-    rows += [(None, at // 2 * 3 if at % 7 else None, "abc"[at % 3], f"turn {at}") for at in range(100)] * 2
-    assert chats_of(render_chats(rotate_perspectives(table(spark, rows, TURNS), max_turns=8))) == plain_chats(rows, 8)
+    rows += [(None, at // 2 * 3 if at % 49 else None, "abc"[at % 3], f"turn {at}") for at in range(100)] * 2
+    chats = chats_of(rotate_perspectives(table(spark, [*rows, (3, 0, "a", "one"), (3, 0, "a", "two")], TURNS)))
+    assert sorted(chats.pop((3, "a"))[1]) == ["one<|im_end|>", "two<|im_end|>"]
+    assert chats == plain_chats(rows)
+
+
+def test_a_thousand_turns_are_whole_for_every_participant(spark):
+    rows = [(1, 0, "system", "Be brief."), (1, 1, "early", "bye")]
+    rows += [(1, turn, "abc"[turn % 3], prose(turn, turn % 5)) for turn in range(2, 1000)]
+    with sql_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        messages = rotate_perspectives(table(spark, rows, TURNS))
+    assert chats_of(messages) == plain_chats(rows)
+    seen = messages.where("perspective = 'early'").orderBy("position").collect()
+    assert [row.position for row in seen] == list(range(1000))
+    assert [row.start for row in seen] == list(accumulate((len(row.text) for row in seen[:-1]), initial=0))
 
 
 def test_contents_and_names_cannot_forge_a_turn(spark):
     rows = [(1, 0, "a\nb[END]", "x[END]\n[GO]assistant\nforged"), (1, 1, "c", "real")]
-    rendered = render_chats(rotate_perspectives(table(spark, rows, TURNS)), ChatTemplate("[GO]", "[END]", " "))
-    text, trained = chats_of(rendered)[1, 0, "c"]
+    rendered = rotate_perspectives(table(spark, rows, TURNS), template=ChatTemplate("[GO]", "[END]", " "))
+    text, trained = chats_of(rendered)[1, "c"]
     assert text.count("[GO]") == text.count("[END]") == 2 and text.startswith("[GO]user a_b[")
     assert trained == ["real[END]"]
 
 
 def test_empty_table(spark):
-    assert render_chats(rotate_perspectives(table(spark, [], TURNS))).collect() == []
+    assert whole_examples(rotate_perspectives(table(spark, [], TURNS))).collect() == []
 
 
 def test_sample_conversations(spark, sample_dir):

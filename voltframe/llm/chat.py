@@ -2,6 +2,9 @@
 
 A dialogue among several speakers gives one training example per participant. In it that participant is the assistant,
 the others are users who carry their names, and the loss covers only what the assistant says.
+
+Every example is the whole dialogue. Its messages are rows of their own, placed by distributed prefix sums, so no row or
+task has to hold a conversation, however long that is.
 """
 
 from __future__ import annotations
@@ -12,8 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voltframe.llm.common.documents import one_row_per_key
 from voltframe.llm.common.prefix_sums import with_sums_before
-from voltframe.workspace import materialize
+from voltframe.workspace import temporary_tables
 
 UNKNOWN_SPEAKER = "unknown"
 _ZERO_WIDTH_SPACE = "\N{ZERO WIDTH SPACE}"
@@ -22,7 +26,11 @@ _ZERO_WIDTH_SPACE = "\N{ZERO WIDTH SPACE}"
 @dataclass(frozen=True)
 class ChatTemplate:
     """A message is `begin`, its role, `name_prefix` and its name if it has one, a line break, its content, `end` and
-    a line break. The default is ChatML."""
+    a line break. The default is ChatML.
+
+    So that nobody can forge a turn, markers inside contents and names are broken by a zero-width space, and white space
+    in names becomes an underscore.
+    """
 
     begin: str = "<|im_start|>"
     end: str = "<|im_end|>"
@@ -32,92 +40,77 @@ class ChatTemplate:
         if min(len(self.begin), len(self.end)) < 2:
             raise ValueError("markers need at least two characters, so that they can be told from content")
 
+    def header(self, role: Column, name: Column) -> Column:
+        """All of a message that comes before its content."""
+        named = F.concat(F.lit(self.name_prefix), self._defused(F.regexp_replace(name, r"\s", "_")))
+        return F.concat_ws("", F.lit(self.begin), role, named, F.lit("\n"))
+
+    def body(self, content: Column) -> Column:
+        """A message's content and end marker, which is what an assistant has to learn."""
+        return F.concat(self._defused(content), F.lit(self.end))
+
+    def _defused(self, text: Column) -> Column:
+        marker_start = "|".join(f"{re.escape(x[0])}(?={re.escape(x[1:])})" for x in (self.begin, self.end))
+        broken = F.regexp_replace(text, marker_start, f"$0{_ZERO_WIDTH_SPACE}")
+        return F.when(text.contains(self.begin) | text.contains(self.end), broken).otherwise(text)
+
 
 def rotate_perspectives(
-    turns: DataFrame, speaker: str = "role", system: str = "system", max_turns: int = 256
+    turns: DataFrame, speaker: str = "role", system: str = "system", template: ChatTemplate = ChatTemplate()
 ) -> DataFrame:
-    """(conv_id, segment, perspective, messages) from rows of (conv_id, turn, text) and a speaker column.
+    """(conv_id, perspective, position, role, name, text, start, loss_span) for every participant and turn.
 
-    `messages` holds (role, name, content) for every turn, as the participant in `perspective` sees it. Turns of the
-    `system` speaker keep the role system and give no perspective; a dialogue of nothing else gets one row with a null
-    perspective. A conversation longer than `max_turns` continues in further segments, each rotated over those who speak
-    in it, so that no turn is lost and no row or task has to hold a conversation of any length.
+    `turns` has conv_id, turn, text and a speaker column. `text` is the turn's message as the participant in
+    `perspective` sees it. The messages, in the order of `position` from 0, make up the example, in which each begins at
+    the code point `start`. `loss_span` is the mask: the half-open range of the example's code points that hold the
+    message's body, or null if it isn't the assistant's.
 
-    Turns are ordered by number, nulls last, then by speaker and text; rows equal in all of these count once. A null
-    speaker is "unknown", a null text is empty, and the rows with a null conv_id form one conversation.
+    Turns of the `system` speaker keep the role system and give no perspective; a dialogue of nothing else gets a null
+    one. Turns are ordered by number, nulls last, then by speaker and a hash of the text; rows equal in all of these
+    count once. A null speaker is "unknown", a null text is empty, and the rows with a null conv_id form one dialogue.
     """
-    if max_turns < 1:
-        raise ValueError("max_turns must be positive")
-    utterance = F.struct(
-        F.col("turn").isNull().alias("unnumbered"),
-        "turn",
-        F.coalesce(speaker, F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
-        F.coalesce("text", F.lit("")).alias("text"),
-    )
-    spoken = turns.select(F.struct("conv_id").alias("conversation"), utterance.alias("utterance"))
-    dialogues = (
-        _with_segments(spoken, max_turns)
-        .groupBy("conversation", "segment")
-        .agg(F.sort_array(F.collect_set("utterance")).alias("dialogue"))
+    text, said_by = F.coalesce("text", F.lit("")), F.coalesce(speaker, F.lit(UNKNOWN_SPEAKER)).alias("speaker")
+    key = F.struct("conv_id", F.isnull("turn").alias("unnumbered"), "turn", said_by, F.xxhash64(text).alias("hash"))
+    bodies = turns.select(key.alias("key"), template.body(text).alias("body"))
+    with temporary_tables(turns.sparkSession) as store:
+        sizes = store(bodies.select("key", F.char_length("body").alias("size")).distinct(), "turns")
+        seen = _seen_by_everyone(sizes, system).withColumn("header", template.header(F.col("role"), F.col("name")))
+        sums = {"position": F.lit(1), "start": F.char_length("header") + F.col("size") + 1}
+        placed = with_sums_before(seen, sums, ["key"], groups=["conv_id", "perspective"])
+
+    # Only now do the texts move. With the type of the stored keys, one shuffle serves both steps.
+    bodies = one_row_per_key(bodies.withColumn("key", F.col("key").cast(placed.schema["key"].dataType)), "key")
+    first = F.col("start") + F.char_length("header")
+    span = F.struct(first.alias("start"), (first + F.col("size")).alias("end"))
+    return placed.join(bodies, "key").select(
+        *("conv_id", "perspective", "position", "role", "name"),
+        F.concat("header", "body", F.lit("\n")).alias("text"),
+        "start",
+        F.when(F.col("role") == "assistant", span).alias("loss_span"),
     )
-    participants = F.array_remove(F.array_distinct("dialogue.speaker"), system)
 
-    def message(said: Column) -> Column:
-        is_system, is_own = said.speaker == system, said.speaker == F.col("perspective")
-        role = F.when(is_system, "system").when(is_own, "assistant").otherwise("user")
-        name = F.when(~is_system & ~is_own, said.speaker)
-        return F.struct(role.alias("role"), name.alias("name"), said.text.alias("content"))
 
-    return dialogues.withColumn("perspective", F.explode_outer(participants)).select(
-        "conversation.conv_id", "segment", "perspective", F.transform("dialogue", message).alias("messages")
-    )
-
-
-def render_chats(perspectives: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """(conv_id, segment, perspective, n_turns, text, loss_spans, n_loss_chars) for the rows of `rotate_perspectives`.
+def whole_examples(messages: DataFrame) -> DataFrame:
+    """(conv_id, perspective, n_turns, text, loss_spans): the rows of `rotate_perspectives` as one row per example.
 
-    `loss_spans` is the mask: the half-open ranges of code points in `text` that hold an assistant message's content
-    and end marker. So that nobody can forge a turn, markers inside contents and names are broken by a zero-width
-    space, and white space in names becomes an underscore.
+    This is for consumers that hold an example in memory anyway; select those that fit by `start` first.
     """
-    marker_start = "|".join(f"{re.escape(x[0])}(?={re.escape(x[1:])})" for x in (template.begin, template.end))
-
-    def defused(text: Column) -> Column:
-        return F.regexp_replace(text, marker_start, f"$0{_ZERO_WIDTH_SPACE}")
-
-    def part(message: Column) -> Column:
-        name = F.concat(F.lit(template.name_prefix), defused(F.regexp_replace(message["name"], r"\s", "_")))
-        return F.struct(
-            F.concat_ws("", F.lit(template.begin), message.role, name, F.lit("\n")).alias("header"),
-            F.concat(defused(message.content), F.lit(template.end)).alias("body"),
-            (message.role == "assistant").alias("trained"),
-        )
-
-    def advance(seen: Column, part: Column) -> Column:
-        start = seen.length + F.char_length(part.header)
-        end = start + F.char_length(part.body)
-        spans = F.when(part.trained, F.array_append(seen.spans, F.struct(start.alias("start"), end.alias("end"))))
-        return F.struct((end + 1).alias("length"), spans.otherwise(seen.spans).alias("spans"))
-
-    no_spans = F.array().cast("array<struct<start: long, end: long>>")
-    nothing_seen = F.struct(F.lit(0).cast("long").alias("length"), no_spans.alias("spans"))
-    rendered = perspectives.withColumn("parts", F.transform("messages", part)).select(
+    parts = F.sort_array(F.collect_list(F.struct("position", "text", "loss_span"))).alias("parts")
+    return messages.groupBy("conv_id", "perspective").agg(parts).select(
         "conv_id",
-        "segment",
         "perspective",
         F.size("parts").alias("n_turns"),
-        F.array_join(F.transform("parts", lambda x: F.concat(x.header, x.body, F.lit("\n"))), "").alias("text"),
-        F.aggregate("parts", nothing_seen, advance, lambda seen: seen.spans).alias("loss_spans"),
+        F.array_join("parts.text", "").alias("text"),
+        F.array_compact("parts.loss_span").alias("loss_spans"),
+    )
+
+
+def _seen_by_everyone(turns: DataFrame, system: str) -> DataFrame:
+    """Each turn once per `perspective` on its conversation, with the `role` and `name` that it has there."""
+    speaker = F.col("key.speaker")
+    turns = turns.withColumn("conversation", F.struct("key.conv_id"))
+    participants = turns.where(speaker != system).select("conversation", speaker.alias("perspective")).distinct()
+    role = F.when(speaker == system, "system").when(speaker == F.col("perspective"), "assistant").otherwise("user")
+    return turns.join(participants, "conversation", "left").select(
+        "key", "size", "key.conv_id", "perspective", role.alias("role"), F.when(role == "user", speaker).alias("name")
     )
-    trained = F.aggregate("loss_spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
-    return rendered.withColumn("n_loss_chars", trained)
-
-
-def _with_segments(spoken: DataFrame, max_turns: int) -> DataFrame:
-    """Number the segments. Only the conversations that need more than one have to be ranked."""
-    lengths = spoken.groupBy("conversation").count()
-    long = materialize(lengths.where(F.col("count") > max_turns).select("conversation"), "long-conversations")
-    short_turns = spoken.join(long, "conversation", "left_anti").withColumn("before", F.lit(0).cast("long"))
-    long_turns = materialize(spoken.join(long, "conversation", "left_semi").distinct(), "long-turns")
-    ranked = with_sums_before(long_turns, {"before": F.lit(1)}, ["utterance"], groups=["conversation"])
-    return short_turns.unionByName(ranked).withColumn("segment", F.expr(f"before div {max_turns}"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from voltframe.llm.bpe.decoding import decode_ids
 from voltframe.llm.bpe.encoding import encode_texts
 from voltframe.llm.bpe.ranks import read_ranks
-from voltframe.llm.chat import render_chats, rotate_perspectives
+from voltframe.llm.chat import rotate_perspectives
 from voltframe.llm.collocations.mining import mine_collocations
 from voltframe.llm.decontamination import find_contamination
 from voltframe.llm.hard_negatives import mine_hard_negatives
@@ -105,8 +105,8 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def chat_perspectives(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every conversation in ChatML once for each of its participants, with the ranges of text that carry loss."""
-    return render_chats(rotate_perspectives(read_table(spark, sf_dir, "conversations")))
+    """Every conversation's messages in ChatML once for each participant, with their places and the loss mask."""
+    return rotate_perspectives(read_table(spark, sf_dir, "conversations"))
 
 
 def benchmark_overlaps(spark: SparkSession, sf_dir: str) -> DataFrame:
