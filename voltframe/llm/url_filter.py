@@ -1,15 +1,18 @@
-"""Allow and block rules for URLs, matched by one bit-parallel wildcard automaton.
+"""Allow and block rules for URLs, matched by bit-parallel wildcard automata.
 
 Every byte of every rule is one bit of a Shift-And state vector (Baeza-Yates and Gonnet, 1992) that spans as many
 64-bit words as the rules need. Reading one byte of a URL advances all rules at once, and a task advances many URLs at
-once. The rules travel with the tasks, so nothing is shuffled.
+once. The rules are broadcast as the caller listed them, so nothing is shuffled.
+
+Masks take 64 times the room of their rules. So a long list, in order of precedence, is cut into sets, and a task builds
+one automaton at a time. A URL goes on to the next set only if none of the better rules fits it.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -17,15 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltframe.llm.common.arrays import joined_bytes
+from voltframe.llm.common.arrays import joined_bytes, offsets_of, run_starts
 
 ALLOW, BLOCK = "allow", "block"
-# The masks take 64 bytes per state, so the automaton that is sent to the tasks never exceeds 16 MB.
-MAX_STATES = 1 << 18
 
 _URL = r"://([^/?#]*)([^?#]*)"
-_GLOB_TOKEN = re.compile(rb"\*+|.", re.DOTALL)
-_STATE_WORDS_AT_ONCE = 1 << 18
+_STATES_AT_ONCE = 1 << 16
+_STATE_WORDS_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -64,31 +65,28 @@ class WildcardAutomaton:
     glob up to there. A star adds no bit; it lets the bit before it stay on.
     """
 
-    def __init__(self, globs: Sequence[bytes]) -> None:
-        tokens = [_GLOB_TOKEN.findall(glob) for glob in globs]
-        sizes = [1 + sum(not token.startswith(b"*") for token in glob) for glob in tokens]
-        if sum(sizes) > MAX_STATES:
-            raise ValueError(f"the rules need {sum(sizes)} states; apply them in sets of at most {MAX_STATES}")
-        self._words = sum(sizes) // 64 + 1
-        self._last_bits = np.cumsum(sizes) - 1
-        self._enter, self._stay = np.zeros((2, 256, self._words), np.uint64)
-        self._start, self._accept = np.zeros((2, self._words), np.uint64)
-        not_slash = np.arange(256) != ord("/")
-        bit = 0
-        for glob in tokens:
-            self._start[bit // 64] |= _flag(bit)
-            for token in glob:
-                if token.startswith(b"*"):
-                    self._stay[not_slash if token == b"*" else slice(None), bit // 64] |= _flag(bit)
-                else:
-                    bit += 1
-                    self._enter[not_slash if token == b"?" else token[0], bit // 64] |= _flag(bit)
-            self._accept[bit // 64] |= _flag(bit)
-            bit += 1
+    def __init__(self, globs: Sequence[bytes] | pa.Array) -> None:
+        data, bounds = joined_bytes(pa.array(globs, pa.large_binary()))
+        is_star, is_any = data == ord("*"), data == ord("?")
+        start_bits = offsets_of(~is_star)[bounds] + np.arange(len(bounds))
+        bits = np.cumsum(~is_star) + np.repeat(np.arange(len(globs)), np.diff(bounds))
+        self._words, self._last_bits = start_bits[-1] // 64 + 1, start_bits[1:] - 1
+        self._start, self._accept = self._vector(start_bits[:-1]), self._vector(self._last_bits)
+
+        stars, not_slash = bits[is_star], np.arange(256)[:, None] != ord("/")
+        self._stay = self._vector(stars) * not_slash | self._vector(stars[~run_starts(stars)])
+        self._enter = self._vector(bits[is_any]) * not_slash
+        is_byte = ~is_star & ~is_any
+        np.bitwise_or.at(self._enter, (data[is_byte], bits[is_byte] // 64), _flags(bits[is_byte]))
+
+    def _vector(self, bits: np.ndarray) -> np.ndarray:
+        vector = np.zeros(self._words, np.uint64)
+        np.bitwise_or.at(vector, bits // 64, _flags(bits))
+        return vector
 
     def first_matches(self, strings: pa.Array) -> Iterator[pa.Array]:
         """The index of the first glob that each string fits, or null, in consecutive slices."""
-        step = _STATE_WORDS_AT_ONCE // self._words
+        step = _STATE_WORDS_AT_ONCE // self._words + 1
         for first in range(0, len(strings), step):
             accepted = self._run(*joined_bytes(strings[first : first + step])) & self._accept
             word = (accepted != 0).argmax(axis=1)
@@ -110,8 +108,23 @@ class WildcardAutomaton:
         return states[np.argsort(order)]
 
 
-def _flag(bit: int) -> np.uint64:
-    return np.uint64(1 << bit % 64)
+def _flags(bits: np.ndarray) -> np.ndarray:
+    return np.uint64(1) << (bits % 64).astype(np.uint64)
+
+
+def first_fitting(globs: pa.Array, strings: pa.Array) -> np.ndarray:
+    """The index of the first of any number of globs that each string fits, or else their number."""
+    bounds = joined_bytes(globs)[1]
+    firsts = np.flatnonzero(run_starts((bounds[:-1] + np.arange(len(globs))) // _STATES_AT_ONCE))
+    found, undecided = np.full(len(strings), len(globs)), np.arange(len(strings))
+    for first, end in pairwise([*firsts, len(globs)]):
+        if not len(undecided):
+            break
+        matches = pa.concat_arrays(list(WildcardAutomaton(globs[first:end]).first_matches(strings.take(undecided))))
+        fits = matches.is_valid().to_numpy(zero_copy_only=False)
+        found[undecided[fits]] = first + matches.drop_null().to_numpy()
+        undecided = undecided[~fits]
+    return found
 
 
 def judge_urls(
@@ -131,14 +144,13 @@ def judge_urls(
         for rule in sorted(tier, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK)):
             globs += rule.globs()
             outcomes += [{kind: rule.name, "verdict": rule.verdict}] * len(rule.globs())
-    automaton = WildcardAutomaton(globs)
     fields = pa.struct([(name, pa.string()) for name in ("rule", "verdict", "fallback")])
-    decisions = pa.array([*outcomes, {"verdict": default}], fields)
+    ranked = pa.array(globs, pa.large_binary()), pa.array([*outcomes, {"verdict": default}], fields)
+    shared = pages.sparkSession.sparkContext.broadcast(ranked)
 
     def decide(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for urls in batches:
-            for matches in automaton.first_matches(urls):
-                yield decisions.take(matches.fill_null(len(decisions) - 1))
+        patterns, decisions = shared.value
+        return (decisions.take(first_fitting(patterns, urls)) for urls in batches)
 
     url = F.coalesce("url", F.lit(""))
     host = F.translate(F.regexp_extract(url, _URL, 1), ascii_uppercase, ascii_lowercase)
