@@ -25,14 +25,23 @@ ship_with_tasks(__name__)
 _URI = re.compile(r"(?:(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<authority>[^/]*))?)?(?P<path>.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _BUFFER_BYTES = 1 << 20
+_JOB_NOTE = "_job"
 
 
-def empty_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder for new files and return its full URI. Refuses a folder that already holds something."""
+def empty_folder(spark: SparkSession, path: str, job: str | None = None) -> str:
+    """Create a folder for new files and return its full URI. Refuses a folder that already holds something.
+
+    A `job` that always writes the same files may describe itself. The folder keeps that note, and lets the same job in
+    again, so that it can be rerun after a stop.
+    """
     folder = Folder(spark, path)
+    if job and folder.exists(_JOB_NOTE) and folder.read_text(_JOB_NOTE) == job:
+        return folder.uri()
     if folder.children("."):
         raise FileExistsError(f"{path} is not empty")
     folder.make(".")
+    if job:
+        folder.create_text(_JOB_NOTE, job)
     return folder.uri()
 
 
