@@ -1,8 +1,8 @@
 """Benchmark decontamination by spaced seeds.
 
 A document overlaps a benchmark item where `window` consecutive words of both agree but for a few substitutions. A mask
-such as 1111011 hashes the words under its ones and ignores the others (Ma, Tromp and Li, 2002). The masks are proven
-lossless when the settings are made: wherever the substitutions fall in a window, some mask fits between them.
+such as 1111011 hashes the words under its ones and ignores the others (Ma, Tromp and Li, 2002). Every length of item
+has masks that are proven lossless for it: wherever the substitutions fall in a window, some mask fits between them.
 
 The seeds of both sides are joined on their hashes, and each hit is verified on the words around it, which travel with
 the seed. A Bloom filter of the benchmark's seeds, 32 MB at most, keeps seeds that cannot match out of the shuffle; a
@@ -11,7 +11,8 @@ benchmark too large for it costs time but never a match.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -24,12 +25,17 @@ from pyspark.sql import functions as F
 from voltframe.llm.common.arrays import offsets_of, scramble, text_slices
 from voltframe.llm.common.documents import document_key, unused_name
 from voltframe.llm.common.words import WordHasher
-from voltframe.workspace import materialize
+from voltframe.session import shuffle_partitions
+from voltframe.workspace import Materializer, materialize, temporary_tables
 
-_SEEDS = "array<struct<seed: long, position: int, n_words: int, context: array<int>>>"
+_SEEDS = "array<struct<seed: long, position: int, width: int, context: array<int>>>"
+_CLASS = ["seed", "expected", "width"]
 _MAX_FILTER_WORDS = 1 << 22
 # The low bits of a seed pick a word of the filter, and the six bits at each of these shifts pick a bit in it.
 _FILTER_SHIFTS = (32, 38, 44, 50)
+# A seed whose hits outnumber this is split over tasks.
+_HITS_PER_SLICE = 20_000
+_SLICES_PER_PARTITION = 4
 _SEED_BASE = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -37,35 +43,51 @@ _SEED_BASE = np.uint64(0xD6E8FEB86659FD93)
 class OverlapSettings:
     """What counts as an overlap.
 
-    An item shorter than `window` has to match as a whole, with as many of the substitutions as the masks are sure to
-    find at its length. One of fewer than `min_words` words is too common a phrase to be evidence and matches nothing.
+    An item shorter than `window` has to match as a whole. In one of fewer than `exact_below` words the substitutions
+    would leave too little to be evidence, so it has to match exactly.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("1111011", "111010011")
-    min_words: int = 8
+    exact_below: int = 8
 
     def __post_init__(self) -> None:
         if not self.masks or any(mask.strip("01") or mask[:1] + mask[-1:] != "11" for mask in self.masks):
             raise ValueError("a mask consists of ones and zeros, and has a one at each end")
-        if self.min_words > self.window or not self._lossless(self.min_words, 0):
-            raise ValueError("min_words must lie between the length of the shortest mask and the window")
-        if not self._lossless(self.window, self.substitutions):
+        if not self.substitutions + 2 <= self.exact_below <= self.window:
+            raise ValueError("exact_below must exceed the substitutions by two and not exceed the window")
+        if not self._lossless(self.window):
             raise ValueError(f"these masks would miss some windows with {self.substitutions} substitutions")
 
+    @property
+    def widths(self) -> range:
+        """The lengths in which items are compared."""
+        return range(1, self.window + 1)
+
     @property
     def lead(self) -> int:
         """How many words before a seed a window that holds it can begin."""
-        return self.window - min(map(len, self.masks))
+        return max(words - len(mask) for words in self.widths for mask in self.masks_for(words))
 
     def tolerance(self, words: int) -> int:
         """The substitutions allowed in a window of this many words."""
-        return max(count for count in range(self.substitutions + 1) if self._lossless(words, count))
+        return self.substitutions if words >= self.exact_below else 0
+
+    def masks_for(self, words: int) -> set[str]:
+        """Lossless masks for a window of this many words: the given ones, if they are.
+
+        Otherwise the window is cut into two more parts than it may have substitutions. Some two parts have none, and
+        there is a mask for every two.
+        """
+        if self._lossless(words):
+            return {mask for mask in self.masks if len(mask) <= words}
+        pairs = combinations(np.array_split(range(words), self.tolerance(words) + 2), 2)
+        return {"".join("01"[at in a or at in b] for at in range(words)).strip("0") for a, b in pairs}
 
-    def _lossless(self, words: int, substitutions: int) -> bool:
+    def _lossless(self, words: int) -> bool:
         placed = [int(mask, 2) << shift for mask in self.masks for shift in range(words - len(mask) + 1)]
-        patterns = (sum(1 << at for at in places) for places in combinations(range(words), min(substitutions, words)))
+        patterns = (sum(1 << at for at in places) for places in combinations(range(words), self.tolerance(words)))
         return all(any(not mask & pattern for mask in placed) for pattern in patterns)
 
 
@@ -75,16 +97,19 @@ def find_contamination(
     """(doc_id, contaminated, n_overlap_words, item_ids, overlaps) for every row, against (item_id, text).
 
     Words are runs of letters and digits, compared without regard to case or to what stands between them. `overlaps`
-    lists the half-open ranges of the document's words that verified windows cover. `item_ids` lists the items that it
-    overlaps; a passage that several items share counts for the smallest id, and an item with a null id contaminates
-    without being listed. Null and empty texts match nothing, and repeated rows get equal results.
+    lists the half-open ranges of the document's words that verified windows cover. `item_ids` lists every item that it
+    overlaps; one with a null id contaminates without being listed. Null and empty texts match nothing, and repeated
+    rows get equal results. A task holds a whole text at some forty times its size.
     """
-    windows = F.flatten(F.collect_set("covered"))
-    found = (
-        _verified_hits(docs, benchmark, settings)
-        .groupBy("key")
-        .agg(F.sort_array(F.array_distinct(windows)).alias("words"), F.collect_set("item_id").alias("items"))
-    )
+    with temporary_tables(docs.sparkSession) as store:
+        seeds, classes = _benchmark_seeds(benchmark, settings, store)
+        covered = F.sort_array(F.array_distinct(F.flatten(F.collect_set("covered")))).alias("words")
+        found = _verified_hits(docs, classes, settings, store).groupBy("key")
+        found = store(found.agg(covered, F.collect_set("owners").alias("owners")), "overlaps")
+        members = seeds.join(classes, _CLASS).select("owners", "item_id").distinct()
+        links = found.select("key", F.explode("owners").alias("owners")).join(store(members, "members"), "owners")
+        items = links.groupBy("key").agg(F.collect_set("item_id").alias("items"))
+        found = materialize(found.drop("owners").join(items, "key"), "leaks")
     rows = docs.select(document_key().alias("key")).join(found, "key", "left")
     words = F.coalesce("words", F.array())
     starts = F.array_except(words, F.transform(words, lambda word: word + 1))
@@ -103,31 +128,39 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that `find_contamination` finds clean, unchanged."""
     key = unused_name(docs, "key")
-    contaminated = _verified_hits(docs, benchmark, settings).select(F.col("key").alias(key)).distinct()
-    return docs.withColumn(key, document_key()).join(materialize(contaminated, "leaks"), key, "left_anti").drop(key)
+    with temporary_tables(docs.sparkSession) as store:
+        hits = _verified_hits(docs, _benchmark_seeds(benchmark, settings, store)[1], settings, store)
+        contaminated = materialize(hits.select(F.col("key").alias(key)).distinct(), "leaks")
+    return docs.withColumn(key, document_key()).join(contaminated, key, "left_anti").drop(key)
 
 
-def _verified_hits(docs: DataFrame, benchmark: DataFrame, settings: OverlapSettings) -> DataFrame:
-    """(key, item_id, covered) for each seed hit around which a window verifies; `covered` lists the windows' words."""
-    test = (
-        benchmark.select("item_id", F.inline(_seeds(settings)))
-        .where(F.col("n_words") >= settings.min_words)
-        .groupBy("seed", F.col("context").alias("expected"), F.least("n_words", F.lit(settings.window)).alias("width"))
-        .agg(F.min("item_id").alias("item_id"))
-    )
-    test = materialize(test, "benchmark-seeds")
-    training = docs.select(document_key().alias("key"), _seeds(settings, _bloom_filter(test)).alias("seeds"))
+def _benchmark_seeds(benchmark: DataFrame, settings: OverlapSettings, store: Materializer) -> tuple[DataFrame, ...]:
+    """The items' seeds, and their classes. Seeds with equal words around them are a class, which is verified once.
+
+    `owners` is a digest of the set of items that have the class, so it is the same all along a shared passage.
+    """
+    seeds = benchmark.select("item_id", F.inline(_seeds(settings, settings.widths)))
+    seeds = store(seeds.select("item_id", "seed", F.col("context").alias("expected"), "width").distinct(), "seeds")
+    owners = F.sum(F.xxhash64("item_id").cast("decimal(28, 0)")).alias("owners")
+    return seeds, store(seeds.groupBy(*_CLASS).agg(owners), "seed-classes")
+
+
+def _verified_hits(docs: DataFrame, test: DataFrame, settings: OverlapSettings, store: Materializer) -> DataFrame:
+    """(key, owners, covered) for each seed hit around which a window verifies; `covered` lists the windows' words."""
+    widths = test.agg(F.collect_set("width")).first()[0]
+    training = docs.select(document_key().alias("key"), _seeds(settings, widths, _bloom_filter(test)).alias("seeds"))
     # For a bare column the optimizer would add a check of its size, and with it a second pass over the texts.
-    hits = training.select("key", F.inline(F.coalesce("seeds", F.array()))).join(test, "seed")
+    training = store(training.select("key", F.inline(F.coalesce("seeds", F.array()))).drop("width"), "training-seeds")
+    hits = _join_seeds(training, test)
 
     # Where either text has no word the cost is null, and so is the cost of every window across that place.
     costs = F.zip_with("context", "expected", lambda word, expected: (word != expected).cast("int"))
     width = F.col("width")
-    tolerances = F.lit([settings.tolerance(words) for words in range(settings.min_words, settings.window + 1)])
+    tolerances = F.lit([settings.tolerance(words) for words in settings.widths])
 
     def verifies(shift: Column) -> Column:
         cost = F.aggregate(F.slice("costs", shift + 1, width), F.lit(0), lambda total, cost: total + cost)
-        return cost <= tolerances[width - settings.min_words]
+        return cost <= tolerances[width - 1]
 
     def words_of(shift: Column) -> Column:
         first = F.col("position") - settings.lead + shift
@@ -135,7 +168,22 @@ def _verified_hits(docs: DataFrame, benchmark: DataFrame, settings: OverlapSetti
 
     windows = F.transform(F.filter(F.lit(list(range(settings.lead + 1))), verifies), words_of)
     verified = hits.withColumn("costs", costs).withColumn("covered", F.array_distinct(F.flatten(windows)))
-    return verified.where(F.size("covered") > 0).select("key", "item_id", "covered")
+    return verified.where(F.size("covered") > 0).select("key", "owners", "covered")
+
+
+def _join_seeds(training: DataFrame, test: DataFrame) -> DataFrame:
+    """A stock phrase hits many documents times many items. Its documents are dealt into slices, each with its classes.
+
+    Only the seeds with the most hits are considered, a few per partition, which bounds the broadcast.
+    """
+    most = _SLICES_PER_PARTITION * shuffle_partitions(test.sparkSession)
+    counts = training.groupBy("seed").agg(F.count("*").alias("uses")).join(test.groupBy("seed").count(), "seed")
+    hot = counts.select("seed", F.ceil(F.col("uses") / _HITS_PER_SLICE * F.col("count")).alias("slices"))
+    hot = F.broadcast(hot.where("slices > 1").orderBy(F.desc("slices"), "seed").limit(most))
+    slices = F.least(F.coalesce("slices", F.lit(1)), F.lit(most))
+    dealt = training.join(hot, "seed", "left").withColumn("slice", F.pmod(F.xxhash64("key", "position"), slices))
+    copied = test.join(hot, "seed", "left").withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return dealt.drop("slices").join(copied.drop("slices"), ["seed", "slice"])
 
 
 def _bloom_filter(seeds: DataFrame) -> Broadcast:
@@ -156,41 +204,52 @@ def _may_occur(seeds: np.ndarray, bloom: np.ndarray) -> np.ndarray:
     return passing
 
 
-def _seeds(settings: OverlapSettings, bloom: Broadcast | None = None) -> Column:
-    """The seeds of `text`, each with the hashes of the words that a window around it can reach."""
+def _seeds(settings: OverlapSettings, widths: Iterable[int], bloom: Broadcast | None = None) -> Column:
+    """The seeds of `text`, each with the hashes of the words that a window around it can reach.
+
+    An item gets those of the masks for its own width. A document, which comes with a filter, gets those for all widths.
+    """
+    masks, reach = defaultdict(list), range(-settings.lead, settings.window)
+    for width in widths:
+        for mask in settings.masks_for(width):
+            masks[mask].append(width)
 
     def seeds(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hasher = WordHasher()
         for batch in batches:
             for texts in text_slices(batch):
-                yield _seed_lists(*hasher.hash_words(texts), settings, bloom.value if bloom else None)
+                yield _seed_lists(*hasher.hash_words(texts), masks, reach, bloom.value if bloom else None)
 
     return F.arrow_udf(seeds, _SEEDS)(F.make_valid_utf8("text"))
 
 
 def _seed_lists(
-    words: np.ndarray, offsets: np.ndarray, settings: OverlapSettings, bloom: np.ndarray | None
+    words: np.ndarray, offsets: np.ndarray, masks: dict[str, list[int]], reach: range, bloom: np.ndarray | None
 ) -> pa.Array:
-    found = []
-    for mask in settings.masks:
+    found, sizes = [np.empty((3, 0), np.int64)], np.diff(offsets)
+    widths = np.minimum(sizes, reach.stop)
+    for mask, served in masks.items():
         hashes = np.full(max(len(words) - len(mask) + 1, 0), int(mask, 2), np.uint64)
         for at in (at for at, used in enumerate(mask) if used == "1"):
             hashes *= _SEED_BASE
             hashes += words[at : at + len(hashes)]
         hashes = scramble(hashes).view(np.int64)
-        places = np.arange(len(hashes)) if bloom is None else _may_occur(hashes, bloom)
+        if bloom is None:
+            places = np.flatnonzero(np.repeat(np.isin(widths, served), sizes)[: len(hashes)])
+        else:
+            places = _may_occur(hashes, bloom)
         rows = np.searchsorted(offsets, places, "right") - 1
         found.append(np.stack([rows, places, hashes[places]])[:, places + len(mask) <= offsets[rows + 1]])
     found = np.hstack(found)
     rows, places, hashes = found[:, np.argsort(found[0])]
 
-    around = places[:, None] + np.arange(-settings.lead, settings.window)
+    around = places[:, None] + np.array(reach)
     outside = (around < offsets[rows, None]) | (around >= offsets[rows + 1, None])
     context = pa.array(words.take(around.ravel(), mode="clip").astype(np.int32), mask=outside.ravel())
     fields = {
         "seed": hashes,
         "position": (places - offsets[rows]).astype(np.int32),
-        "n_words": np.diff(offsets)[rows].astype(np.int32),
+        "width": widths[rows].astype(np.int32),
         "context": pa.ListArray.from_arrays(np.arange(len(rows) + 1) * around.shape[1], context),
     }
     counts = np.bincount(rows, minlength=len(offsets) - 1)
