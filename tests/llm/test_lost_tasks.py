@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import PySparkException
 
 from tests.llm.corpus import bag, prose, table
 from voltframe.llm.archives import arc, conversion
@@ -18,10 +19,10 @@ from voltframe.task_files import create_whole
 CAPTURES = "url string, ip string, date string, content_type string, block binary"
 
 
-def lose_first_attempts(monkeypatch, with_file_complete: bool) -> None:
+def lose_first_attempts(monkeypatch, with_file_complete: bool, attempts: int = 1) -> None:
     @contextmanager
     def create_and_fail(uri: str):
-        is_lost = TaskContext.get().attemptNumber() == 0
+        is_lost = TaskContext.get().attemptNumber() < attempts
         with create_whole(uri) as stream:
             yield stream
             if is_lost and not with_file_complete:
@@ -34,7 +35,7 @@ def lose_first_attempts(monkeypatch, with_file_complete: bool) -> None:
 
 
 def has_drafts(folder: Path) -> bool:
-    return any(folder.glob(".*.draft"))
+    return any(folder.rglob(".*.draft"))
 
 
 @pytest.mark.parametrize("with_file_complete", [False, True])
@@ -58,3 +59,19 @@ def test_shards_equal_those_of_an_undisturbed_run(spark, tmp_path, monkeypatch,
     lose_first_attempts(monkeypatch, with_file_complete)
     assert bag(store_tokens(docs, f"{tmp_path}/shards")) == expected
     assert has_drafts(tmp_path / "shards") == (not with_file_complete)
+
+
+def test_a_job_that_failed_for_good_is_run_again_into_its_folder(spark, tmp_path, monkeypatch):
+    docs = table(spark, [(at, prose(at, 30)) for at in range(40)])
+    arc.write_arc(table(spark, [("http://a.example/", None, "20010101", None, b"page")], CAPTURES), f"{tmp_path}/arc")
+    jobs = {
+        lambda: store_tokens(docs, f"{tmp_path}/shards"): 40,
+        lambda: conversion.convert_arc_to_warc(spark, f"{tmp_path}/arc", f"{tmp_path}/warc"): 1,
+    }
+    for job, rows in jobs.items():
+        with monkeypatch.context() as patch, pytest.raises(PySparkException):
+            lose_first_attempts(patch, with_file_complete=True, attempts=9)
+            job()
+        assert job().count() == rows
+    with pytest.raises(FileExistsError):
+        conversion.convert_arc_to_warc(spark, f"{tmp_path}/shards", f"{tmp_path}/warc")

@@ -80,9 +80,10 @@ def convert_arc_to_warc(
     come last, and ties go to the first in file order.
 
     Returns (arc, warc, n_captures, n_revisits, error) for each file. A damaged file is converted up to the damage,
-    which `error` describes.
+    which `error` describes. A conversion that was stopped can be run again into the same folder.
     """
-    arc_folder, warc_folder = Folder(spark, arc_folder).uri(), empty_folder(spark, warc_folder)
+    arc_folder = Folder(spark, arc_folder).uri()
+    warc_folder = empty_folder(spark, warc_folder, job=f"WARC files converted from {arc_folder}\n")
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for path in batch["path"].to_pylist() for row in _index_rows(arc_folder, path))

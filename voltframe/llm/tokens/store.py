@@ -1,7 +1,8 @@
 """A corpus as a folder of token shards, written and read by Spark tasks.
 
 `manifest.parquet` in the folder lists the shards in order as (shard, start, n_documents, n_tokens), where `start` is
-the number of ids in all earlier shards. It is written last, and readers go by it alone.
+the number of ids in all earlier shards. It appears last, and readers go by it alone. Every attempt to write the store
+has a subfolder of its own, so one that was stopped is simply run again, and what it left behind is never read.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from voltframe.llm.common.documents import document_key
 from voltframe.llm.tokens.encoding import TextEncoder
 from voltframe.llm.tokens.packing import bits_for
 from voltframe.llm.tokens.shard import ShardReader, ShardWriter
-from voltframe.task_files import create_whole, empty_folder, open_seekable, open_stream
+from voltframe.task_files import create_whole, open_seekable, open_stream
 
 MANIFEST = "manifest.parquet"
 
@@ -38,7 +39,7 @@ def write_token_shards(
     shard_tokens: int = 1 << 27,
     block_tokens: int = 1 << 15,
 ) -> DataFrame:
-    """Encode every whole text, append `end_id`, and write the ids to an empty folder. Returns the manifest.
+    """Encode every whole text, append `end_id`, and write the ids to a folder without a manifest. Returns the manifest.
 
     Documents are stored by ascending id, null ids last; repeated ids follow each other in an order fixed by their
     texts. A null or empty text is stored as the end id alone. Each id takes the fewest bits that the vocabulary and the
@@ -49,14 +50,18 @@ def write_token_shards(
         definition = stream.read().decode()
     width = bits_for(max(TextEncoder(definition).vocabulary_size, end_id + 1))
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
-    folder = empty_folder(docs.sparkSession, folder)
+    target = Folder(docs.sparkSession, folder)
+    if target.exists(MANIFEST):
+        raise FileExistsError(f"{folder} already holds a finished store")
+    folder, attempt = target.uri(), target.claim("shards")
+    target.make(attempt)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A Python worker keeps a broadcast value between tasks, and with it the words that its encoder has seen.
         encoder = shared.value.setdefault("encoder", TextEncoder(shared.value["definition"]))
         runs = _encoded_runs(batches, encoder, end_id, min(shard_tokens, _TEXT_BYTES_AT_ONCE))
         for number, first_run in enumerate(runs):
-            name = f"tokens-{TaskContext.get().partitionId():08}-{number:06}.bin"
+            name = f"{attempt}/tokens-{TaskContext.get().partitionId():08}-{number:06}.bin"
             with create_whole(f"{folder}/{name}") as stream:
                 shard = ShardWriter(stream, width, block_tokens)
                 for run in chain([first_run], runs):
@@ -72,7 +77,9 @@ def write_token_shards(
     shards = texts.mapInArrow(write, "shard string, n_documents long, n_tokens long")
     # This window sees one row per file.
     start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
-    shards.select("shard", start.alias("start"), "n_documents", "n_tokens").write.parquet(f"{folder}/{MANIFEST}")
+    manifest = shards.select("shard", start.alias("start"), "n_documents", "n_tokens")
+    manifest.write.parquet(f"{folder}/{attempt}/{MANIFEST}")
+    target.move(f"{attempt}/{MANIFEST}", MANIFEST)
     return docs.sparkSession.read.parquet(f"{folder}/{MANIFEST}")
 
 
