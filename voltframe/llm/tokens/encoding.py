@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from functools import cached_property
@@ -20,14 +21,25 @@ _MAX_KNOWN_BYTES = 96 << 20
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(0x130))))
 _MARKS = ".,;:!?"
 _PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]?)")
-_PROBE = " It's  A\ttest,\r\nof 12 wörds\x0b\x0cand \N{COMBINING ACUTE ACCENT} ΟΔΟΣ 's 漢字. "
+# Steps, as tokenizer files declare them, that never look across white space, and that cut at it and drop it.
+_WORDWISE_NORMALIZERS = [
+    *({"type": name} for name in ("NFC", "NFD", "NFKC", "NFKD", "Lowercase")),
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+]
+_LETTERS_DIGITS_AND_SIGNS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_SPLITTERS = [
+    *({"type": name} for name in ("Whitespace", "WhitespaceSplit", "BertPreTokenizer")),
+    {"type": "Split", "pattern": {"Regex": _LETTERS_DIGITS_AND_SIGNS}, "behavior": "Removed", "invert": True},
+]
+_BYTE_SPELLING = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
 
 
 class TextEncoder:
     """Encodes whole texts, without special tokens, padding or truncation, by the tokenizer that a JSON text defines.
 
-    If the tokenizer splits at white space and drops it, a text's ids are those of its words. Each distinct word is then
-    encoded once, and remembered in a table of bounded size.
+    If the steps that the tokenizer declares are known to split at white space and drop it, a text's ids are those of
+    its words. Each distinct word is then encoded once, and remembered in a table of bounded size. Any other tokenizer
+    gets whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -58,7 +70,15 @@ class TextEncoder:
 
     @cached_property
     def _drops_white_space(self) -> bool:
-        return self._ids(_PROBE) == [token for word in _PROBE.split() for token in self._ids(word)]
+        declared = json.loads(self._definition)
+        splitter, *later_steps = _steps(declared["pre_tokenizer"], "pretokenizers") or [None]
+        return (
+            all(step in _WORDWISE_NORMALIZERS for step in _steps(declared["normalizer"], "normalizers"))
+            and splitter in _WORD_SPLITTERS
+            and later_steps in ([], [_BYTE_SPELLING])
+            and not declared["model"].get("dropout")
+            and not any(re.search(r"\s", token["content"]) for token in declared["added_tokens"])
+        )
 
     @cached_property
     def _spelling(self) -> dict[int, str] | None:
@@ -67,6 +87,8 @@ class TextEncoder:
         The steps before the model take most of the library's time. They can be skipped for such words, unless they do
         anything but spell each letter anew and split off the mark; then this is None.
         """
+        if not self._drops_white_space:
+            return None
         spelling = {ord(character): "".join(self._pieces(character)) for character in _LETTERS + _MARKS}
         samples = ((letters, mark) for letters in (_LETTERS, _LETTERS[::-1]) for mark in _MARKS)
         if any(self._pieces("".join(parts)) != [part.translate(spelling) for part in parts] for parts in samples):
@@ -105,3 +127,7 @@ class TextEncoder:
             tokenize = self._tokenizer.model.tokenize
             return [token.id for part in word.groups() if part for token in tokenize(part.translate(self._spelling))]
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _steps(declared: dict | None, parts: str) -> list[dict]:
+    return declared.get(parts, [declared]) if declared else []
