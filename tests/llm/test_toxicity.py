@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter
+from math import prod
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ PATTERNS = {
     "You are an IDIOT.": ["insult+targeted"],
     "That was a stupid plan": ["insult"],
     "Thank you. What a stupid plan!": ["insult"],
+    "You are such worthless trash": ["insult+repeated+targeted"],
     "You are not an idiot": ["insult+targeted+negated"],
     "You aren't stupid, but you are a moron": ["insult+targeted+negated", "insult+targeted"],
     "I'll kill you": ["threat+targeted"],
@@ -32,6 +34,56 @@ PATTERNS = {
     'An open " quote\nYou idiot': ["insult+targeted"],
     "Ich werde dich töten, Trottel": ["threat+targeted", "insult"],
 }
+HARMLESS = [
+    "Take out the trash.",
+    "The clown made the children laugh.",
+    "Skim the scum off the broth, and thank you.",
+    "The village idiot is a stock figure.",
+    "We will kill the process",
+    "You are not an idiot.",
+    'He said "you are an idiot".',
+]
+ENDS = ('"', ",", ".", "\n")
+FACTORS = {"repeated": 1 / 0.9, "insult": 0.9, "negated": 0.1, "reported": 0.2}
+
+
+def plain_clauses(tokens: list[str]) -> list[tuple[str, float]]:
+    """The grammar's rules, stated by looking around each word instead of by a machine."""
+    ends, clauses = [at for at, token in enumerate([*tokens, "\n"]) if token in ENDS], []
+
+    def since(at: int, *marks: str) -> list[str]:
+        return tokens[max((end + 1 for end in range(at) if tokens[end] in marks), default=0) : at]
+
+    for start, end in zip([0, *(end + 1 for end in ends)], ends):
+        words = tokens[start:end]
+        abuse = {start + at: words[:at][-4:] for at, word in enumerate(words) if word in ("idiot", "kill")}
+        marks = {
+            "insult": "idiot" in words,
+            "repeated": words.count("idiot") > 1,
+            "threat": any(tokens[at] == "kill" and (at == start or "will" in near) for at, near in abuse.items()),
+            "targeted": "you" in words,
+            "negated": all("not" in near for near in abuse.values()),
+            "reported": all(since(at, "\n").count('"') % 2 or "said" in since(at, '"', ".", "\n") for at in abuse),
+        }
+        if marks["insult"] or marks["threat"]:
+            found = [mark for mark in marks if marks[mark]]
+            aim = 1 if marks["targeted"] else 0.7 if marks["insult"] else 0.2
+            clauses.append(("+".join(found), pytest.approx(aim * prod(FACTORS.get(mark, 1) for mark in found))))
+    return clauses
+
+
+def test_random_token_sequences_against_a_plain_matcher():
+    draw, vocabulary = random.Random(0), [*"idiot kill will you not said a a a a a a".split(), *ENDS]
+    sequences = [draw.choices(vocabulary, k=draw.randrange(30)) for _ in range(5000)]
+    found = ClauseMatcher().match_all([" ".join(tokens) for tokens in sequences])
+    assert [[clause[2:] for clause in clauses] for clauses in found] == list(map(plain_clauses, sequences))
+
+
+def test_the_search_for_abusive_words_misses_none():
+    matcher, draw = ClauseMatcher(["grüß", "λογος ", "4chan", "i̇xyz"]), random.Random(0)
+    parts = ["GRÜẞ", "grüß", "ΛΟΓΟΣ", "4CHAN", "İxyz", "IDIOT", "don't", "'a", "_", " ", "é"]
+    texts = ["".join(draw.choices(parts, k=3)) for _ in range(3000)]
+    assert matcher.match_all(texts) == list(map(matcher.match, texts))
 
 
 def test_clause_patterns():
@@ -48,9 +100,8 @@ def test_a_clause_has_its_place_and_the_product_of_its_weights():
 
 def test_the_default_model_scores_clauses_and_not_words(spark):
     toxic = ["You are an idiot.", "I will kill you", f"{prose(0, 50_000)}. You moron!"]
-    clean = ["You are not an idiot.", 'He said "you are an idiot".', "We will kill the process", "Take out the trash."]
-    scores = score_toxicity(table(spark, enumerate(toxic + [f"{prose(1, 300)}. {text}" for text in clean])))
-    assert [predicted for _, predicted in sorted(bag(scores, "doc_id", "predicted"))] == [1] * 3 + [0] * 4
+    scores = score_toxicity(table(spark, enumerate(toxic + HARMLESS)))
+    assert [predicted for _, predicted in sorted(bag(scores, "doc_id", "predicted"))] == [1] * 3 + [0] * len(HARMLESS)
 
 
 def test_unknown_insults_are_learned_as_a_stem(spark):
@@ -70,8 +121,12 @@ def test_unknown_insults_are_learned_as_a_stem(spark):
     assert bag(drop_toxic(unseen, model), "doc_id") == {(0,): 1}
 
 
-def test_held_out_accuracy_on_the_sample(spark):
+def test_held_out_accuracy_on_the_sample(spark, monkeypatch):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    model = queries.toxicity_model(spark, folder)
+    kept = drop_toxic(table(spark, enumerate([*HARMLESS, "You are trash."])), model)
+    assert bag(kept, "text") == Counter(zip(HARMLESS))
+    monkeypatch.setattr(queries, "toxicity_model", lambda *_: model)
     held_out = queries.toxicity_scores(spark, folder).where("held_out")
     labelled = held_out.join(queries.read_table(spark, folder, "labels"), "doc_id").collect()
     counts = Counter((row.toxic, row.predicted) for row in labelled)

@@ -1,15 +1,20 @@
 """The clause grammar: five weighted transducers, composed into one.
 
-All of them pass the classes of tokens on unchanged, and act on the symbol that closes a clause. There the insult and
-threat transducers add a mark if their pattern matched, with its weight. The target, negation and reported-speech
-transducers then discount a marked clause that is aimed at nobody, denied, or put in someone else's mouth.
+They pass the classes of tokens on, and act on the symbol that closes a clause. There the insult and threat transducers
+add a mark if their pattern matched, with its weight. The target, negation and reported-speech transducers then discount
+a marked clause that is aimed at nobody, denied, or put in someone else's mouth.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Sequence
+from itertools import batched
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 from voltframe.llm.toxicity import lexicon as kinds
@@ -17,6 +22,7 @@ from voltframe.llm.toxicity.transducers import Transducer, compose, tabulate
 
 # How many tokens after it a word of intent or a negation governs.
 _REACH = 4
+_WORDS_PER_SEARCH = 500
 
 
 class ClauseWeights(NamedTuple):
@@ -54,9 +60,9 @@ def _insults(weights: ClauseWeights) -> Transducer:
     def step(count: int, symbol: _Symbol):
         if symbol.kind not in kinds.BOUNDARIES:
             return min(count + (symbol.kind == kinds.INSULT), 2), symbol, 1.0
-        if not count:
-            return 0, symbol, 1.0
-        return 0, symbol.marked("insult"), weights.insult if count == 1 else weights.repeated_insult
+        if count > 1:
+            return 0, symbol.marked("insult").marked("repeated"), weights.repeated_insult
+        return (0, symbol.marked("insult"), weights.insult) if count else (0, symbol, 1.0)
 
     return Transducer(0, step)
 
@@ -134,6 +140,16 @@ class ClauseMatcher:
         self._arcs = [[(arc.target, "+".join(arc.output.marks), arc.weight) for arc in arcs] for arcs in table]
         self._kinds = kinds.TokenKinds(insult_stems)
         self._token = regex.compile(kinds.TOKEN_PATTERN)
+        self._searches = []
+        for words in batched(map(str.casefold, self._kinds.abusive_beginnings()), _WORDS_PER_SEARCH):
+            starts = (("(?:^|[^a-z])" if word[:1].isalpha() else "") + re.escape(word) for word in words)
+            self._searches.append("|".join(starts))
+
+    def match_all(self, texts: Sequence[str]) -> list[list[Clause]]:
+        """`match` for many texts. One vectorised search spares those without any abusive word their tokenising."""
+        folded = pa.array([text.casefold() for text in texts], pa.large_string())
+        suspect = np.any([pc.match_substring_regex(folded, search) for search in self._searches], axis=0)
+        return [self.match(text) if is_suspect else [] for text, is_suspect in zip(texts, suspect)]
 
     def match(self, text: str) -> list[Clause]:
         """The matched clauses of a whole text, in order."""

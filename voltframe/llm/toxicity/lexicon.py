@@ -55,6 +55,10 @@ class TokenKinds(dict):
         self._seeds = {token: kind for kind, tokens in SEED_TOKENS.items() for token in tokens.split()}
         self._seeds["\n"] = LINE_END
 
+    def abusive_beginnings(self) -> list[str]:
+        """Every abusive token begins with one of these, in lower case."""
+        return [*(token for token, kind in self._seeds.items() if kind in ABUSIVE), *map(str.rstrip, self._stems)]
+
     def __missing__(self, token: str) -> int:
         if len(self) >= _MAX_REMEMBERED:
             self.clear()

@@ -41,13 +41,20 @@ def matched_clauses(text: Column, model: ToxicityModel = ToxicityModel()) -> Col
     def clauses(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for texts in text_slices(batch):
-                yield pa.array([matcher.match(text) for text in texts.to_pylist()], pa.list_(_CLAUSE))
+                yield pa.array(matcher.match_all(texts.to_pylist()), pa.list_(_CLAUSE))
 
     return F.arrow_udf(clauses, _CLAUSES)(F.make_valid_utf8(text))
 
 
 def evidence(text: Column, clauses: Column) -> list[Column]:
-    """What the calibration weighs: 1, the heaviest targeted clause, the heaviest clause, and the clauses' density."""
+    """What the calibration weighs: 1, the heaviest targeted clause, the heaviest clause, and the clauses' density.
+
+    An isolated word is no evidence. A text's only clause counts if it is abuse by its own grammar: aimed at someone or
+    heaping up insults, and neither denied nor reported.
+    """
+    marks = F.get(clauses, 0).pattern
+    stands_alone = marks.rlike("targeted|repeated") & ~marks.rlike("negated|reported")
+    clauses = F.when((F.size(clauses) > 1) | stands_alone, clauses).otherwise(F.array())
 
     def heaviest(among: Column) -> Column:
         return F.coalesce(F.array_max(among.weight), F.lit(0.0))
