@@ -202,7 +202,7 @@ def test_bands_come_from_earlier_folds_only(training):
 
 
 def test_tuning_lets_low_rates_converge_and_chooses_the_lowest_error(holdout, holdout_errors):
-    grid = as_pandas(experiments.tune(holdout, DEFAULTS.trees)).sort_values("setting")
+    grid = as_pandas(experiments.tune(holdout, DEFAULTS.tree_settings)).sort_values("setting")
     assert list(zip(grid.max_depth, grid.learning_rate)) == [(d, r) for d in (3, 5, 7) for r in (0.03, 0.1, 0.3)]
     assert_scored_on_holdout(grid, holdout_errors)
     assert grid[grid.chosen].mae.item() == grid.mae.min() < holdout_errors.mean()
