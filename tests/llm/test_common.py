@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import bag, table
 from voltframe.llm.common.arrays import merge_ranges, range_members
 from voltframe.llm.common.components import connected_components, local_roots
+from voltframe.llm.common.documents import one_row_per_key
 from voltframe.llm.common.prefix_sums import with_sums_before
 from voltframe.session import sql_settings
 
@@ -60,3 +61,10 @@ def test_merged_ranges_cover_the_same_and_do_not_touch(ranges):
     firsts, ends = merge_ranges(starts, starts + sizes)
     assert range_members(firsts, ends).tolist() == sorted(set(range_members(starts, starts + sizes)))
     assert (firsts[1:] > ends[:-1]).all()
+
+
+def test_the_same_one_of_tied_rows_stays_in_any_order(spark):
+    rows = [(1, "same", lang, {"seen": 1}) for lang in ("fr", "de", "en")]
+    for ordered in (rows, rows[::-1]):
+        docs = table(spark, ordered, "key long, text string, lang string, `meta.data` map<string, int>")
+        assert bag(one_row_per_key(docs, "key"), "lang") == {("de",): 1}

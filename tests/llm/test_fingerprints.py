@@ -61,6 +61,19 @@ def test_likeness_follows_the_shared_share(spark):
     assert edge_cases == [0, 1, 0]
 
 
+def test_likeness_estimates_the_exact_overlap_of_phrases(spark):
+    text = prose(1, 2000)
+    texts = [text[:kept] + prose(kept, 2000)[kept:] for kept in range(len(text), 0, -700)]
+    docs, phrases = table(spark, enumerate([text, *texts])), defaultdict(set)
+    for row in phrase_signatures(docs, min_phrase_bytes=16).collect():
+        phrases[row.doc_id].add(row.signature)
+    near = likeness(*(fingerprint(column, min_phrase_bytes=16) for column in (F.col("text"), F.lit(text))))
+    exact = {doc_id: len(own & phrases[0]) / len(own | phrases[0]) for doc_id, own in phrases.items()}
+    errors = [estimate - exact[doc_id] for doc_id, estimate in docs.select("doc_id", near).collect()]
+    # Three standard errors of a sketch with 128 bins.
+    assert max(map(abs, errors)) < 0.135
+
+
 def test_equal_texts_and_only_those_have_equal_fingerprints(spark):
     texts = [text for _, text in odd_documents()]
     rows = list(enumerate(texts + texts[::-1]))

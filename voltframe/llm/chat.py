@@ -71,9 +71,9 @@ def rotate_perspectives(
     """
     text, said_by = F.coalesce("text", F.lit("")), F.coalesce(speaker, F.lit(UNKNOWN_SPEAKER)).alias("speaker")
     key = F.struct("conv_id", F.isnull("turn").alias("unnumbered"), "turn", said_by, F.xxhash64(text).alias("hash"))
-    bodies = turns.select(key.alias("key"), template.body(text).alias("body"))
+    bodies = turns.select(key.alias("key"), template.body(text).alias("text"))
     with temporary_tables(turns.sparkSession) as store:
-        sizes = store(bodies.select("key", F.char_length("body").alias("size")).distinct(), "turns")
+        sizes = store(bodies.select("key", F.char_length("text").alias("size")).distinct(), "turns")
         seen = _seen_by_everyone(sizes, system).withColumn("header", template.header(F.col("role"), F.col("name")))
         sums = {"position": F.lit(1), "start": F.char_length("header") + F.col("size") + 1}
         placed = with_sums_before(seen, sums, ["key"], groups=["conv_id", "perspective"])
@@ -84,7 +84,7 @@ def rotate_perspectives(
     span = F.struct(first.alias("start"), (first + F.col("size")).alias("end"))
     return placed.join(bodies, "key").select(
         *("conv_id", "perspective", "position", "role", "name"),
-        F.concat("header", "body", F.lit("\n")).alias("text"),
+        F.concat("header", "text", F.lit("\n")).alias("text"),
         "start",
         F.when(F.col("role") == "assistant", span).alias("loss_span"),
     )

@@ -18,9 +18,13 @@ def document_key() -> Column:
 
 
 def one_row_per_key(rows: DataFrame, key: str) -> DataFrame:
-    """Any one of the rows with each key. Repeats go before the shuffle, which a join on the key can then reuse."""
+    """One row per key, which stands for the `text` too: the one whose other columns sort first as JSON.
+
+    Repeats go before the shuffle, which a join on the key can then reuse.
+    """
     copy = unused_name(rows, "copy")
-    numbered = rows.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+    order = F.expr(f"to_json(struct(true, * EXCEPT ({key}, text)))")
+    numbered = rows.withColumn(copy, order).withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(copy)))
     return numbered.where(F.col(copy) == 1).drop(copy)
 
 

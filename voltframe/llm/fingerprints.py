@@ -41,7 +41,8 @@ def fingerprint(text: Column, bins: int = 128, min_phrase_bytes: int = 8) -> Col
     """The binary fingerprint of a whole text: 8 bytes that name it, then 2 for each bin of the sketch.
 
     Equal texts have equal fingerprints. That of a null or empty text is all zeros. Phrases shorter than
-    `min_phrase_bytes` stay out of the sketch, as unrelated texts share them; the whole text always counts.
+    `min_phrase_bytes` stay out of the sketch, as unrelated texts share them; the whole text always counts. A task holds
+    a whole text at some forty times its size.
     """
 
     # Not an iterator of batches: Spark would then start a Python worker for each fingerprinted column of a task.

@@ -61,7 +61,8 @@ def mix_documents(docs: DataFrame, weights: DataFrame, settings: MixSettings = M
     """The mix that `plan_mix` describes, with the columns of `docs`: a row for each epoch in which a document is taken.
 
     The one document on which a source's budget ends is cut after its last word taken, and `n_chars`, if there is such
-    a column, follows. Documents without words add nothing and are left out.
+    a column, follows. Documents without words add nothing and are left out. Of rows that agree in id, text and source,
+    the one that sorts first by its other columns stands for all.
     """
     key, use, words = (unused_name(docs, name) for name in ("key", "use", "words"))
     taken = _plan(docs, weights, settings).where("taken > 0")

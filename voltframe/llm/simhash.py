@@ -66,7 +66,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, max_list: int = 2048
 ) -> DataFrame:
-    """Exactly one row of each component, with all its columns: that of the smallest id, once even if it is repeated."""
+    """Exactly one row of each component, with all its columns: that of the smallest id, once even if it is repeated.
+
+    Of rows that differ only in other columns than id and text, the one that sorts first by those stays.
+    """
     _, leaders = _components(docs, shingle_words, max_distance, max_list)
     key = unused_name(docs, "key")
     distinct = one_row_per_key(docs.withColumn(key, document_key()), key)
