@@ -52,9 +52,9 @@ class Folder:
         if not self._fs.rename(self._at(name), self._at(new_name)):
             raise OSError(f"could not move {name} to {new_name} in {self.path}")
 
-    def stamp(self, name: str, seconds: int) -> None:
-        """Set a file's modification time, in seconds since 1970, where the file system allows it."""
-        self._fs.setTimes(self._at(name), seconds * 1000, -1)
+    def stamp(self, name: str, milliseconds: int) -> None:
+        """Set a file's modification time, counted from 1970, where the file system allows it."""
+        self._fs.setTimes(self._at(name), milliseconds, -1)
 
     def claim(self, parent: str) -> str:
         """A new, unique name under a subfolder, for the caller to write to."""

@@ -26,7 +26,7 @@ class ClosedWeatherDays:
     site and hour of the days that are still open, however long the stream runs.
 
     A reading is late if it was fetched at or after its day's close, or lands when the day has been emitted. Every
-    reading thus counts in exactly one of the two tables. As long as files land in the order of their fetches there are
+    reading thus counts in exactly one of the two tables. While readings come in the order of their fetches there are
     none of the second kind, and batch sizes and restarts make no difference.
     """
 
