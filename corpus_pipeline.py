@@ -2,7 +2,8 @@
 
 Every stage takes (spark, docs, sf_dir) and works on all of `docs`; `sf_dir` is the folder of tables that
 `voltframe.llm.queries` describes. All stages but the last return the columns of `docs`, extra ones included, and an
-empty table stays empty.
+empty table stays empty. Where a stage takes one of several rows that differ only in columns that it doesn't read, it
+takes the one that sorts first by those.
 """
 
 from __future__ import annotations
@@ -55,6 +56,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to the folder's documents, and leave the token shards in `output_dir` or a fresh folder.
 
     Each stage reads its predecessor's result from Parquet in the shared folder; those tables are removed at the end.
+    A run that was stopped can be started again with the same `output_dir`.
     """
     *filters, (_, write_output) = STAGES
     docs = read_table(spark, sf_dir, "documents")
