@@ -24,7 +24,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltframe.llm.common.arrays import joined_bytes
 from voltframe.llm.common.steps import stored_steps
 from voltframe.llm.repeats.exchange import (
     PARCELS,
@@ -179,7 +178,7 @@ def _later(target: int, records: np.ndarray, order: np.ndarray, differs: np.ndar
 
 def _sample_sort(level: _Level, order: DirectOrder | MergeOrder, answer: Callable) -> DataFrame:
     """Send every suffix to its range of the order, sort each range, and gather the answers as (block, records)."""
-    decode = level.decode
+    decode, answer_kind = level.decode, _RANK if answer is _ranks else OFFSET
     shared = level.rows.sparkSession.sparkContext.broadcast(tuple(_choose_splitters(level, order)))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,7 +192,8 @@ def _sample_sort(level: _Level, order: DirectOrder | MergeOrder, answer: Callabl
         return answer(target, records, *order.sort(records))
 
     def gather(parcels: pa.Table) -> pa.Table:
-        return pa.table({"block": parcels["target"][:1], "records": [joined_bytes(parcels["records"])[0].tobytes()]})
+        _, records = unpack_parcels(parcels, answer_kind)
+        return pa.table({"block": parcels["target"][:1], "records": [records.tobytes()]})
 
     answers = answer_parcels(level.rows.mapInArrow(deal, PARCELS), order.kind, sort)
     return answers.groupBy("target").applyInArrow(gather, "block long, records binary")

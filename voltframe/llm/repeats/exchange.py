@@ -1,7 +1,7 @@
 """Shuffles fixed-width NumPy records.
 
 A Spark row per suffix would cost several times the suffix itself. So a row is a parcel: all the records that one group
-(`source`) has for another (`target`), as one binary value.
+(`source`) has for another (`target`), as one compressed binary value.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
-from voltframe.llm.common.arrays import joined_bytes, run_starts, split_bytes
+from voltframe.llm.common.arrays import run_starts
 from voltframe.session import shuffle_partitions
 
 PARCELS = "source long, target long, records binary"
@@ -34,15 +35,21 @@ def pack_parcels(source: int, targets: np.ndarray, records: np.ndarray) -> pa.Re
     order = np.argsort(targets, kind="stable")
     targets = targets[order].astype(np.int64)
     firsts = np.flatnonzero(run_starts(targets))
-    contents = split_bytes(records.take(order), np.append(firsts, len(records)) * records.itemsize)
+    shares = np.split(records.take(order).view(np.uint8).reshape(-1, records.itemsize), firsts)[1:]
+    # All first bytes, then all second ones, and so on: like bytes lie together and compress far better.
+    contents = pa.array([zstandard.compress(share.T.tobytes(), 1) for share in shares], pa.binary())
     return pa.record_batch({"source": np.full(len(firsts), source), "target": targets[firsts], "records": contents})
 
 
 def unpack_parcels(parcels: pa.Table, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The source of every record, and the records, ordered by source and then as they were packed."""
     parcels = parcels.sort_by("source")
-    data, offsets = joined_bytes(parcels["records"])
-    return np.repeat(parcels["source"].to_numpy(), np.diff(offsets) // kind.itemsize), data.view(kind)
+    planes = (np.frombuffer(zstandard.decompress(content), np.uint8) for content in parcels["records"].to_pylist())
+    shares = [plane.reshape(kind.itemsize, -1).T for plane in planes]
+    records = np.empty(sum(map(len, shares)), kind)
+    if shares:
+        np.concatenate(shares, out=records.view(np.uint8).reshape(-1, kind.itemsize))
+    return np.repeat(parcels["source"].to_numpy(), list(map(len, shares))), records
 
 
 def answer_parcels(
