@@ -46,6 +46,8 @@ def spellings(xml: str) -> list[bytes]:
         declared(xml, "UTF-16", "utf-16-be"),
         declared(xml, "UTF-32", "utf-32-le"),
         with_entities(xml),
+        with_entities(xml).replace(b'<!ENTITY seven "7">', b"<!ENTITY % digits \"<!ENTITY seven '7'>\">%digits;"),
+        f'<?xml version="1.1"?><!DOCTYPE Doc SYSTEM "never-fetched.dtd">{xml}'.encode(),
         re.sub("<(/?)", r"<\1é:", xml).replace("xmlns=", "xmlns:é=").encode(),
         re.sub(r"(</(?!Doc)[^>]*>)", r"\1</b></a>", re.sub("<(?!/|Doc)", '<a><b xmlns="urn:other"><', xml)).encode(),
         xml.replace("Malmö", "<![CDATA[Mal]]><!-- <note/> --><?aside?>m&#xF6;").encode(),
@@ -63,6 +65,7 @@ def malformed(xml: str) -> list[bytes]:
         declared(xml, "no-such-encoding", "utf-8"),
         declared(xml, "Shift_JIS") + b"\x81",
         xml.replace("Malmö", "&undeclared;").encode(),
+        f'<!DOCTYPE Doc [<!ENTITY % none "">%none;]>{xml.replace("7", "&undeclared;")}'.encode(),
         re.sub("<(/?)", r"<\1é:", xml).encode(),
         f'<!DOCTYPE Doc [<!ENTITY e0 "x">{bomb}]>{xml.replace("Malmö", "&e12;")}'.encode(),
     ]

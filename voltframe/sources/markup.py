@@ -12,6 +12,7 @@ import re
 from collections.abc import Callable
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
+from xml.parsers import expat
 
 import pyarrow as pa
 
@@ -39,8 +40,8 @@ def parse_document(document: bytes) -> Element | None:
     is unreadable, and so is one whose entities blow it up a hundredfold and beyond a few megabytes.
     """
     try:
-        root = ElementTree.fromstring(_readable(document))
-    except (ElementTree.ParseError, LookupError, ValueError):
+        root = _tree(_readable(document))
+    except (ElementTree.ParseError, expat.ExpatError, LookupError, ValueError):
         return None
     for element in root.iter():
         element.tag = element.tag.rpartition("}")[2]
@@ -64,6 +65,25 @@ def record_reader(schema: pa.StructType) -> Callable[[Element], tuple]:
     return read
 
 
+def _tree(document: bytes | str) -> Element:
+    """ElementTree's own parser is the faster one, but overlooks what a DOCTYPE declares through parameter entities."""
+    try:
+        return ElementTree.fromstring(document)
+    except ElementTree.ParseError as error:
+        if error.code != expat.errors.codes[expat.errors.XML_ERROR_UNDEFINED_ENTITY]:
+            raise
+
+    def refuse(name: str | None, *_) -> None:
+        raise ValueError(f"the entity {name} isn't defined within the document")
+
+    parser, tree = expat.ParserCreate(namespace_separator="}"), ElementTree.TreeBuilder()
+    parser.SetParamEntityParsing(expat.XML_PARAM_ENTITY_PARSING_ALWAYS)
+    parser.StartElementHandler, parser.EndElementHandler, parser.CharacterDataHandler = tree.start, tree.end, tree.data
+    parser.SkippedEntityHandler = parser.ExternalEntityRefHandler = refuse
+    parser.Parse(document, True)
+    return tree.close()
+
+
 def _readable(document: bytes) -> bytes | str:
     """The bytes if expat knows their encoding, or else their text."""
     if encoding := _SIGNATURES.get(document[:4]):
