@@ -33,13 +33,20 @@ from voltframe.llm.repeats.exchange import (
     pack_parcels,
     unpack_parcels,
 )
-from voltframe.llm.repeats.suffix_order import RANK_BYTES, DirectOrder, MergeOrder, gather_symbols, next_sampled
+from voltframe.llm.repeats.suffix_order import (
+    MAX_DIRECT_DEPTH,
+    RANK_BYTES,
+    DirectOrder,
+    MergeOrder,
+    gather_symbols,
+    next_sampled,
+    sample_offsets,
+)
 from voltframe.workspace import Materializer
 
 OFFSET = np.dtype("<u4")
 
 _RANK = np.dtype([("offset", OFFSET), ("slot", ">u4"), ("place", ">u4")])
-_MAX_DIRECT_DEPTH = 4
 _MAX_SELF_NAMED_BYTES = 9
 _SAMPLES_PER_RANGE = 32
 # Bounds what is collected and broadcast, to about 160 MB. Beyond it ranges grow; no record is ever left out.
@@ -72,7 +79,7 @@ class _Splitters(NamedTuple):
     shares: np.ndarray
 
 
-def later_occurrences(blocks: DataFrame, depth: int, store: Materializer) -> DataFrame:
+def later_across_blocks(blocks: DataFrame, depth: int, store: Materializer) -> DataFrame:
     """The suffixes whose first `depth` bytes also begin a suffix in a smaller block, or at a smaller offset in theirs.
 
     `blocks` has the columns block, text, starts and n_starts. `starts` is a bitmap of the offsets of the suffixes that
@@ -90,7 +97,7 @@ def later_occurrences(blocks: DataFrame, depth: int, store: Materializer) -> Dat
 
 def _sort_suffixes(level: _Level, depth: int, answer: Callable, store: Materializer) -> DataFrame:
     """Sort a level's suffixes by their first `depth` symbols, and store the answers as (block, records)."""
-    if depth <= _MAX_DIRECT_DEPTH or not level.size:
+    if depth <= MAX_DIRECT_DEPTH or not level.size:
         return store(_sample_sort(level, DirectOrder(depth, level.width), answer), "sorted")
     triples = (depth - 2) // 3
     with stored_steps(level.rows.sparkSession) as scratch:
@@ -113,7 +120,7 @@ def _name_triples(level: _Level, triples: int, store: Materializer) -> _Level:
 
     def reduced(row: dict) -> _Block:
         block = decode(row)
-        offsets = _sample_offsets(block)
+        offsets = sample_offsets(len(block.symbols))
         if column in row:
             names = _ranks_by_offset(row[column], len(block.symbols)).take(offsets, axis=0)
         else:
@@ -132,7 +139,8 @@ def _with_ranks(level: _Level, sample_ranks: DataFrame) -> _Level:
 
     def ranked(row: dict) -> _Block:
         block = decode(row)
-        return block._replace(ranks=_ranks_by_offset(row["ranks"], len(block.symbols), _sample_offsets(block)))
+        size = len(block.symbols)
+        return block._replace(ranks=_ranks_by_offset(row["ranks"], size, sample_offsets(size)))
 
     return level._replace(rows=_attach(level.rows, sample_ranks, "ranks"), decode=ranked)
 
@@ -141,10 +149,6 @@ def _attach(rows: DataFrame, answers: DataFrame, column: str) -> DataFrame:
     return rows.join(answers.withColumnRenamed("records", column).hint("merge"), "block")
 
 
-def _sample_offsets(block: _Block) -> np.ndarray:
-    return np.concatenate([np.arange(residue, len(block.symbols) - 2, 3) for residue in (1, 2)])
-
-
 def _sampled(block: _Block) -> np.ndarray:
     """Marks the sampled suffixes whose ranks the block's suffixes need."""
     marks = np.zeros(len(block.symbols), bool)

@@ -1,8 +1,9 @@
 """Removes every later occurrence of a long substring from a corpus (Lee et al., 2022).
 
 The documents are laid out in blocks in the order of their ids. `anchors` sets aside the suffixes that can have no
-equal, the difference-cover algorithm sorts all others, and runs of neighbours with equal prefixes tell which suffixes
-come later. The bytes that these cover are then cut from each block's documents. No removal rests on a hash.
+equal, `occurrences` sorts all others by the difference-cover algorithm, and runs of neighbours with equal prefixes tell
+which suffixes come later. The bytes that these cover are then cut from each block's documents. No removal rests on a
+hash.
 """
 
 from __future__ import annotations
@@ -15,15 +16,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltframe.llm.common.arrays import joined_bytes, merge_ranges, offsets_of, range_members, split_bytes
+from voltframe.llm.common.arrays import joined_bytes, merge_ranges, offsets_of, split_bytes
 from voltframe.llm.common.documents import document_key
 from voltframe.llm.common.steps import hand_over, stored_steps
-from voltframe.llm.repeats.anchors import windows_to_sort
-from voltframe.llm.repeats.difference_cover import OFFSET, later_occurrences
+from voltframe.llm.repeats.occurrences import later_occurrences
 
-# For the steps in which a row is a whole block.
-_BLOCK_ROWS = {"spark.sql.parquet.columnarReaderBatchSize": "1", "spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
-_DICTIONARY = "block long, text binary, starts binary, n_starts long, origins binary"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
@@ -46,24 +43,14 @@ def remove_repeats(docs: DataFrame, length: int = 100, block_bytes: int = 2 << 2
         raise ValueError("length must be positive")
     spark = docs.sparkSession
 
-    def extract(documents: pa.Table, ranges: pa.Table) -> pa.Table:
-        return _dictionary_block(documents, ranges, length)
-
     def cut(documents: pa.Table, ranges: pa.Table) -> pa.Table:
         return _cut_block(documents, ranges, length)
 
-    with stored_steps(spark) as store, stored_steps(spark, _BLOCK_ROWS) as store_blocks:
+    with stored_steps(spark) as store:
         corpus = store(_lay_out(docs, block_bytes), "corpus")
-        windows = store(windows_to_sort(corpus, length), "windows")
-        dictionary = store_blocks(_by_block(corpus, windows).applyInArrow(extract, _DICTIONARY), "dictionary")
-        later = later_occurrences(dictionary, length, store_blocks)
-        later = dictionary.select("block", "origins").join(later.hint("merge"), "block")
-        later = store(later.mapInArrow(_corpus_ranges, "block long, start long, end long"), "later")
-        return hand_over(_by_block(corpus, later).applyInArrow(cut, _RESULT), spark, "without-repeats")
-
-
-def _by_block(corpus: DataFrame, ranges: DataFrame):
-    return corpus.groupBy("block").cogroup(ranges.groupBy("block"))
+        later = later_occurrences(corpus, length, store, block_bytes)
+        by_block = corpus.groupBy("block").cogroup(later.groupBy("block"))
+        return hand_over(by_block.applyInArrow(cut, _RESULT), spark, "without-repeats")
 
 
 def _lay_out(docs: DataFrame, block_bytes: int) -> DataFrame:
@@ -89,37 +76,6 @@ def _block_text(documents: pa.Table) -> tuple[pa.Table, int, np.ndarray, np.ndar
     return documents, documents["offset"][0].as_py(), *joined_bytes(documents["text"])
 
 
-def _dictionary_block(documents: pa.Table, ranges: pa.Table, length: int) -> pa.Table:
-    """The stretches of a block that its windows to sort cover, end to end. No row if there are none.
-
-    `origins` holds two rows of int64: where each stretch begins in this text, and where in the block.
-    """
-    _, base, data, _ = _block_text(documents)
-    starts, ends = (ranges[name].to_numpy() - base for name in ("start", "end"))
-    firsts, lasts = merge_ranges(starts, ends + length - 1)
-    is_start = np.zeros(len(data), bool)
-    is_start[range_members(starts, ends)] = True
-    covered = range_members(firsts, lasts)
-    row = {
-        "block": documents["block"][0].as_py(),
-        "text": data[covered].tobytes(),
-        "starts": np.packbits(is_start[covered]).tobytes(),
-        "n_starts": int((ends - starts).sum()),
-        "origins": np.stack([offsets_of(lasts - firsts)[:-1], firsts + base]).tobytes(),
-    }
-    return pa.Table.from_pylist([row])[: len(ranges)]
-
-
-def _corpus_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn offsets in the dictionary back into ranges of window offsets in the blocks."""
-    for row in (row for batch in batches for row in batch.to_pylist()):
-        in_dictionary, in_block = np.frombuffer(row["origins"], np.int64).reshape(2, -1)
-        offsets = np.frombuffer(row["records"], OFFSET).astype(np.int64)
-        offsets += (in_block - in_dictionary)[np.searchsorted(in_dictionary, offsets, "right") - 1]
-        starts, ends = merge_ranges(offsets, offsets + 1)
-        yield pa.record_batch({"block": np.full(len(starts), row["block"]), "start": starts, "end": ends})
-
-
 def _cut_block(documents: pa.Table, ranges: pa.Table, length: int) -> pa.Table:
     documents, base, data, bounds = _block_text(documents)
     starts, ends = (ranges[name].to_numpy() - base for name in ("start", "end"))

@@ -10,13 +10,17 @@ Symbols and ranks are big-endian byte strings, so a key is simply their concaten
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 from voltframe.llm.common.arrays import run_starts
 
 RANK_BYTES = 8
+# Prefixes of up to this many symbols are compared whole, which ends the recursion.
+MAX_DIRECT_DEPTH = 4
 # The shift that takes suffixes of two residues to sampled offsets.
-_COMMON_SHIFT = np.array([[1, 1, 2], [1, 0, 0], [2, 0, 0]])
+_COMMON_SHIFT = np.array([[1, 1, 2], [1, 0, 0], [2, 0, 0]], np.uint8)
 
 
 def gather_symbols(symbols: np.ndarray, starts: np.ndarray, count: int) -> np.ndarray:
@@ -97,25 +101,7 @@ class MergeOrder:
 
     def sort(self, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The order of the records, and for each place in it whether the prefix differs from the one before."""
-        residues = records["offset"] % 3
-        sample, rest = np.flatnonzero(residues), np.flatnonzero(residues == 0)
-        sample = sample[np.argsort(self._key(records.take(sample), 0))]
-        rest = rest[np.argsort(self._key(records.take(rest), 1))]
-
-        # Each remaining suffix goes behind the smaller sampled ones of both residues.
-        places, remaining = np.zeros(len(rest), np.int64), records.take(rest)
-        for residue in (1, 2):
-            sampled, shift = records.take(sample[residues[sample] == residue]), _COMMON_SHIFT[0, residue]
-            places += np.searchsorted(self._key(sampled, shift), self._key(remaining, shift))
-        order = np.insert(sample, places, rest)
-
-        differs = np.ones(len(order), bool)
-        shifts = _COMMON_SHIFT[residues[order[:-1]], residues[order[1:]]]
-        for shift in range(3):
-            pairs = np.flatnonzero(shifts == shift)
-            before, after = (self._key(records.take(order[pairs + step]), shift) for step in (0, 1))
-            differs[pairs + 1] = before != after
-        return order, differs
+        return merge_suffixes(records["offset"] % 3, lambda suffixes, shift: self._key(records.take(suffixes), shift))
 
     def _key(self, records: np.ndarray, shift: int) -> np.ndarray:
         """Keys of suffixes that this shift takes to sampled offsets."""
@@ -127,6 +113,37 @@ class MergeOrder:
         return _keys(records["head"][:, : shift * self._width], rank, records["tail"])
 
 
+def merge_suffixes(
+    residues: np.ndarray, keys: Callable[[np.ndarray, int], np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Sort the sampled and the remaining suffixes, merge the two, and compare the prefixes of neighbours.
+
+    `residues` holds each suffix's offset modulo 3, and `keys(suffixes, shift)` compares those that the shift takes to
+    sampled offsets. Returns the order, and for each place in it whether the prefix differs from the one before.
+    """
+    sample, rest = np.flatnonzero(residues), np.flatnonzero(residues == 0)
+    sample, rest = sample[np.argsort(keys(sample, 0))], rest[np.argsort(keys(rest, 1))]
+
+    # Each remaining suffix goes behind the smaller sampled ones of both residues.
+    places = np.zeros(len(rest), np.int64)
+    for residue in (1, 2):
+        sampled, shift = sample[residues[sample] == residue], int(_COMMON_SHIFT[0, residue])
+        places += np.searchsorted(keys(sampled, shift), keys(rest, shift))
+    order = np.insert(sample, places, rest)
+
+    differs, ordered = np.ones(len(order), bool), residues[order]
+    shifts = _COMMON_SHIFT.take(3 * ordered[:-1] + ordered[1:])
+    for shift in range(3):
+        pairs = np.flatnonzero(shifts == shift)
+        differs[1:][pairs] = keys(order[pairs], shift) != keys(order[1:][pairs], shift)
+    return order, differs
+
+
+def sample_offsets(size: int) -> np.ndarray:
+    """Where the sampled triples of a text start: at 1, 4, 7, ... and then at 2, 5, 8, ..."""
+    return np.concatenate([np.arange(residue, size - 2, 3) for residue in (1, 2)])
+
+
 def next_sampled(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first and the second sampled offset from each start on."""
     residues = starts % 3
