@@ -8,8 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from voltframe.llm.common.arrays import run_starts
-from voltframe.llm.repeats.suffix_order import MAX_DIRECT_DEPTH, merge_suffixes, sample_offsets
+from voltframe.llm.repeats.suffix_order import MAX_DIRECT_DEPTH, merge_suffixes, sample_offsets, sort_keys
 
 
 def sort_block(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -18,26 +17,20 @@ def sort_block(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]
     `symbols` holds at least `depth` unsigned integers of up to 32 bits. Suffixes shorter than `depth` are left out.
     """
     count = len(symbols) - depth + 1
-    columns = [symbols[at : at + count] for at in range(depth)]
     if depth <= MAX_DIRECT_DEPTH:
-        return _sort(_keys(columns))
+        return sort_keys(_keys([symbols[at : at + count] for at in range(depth)]))
 
     triples, sample = (depth - 2) // 3, sample_offsets(len(symbols))
-    names = _names(*_sort(_keys([symbols[at:][sample] for at in range(3)])))
+    names = _names(*sort_keys(_keys([symbols[at:].take(sample) for at in range(3)])))
     sample_ranks = _names(*sort_block(names, triples))
     ranks = np.zeros(len(symbols), np.uint32)
     ranks[sample[: len(sample_ranks)]] = sample_ranks
 
-    keys = [
-        _keys([*columns[:shift], ranks[shift : shift + count], *columns[shift + 3 * triples :]]) for shift in range(3)
-    ]
-    residues = (np.arange(count, dtype=np.uint32) % 3).astype(np.uint8)
-    return merge_suffixes(residues, lambda suffixes, shift: keys[shift].take(suffixes))
+    def keys(suffixes: np.ndarray, shift: int) -> np.ndarray:
+        head, tail = ([symbols[at:] for at in part] for part in (range(shift), range(shift + 3 * triples, depth)))
+        return _keys([column.take(suffixes) for column in (*head, ranks[shift:], *tail)])
 
-
-def _sort(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys)
-    return order, run_starts(keys.take(order))
+    return merge_suffixes(np.tile(np.arange(3, dtype=np.uint8), count // 3 + 1)[:count], keys)
 
 
 def _names(order: np.ndarray, differs: np.ndarray) -> np.ndarray:
@@ -50,9 +43,9 @@ def _keys(columns: list[np.ndarray]) -> np.ndarray:
     """An integer per row, with the rows' order and ties. Where 64 bits run out, the columns so far are named first."""
     keys = columns[0].astype(np.uint64)
     for column in columns[1:]:
-        bits = int(column.max()).bit_length()
-        if int(keys.max()).bit_length() + bits > 64:
-            keys = _names(*_sort(keys)).astype(np.uint64)
+        bits = int(column.max(initial=0)).bit_length()
+        if int(keys.max(initial=0)).bit_length() + bits > 64:
+            keys = _names(*sort_keys(keys)).astype(np.uint64)
         keys <<= np.uint64(bits)
         keys |= column
     return keys

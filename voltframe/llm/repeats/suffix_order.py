@@ -11,6 +11,7 @@ Symbols and ranks are big-endian byte strings, so a key is simply their concaten
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import islice
 
 import numpy as np
 
@@ -19,6 +20,7 @@ from voltframe.llm.common.arrays import run_starts
 RANK_BYTES = 8
 # Prefixes of up to this many symbols are compared whole, which ends the recursion.
 MAX_DIRECT_DEPTH = 4
+_RADIX_BYTES = 5
 # The shift that takes suffixes of two residues to sampled offsets.
 _COMMON_SHIFT = np.array([[1, 1, 2], [1, 0, 0], [2, 0, 0]], np.uint8)
 
@@ -59,9 +61,7 @@ class DirectOrder:
 
     def sort(self, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The order of the records, and for each place in it whether the prefix differs from the one before."""
-        keys = _keys(records["prefix"])
-        order = np.argsort(keys)
-        return order, run_starts(keys[order])
+        return sort_keys(_keys(records["prefix"]))
 
 
 class MergeOrder:
@@ -118,27 +118,53 @@ def merge_suffixes(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Sort the sampled and the remaining suffixes, merge the two, and compare the prefixes of neighbours.
 
-    `residues` holds each suffix's offset modulo 3, and `keys(suffixes, shift)` compares those that the shift takes to
-    sampled offsets. Returns the order, and for each place in it whether the prefix differs from the one before.
+    `residues` holds each suffix's offset modulo 3, and `keys(suffixes, shift)` compares the given ones, which the shift
+    takes to sampled offsets. Returns the order, and for each place in it whether the prefix differs from the last.
     """
-    sample, rest = np.flatnonzero(residues), np.flatnonzero(residues == 0)
-    sample, rest = sample[np.argsort(keys(sample, 0))], rest[np.argsort(keys(rest, 1))]
-
-    # Each remaining suffix goes behind the smaller sampled ones of both residues.
-    places = np.zeros(len(rest), np.int64)
+    sample, rest = np.flatnonzero(residues != 0), np.flatnonzero(residues == 0)
+    (sample_order, sample_differs), (rest_order, rest_differs) = sort_keys(keys(sample, 0)), sort_keys(keys(rest, 1))
+    sample, rest = sample.take(sample_order), rest.take(rest_order)
+
+    # Equal prefixes move together, so the first suffix of each run is compared for all of it.
+    sample_runs, rest_runs = np.flatnonzero(sample_differs), np.flatnonzero(rest_differs)
+    sample_firsts, rest_firsts = sample.take(sample_runs), rest.take(rest_runs)
+    slots = np.zeros(len(rest_runs), np.int64)
     for residue in (1, 2):
-        sampled, shift = sample[residues[sample] == residue], int(_COMMON_SHIFT[0, residue])
-        places += np.searchsorted(keys(sampled, shift), keys(rest, shift))
-    order = np.insert(sample, places, rest)
-
-    differs, ordered = np.ones(len(order), bool), residues[order]
-    shifts = _COMMON_SHIFT.take(3 * ordered[:-1] + ordered[1:])
-    for shift in range(3):
-        pairs = np.flatnonzero(shifts == shift)
-        differs[1:][pairs] = keys(order[pairs], shift) != keys(order[1:][pairs], shift)
+        sampled = sample_firsts.compress(residues.take(sample_firsts) == residue)
+        both = keys(np.concatenate([sampled, rest_firsts]), int(_COMMON_SHIFT[0, residue]))
+        slots += _slots(*np.split(both, [len(sampled)]))
+
+    # A run of the remaining suffixes goes behind the smaller sampled ones, and an equal sampled run continues it.
+    smaller = np.append(sample_runs, len(sample)).take(slots >> 1)
+    sample_differs[smaller.compress(slots & 1)] = False
+    rest_places = np.repeat(smaller, np.diff(rest_runs, append=len(rest))) + np.arange(len(rest))
+    order, (differs, free) = np.empty(len(residues), np.int64), np.ones((2, len(residues)), bool)
+    order[rest_places], differs[rest_places], free[rest_places] = rest, rest_differs, False
+    sample_places = np.flatnonzero(free)
+    order[sample_places], differs[sample_places] = sample, sample_differs
     return order, differs
 
 
+def sort_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of uint64 or byte-string keys, and for each place in it whether the key differs from the one before.
+
+    A radix sort of the leading bits leaves the keys nearly in order, which an adaptive merge sort then completes.
+    """
+    order = np.lexsort(_leading_digits(keys)[::-1])
+    keys = keys.take(order)
+    exact = np.argsort(keys, kind="stable")
+    return order.take(exact), run_starts(keys.take(exact))
+
+
+def _leading_digits(keys: np.ndarray) -> list[np.ndarray]:
+    """The first digits in which keys differ, of a size that NumPy sorts by counting."""
+    if keys.dtype.kind == "u":
+        return [(keys >> np.uint64(max(int(keys.max(initial=0)).bit_length() - 16, 0))).astype(np.uint16)]
+    columns = keys.view(np.uint8).reshape(-1, keys.itemsize).T
+    varying = (column for column in columns if (column != column[:1]).any())
+    return list(islice(varying, _RADIX_BYTES)) or [columns[0]]
+
+
 def sample_offsets(size: int) -> np.ndarray:
     """Where the sampled triples of a text start: at 1, 4, 7, ... and then at 2, 5, 8, ..."""
     return np.concatenate([np.arange(residue, size - 2, 3) for residue in (1, 2)])
