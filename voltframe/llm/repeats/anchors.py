@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltframe.llm.common.arrays import SpanHasher, joined_bytes, merge_ranges, run_starts, scramble
-from voltframe.llm.repeats.exchange import PARCELS, answer_parcels, count_targets, pack_parcels, unpack_parcels
+from voltframe.llm.repeats.exchange import PARCELS, Route, answer_parcels, count_targets
 
 _PHRASE = np.dtype([("anchor", "<u4"), ("offset", "<u4"), ("windows", "u1"), ("shared", "?")])
 _WINDOWS = np.dtype([("offset", "<u4"), ("windows", "u1")])
@@ -31,8 +31,9 @@ def windows_to_sort(corpus: DataFrame, length: int) -> DataFrame:
     `corpus` has a row (block, offset, size, text) per document, where `offset` is the text's place in its block.
     """
     span = min(length // 3 + 1, _MAX_PHRASE_WINDOWS)
-    phrases = 2 * (corpus.agg(F.sum("size")).first()[0] or 0) / (span + 1)
-    buckets = count_targets(corpus.sparkSession, phrases)
+    size, n_blocks = corpus.agg(F.sum("size"), F.approx_count_distinct("block")).first()
+    buckets = count_targets(corpus.sparkSession, 2 * (size or 0) / (span + 1))
+    there, back = Route(_PHRASE, buckets), Route(_WINDOWS, n_blocks)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = SpanHasher()
@@ -44,10 +45,10 @@ def windows_to_sort(corpus: DataFrame, length: int) -> DataFrame:
                 phrases["shared"], is_first = _repeated(anchors)
                 # One phrase per block shows that an anchor is shared, so a frequent one doesn't fill its bucket.
                 keys = np.where(is_first, anchors >> 32, block_hash + (phrases["offset"] >> 14))
-                yield pack_parcels(blocks[first], (keys % buckets).astype(np.min_scalar_type(buckets)), phrases)
+                yield there.send(blocks[first], (keys % buckets).astype(np.min_scalar_type(buckets)), phrases)
 
-    shared = answer_parcels(corpus.select("block", "offset", "text").mapInArrow(deal, PARCELS), _PHRASE, _shared)
-    return shared.groupBy("target").applyInArrow(_ranges, "block long, start long, end long")
+    parcels = corpus.select("block", "offset", "text").mapInArrow(deal, PARCELS)
+    return back.receive(answer_parcels(parcels, there, _shared, back), _ranges, "block long, start long, end long")
 
 
 def _parse(
@@ -101,8 +102,7 @@ def _shared(bucket: int, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return shared, phrases.take(shared)[list(_WINDOWS.names)].astype(_WINDOWS)
 
 
-def _ranges(parcels: pa.Table) -> pa.Table:
-    _, phrases = unpack_parcels(parcels, _WINDOWS)
+def _ranges(block: int, buckets: np.ndarray, phrases: np.ndarray) -> pa.Table:
     offsets = phrases["offset"].astype(np.int64)
     starts, ends = merge_ranges(offsets, offsets + phrases["windows"])
-    return pa.table({"block": np.full(len(starts), parcels["target"][0].as_py()), "start": starts, "end": ends})
+    return pa.table({"block": np.full(len(starts), block), "start": starts, "end": ends})

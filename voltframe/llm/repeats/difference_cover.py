@@ -9,7 +9,7 @@ The text lies in blocks, one per row. Each level of the recursion
 Only the first `depth` symbols of a suffix matter, and a name stands for three, so the recursion ends after a few levels
 whatever the text. Triples of up to nine bytes are already their own shortest names and need no sort.
 
-Every sort spans the whole corpus: it is a sample sort with one Spark shuffle to the ranges of the order and one back to
+Every sort spans the whole corpus: it is a sample sort, with Spark shuffles to the ranges of the order and back to
 the blocks. A prefix so frequent that it becomes a splitter needs no sorting at all, so its copies are dealt over as
 many tasks as their number calls for.
 """
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from voltframe.llm.common.steps import stored_steps
 from voltframe.llm.repeats.exchange import (
     PARCELS,
+    Route,
     answer_parcels,
     count_targets,
     each_row,
@@ -69,6 +70,7 @@ class _Level(NamedTuple):
     decode: Callable[[dict], _Block]
     width: int
     size: float
+    n_blocks: int
 
 
 class _Splitters(NamedTuple):
@@ -91,8 +93,9 @@ def later_across_blocks(blocks: DataFrame, depth: int, store: Materializer) -> D
         starts = np.flatnonzero(np.unpackbits(np.frombuffer(row["starts"], np.uint8)))
         return _Block(np.frombuffer(row["text"], np.uint8)[:, None], starts)
 
-    size = blocks.agg(F.sum("n_starts")).first()[0] or 0
-    return _sort_suffixes(_Level(blocks.select("block", "text", "starts"), decode, 1, size), depth, _later, store)
+    size, n_blocks = blocks.agg(F.sum("n_starts"), F.count("*")).first()
+    level = _Level(blocks.select("block", "text", "starts"), decode, 1, size or 0, n_blocks)
+    return _sort_suffixes(level, depth, _later, store)
 
 
 def _sort_suffixes(level: _Level, depth: int, answer: Callable, store: Materializer) -> DataFrame:
@@ -130,7 +133,7 @@ def _name_triples(level: _Level, triples: int, store: Materializer) -> _Level:
     if width > _MAX_SELF_NAMED_BYTES:
         names = _sample_sort(level._replace(decode=needed_triples), DirectOrder(3, level.width), _ranks)
         rows, width = _attach(rows, store(names, "names"), column), RANK_BYTES
-    return _Level(rows, reduced, width, level.size * 2 / 3)
+    return _Level(rows, reduced, width, level.size * 2 / 3, level.n_blocks)
 
 
 def _with_ranks(level: _Level, sample_ranks: DataFrame) -> _Level:
@@ -182,25 +185,25 @@ def _later(target: int, records: np.ndarray, order: np.ndarray, differs: np.ndar
 
 def _sample_sort(level: _Level, order: DirectOrder | MergeOrder, answer: Callable) -> DataFrame:
     """Send every suffix to its range of the order, sort each range, and gather the answers as (block, records)."""
-    decode, answer_kind = level.decode, _RANK if answer is _ranks else OFFSET
-    shared = level.rows.sparkSession.sparkContext.broadcast(tuple(_choose_splitters(level, order)))
+    decode, ranges = level.decode, count_targets(level.rows.sparkSession, level.size)
+    there, back = Route(order.kind, ranges), Route(_RANK if answer is _ranks else OFFSET, level.n_blocks)
+    shared = level.rows.sparkSession.sparkContext.broadcast(tuple(_choose_splitters(level, order, ranges)))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitters = _Splitters(*shared.value)
         for row in each_row(batches):
             records = order.records(*decode(row))
             slots = order.slots(records, splitters.records)
-            yield pack_parcels(row["block"], _targets(row["block"], records, slots, splitters), records)
+            yield there.send(row["block"], _targets(row["block"], records, slots, splitters), records)
 
     def sort(target: int, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return answer(target, records, *order.sort(records))
 
-    def gather(parcels: pa.Table) -> pa.Table:
-        _, records = unpack_parcels(parcels, answer_kind)
-        return pa.table({"block": parcels["target"][:1], "records": [records.tobytes()]})
+    def gather(block: int, sources: np.ndarray, records: np.ndarray) -> pa.Table:
+        return pa.table({"block": [block], "records": [records.tobytes()]})
 
-    answers = answer_parcels(level.rows.mapInArrow(deal, PARCELS), order.kind, sort)
-    return answers.groupBy("target").applyInArrow(gather, "block long, records binary")
+    answers = answer_parcels(level.rows.mapInArrow(deal, PARCELS), there, sort, back)
+    return back.receive(answers, gather, "block long, records binary")
 
 
 def _targets(block: int, records: np.ndarray, slots: np.ndarray, splitters: _Splitters) -> np.ndarray:
@@ -213,10 +216,9 @@ def _targets(block: int, records: np.ndarray, slots: np.ndarray, splitters: _Spl
     return targets
 
 
-def _choose_splitters(level: _Level, order: DirectOrder | MergeOrder) -> _Splitters:
+def _choose_splitters(level: _Level, order: DirectOrder | MergeOrder, ranges: int) -> _Splitters:
     """Evenly spaced prefixes of a random sample, each represented by its earliest occurrence in the sample."""
-    decode, ranges = level.decode, count_targets(level.rows.sparkSession, level.size)
-    rate = min(ranges * _SAMPLES_PER_RANGE, _MAX_SAMPLES) / max(level.size, 1)
+    decode, rate = level.decode, min(ranges * _SAMPLES_PER_RANGE, _MAX_SAMPLES) / max(level.size, 1)
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in each_row(batches):

@@ -1,20 +1,21 @@
 """Shuffles fixed-width NumPy records.
 
 A Spark row per suffix would cost several times the suffix itself. So a row is a parcel: all the records that one group
-(`source`) has for another (`target`), as one compressed binary value.
+(`source`) has for another (`target`), as one compressed binary value. A `Route` keeps parcels large however many
+groups there are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from math import ceil
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
-from voltframe.llm.common.arrays import run_starts
+from voltframe.llm.common.arrays import run_starts, scramble
 from voltframe.session import shuffle_partitions
 
 PARCELS = "source long, target long, records binary"
@@ -22,6 +23,7 @@ PARCELS = "source long, target long, records binary"
 _MIN_TARGET_RECORDS, _MAX_TARGET_RECORDS = 1 << 15, 1 << 18
 # Targets are hashed to partitions, so it takes several per partition to fill these evenly.
 _TARGETS_PER_PARTITION = 4
+_MAX_FAN_OUT = 1 << 10
 
 
 def count_targets(spark: SparkSession, records: float) -> int:
@@ -52,21 +54,77 @@ def unpack_parcels(parcels: pa.Table, kind: np.dtype) -> tuple[np.ndarray, np.nd
     return np.repeat(parcels["source"].to_numpy(), list(map(len, shares))), records
 
 
+class Route:
+    """Takes records of one kind to about `targets` targets, with a bounded number of parcels from any group.
+
+    With a parcel from each source to each target, a large corpus would end up with a parcel per record. Where targets
+    are many, records therefore pass through relays, as in a butterfly network. Each hop settles one more digit of the
+    target's hash, and has as many relays as there are targets, so that a relay holds about as much as a target.
+    """
+
+    def __init__(self, kind: np.dtype, targets: int) -> None:
+        self._kind, self._targets = kind, max(targets, 2)
+        self._envelope = np.dtype([("source", "<i8"), ("target", "<i8"), ("record", kind)])
+        self._hops = ceil(log(self._targets, _MAX_FAN_OUT))
+        self._fan_out = ceil(self._targets ** (1 / self._hops))
+
+    def send(self, source: int, targets: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
+        """The parcels in which a source's records set out."""
+        if self._hops == 1:
+            return pack_parcels(source, targets, records)
+        envelopes = np.empty(len(records), self._envelope)
+        envelopes["source"], envelopes["target"], envelopes["record"] = source, targets, records
+        return self._forward(1, source, envelopes)
+
+    def receive(
+        self, parcels: DataFrame, handle: Callable[[int, np.ndarray, np.ndarray], pa.Table], schema: str
+    ) -> DataFrame:
+        """The rows of `handle(target, sources, records)` for each target, with records by source and then as sent."""
+
+        def arrive(group: pa.Table) -> pa.Table:
+            return handle(group["target"][0].as_py(), *self._open(group))
+
+        for hop in range(2, self._hops + 1):
+            parcels = self._relay(parcels, hop)
+        return parcels.groupBy("target").applyInArrow(arrive, schema)
+
+    def _relay(self, parcels: DataFrame, hop: int) -> DataFrame:
+        def pass_on(group: pa.Table) -> pa.Table:
+            _, envelopes = unpack_parcels(group, self._envelope)
+            return pa.Table.from_batches([self._forward(hop, group["target"][0].as_py(), envelopes)])
+
+        return parcels.groupBy("target").applyInArrow(pass_on, PARCELS)
+
+    def _forward(self, hop: int, sender: int, envelopes: np.ndarray) -> pa.RecordBatch:
+        if hop == self._hops:
+            return pack_parcels(sender, envelopes["target"], envelopes)
+        lanes = self._fan_out**hop
+        relay_in_lane = scramble(np.array([sender], np.uint64)) % ceil(self._targets / lanes)
+        lane = scramble(envelopes["target"].astype(np.uint64)) % lanes
+        return pack_parcels(sender, relay_in_lane * lanes + lane, envelopes)
+
+    def _open(self, parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        if self._hops == 1:
+            return unpack_parcels(parcels, self._kind)
+        _, envelopes = unpack_parcels(parcels, self._envelope)
+        # What one source has for one target takes a single way, and so stays in order.
+        order = np.argsort(envelopes["source"], kind="stable")
+        return envelopes["source"].take(order), envelopes["record"].take(order)
+
+
 def answer_parcels(
-    parcels: DataFrame, kind: np.dtype, answer: Callable[[int, np.ndarray], tuple[np.ndarray, np.ndarray]]
+    parcels: DataFrame, there: Route, answer: Callable[[int, np.ndarray], tuple[np.ndarray, np.ndarray]], back: Route
 ) -> DataFrame:
-    """Bring each target's records together, and send answers back to where the records came from.
+    """Bring each target's records together, and send answers `back` to where the records came from.
 
     `answer(target, records)` returns the indices of the records that get an answer, and a record for each of them.
     """
 
-    def reply(group: pa.Table) -> pa.Table:
-        target = group["target"][0].as_py()
-        sources, records = unpack_parcels(group, kind)
+    def reply(target: int, sources: np.ndarray, records: np.ndarray) -> pa.Table:
         answered, answers = answer(target, records)
-        return pa.Table.from_batches([pack_parcels(target, sources[answered], answers)])
+        return pa.Table.from_batches([back.send(target, sources[answered], answers)])
 
-    return parcels.groupBy("target").applyInArrow(reply, PARCELS)
+    return there.receive(parcels, reply, PARCELS)
 
 
 def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
