@@ -39,7 +39,7 @@ def pack_parcels(source: int, targets: np.ndarray, records: np.ndarray) -> pa.Re
     firsts = np.flatnonzero(run_starts(targets))
     shares = np.split(records.take(order).view(np.uint8).reshape(-1, records.itemsize), firsts)[1:]
     # All first bytes, then all second ones, and so on: like bytes lie together and compress far better.
-    contents = pa.array([zstandard.compress(share.T.tobytes(), 1) for share in shares], pa.binary())
+    contents = pa.array([zstandard.compress(share.T.ravel(), 1) for share in shares], pa.binary())
     return pa.record_batch({"source": np.full(len(firsts), source), "target": targets[firsts], "records": contents})
 
 
