@@ -45,6 +45,7 @@ def spellings(xml: str) -> list[bytes]:
         *(declared(xml, name) for name in encodings),
         declared(xml, "UTF-16", "utf-16-be"),
         declared(xml, "UTF-32", "utf-32-le"),
+        declared(xml, "ISO-10646-UCS-2", "utf-16-be"),
         with_entities(xml),
         with_entities(xml).replace(b'<!ENTITY seven "7">', b"<!ENTITY % digits \"<!ENTITY seven '7'>\">%digits;"),
         f'<?xml version="1.1"?><!DOCTYPE Doc SYSTEM "never-fetched.dtd">{xml}'.encode(),
@@ -105,6 +106,32 @@ def test_an_acknowledgement_keeps_its_reason_in_any_encoding(spark):
     assert tuples(classify(payloads).select("verdict", "reason").distinct()) == [("no_data", "データ")]
 
 
+@pytest.mark.parametrize(
+    "name, codec",
+    [
+        ("ISO-10646-UCS-2", "utf-16"),
+        ("ISO-10646-UCS-2", "utf-16-be"),
+        ("UCS-2", "utf-16-le"),
+        ("utf16", "utf-16"),
+        ("utf8", "utf-8-sig"),
+        ("ISO-10646-UCS-4", "utf-32-be"),
+        ("windows-874", "cp874"),
+        ("Windows-31J", "cp932"),
+        ("IBM00858", "cp858"),
+        ("IBM01140", "cp1140"),
+        ("ISO-8859-8-I", "iso8859-8"),
+    ],
+)
+def test_an_encoding_is_known_by_its_other_names(name, codec):
+    assert parse_document(declared("<a>Malmö €</a>", name, codec)).text == "Malmö €"
+
+
+@pytest.mark.parametrize("name, codec", [("UTF-8", "utf-16"), ("windows-1252", "utf-16"), ("UCS-2", "utf-8")])
+@pytest.mark.parametrize("text", ["x", "xx"])
+def test_bytes_that_contradict_their_declaration_are_unreadable(name, codec, text):
+    assert parse_document(declared(f"<a>{text}</a>", name, codec)) is None
+
+
 def test_no_other_file_is_ever_opened(tmp_path):
     (tmp_path / "other").write_text("not for the provider")
     assert parse_document(f'<!DOCTYPE a [<!ENTITY x SYSTEM "file://{tmp_path}/other">]><a>&x;</a>'.encode()) is None

@@ -28,7 +28,25 @@ _SIGNATURES = {
     b"\0\0\0<": "utf-32-be",
     b"<\0\0\0": "utf-32-le",
 }
-_EBCDIC, _EBCDIC_SIGNATURE = "cp037", b"\x4c\x6f\xa7\x94"
+# How other documents begin if not in ASCII, and an encoding in which their declaration can be read.
+_FAMILIES = {
+    codecs.BOM_UTF8: "utf-8-sig",
+    codecs.BOM_UTF16_BE: "utf-16",
+    codecs.BOM_UTF16_LE: "utf-16",
+    b"\0<": "utf-16-be",
+    b"<\0": "utf-16-le",
+    b"\x4c\x6f\xa7\x94": "cp037",
+}
+# Declared names of encodings that Python knows by another.
+_ALIASES = {
+    "ibm00858": "cp858",
+    "ibm01140": "cp1140",
+    "iso-10646-ucs-2": "utf-16",
+    "iso-8859-8-i": "iso-8859-8",
+    "ucs-2": "utf-16",
+    "windows-31j": "cp932",
+    "windows-874": "cp874",
+}
 _DECLARATION = re.compile(r"""<\?xml\s[^>]*?encoding\s*=\s*["']([A-Za-z][\w.-]*)["']""")
 _DECLARATION_BYTES = 1024
 
@@ -88,6 +106,10 @@ def _readable(document: bytes) -> bytes | str:
     """The bytes if expat knows their encoding, or else their text."""
     if encoding := _SIGNATURES.get(document[:4]):
         return document.decode(encoding)
-    head = document[:_DECLARATION_BYTES]
-    declared = _DECLARATION.match(head.decode(_EBCDIC if head.startswith(_EBCDIC_SIGNATURE) else "latin-1"))
-    return document.decode(declared[1]) if declared and declared[1].lower() not in _EXPAT_ENCODINGS else document
+    family = next((encoding for start, encoding in _FAMILIES.items() if document.startswith(start)), "latin-1")
+    declared = _DECLARATION.match(document[:_DECLARATION_BYTES].decode(family, "replace"))
+    if not declared or (name := declared[1].lower()) in _EXPAT_ENCODINGS:
+        return document
+    encoding = codecs.lookup(_ALIASES.get(name, name)).name
+    # Where the two agree, the first bytes also tell the byte order and whether there is a mark.
+    return document.decode(family if family.startswith(encoding) else encoding)
