@@ -13,6 +13,8 @@ from voltframe.functions.numbers import parse_number
 from voltframe.functions.times import parse_date
 
 _CSV_PARSERS = {"date": parse_date, "double": parse_number}
+# A comma and the field after it: what a pair of quotes around the whole field encloses, or else all up to a comma.
+_CSV_FIELD = r',"?((?<=")(?:[^"]++|"")*+(?="(?:,|\z))|(?<=,)[^,]*)'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -46,13 +48,17 @@ def json_reading(schema: str) -> str:
 
 
 def csv_reading(schema: Mapping[str, str]) -> str:
-    """Read CSV lines into structs of dates and doubles. Fields are found by name in the header, which must have all."""
-    places = f"transform(array({literals(schema)}), field -> int(array_position(split(lines[0], ','), field)) - 1)"
+    """Read CSV lines into structs of dates and doubles. Fields are found by name in the header, which must have all.
+
+    Any field may be quoted, and then hold commas and doubled quotes. A record always ends with its line, so that a
+    stray quote can't swallow the records after it.
+    """
+    places = f"transform(array({literals(schema)}), field -> int(array_position({_cells('lines[0]')}, field)) - 1)"
     record = ", ".join(
         f"{_CSV_PARSERS[kind](f'get(cells, places[{number}])')} AS {field}"
         for number, (field, kind) in enumerate(schema.items())
     )
-    cells = "transform(slice(lines, 2, size(lines)), line -> split(line, ','))"
+    cells = f"transform(slice(lines, 2, size(lines)), line -> {_cells('line')})"
     result = reading("IF(array_min(places) >= 0, NULL, 'corrupt')", f"transform({cells}, cells -> struct({record}))")
     return let("lines", rf"split({_without_mark('string(content)')}, r'\r?\n|\r\z')", let("places", places, result))
 
@@ -66,6 +72,10 @@ def either_reading(choices: Mapping[str, tuple[str, str]]) -> str:
     return let("tried", f"struct({tried})", result)
 
 
+def _cells(line: str) -> str:
+    return f"regexp_extract_all(',' || {line}, r'{_CSV_FIELD}')"
+
+
 def _text(content: str) -> str:
     """The bytes as text, or null unless they are UTF-8."""
     return _without_mark(f"try_validate_utf8(string({content}))")
