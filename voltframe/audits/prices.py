@@ -55,13 +55,16 @@ def price_gaps(prices: DataFrame, time_zone: str = MARKET_TIME_ZONE) -> DataFram
 def price_revisions(prices: DataFrame) -> DataFrame:
     """The periods that were delivered with more than one price.
 
-    Deliveries are first reduced to one row per fetch and one per version, which also splits up a period that was
-    delivered over and over.
+    Deliveries are shuffled once, by period, and those of periods with a single price go no further. The rest are
+    reduced to one row per fetch and one per version, so no period's deliveries have to fit in memory.
     """
+    period = f"OVER (PARTITION BY {', '.join(_PERIOD)})"
+    differs = f"min(price_eur_mwh) {period} < max(price_eur_mwh) {period} AS _revised"
+    revised = finite_prices(prices).selectExpr("*", differs).where("_revised")
     per_fetch = "struct(fetched_at AS fetch_time, double(NULL) AS version)"
     per_version = "struct(timestamp(NULL) AS fetch_time, price_eur_mwh AS version)"
-    doubled = finite_prices(prices).selectExpr("*", f"inline(array({per_fetch}, {per_version}))")
-    periods = aggregate(
+    doubled = revised.selectExpr("*", f"inline(array({per_fetch}, {per_version}))")
+    return aggregate(
         aggregate(doubled, [*_PERIOD, "fetch_time", "version"], "min(price_eur_mwh) AS lowest"),
         _PERIOD,
         "count(version) AS versions",
@@ -70,7 +73,6 @@ def price_revisions(prices: DataFrame) -> DataFrame:
         "max_by(lowest, fetch_time) AS last_price",
         "max(version) - min(version) AS spread",
     )
-    return periods.where("versions > 1")
 
 
 def monthly_quantiles(prices: DataFrame, time_zone: str = MARKET_TIME_ZONE) -> DataFrame:
