@@ -15,6 +15,7 @@ from voltframe.features.prices import FIRST_ARRIVAL
 from voltframe.functions.numbers import finite
 from voltframe.functions.times import utc_date
 from voltframe.incremental.loads import new_rows
+from voltframe.operators.day_rows import choose_readings
 from voltframe.operators.dedup import NEWEST_FETCH, OLDEST_FETCH, first_by
 from voltframe.sinks.reports import quarantine
 from voltframe.sinks.tables import Table, by_month
@@ -58,6 +59,30 @@ class MergeRule:
         """The history that some rows would make on their own."""
         return self.winners(self.versions(rows))
 
+    def start(self, table: Table, rows: DataFrame) -> None:
+        """Write the history of some first rows."""
+        table.overwrite(self.resolve(rows))
+
+
+@dataclass(frozen=True)
+class HourlyRule(MergeRule):
+    """For readings by series and `ts`, partitioned by UTC days. Rows of the input table compete by `fetch_order`.
+
+    Such a history starts from years of readings, so these are shuffled many `hours` to a row; see `day_rows`.
+    """
+
+    fetch_order: str = OLDEST_FETCH
+    hours: int = 24
+
+    def start(self, table: Table, rows: DataFrame) -> None:
+        """The last shuffle deals out ranges of days, so the readings are written where they are unpacked."""
+        if any(name in rows.columns for name in _PLACE):
+            super().start(table, rows)
+            return
+        values = [name for name, kind in SCHEMAS[self.table].items() if kind == "double"]
+        chosen = choose_readings(self.versions(rows), self.keys[0], values, self.fetch_order, self.hours, by_date=True)
+        table.overwrite(chosen.selectExpr("*", *(f"bigint(NULL) AS {name}" for name in _PLACE)), gathered=True)
+
 
 class ResponseRule(MergeRule):
     """For requests that are answered whole: the keys name a request, and its best response replaces all others."""
@@ -101,7 +126,9 @@ class RangedRule(MergeRule):
 
 
 PRICES = MergeRule("prices", ["zone", "ts"], FIRST_ARRIVAL, by_month(utc_date("ts")), "price_eur_mwh IS NOT NULL")
-WEATHER = MergeRule("weather", ["site", "ts"], [NEWEST_FETCH], by_month(utc_date("ts")))
+WEATHER = HourlyRule(
+    "weather", ["site", "ts"], [NEWEST_FETCH], by_month(utc_date("ts")), fetch_order=NEWEST_FETCH, hours=12
+)
 GAS_QUOTES = MergeRule("gas_quotes", ["ticker", "trade_date"], [NEWEST_FETCH], "year(trade_date)")
 RESERVOIR_LEVELS = RangedRule("reservoir_levels", ["area", "week_date"], [OLDEST_FETCH], "year(week_date)")
 RESERVOIR_NORMS = MergeRule("reservoir_norms", ["area", "week_number"], [OLDEST_FETCH])
@@ -127,7 +154,10 @@ class StoredHistory:
 
     def update(self, rows: DataFrame) -> None:
         """Merge input-table rows or parsed rows into the history. Only the keys that they touch are written."""
-        self.table.merge(self._rule.versions(rows), self._rule.keys, self._rule.winners)
+        if self.table.exists():
+            self.table.merge(self._rule.versions(rows), self._rule.keys, self._rule.winners)
+        else:
+            self._rule.start(self.table, rows)
 
     def read(self) -> DataFrame:
         """The stored rows, with `origin` telling those of the input 'table' from those of a 'payload'."""
