@@ -22,7 +22,7 @@ def records_shuffled(spark, group: str) -> int:
     return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
 
 
-@pytest.mark.parametrize(("rule", "values"), [(histories.WEATHER, 3)])
+@pytest.mark.parametrize(("rule", "values"), [(histories.WEATHER, 3), (histories.PRICES, 1)])
 def test_the_first_load_shuffles_days_and_keeps_the_same_winners(spark, tmp_path, rule, values):
     random, numbers = Random(0), [None, float("nan"), -1.5, 2.0]
     instants = [START + timedelta(minutes=30 * step) for step in range(48 * 20)]

@@ -125,7 +125,7 @@ class RangedRule(MergeRule):
         return first_by(competing, self.keys, [*self.precedence, "origin = 'payload'"])
 
 
-PRICES = MergeRule("prices", ["zone", "ts"], FIRST_ARRIVAL, by_month(utc_date("ts")), "price_eur_mwh IS NOT NULL")
+PRICES = HourlyRule("prices", ["zone", "ts"], FIRST_ARRIVAL, by_month(utc_date("ts")), "price_eur_mwh IS NOT NULL")
 WEATHER = HourlyRule(
     "weather", ["site", "ts"], [NEWEST_FETCH], by_month(utc_date("ts")), fetch_order=NEWEST_FETCH, hours=12
 )
