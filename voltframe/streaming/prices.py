@@ -18,12 +18,20 @@ class FirstArrivals:
     never reach the history. The rest is merged there, which settles it exactly: periods that the state doesn't know,
     rows for older periods, and rows that land out of fetch order and may thus beat a stored one. The result therefore
     doesn't depend on `memory_days`, and the state holds the periods of about twice that many days.
+
+    A batch of a backfill spans months, and the state would take in all of its periods only to forget them unasked.
+    Given the `backfill` that is to be streamed, it thus starts with the periods that fetches after its end may repeat.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, memory_days: int) -> None:
+    def __init__(
+        self, spark: SparkSession, output_dir: str, memory_days: int, backfill: DataFrame | None = None
+    ) -> None:
         self.history = StoredHistory(spark, output_dir, PRICES)
         self._memory = f"{memory_days} days"
         self._is_recent = f"unix_seconds(fetched_at) - unix_seconds(ts) < {memory_days * DAY}"
+        end = None if backfill is None else backfill.selectExpr("unix_seconds(max(fetched_at))").first()[0]
+        if end is not None:
+            self._is_recent += f" AND unix_seconds(ts) > {end - memory_days * DAY}L"
 
     def writer(self, prices: DataFrame) -> DataStreamWriter:
         """A query over raw prices. A batch that is repeated after a failure has no further effect."""
