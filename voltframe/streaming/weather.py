@@ -10,7 +10,7 @@ from voltframe.config import RunConfig
 from voltframe.features.weather import site_days
 from voltframe.functions.numbers import finite
 from voltframe.functions.times import DAY, local_date, local_midnight
-from voltframe.operators.rollups import aggregate
+from voltframe.operators.day_rows import newest_in_window
 from voltframe.sinks.tables import Table
 from voltframe.streaming.watermarks import with_raw_rows
 from voltframe.workspace import concurrently
@@ -23,7 +23,7 @@ class ClosedWeatherDays:
 
     Event time is the fetch time. A reading opens a window from its fetch to its day's close, so all versions of an hour
     merge into one session, which Spark emits and forgets when the watermark reaches the close. The state is one row per
-    site and hour of the days that are still open, however long the stream runs.
+    site and twelve hours of the days that are still open, however long the stream runs.
 
     A reading is late if it was fetched at or after its day's close, or lands when the day has been emitted. Every
     reading thus counts in exactly one of the two tables. While readings come in the order of their fetches there are
@@ -41,15 +41,19 @@ class ClosedWeatherDays:
         """A query over raw readings. A batch that is repeated after a failure has no further effect."""
         seconds_left = f"(unix_micros({self._close}) - unix_micros(fetched_at)) * 0.000001"
         until_close = f"session_window(fetched_at, make_interval(0, 0, 0, 0, 0, 0, {seconds_left}))"
-        newest = (f"max_by({finite(name)}, fetched_at) AS {name}" for name in WEATHER_MEASURES)
-        hours = aggregate(readings.withWatermark("fetched_at", "0 seconds"), [*_HOUR, until_close], *newest)
-        return with_raw_rows(readings, hours.select(*_HOUR, *WEATHER_MEASURES), self._take, f"{self.table.path}/clock")
+        measures = (f"{finite(name)} AS {name}" for name in WEATHER_MEASURES)
+        timed = readings.selectExpr(*_HOUR, *measures, "fetched_at").withWatermark("fetched_at", "0 seconds")
+        hours = newest_in_window(timed, "site", WEATHER_MEASURES, until_close, self._time_zone)
+        return with_raw_rows(readings, hours, self._take, f"{self.table.path}/clock")
 
     def _take(self, readings: DataFrame, closed_hours: DataFrame, clock: str, batch_id: int) -> None:
         fetched_in_time = f"(fetched_at < {self._close}) IS TRUE"
         # The batch that emits a day still takes in readings for it.
-        overtaken = readings.where(f"{fetched_in_time} AND {self._close} <= {clock}").join(closed_hours, _HOUR, "anti")
-        late = readings.where(f"NOT ({fetched_in_time})").unionByName(overtaken)
+        overtaken = readings.where(f"{fetched_in_time} AND {self._close} <= {clock}")
+        late = readings.where(f"NOT ({fetched_in_time})")
+        # Readings in fetch order are never overtaken, and the join would shuffle every closed hour to find that out.
+        if not overtaken.isEmpty():
+            late = late.unionByName(overtaken.join(closed_hours, _HOUR, "anti"))
         concurrently(
             readings.sparkSession,
             lambda: self.late.append_once(late, batch_id),
