@@ -1,0 +1,70 @@
+"""Lays the readings of a task side by side before they are shuffled; see `day_rows`."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+
+# Bounds a task's memory. It decides only how tightly readings are packed, never which of them count.
+_READINGS_AT_ONCE = 250_000
+
+
+def pack(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str], values: Sequence[str], hours: int
+) -> Iterator[pa.RecordBatch]:
+    """Turn readings of the keys, `hour` and the values into rows of the keys, `filled` and three columns per value.
+
+    NAME_steps holds a cell per hour in units of 1 / NAME_scale. Where that would lose anything at all, NAME holds the
+    cells instead. Readings with equal keys may end up in several rows; within a row, a cell's lowest value counts.
+    """
+    waiting, count = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        count += batch.num_rows
+        if count >= _READINGS_AT_ONCE:
+            yield _packed(pa.concat_batches(waiting), keys, values, hours)
+            waiting, count = [], 0
+    if count:
+        yield _packed(pa.concat_batches(waiting), keys, values, hours)
+
+
+def _packed(readings: pa.RecordBatch, keys: Sequence[str], values: Sequence[str], hours: int) -> pa.RecordBatch:
+    row = np.zeros(readings.num_rows, np.int64)
+    for name in keys:
+        codes = readings[name].dictionary_encode(null_encoding="encode")
+        row = pa.array(row * len(codes.dictionary) + codes.indices.to_numpy()).dictionary_encode().indices
+        row = row.to_numpy().astype(np.int64)
+    member, cell = np.empty(row.max() + 1, np.int64), row * hours + readings["hour"].to_numpy()
+    member[row] = np.arange(len(row))
+
+    def marked(cells: np.ndarray) -> np.ndarray:
+        marks = np.zeros((len(member), hours), bool)
+        marks.ravel()[cells] = True
+        return marks
+
+    columns = {name: readings[name].take(member) for name in keys}
+    columns["filled"] = pa.array(marked(cell) @ (1 << np.arange(hours)), pa.int32())
+    for name in values:
+        cells = cell[readings[name].is_valid().to_numpy(zero_copy_only=False)]
+        lowest = np.full((len(member), hours), np.nan)
+        np.fmin.at(lowest.ravel(), cells, readings[name].drop_null().to_numpy())
+        columns |= zip((name, f"{name}_steps", f"{name}_scale"), _narrowed(lowest, marked(cells)))
+    return pa.record_batch(columns)
+
+
+def _narrowed(cells: np.ndarray, known: np.ndarray) -> tuple[pa.Array, pa.Array, pa.Array]:
+    """Each row's cells as they are or as hundredths or tenths of 16 bits, and the scale of the latter."""
+    size = np.abs(cells)
+    scale = np.where((size >= 327).any(axis=1), 10, 100)[:, None]
+    steps = np.rint(np.where(size < 3276, cells, 0) * scale).astype(np.int16)
+    lossy = (known & ((steps / scale).view(np.int64) != cells.view(np.int64))).any(axis=1)
+    return _lists(cells, known, lossy), _lists(steps, known, ~lossy), pa.array(scale.ravel(), pa.int32())
+
+
+def _lists(cells: np.ndarray, known: np.ndarray, wanted: np.ndarray) -> pa.Array:
+    """A list per wanted row, and null for any other."""
+    ends = pa.array(np.append(0, wanted.cumsum()) * cells.shape[1], pa.int32())
+    items = pa.array(cells[wanted].ravel(), mask=~known[wanted].ravel())
+    return pa.ListArray.from_arrays(ends, items, mask=pa.array(~wanted))
