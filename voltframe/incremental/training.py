@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from voltframe.columns import ZONE_DAY, site_roles
+from voltframe.features import gas
 from voltframe.features.history import History
+from voltframe.features.prices import ZONE_ROWS
 from voltframe.features.training import training_rows
+from voltframe.functions.literals import literal
 from voltframe.functions.times import local_date
 from voltframe.incremental.days import stored_price_days, stored_site_days
 from voltframe.operators.joins import salted_join
@@ -20,6 +24,10 @@ from voltframe.workspace import concurrently, materialize
 TRAINING_FEEDS = ("prices", "weather", "outages", "gas_quotes", "reservoir_levels", "reservoir_norms", "stored_energy")
 
 _EVER = "DATE '1900-01-01'"
+# How many rows the longest lag or window of a feature reaches back.
+_WINDOW_ROWS = 7
+# How long before the typical stale date the short rebuild starts. It decides only which zones can take part.
+_LEAD_IN = timedelta(days=42)
 
 
 class StoredTraining:
@@ -56,8 +64,24 @@ class StoredTraining:
             self.table.overwrite(self._build(known))
         self._built_with.overwrite(links)
 
-    def _build(self, known: Inputs) -> DataFrame:
-        return training_rows(History(known, self._time_zone, self._price_days.table.read(), self._site_days.read()))
+    def _build(self, known: Inputs, start: date | None = None) -> DataFrame:
+        """The training rows, as if no zone had had a day before `start`."""
+        price_days, site_days = self._price_days.table.read(), self._site_days.read()
+        if start:
+            price_days, site_days = (days.where(f"date >= {literal(start)}") for days in (price_days, site_days))
+            known = known.replacing(gas_quotes=known.gas_quotes.where(f"trade_date >= {literal(start)}"))
+        return training_rows(History(known, self._time_zone, price_days, site_days))
+
+    def _build_stale(self, known: Inputs, stale: DataFrame) -> DataFrame:
+        """Rows of the stale zones, right from each one's stale date on. Most need only their last weeks for that."""
+        start = stale.selectExpr("percentile_approx(stale_from, 0.5)").first()[0] - _LEAD_IN
+        short = materialize(with_lead_in(self.table.read(), known, stale, start), "short-rebuilds")
+        builds = [
+            self._build(known.replacing(zones=known.zones.join(zones, "zone", "left_semi")), first)
+            for zones, first in ((short, start), (stale.join(short, "zone", "left_anti"), None))
+            if not zones.isEmpty()
+        ]
+        return reduce(DataFrame.unionByName, builds)
 
     def _rebuild(self, known: Inputs, stale: DataFrame) -> None:
         """Swapping all of a zone's rows from its stale date on covers inserts, updates and deletes at once."""
@@ -65,8 +89,7 @@ class StoredTraining:
         if not stale_months:
             return
         months = [month for month in self.table.partitions() if month >= stale_months[0]]
-        rebuilt = self._build(known.replacing(zones=known.zones.join(stale, "zone", "left_semi")))
-        stored = self.table.read(months)
+        rebuilt, stored = self._build_stale(known, stale), self.table.read(months)
         fresh, old = (rows.join(stale, "zone").where("date >= stale_from") for rows in (rebuilt, stored))
         self.table.upsert(fresh.drop("stale_from"), ZONE_DAY, dropped=old)
 
@@ -96,6 +119,23 @@ def stale_zones(load: Inputs, time_zone: str) -> DataFrame:
     return aggregate(affected.where("day IS NOT NULL"), ["zone"], "min(day) AS stale_from")
 
 
+def with_lead_in(stored: DataFrame, known: Inputs, stale: DataFrame, start: date) -> DataFrame:
+    """The stale zones whose rows from `stale_from` on depend on none of their days before `start`.
+
+    Their stored rows in between fill every window. The gas close is carried along without end, so these rows count
+    only from one that has a close of its own, unless the ticker had none to carry before `start`.
+    """
+    since, zones = f"date >= {literal(start)}", known.zones.selectExpr("zone", "ticker")
+    closes = gas.gas_closes(known.gas_quotes).where("ttf_close IS NOT NULL")
+    earlier_tickers = closes.where(f"NOT ({since})").selectExpr("ticker").distinct()
+    carrying = salted_join(zones, earlier_tickers, ["ticker"], "left_semi").selectExpr("zone", "true AS carries")
+    days = stored.where(since).select(ZONE_DAY).join(stale, "zone").where("date < stale_from")
+    quoted = gas.with_gas_close(days, zones, closes.where(since)).join(carrying, "zone", "left")
+    marked = quoted.selectExpr(*ZONE_DAY, f"carries IS NULL OR {ZONE_ROWS.running('count(ttf_close)')} > 0 AS settled")
+    counts = aggregate(marked.where("settled"), ["zone"], "count(DISTINCT date) AS days")
+    return counts.where(f"days >= {_WINDOW_ROWS}").select("zone")
+
+
 def _links(zones: DataFrame) -> dict[str, str]:
     """The columns through which a zone depends on a series, each with the kind of that series."""
     sites = ("site", *(f"site_{role}" for role in site_roles(zones.columns)))
