@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import time
 from pathlib import Path
+from threading import get_ident
 
 from voltframe.features import training
+from voltframe.features.history import History
+from voltframe.plans import evaluation
 from voltframe.session import releasing_shuffles
 
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -37,3 +40,16 @@ def test_overlapping_blocks_leave_the_session_as_it_was(spark):
     session.conf.set(CLEANUP, "false")
     with releasing_shuffles(session):
         assert session.conf.get(CLEANUP) == "false"
+
+
+def test_the_two_tables_of_a_leakage_test_are_built_in_turn_and_freed(spark, sample_dir, monkeypatch):
+    builds = []
+
+    def noted(rows, purpose):
+        builds.append((get_ident(), spark.conf.get(CLEANUP, None)))
+        return rows.where("false")
+
+    monkeypatch.setattr(History, "rolled_up", lambda history: history)
+    monkeypatch.setattr(training, "materialize", noted)
+    evaluation.leakage_effect(spark, sample_dir)
+    assert builds == [(get_ident(), "true")] * 2
